@@ -1,0 +1,113 @@
+"""Size-or-time flushing for topics in folders. For a broker topic, ``Batching`` alone does this."""
+
+from __future__ import annotations
+
+import threading
+import time
+from collections.abc import Callable
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tellerflow.functions.times import floor_div, window_start
+from tellerflow.operators.history import total, with_history
+from tellerflow.schemas import INSTANT, LONG, MESSAGE_ID, MESSAGE_ORDER, MESSAGES, TEXT, layout
+from tellerflow.sources.batching import DRAIN, Batching
+from tellerflow.sources.folders import Folder, no_rows
+from tellerflow.sources.topics import Topic
+from tellerflow.streaming.runner import batch_name, start_batches
+
+# A flush is named after its first message.
+FLUSH_ID = layout(first_received_at=INSTANT, first_partition=LONG, first_offset=LONG)
+FLUSHED_MESSAGES = layout(MESSAGES, FLUSH_ID, flush_reason=TEXT)
+
+
+def assign_flushes(messages: DataFrame, max_rows: int, interval: timedelta) -> DataFrame:
+    """Group messages, in order of arrival, into flushes, and add each one's ``flush_reason``.
+
+    It is 'size' for ``max_rows`` messages, and 'interval' for those left when the timer ticks, which
+    it does every ``interval`` of the broker's clock. It is null for those that wait for the next tick.
+    """
+    ticked = messages.withColumn("tick", F.unix_micros(window_start("received_at", interval)))
+    newest_tick = ticked.agg(F.max("tick")).first()[0]
+    order = [F.unix_micros("received_at"), *map(F.col, MESSAGE_ID)]
+    numbered = with_history(ticked, ["tick"], order, position=total(F.lit(1)))
+    flush = Window.partitionBy("tick", floor_div(F.col("position"), max_rows))
+    first = F.min(F.struct(*MESSAGE_ORDER)).over(flush)
+    reason = F.when(F.count("*").over(flush) == max_rows, "size").when(F.col("tick") < F.lit(newest_tick), "interval")
+    return numbered.withColumns({"first": first.cast(FLUSH_ID), "flush_reason": reason}).select(
+        *MESSAGES.fieldNames(), "first.*", "flush_reason"
+    )
+
+
+class FlushBuffer:
+    """Holds a topic's messages back until there are ``max_rows``, the timer ticks, or the service stops.
+
+    Every message is recorded in ``folder`` with its flush, and the buffer is kept there too, so it
+    survives a crash. The flushes that a micro-batch completes go to ``sink``, such as ``Loader.load``,
+    together and under a name that a retry repeats.
+    """
+
+    def __init__(
+        self, folder: Folder, max_rows: int, interval: timedelta, sink: Callable[[DataFrame, str], object] | None = None
+    ) -> None:
+        self.folder = folder
+        self.max_rows = max_rows
+        self.interval = interval
+        self.sink = sink
+        self._records = folder / "flushes"
+        self._lock = threading.Lock()
+        self._last_batch_at = time.monotonic()
+
+    def run(self, source: Topic, batching: Batching = DRAIN) -> None:
+        """Consume ``source`` until it is drained or the query is stopped, then flush what is left."""
+        query = start_batches(source.subscribe(self.folder, batching), self._take, self.folder, batching)
+        seconds = self.interval.total_seconds()
+        try:
+            while not query.awaitTermination(seconds):
+                if time.monotonic() - self._last_batch_at >= seconds:
+                    self._flush_rest("interval")
+        finally:
+            query.stop()
+            self._flush_rest("shutdown")
+
+    def messages(self) -> DataFrame:
+        """Every flushed message, once, with its flush."""
+        return self._records.read_if_present(FLUSHED_MESSAGES).where(F.col("flush_reason").isNotNull())
+
+    def flushes(self) -> DataFrame:
+        """One row per flush: its first message, why it happened, and how much it carried."""
+        return self.messages().groupBy(*FLUSH_ID.fieldNames(), "flush_reason").agg(
+            F.max("received_at").alias("last_received_at"),
+            F.count("*").alias("message_count"),
+            F.zeroifnull(F.sum(F.octet_length("payload"))).alias("payload_bytes"),
+        )
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        with self._lock:
+            waiting = batch.unionByName(self._left_by(batch_name(batch_id - 1)))
+            record = self._records / batch_name(batch_id)
+            self._records.publish_once(record.name, assign_flushes(waiting, self.max_rows, self.interval))
+            self._hand_on(record.read(FLUSHED_MESSAGES).where(F.col("flush_reason").isNotNull()), record.name)
+            self._last_batch_at = time.monotonic()
+
+    def _flush_rest(self, reason: str) -> None:
+        with self._lock:
+            for newest in self._records.children("batch-")[-1:]:
+                rest, name = self._left_by(newest.name), f"rest-{newest.name}"
+                if not rest.isEmpty():
+                    self._hand_on(rest, name)
+                    self._records.publish_once(name, self._unflushed(newest.name).withColumn("flush_reason", F.lit(reason)))
+
+    def _unflushed(self, batch: str) -> DataFrame:
+        if (self._records / f"rest-{batch}").exists():
+            return no_rows(self.folder.spark, FLUSHED_MESSAGES)
+        return (self._records / batch).read_if_present(FLUSHED_MESSAGES).where(F.col("flush_reason").isNull())
+
+    def _left_by(self, batch: str) -> DataFrame:
+        return self._unflushed(batch).select(MESSAGES.fieldNames())
+
+    def _hand_on(self, messages: DataFrame, name: str) -> None:
+        if self.sink is not None and not messages.isEmpty():
+            self.sink(messages.select(MESSAGES.fieldNames()), name)

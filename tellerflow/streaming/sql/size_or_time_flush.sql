@@ -1,0 +1,13 @@
+WITH ticked AS (SELECT *, time_bucket(INTERVAL 1 HOUR, received_at) AS tick FROM scored_messages),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY tick ORDER BY received_at, msg_partition, msg_offset) - 1 AS place,
+           tick = max(tick) OVER () AS is_last_tick
+    FROM ticked
+)
+SELECT min(received_at) AS first_received_at, arg_min(msg_partition, place) AS first_partition,
+       arg_min(msg_offset, place) AS first_offset,
+       CASE WHEN count(*) = 10 THEN 'size' WHEN is_last_tick THEN 'shutdown' ELSE 'interval' END AS flush_reason,
+       max(received_at) AS last_received_at, count(*) AS message_count,
+       coalesce(sum(octet_length(payload)), 0)::BIGINT AS payload_bytes
+FROM numbered
+GROUP BY tick, is_last_tick, place // 10
