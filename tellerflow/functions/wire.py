@@ -18,7 +18,7 @@ from tellerflow.schemas import layout
 JSON_SPACE = " \t\r\n"
 ANY_FIELDS = T.MapType(T.StringType(), T.VariantType())
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 _SEAL = "_seal"
 _NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 _INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\z"
@@ -30,20 +30,26 @@ def named_fields(names: Sequence[str]) -> T.StructType:
 
 
 def parse_sealed(payload: Column, shape: T.DataType) -> Column:
-    """Parse UTF-8 bytes as the array ``[payload, seal]``. See ``is_intact``."""
+    """Parse UTF-8 bytes as the first half of the ``pair`` ``[payload, seal]``. See ``is_intact``."""
     text = F.try_validate_utf8(payload.cast("string"))
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), F.xxhash64(payload).cast("string"), F.lit("}]"))
-    return F.from_json(sealed, T.ArrayType(shape), _STRICT)
+    seal = F.xxhash64(payload).cast("string")
+    sealed = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]}"))
+    return F.from_json(sealed, layout(pair=T.ArrayType(shape), damaged=T.StringType()), _STRICT)
 
 
 def is_intact(parsed: Column, payload: Column) -> Column:
     """Whether the payload was exactly one JSON object or null.
 
-    Only then does the parser find the seal in second place. The seal is a hash of the payload, so
-    trailing text inside the payload can't stand in for it.
+    Only then does the parser, without skipping any damage, find the seal in second place. The seal
+    is a hash of the payload, so trailing text inside the payload can't stand in for it.
     """
-    seal = F.try_variant_get(F.get(parsed, 1)[_SEAL], "$", "bigint")
-    return seal.eqNullSafe(F.xxhash64(payload))
+    seal = F.try_variant_get(F.get(parsed["pair"], 1)[_SEAL], "$", "bigint")
+    return parsed["damaged"].isNull() & seal.eqNullSafe(F.xxhash64(payload))
+
+
+def unsealed(parsed: Column) -> Column:
+    """The object of an intact payload, or null if it was the JSON value null."""
+    return F.get(parsed["pair"], 0)
 
 
 def is_set(value: Column) -> Column:

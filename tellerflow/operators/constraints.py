@@ -18,6 +18,8 @@ from tellerflow.schemas import TableSpec
 
 UNKNOWN_CUSTOMER = "unknown_customer"
 
+_UUID = r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
+
 
 def _rules(spec: TableSpec) -> Iterator[tuple[str, str, Column]]:
     """Each rule, its column and the condition that breaks it, in the order of reporting."""
@@ -25,8 +27,8 @@ def _rules(spec: TableSpec) -> Iterator[tuple[str, str, Column]]:
         yield "null", name, F.col(name).isNull()
     for name, limit in spec.max_lengths.items():
         yield "too_long", name, F.length(name) > limit
-    for name, pattern in spec.patterns.items():
-        yield "bad_format", name, ~F.col(name).rlike(pattern)
+    for name in spec.uuid_columns:
+        yield "not_uuid", name, ~F.col(name).rlike(_UUID)
     for column in spec.schema:
         if isinstance(column.dataType, T.DecimalType):
             value = F.col(column.name)

@@ -32,12 +32,12 @@ def parse(messages: DataFrame, shape: T.DataType) -> DataFrame:
     payload, parsed = F.col("payload"), F.col("_parsed")
     is_intact = wire.is_intact(parsed, payload)
     unreadable = (
-        F.when(payload.isNull(), NULL_PAYLOAD).when(~is_intact, MALFORMED).when(F.get(parsed, 0).isNull(), NULL_PAYLOAD)
+        F.when(payload.isNull(), NULL_PAYLOAD).when(~is_intact, MALFORMED).when(wire.unsealed(parsed).isNull(), NULL_PAYLOAD)
     )
     return (
         with_columns_once(messages, {"_parsed": wire.parse_sealed(payload, shape)})
         .withColumn("unreadable", unreadable)
-        .withColumn("body", F.when(F.col("unreadable").isNull(), F.get(parsed, 0)))
+        .withColumn("body", F.when(F.col("unreadable").isNull(), wire.unsealed(parsed)))
         .drop("_parsed")
     )
 

@@ -23,7 +23,7 @@ BARS_PER_BRACKET = 2**20
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
     """One row per group and ``percent``, with the ``value`` at position ceil(n * percent / 100).
 
-    ``value`` is an integer column without nulls. Null keys form groups of their own.
+    ``value`` is an integer or decimal column without nulls. Null keys form groups of their own.
     """
     rows = rows.select(*keys, value)
     magnitude = F.signum(value) * F.floor(F.log2(F.abs(F.col(value).cast("double")) + 1) * BARS_PER_DOUBLING)
@@ -37,8 +37,8 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     brackets = _brackets(bars, keys)
     while brackets.totals["unsettled"]:
         inside = join_with_nulls(rows, brackets.rows, keys).where(F.col(value).between(F.col("low"), F.col("high")))
-        bar_width = floor_div(F.col("high") - F.col("low"), BARS_PER_BRACKET) + 1
-        bar = F.call_function("div", F.col(value) - F.col("low"), bar_width)
+        offset, width = ((F.col(end) - F.col("low")).cast("double") for end in (value, "high"))
+        bar = F.floor(F.try_divide(offset, width) * BARS_PER_BRACKET)
         wider, brackets = brackets, _brackets(_histogram(inside, [*keys, "percent", "position"], bar, value), keys)
         wider.clear()
     return brackets.rows.select(*keys, "percent", F.col("low").alias(value))

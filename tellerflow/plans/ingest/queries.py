@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerflow.functions.flags import DEFAULT_FLAG, ChanceFlag
+from tellerflow.functions.flags import ChanceFlag
 from tellerflow.functions.times import MILLISECOND, TimeWindow
 from tellerflow.operators.constraints import accepted, all_violations, reject_orphans, rejected
 from tellerflow.operators.messages import decode
@@ -73,10 +73,10 @@ def conform_with_defaults(spark: SparkSession, data_dir: str, clock: str = LOAD_
     return accepted(checked).select(*MESSAGE_ID, *UUID_TRANSACTIONS.columns)
 
 
-def reflag_transactions(spark: SparkSession, data_dir: str, flag: ChanceFlag = DEFAULT_FLAG) -> DataFrame:
+def reflag_transactions(spark: SparkSession, data_dir: str, probability: float = 0.05, seed: int = 42) -> DataFrame:
     """Every stored event's old status beside a newly drawn one."""
     previous = Dataset(spark, data_dir).transactions.select("event_id", F.col("fraud_status").alias("previous_status"))
-    return previous.withColumns(flag.columns())
+    return previous.withColumns(ChanceFlag(probability, seed).columns())
 
 
 def seed_customers(spark: SparkSession, data_dir: str, clock: str = LOAD_CLOCK) -> DataFrame:

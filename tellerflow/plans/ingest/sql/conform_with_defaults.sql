@@ -1,6 +1,7 @@
 WITH messages AS (FROM scored_messages),
 in_cents AS (
-    SELECT * REPLACE (lower(event_id) AS event_id, try_cast(number AS DECIMAL(12, 2)) AS amount)
+    SELECT * REPLACE (lower(event_id) AS event_id, try_cast(number AS DECIMAL(12, 2)) AS amount,
+                      if(list_contains(names, 'is_international'), is_international, false) AS is_international)
     FROM ({{typed_payloads}})
     WHERE regexp_full_match(event_id, '[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}')
 )

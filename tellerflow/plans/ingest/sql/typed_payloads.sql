@@ -10,6 +10,8 @@ objects AS (
 ),
 strings AS (
     SELECT *, json_keys(body) AS names,
+           -- The number is quoted first, since DuckDB would read it as a double and lose digits.
+           regexp_replace(body, '("amount"\s*:\s*)(-?\d[\d.eE+-]*)', '\1"\2"', 'g') ->> '/amount' AS amount_text,
            map_from_entries([(name, json_extract_string(body, '/' || name)) FOR name IN json_keys(body)
                              IF json_type(body, '/' || name) = 'VARCHAR']) AS string
     FROM objects
@@ -21,8 +23,7 @@ typed AS (
                                        '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)')
                 THEN try_cast(string['timestamp'] AS TIMESTAMPTZ) END AS timestamp,
            string['customer_id'] AS customer_id,
-           CASE WHEN regexp_full_match(json_extract_string(body, '/amount'), '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?')
-                THEN json_extract_string(body, '/amount') END AS number,
+           CASE WHEN regexp_full_match(amount_text, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?') THEN amount_text END AS number,
            string['currency'] AS currency,
            string['from_account'] AS from_account,
            string['to_account'] AS to_account,

@@ -30,8 +30,9 @@ def pick(schema: T.StructType, *names: str) -> T.StructType:
 class TableSpec:
     """A table's columns and the rules that a database would enforce on them.
 
-    ``max_lengths`` are in code points. ``defaults`` fill columns that a record omits, never explicit
-    nulls. ``clock_column`` defaults to the time of the load.
+    ``max_lengths`` are in code points. ``uuid_columns`` accept either case and are stored in lower case.
+    ``defaults`` fill columns that a record omits, never explicit nulls. ``clock_column`` defaults to
+    the time of the load.
     """
 
     name: str
@@ -39,7 +40,7 @@ class TableSpec:
     key: tuple[str, ...]
     required: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
-    patterns: Mapping[str, str] = field(default_factory=dict)
+    uuid_columns: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
     clock_column: str | None = None
 
@@ -119,7 +120,7 @@ UUID_TRANSACTIONS = TableSpec(
     key=("event_id",),
     required=("event_id", "timestamp", "amount", "currency"),
     max_lengths={"currency": 3, "source_platform": 50, "fraud_status": 20},
-    patterns={"event_id": r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"},
+    uuid_columns=("event_id",),
     defaults={"is_international": False},
     clock_column="ingestion_timestamp",
 )

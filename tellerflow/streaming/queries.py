@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerflow.functions.flags import DEFAULT_FLAG, ChanceFlag
+from tellerflow.functions.flags import ChanceFlag
 from tellerflow.functions.times import HOUR
 from tellerflow.plans.ingest.intake import DECODED_RECORDS
 from tellerflow.plans.ingest.loader import Loader
@@ -31,11 +31,11 @@ from tellerflow.streaming.reviews import ReviewMatcher
 from tellerflow.streaming.scorer import Scorer
 
 
-def score_stream(spark: SparkSession, data_dir: str, flag: ChanceFlag = DEFAULT_FLAG) -> DataFrame:
+def score_stream(spark: SparkSession, data_dir: str, probability: float = 0.05, seed: int = 42) -> DataFrame:
     """Score the raw topic, and return the scored topic's messages as text, with their flags."""
     folder = run_folder(spark, "scorer")
-    scored = FolderTopic(folder / "scored")
-    Scorer(Dataset(spark, data_dir).topic("raw_messages"), scored, folder, flag).start().awaitTermination()
+    raw, scored = Dataset(spark, data_dir).topic("raw_messages"), FolderTopic(folder / "scored")
+    Scorer(raw, scored, folder, ChanceFlag(probability, seed)).start().awaitTermination()
     payload, shown = F.col("payload").cast("string"), ("event_id", "fraud_status", "fraud_detection_reason")
     return scored.read().select(
         *MESSAGE_ID, F.col("msg_key").cast("string"), F.json_tuple(payload, *shown).alias(*shown), payload

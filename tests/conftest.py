@@ -5,6 +5,7 @@ import pytest
 
 from tellerflow.session import build_session
 from tellerflow.sources.folders import Folder
+from tests.awkward import awkward_tables, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +43,13 @@ def data_dir(data_root) -> str:
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1), files=3)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty"), {})

@@ -11,3 +11,14 @@ STATED_IN_SQL = [name for name in QUERIES if name in SQL_FILES]
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_on_the_sample_tables(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(name))
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_on_awkward_rows(spark, awkward_dir, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, sql_of(name))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    fixed_sizes = {"hourly_calendar": 8760, "create_tables": 8, "column_profile": 17, "volume_forecast": 504}
+    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_sizes.get(name, 0)
