@@ -20,19 +20,21 @@ from tellerflow.functions.flags import DEFAULT_FLAG, ChanceFlag
 from tellerflow.functions.times import RUN_WIDTH, TimeWindow, parse_instant
 from tellerflow.plans.ingest.customers import register_customers
 from tellerflow.plans.ingest.loader import Loader
+from tellerflow.plans.ingest.store import Store
 from tellerflow.plans.warehouse import catchup, repair
-from tellerflow.plans.warehouse.etl import database_source, frame_source, run_window
+from tellerflow.plans.warehouse.etl import database_source, parquet_source, run_window
 from tellerflow.plans.warehouse.store import Warehouse
-from tellerflow.schemas import CHANNEL_FEED, CUSTOMERS, SIGNUPS, TRANSACTIONS, TableSpec
+from tellerflow.schemas import CHANNEL_FEED, SIGNUPS
 from tellerflow.session import build_session
 from tellerflow.sources.batching import Batching, stream_folder
 from tellerflow.sources.folders import Folder
-from tellerflow.sources.jdbc import Database, JdbcTable
+from tellerflow.sources.jdbc import Database
 from tellerflow.sources.scratch import shared_root
-from tellerflow.sources.tables import ParquetTable, Table
+from tellerflow.sources.tables import ParquetTable
 from tellerflow.sources.topics import FolderTopic, Start, open_topic
+from tellerflow.streaming.flow import Flow
 from tellerflow.streaming.flushing import FlushBuffer
-from tellerflow.streaming.loading import Flow, start_loader
+from tellerflow.streaming.loading import start_loader
 from tellerflow.streaming.relay import start_publisher, start_relay
 from tellerflow.streaming.scorer import Scorer
 
@@ -59,6 +61,10 @@ OPTIONS = {
     "--signups": {"required": True, "metavar": "FOLDER"},
     "--zone": {"default": "UTC", "help": "the zone whose months partition the facts"},
     "--namespace": {"help": "also declare Parquet tables in this namespace of Spark's catalog"},
+    "--stable-times": {
+        "action": "store_true",
+        "help": "all facts came from this store, so look for known events only within the times being loaded",
+    },
     "--probability": {"type": float, "default": DEFAULT_FLAG.probability, "help": "the share of events to flag"},
     "--seed": {"type": int, "default": DEFAULT_FLAG.seed},
     "--interval": {"type": _seconds, "metavar": "SECONDS", "help": "keep running; without it, drain and stop"},
@@ -74,7 +80,7 @@ OPTIONS = {
     "--set": {**_ASSIGNMENTS, "metavar": "PARAMETER=VALUE", "help": "spans in seconds, lists with commas"},
 }
 _STREAM = ("--state", "--interval", "--max-rows", "--max-files")
-_WAREHOUSE = ("--warehouse", "--zone", "--namespace")
+_WAREHOUSE = ("--warehouse", "--zone", "--namespace", "--stable-times")
 COMMANDS: dict[Command, Sequence[str]] = {}
 
 
@@ -90,15 +96,15 @@ def _command(*options: str) -> Callable[[Command], Command]:
 def setup(spark: SparkSession, args: Namespace) -> None:
     """Create the absent tables, in folders or over JDBC, and seed an empty calendar."""
     _warehouse(spark, args).create()
-    for spec in (CUSTOMERS, TRANSACTIONS):
-        _table(spark, args, spec).create()
+    _store(spark, args).create()
 
 
 @_command("--signups", "--store", "--state")
 def register(spark: SparkSession, args: Namespace) -> None:
     """Add the customers that a folder or JDBC store lacks."""
     signups, rejects = Folder(spark, args.signups).read(SIGNUPS), Folder(spark, args.state).unique_child("signups")
-    print(f"registered {register_customers(signups, _table(spark, args, CUSTOMERS), rejects, 'quarantine')} customers")
+    added = register_customers(signups, _existing_store(spark, args).customers, rejects, "quarantine")
+    print(f"registered {added} customers")
 
 
 @_command("--feed", "--sink", *_STREAM)
@@ -124,18 +130,17 @@ def relay(spark: SparkSession, args: Namespace) -> None:
     start_relay(source, sink, Folder(spark, args.state), _batching(args), args.position).awaitTermination()
 
 
-@_command("--source", "--store", *_STREAM)
+@_command("--source", "--store", "--namespace", *_STREAM)
 def load(spark: SparkSession, args: Namespace) -> None:
     """Store each valid event of the scored topic once, in a folder or JDBC store."""
     source, loader = open_topic(spark, args.source), _loader(spark, args)
     if isinstance(source, FolderTopic) and args.max_rows and args.interval:
-        loader.table.create()
         FlushBuffer(loader.folder, args.max_rows, args.interval, loader.load).run(source, _batching(args))
     else:
         start_loader(source, loader, _batching(args)).awaitTermination()
 
 
-@_command("--store", "--state")
+@_command("--store", "--namespace", "--state")
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Retry the messages that the stopped loader holds back for unknown customers."""
     _loader(spark, args).replay_orphans().groupBy("outcome").count().show()
@@ -149,7 +154,7 @@ def etl(spark: SparkSession, args: Namespace) -> None:
     if _is_jdbc(args.store):
         source = database_source(Database(spark, args.store))
     else:
-        source = frame_source(_stored(spark, args, TRANSACTIONS), _stored(spark, args, CUSTOMERS))
+        source = parquet_source(*_existing_store(spark, args))
     for name, done in run_window(source, _warehouse(spark, args), window, shared_root(spark)).items():
         print(f"{name}: staged {done.staged_rows}, added {done.added_rows}")
 
@@ -157,7 +162,7 @@ def etl(spark: SparkSession, args: Namespace) -> None:
 @_command("--store", *_WAREHOUSE, "--state", "--end")
 def arrivals(spark: SparkSession, args: Namespace) -> None:
     """Load everything stored since the last such run, late events included."""
-    transactions, customers = _stored(spark, args, TRANSACTIONS), _stored(spark, args, CUSTOMERS)
+    transactions, customers = (table.read() for table in _existing_store(spark, args))
     cursor = catchup.LoadCursor(Folder(spark, args.state))
     added = catchup.load_new_arrivals(transactions, _warehouse(spark, args), cursor, args.end, customers)
     added.groupBy("is_late").count().show()
@@ -166,7 +171,7 @@ def arrivals(spark: SparkSession, args: Namespace) -> None:
 @_command("--store", *_WAREHOUSE, "--width")
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Load the whole history at once, and show how the first windows filled the warehouse."""
-    transactions, customers = _stored(spark, args, TRANSACTIONS), _stored(spark, args, CUSTOMERS)
+    transactions, customers = (table.read() for table in _existing_store(spark, args))
     catchup.backfill(transactions, customers, _warehouse(spark, args), args.width).orderBy("window_start").show()
 
 
@@ -179,7 +184,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 @_command("--store", *_WAREHOUSE)
 def resync(spark: SparkSession, args: Namespace) -> None:
     """Insert, correct and delete facts until they match the transactions."""
-    changes = repair.resync_facts(_stored(spark, args, TRANSACTIONS), _warehouse(spark, args).facts)
+    changes = repair.resync_facts(_existing_store(spark, args).transactions.read(), _warehouse(spark, args).facts)
     changes.groupBy("action").count().show()
 
 
@@ -187,16 +192,18 @@ def resync(spark: SparkSession, args: Namespace) -> None:
 def flow(spark: SparkSession, args: Namespace) -> None:
     """Carry the raw topic through every stage, for the store's customers, all under the state folder."""
     source, flag = open_topic(spark, args.source), ChanceFlag(args.probability, args.seed)
-    Flow(source, _table(spark, args, CUSTOMERS), Folder(spark, args.state), flag, args.zone).catch_up(args.max_files)
+    customers = _existing_store(spark, args).customers
+    Flow(source, customers, Folder(spark, args.state), flag, args.zone).catch_up(args.max_files)
 
 
 @_command("name", "--data", "--output", "--set")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a report, audit, model or any other named query on a data folder."""
     function = QUERIES[args.name]
-    defaults = {name: p.default for name, p in inspect.signature(function).parameters.items() if p.default is not p.empty}
+    defaults = {p.name: p.default for p in inspect.signature(function).parameters.values() if p.default is not p.empty}
     if unknown := dict(args.set).keys() - defaults.keys():
-        raise SystemExit(f"{args.name} takes {', '.join(defaults) or 'no parameters'}, not {', '.join(sorted(unknown))}")
+        known = ", ".join(defaults) or "no parameters"
+        raise SystemExit(f"{args.name} takes {known}, not {', '.join(sorted(unknown))}")
     result = function(spark, args.data, **{name: _like(defaults[name], text) for name, text in args.set})
     if args.output:
         result.write.parquet(args.output)
@@ -219,28 +226,30 @@ def _batching(args: Namespace) -> Batching:
     return Batching(args.interval, args.max_rows, args.max_files)
 
 
-def _table(spark: SparkSession, args: Namespace, spec: TableSpec) -> Table:
+def _store(spark: SparkSession, args: Namespace) -> Store:
     if _is_jdbc(args.store):
-        return JdbcTable(Database(spark, args.store), spec)
-    return ParquetTable(Folder(spark, args.store) / spec.name, spec, namespace=getattr(args, "namespace", None))
+        return Store.in_database(Database(spark, args.store))
+    return Store.in_folder(Folder(spark, args.store), getattr(args, "namespace", None))
 
 
-def _stored(spark: SparkSession, args: Namespace, spec: TableSpec):
-    """The rows of an operational table. A mistyped path must fail, and not pass for an empty table."""
-    table = _table(spark, args, spec)
-    if isinstance(table, ParquetTable) and not table.folder.exists():
-        raise SystemExit(f"no {spec.name} table at {table.folder.path}")
-    return table.read()
+def _existing_store(spark: SparkSession, args: Namespace) -> Store:
+    """A mistyped path must fail, and not pass for a store with empty tables."""
+    store = _store(spark, args)
+    for table in store:
+        if isinstance(table, ParquetTable) and not table.folder.exists():
+            raise SystemExit(f"no {table.spec.name} table at {table.folder.path}; run setup first")
+    return store
 
 
 def _loader(spark: SparkSession, args: Namespace) -> Loader:
-    return Loader(_table(spark, args, TRANSACTIONS), _table(spark, args, CUSTOMERS), Folder(spark, args.state))
+    return Loader(*_existing_store(spark, args), Folder(spark, args.state))
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     if _is_jdbc(args.warehouse):
         return Warehouse.in_database(Database(spark, args.warehouse))
-    return Warehouse.in_folder(Folder(spark, args.warehouse), args.zone, namespace=args.namespace)
+    folder = Folder(spark, args.warehouse)
+    return Warehouse.in_folder(folder, args.zone, namespace=args.namespace, stable_times=args.stable_times)
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from tellerflow.schemas import layout
 
-JSON_SPACE = " \t\r\n"
 ANY_FIELDS = T.MapType(T.StringType(), T.VariantType())
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
@@ -70,6 +69,9 @@ def json_type(kind: Column) -> Column:
 
 def typed_value(value: Column, data_type: T.DataType) -> Column:
     """A field as ``data_type``. Null if it is absent, null, out of range or of another JSON type."""
+    if isinstance(data_type, T.StringType):
+        # Any JSON value casts to text, but only a string casts to bytes.
+        return value.try_cast("binary").cast("string")
     text = value.cast("string")
     if isinstance(data_type, T.DecimalType):
         # Rescaling a number such as 1e-999999999 would stall the task, so it is zeroed first.
@@ -77,8 +79,8 @@ def typed_value(value: Column, data_type: T.DataType) -> Column:
         return F.when(text.rlike(_NUMBER), F.when(is_negligible, "0").otherwise(text).try_cast(data_type))
     if isinstance(data_type, T.TimestampType):
         return F.when(text.rlike(_INSTANT), text.try_cast(data_type))
-    if isinstance(data_type, T.StringType | T.BooleanType):
-        return F.when(F.schema_of_variant(value) == data_type.simpleString().upper(), value.cast(data_type))
+    if isinstance(data_type, T.BooleanType):
+        return F.when(F.schema_of_variant(value) == "BOOLEAN", value.cast(data_type))
     raise TypeError(f"{data_type.simpleString()} has no wire type")
 
 
@@ -95,6 +97,6 @@ def without_fields(text: Column, names: Sequence[str]) -> Column:
 
 def with_fields(text: Column, fields: dict[str, Column]) -> Column:
     """The non-empty JSON object ``text`` with ``fields`` appended. Its own text is not re-encoded."""
-    trimmed = F.rtrim(text, F.lit(JSON_SPACE))
-    unclosed = F.left(trimmed, F.length(trimmed) - 1)
+    ending = F.octet_length(F.substring_index(text, "}", -1)) + 1
+    unclosed = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - ending).cast("string")
     return F.concat(unclosed, F.lit(","), F.substr(json_object(fields), F.lit(2)))

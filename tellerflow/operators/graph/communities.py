@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerflow.operators.graph.contraction import both_directions, contract, final_leaders
+from tellerflow.operators.graph.contraction import between_leaders, both_directions, final_leaders
 from tellerflow.sources.scratch import Snapshot
 
 
@@ -27,7 +27,7 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFra
         if (wishes.totals["gain"] or 0) <= min_gain:
             graph.clear()
             return final_leaders(levels)
-        larger, graph = graph, Snapshot(_folded(contract(graph.rows, levels[-1])), "communities")
+        larger, graph = graph, Snapshot(_folded(between_leaders(graph.rows, levels[-1])), "communities")
         larger.clear()
 
 

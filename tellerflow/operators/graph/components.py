@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerflow.operators.graph.contraction import both_directions, contract, final_leaders, follow
+from tellerflow.operators.graph.contraction import between_leaders, both_directions, final_leaders, follow
 from tellerflow.sources.scratch import Snapshot, materialize
 
 
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while graph.count or not levels:
         leaders = materialize(_least_neighbours(graph.rows, seed=len(levels)), "leaders")
         levels.append(follow(leaders, "leader", leaders))
-        larger, graph = graph, Snapshot(_simplified(contract(graph.rows, levels[-1])), "components")
+        larger, graph = graph, Snapshot(_simplified(between_leaders(graph.rows, levels[-1])), "components")
         larger.clear()
     graph.clear()
     return final_leaders(levels)
@@ -33,5 +33,6 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    own, other = (F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in ("src", "dst"))
-    return both_directions(edges).groupBy(F.col("src").alias("node")).agg(F.min(F.least(own, other))["id"].alias("leader"))
+    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in ("src", "dst"))
+    leader = F.min(F.least(*ends))["id"]
+    return both_directions(edges).groupBy(F.col("src").alias("node")).agg(leader.alias("leader"))

@@ -22,7 +22,7 @@ def follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_next", column)).select(rows.columns)
 
 
-def contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges between leaders. Parallel edges and loops are left for the caller to fold."""
     return follow(follow(edges, "src", leaders), "dst", leaders)
 

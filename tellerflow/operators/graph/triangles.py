@@ -16,7 +16,8 @@ def directed_triangles(links: DataFrame) -> DataFrame:
     sqrt(2m) of those, however busy it is. A cycle is found at the link opposite its highest node, by
     intersecting the lists at that link's two ends.
     """
-    degrees = materialize(links.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").count(), "degrees")
+    ends = links.select(F.explode(F.array("src", "dst")).alias("node"))
+    degrees = materialize(ends.groupBy("node").count(), "degrees")
     ranked = links.join(degrees.toDF("src", "src_degree"), "src").join(degrees.toDF("dst", "dst_degree"), "dst")
     rises = F.struct("src_degree", "src") < F.struct("dst_degree", "dst")
     lists = materialize(

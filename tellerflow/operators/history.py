@@ -154,11 +154,7 @@ def _sample_cuts(points: DataFrame) -> DataFrame:
 def _carried_into_slices(sliced: DataFrame, group: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
     """For each slice of a hot key, the measures over all slices before it."""
     earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy("_slice", *group)
-        .agg(*(m.aggregate(name).alias(name) for name, m in measures.items()))
-        .select(
-            "_slice", *group, *(m.aggregate(name).over(earlier).alias(f"_carried_{name}") for name, m in measures.items())
-        )
-    )
+    within = (measure.aggregate(name).alias(name) for name, measure in measures.items())
+    before = (measure.aggregate(name).over(earlier).alias(f"_carried_{name}") for name, measure in measures.items())
+    slices = sliced.where(F.col("_slice").isNotNull()).groupBy("_slice", *group).agg(*within)
+    return slices.select("_slice", *group, *before)

@@ -46,14 +46,15 @@ def covered_segments(windows: DataFrame, events: DataFrame) -> DataFrame:
     bounds = pieces.select("cell", F.explode(F.array("from_us", "to_us")).alias("_from")).distinct()
     segments = bounds.withColumn("_to", F.lead("_from").over(Window.partitionBy("cell").orderBy("_from")))
     covered = pieces.join(segments, "cell").where(_within(F.col("_from")))
-    return materialize(
-        covered.select(*windows.columns, "cell", F.col("_from").alias("from_us"), F.col("_to").alias("to_us")),
-        "segments",
-    )
+    return covered.select(*windows.columns, "cell", F.col("_from").alias("from_us"), F.col("_to").alias("to_us"))
 
 
 def locate(events: DataFrame, segments: DataFrame, how: str = "inner") -> DataFrame:
-    """Join each event to the rows of ``segments`` that hold its ``timestamp``."""
+    """Join each event to the rows of ``segments`` that hold its ``timestamp``.
+
+    Materialize the segments first: knowing their size, Spark can broadcast them and leave the events
+    where they are.
+    """
     same_cell = window_number("timestamp", CELL) == F.col("cell")
     return events.join(segments, same_cell & _within(F.unix_micros("timestamp")), how)
 

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerflow.session import parallelism
+from tellerflow.operators.bloom import BloomTable
+from tellerflow.session import parallelism, run_together
 
-BROADCAST_BYTES = 64 * 2**20
-_ROW_OVERHEAD_BYTES = 32
+# The most keys that are broadcast as 64-bit hashes, and as a Bloom filter: about 64 MB and 200 MB.
+MAX_HASHED_KEYS = 2_000_000
+MAX_FILTERED_KEYS = 40_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -59,18 +62,26 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def absent_from(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """Those of ``rows`` whose key is not in ``stored``.
+def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``stored`` with all rows whose key is in ``batch``, and as few others as is cheap to arrange.
 
-    A batch is usually tiny next to the history, and a plain anti-join would shuffle the whole
-    history for it. So the batch's keys are measured. If they fit ``broadcast_bytes`` they filter the
-    history as it is scanned; otherwise both sides are shuffled. ``rows`` is read more than once.
+    A batch is usually tiny next to the history, and a plain join would shuffle the whole history for
+    it. So both are counted, and a summary of the batch's keys filters the history as that is scanned.
+    A batch that is too large for any summary, or not much smaller than the history, is worth the shuffle.
     """
-    keys = list(keys)
-    known = stored.select(keys)
-    key_bytes = F.octet_length(F.concat_ws("", *keys)) + _ROW_OVERHEAD_BYTES
-    if (rows.agg(F.sum(key_bytes)).first()[0] or 0) <= broadcast_bytes:
-        known = known.join(F.broadcast(rows.select(keys)), keys, "left_semi")
-    return rows.join(known.distinct(), keys, "left_anti").select(rows.columns)
+    size, stored_size = run_together(batch.sparkSession, lambda rows: rows.count(), [batch, stored])
+    if size > min(MAX_FILTERED_KEYS, stored_size / 4):
+        return stored
+    key_hash = F.xxhash64(*keys)
+    wanted, hashed = batch.select(key_hash.alias("_hash")), stored.withColumn("_hash", key_hash)
+    if size <= MAX_HASHED_KEYS:
+        return hashed.join(F.broadcast(wanted), "_hash", "left_semi").select(stored.columns)
+    summary = BloomTable.build(wanted, "_hash", size)
+    summary = replace(summary, blocks=F.broadcast(summary.blocks))
+    return summary.probe(hashed, "_hash", "_maybe").where("_maybe").select(stored.columns)
+
+
+def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of ``rows`` whose key is not in ``stored``. The keys of ``rows`` are read more than once."""
+    known = narrowed_to(stored.select(*keys), rows, keys).distinct()
+    return rows.join(known, list(keys), "left_anti").select(rows.columns)

@@ -24,7 +24,8 @@ def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
 
     After a plain projection, Spark would copy each expression into every predicate that uses it.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    packed = rows.withColumn("_packed", F.struct(*(value.alias(name) for name, value in columns.items())))
+    return packed.select(*rows.columns, F.inline(F.array("_packed")))
 
 
 def parse(messages: DataFrame, shape: T.DataType) -> DataFrame:
@@ -32,7 +33,9 @@ def parse(messages: DataFrame, shape: T.DataType) -> DataFrame:
     payload, parsed = F.col("payload"), F.col("_parsed")
     is_intact = wire.is_intact(parsed, payload)
     unreadable = (
-        F.when(payload.isNull(), NULL_PAYLOAD).when(~is_intact, MALFORMED).when(wire.unsealed(parsed).isNull(), NULL_PAYLOAD)
+        F.when(payload.isNull(), NULL_PAYLOAD)
+        .when(~is_intact, MALFORMED)
+        .when(wire.unsealed(parsed).isNull(), NULL_PAYLOAD)
     )
     return (
         with_columns_once(messages, {"_parsed": wire.parse_sealed(payload, shape)})

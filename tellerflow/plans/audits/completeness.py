@@ -51,12 +51,11 @@ def never_loaded(transactions: DataFrame, runs: DataFrame, facts: DataFrame) ->
     has_success = F.col("last_success").isNotNull()
     cause = F.when(has_success, "late").when(F.col("runs") > 0, "run_failed").otherwise("no_run")
     return (
-        locate(transactions, coverage, "left")
+        locate(transactions, materialize(coverage, "coverage"), "left")
         .where(~(has_success & is_stored_by("last_success")))
         .join(facts.select("event_id").distinct(), "event_id", "left_anti")
-        .select(
-            "event_id", "timestamp", "ingestion_timestamp", F.zeroifnull("runs").alias("covering_runs"), cause.alias("cause")
-        )
+        .withColumns({"covering_runs": F.zeroifnull("runs"), "cause": cause})
+        .select("event_id", "timestamp", "ingestion_timestamp", "covering_runs", "cause")
     )
 
 

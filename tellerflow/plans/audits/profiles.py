@@ -41,7 +41,8 @@ def profile_columns(table: DataFrame) -> DataFrame:
         (F.unix_micros(c.name) if isinstance(c.dataType, T.TimestampType) else F.col(c.name)).cast("string")
         for c in table.schema
     ]
-    values = table.select(F.posexplode(F.array(*as_text)).alias("position", "value")).groupBy("position", "value").count()
+    cells = table.select(F.posexplode(F.array(*as_text)).alias("position", "value"))
+    values = cells.groupBy("position", "value").count()
     counts = values.groupBy("position").agg(
         F.sum("count").alias("row_count"),
         F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),

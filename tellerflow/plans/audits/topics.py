@@ -13,19 +13,23 @@ from tellerflow.schemas import SCORED_FIELDS
 
 
 def field_census(messages: DataFrame, declared: StructType) -> DataFrame:
-    """Each top-level field and JSON type among the readable payloads: how often, and from when to when."""
-    fields = F.transform(
-        F.map_entries("body"),
-        lambda entry: F.struct(entry.key.alias("field_name"), wire.variant_kind(entry.value).alias("kind")),
+    """Each top-level field and JSON type among the readable payloads: how often, and from when to when.
+
+    Messages come in few shapes, so they are counted by shape before shapes are split into fields.
+    """
+    kinds = F.transform(F.map_values("body"), wire.variant_kind)
+    shapes = (
+        parse(messages, wire.ANY_FIELDS)
+        .groupBy(F.map_keys("body").alias("field_name"), kinds.alias("kind"))
+        .agg(F.count("*").alias("messages"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
     )
     return (
-        parse(messages, wire.ANY_FIELDS)
-        .select("received_at", F.inline(F.array_distinct(fields)))
+        shapes.select("messages", "first", "last", F.inline(F.array_distinct(F.arrays_zip("field_name", "kind"))))
         .groupBy("field_name", wire.json_type(F.col("kind")).alias("json_type"))
         .agg(
-            F.count("*").alias("message_count"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
+            F.sum("messages").alias("message_count"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
         )
         .withColumn("declared", F.col("field_name").isin(declared.fieldNames()))
     )
@@ -62,7 +66,8 @@ def _unbroken_runs(messages: DataFrame, partition: list[str]) -> DataFrame:
     position = (offset - F.shiftleft("block", 5) + 1).cast("int")
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), position))
     starts = F.shiftright(bits, 1).bitwiseAND(F.bitwise_not(bits))
-    return messages.withColumn("block", F.explode(blocks)).groupBy(*partition, "block").agg(F.bit_count(starts).alias("runs"))
+    in_blocks = messages.withColumn("block", F.explode(blocks))
+    return in_blocks.groupBy(*partition, "block").agg(F.bit_count(starts).alias("runs"))
 
 
 def conflicting_copies(records: DataFrame) -> DataFrame:

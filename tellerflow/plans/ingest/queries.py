@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from tellerflow.functions.flags import ChanceFlag
 from tellerflow.functions.times import MILLISECOND, TimeWindow
 from tellerflow.operators.constraints import accepted, all_violations, reject_orphans, rejected
+from tellerflow.operators.keyed import narrowed_to
 from tellerflow.operators.messages import decode
 from tellerflow.plans.ingest.channels import merge_channels, publish_records
 from tellerflow.plans.ingest.customers import register_customers
-from tellerflow.plans.ingest.intake import DECODED_RECORDS, check_messages, fit_messages
+from tellerflow.plans.ingest.intake import DECODED_RECORDS, check_messages, fit_messages, without_accepted_payloads
 from tellerflow.plans.ingest.loader import Loader
 from tellerflow.schemas import (
     CUSTOMERS,
     MESSAGE_ID,
-    MESSAGES,
     RAW_FIELDS,
     REJECTED_MESSAGES,
     SCORED_FIELDS,
@@ -68,8 +68,9 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_with_defaults(spark: SparkSession, data_dir: str, clock: str = LOAD_CLOCK) -> DataFrame:
     """The scored messages that fit the UUID-and-cents transaction table. The rest are set aside."""
-    checked = fit_messages(Dataset(spark, data_dir).read("scored_messages"), UUID_TRANSACTIONS, clock)
-    run_folder(spark, "conform").publish_once("quarantine", rejected(checked).select(*MESSAGES.fieldNames(), "reason"))
+    fitted = fit_messages(Dataset(spark, data_dir).read("scored_messages"), UUID_TRANSACTIONS, clock)
+    checked = materialize(without_accepted_payloads(fitted), "conformed")
+    run_folder(spark, "quarantine").publish_once("scored", rejected(checked).select(REJECTED_MESSAGES.fieldNames()))
     return accepted(checked).select(*MESSAGE_ID, *UUID_TRANSACTIONS.columns)
 
 
@@ -94,8 +95,10 @@ def insert_if_absent(spark: SparkSession, data_dir: str, clock: str = LOAD_CLOCK
     table = data.transaction_table(folder)
     loader = Loader(table, data.customer_table, folder, DECODED_RECORDS, clock, keeps_receipts=True)
     loader.load(data.read("pending_txns"), "buffer")
-    amounts = table.read().select("event_id", F.col("amount").alias("stored_amount"))
-    return loader.receipts().join(amounts, "event_id", "left").select("arrival_seq", "event_id", "outcome", "stored_amount")
+    receipts = loader.receipts()
+    stored = table.read().select("event_id", F.col("amount").alias("stored_amount"))
+    amounts = narrowed_to(stored, receipts, ["event_id"])
+    return receipts.join(amounts, "event_id", "left").select("arrival_seq", "event_id", "outcome", "stored_amount")
 
 
 def replay_orphans(spark: SparkSession, data_dir: str, clock: str = LOAD_CLOCK) -> DataFrame:

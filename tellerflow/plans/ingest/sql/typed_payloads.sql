@@ -23,7 +23,8 @@ typed AS (
                                        '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)')
                 THEN try_cast(string['timestamp'] AS TIMESTAMPTZ) END AS timestamp,
            string['customer_id'] AS customer_id,
-           CASE WHEN regexp_full_match(amount_text, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?') THEN amount_text END AS number,
+           CASE WHEN regexp_full_match(amount_text, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?')
+                THEN amount_text END AS number,
            string['currency'] AS currency,
            string['from_account'] AS from_account,
            string['to_account'] AS to_account,

@@ -33,14 +33,24 @@ def score_anomalies(transactions: DataFrame) -> DataFrame:
     """Each transaction's ``anomaly_score``: the summed surprise, in nats, of its traits.
 
     This is the histogram-based outlier score (Goldstein and Dengel, 2012) with conditional
-    histograms. The model has one row per combination of codes, however many transactions there are.
+    histograms. The codes are fixed, so the model has under a thousand rows however large the table.
     """
     traits = _traits()
     coded = transactions.select("event_id", "customer_id", *(value.alias(name) for name, value in traits.items()))
-
-    def rows_sharing(*names: str) -> Column:
-        return F.sum("count").over(Window.partitionBy(*names))
-
-    surprise = sum(F.log(rows_sharing(*given) / rows_sharing(*given, name)) for name, given in COMPARED_WITHIN.items())
-    model = materialize(coded.groupBy(*traits).count().select(*traits, surprise.alias("anomaly_score")), "histograms")
-    return coded.join(model, list(traits)).select("event_id", "customer_id", "anomaly_score")
+    bars = {name: F.array(*given, name) for name, given in COMPARED_WITHIN.items()}
+    named_bars = (F.struct(F.lit(name).alias("trait"), bar.alias("bar")) for name, bar in bars.items())
+    context = Window.partitionBy("trait", F.slice("bar", 1, F.size("bar") - 1))
+    model = materialize(
+        coded.groupBy(*traits)
+        .count()
+        .select("count", F.inline(F.array(*named_bars)))
+        .groupBy("trait", "bar")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("surprise", F.log(F.sum("count").over(context) / F.col("count"))),
+        "histograms",
+    )
+    for name, bar in bars.items():
+        histogram = model.where(F.col("trait") == name).select("bar", F.col("surprise").alias(f"{name}_surprise"))
+        coded = coded.join(F.broadcast(histogram), bar == F.col("bar")).drop("bar")
+    score = sum(F.col(f"{name}_surprise") for name in bars)
+    return coded.select("event_id", "customer_id", score.alias("anomaly_score"))

@@ -62,7 +62,8 @@ class FraudModel:
             F.array(*features).alias("codes"), F.col("is_fraud").cast("double").alias("label")
         )
         # One blank example of each class gives a model even before there are verdicts of both kinds.
-        prior = spark.range(2, numPartitions=1).select(F.lit([float(UNKNOWN)] * len(features)), F.col("id").cast("double"))
+        blank = F.lit([float(UNKNOWN)] * len(features))
+        prior = spark.range(2, numPartitions=1).select(blank, F.col("id").cast("double"))
         examples = (
             labelled.union(prior)
             .groupBy("codes", "label")
@@ -81,9 +82,8 @@ class FraudModel:
     @classmethod
     def train_before(cls, transactions: DataFrame, reviews: DataFrame, cutoff: str | datetime) -> FraudModel:
         """Learn only from what had happened, and what had been reviewed, before ``cutoff``."""
-        return cls.train(
-            transactions.where(F.col("timestamp") < instant(cutoff)), reviews.where(F.col("reviewed_at") < instant(cutoff))
-        )
+        end = instant(cutoff)
+        return cls.train(transactions.where(F.col("timestamp") < end), reviews.where(F.col("reviewed_at") < end))
 
     @classmethod
     def load(cls, folder: Folder) -> FraudModel:

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerflow.functions.times import HOUR, floor_div, instant, micros
+from tellerflow.functions.times import EPOCH, HOUR, floor_div, micros, parse_instant
 from tellerflow.sources.scratch import materialize
 
 WEEK_HOURS = 168
@@ -21,13 +21,12 @@ def forecast_week(transactions: DataFrame, start: str | datetime, platforms: Seq
     A forecast is the week's expected total, times the weekday's share, times the hour's share. The
     shares come from all weeks before ``start``, and the total from a line through the last few.
     """
-    hour = floor_div(F.unix_micros("timestamp") - F.unix_micros(instant(start)), micros(HOUR))
-    counts = materialize(
-        transactions.where(F.col("source_platform").isin(list(platforms)))
-        .groupBy("source_platform", floor_div(hour, WEEK_HOURS).alias("week"), F.pmod(hour, F.lit(WEEK_HOURS)).alias("slot"))
-        .count(),
-        "hourly-counts",
-    )
+    start_us = micros(parse_instant(start) - EPOCH)
+    hour = floor_div(F.unix_micros("timestamp") - start_us, micros(HOUR))
+    week, slot = floor_div(hour, WEEK_HOURS).alias("week"), F.pmod(hour, F.lit(WEEK_HOURS)).alias("slot")
+    listed = transactions.where(F.col("source_platform").isin(list(platforms)))
+    counts = materialize(listed.groupBy("source_platform", week, slot).count(), "hourly-counts")
+
     by_slot = counts.groupBy("source_platform", "slot").agg(
         F.sum(F.when(F.col("week") < 0, F.col("count"))).alias("past"),
         F.sum(F.when(F.col("week") == 0, F.col("count"))).alias("actual"),
@@ -38,19 +37,21 @@ def forecast_week(transactions: DataFrame, start: str | datetime, platforms: Seq
         .join(by_slot, ["source_platform", "slot"], "left")
         .join(_weekly_level(counts.where(F.col("week") < 0)), "source_platform", "left")
     )
-
-    def share(part: Column) -> Column:
-        platform = Window.partitionBy("source_platform")
-        return F.try_divide(F.sum("past").over(Window.partitionBy("source_platform", part)), F.sum("past").over(platform))
-
+    forecast = F.col("level") * _past_share(floor_div(F.col("slot"), 24)) * _past_share(F.col("slot") % 24)
     return slots.select(
         "source_platform",
-        F.timestamp_micros(F.unix_micros(instant(start)) + F.col("slot") * micros(HOUR)).alias("hour_start"),
+        F.timestamp_micros(start_us + F.col("slot") * micros(HOUR)).alias("hour_start"),
         F.zeroifnull("actual").alias("actual_count"),
-        F.zeroifnull(F.col("level") * share(floor_div(F.col("slot"), 24)) * share(F.col("slot") % 24)).alias("forecast_count"),
+        F.zeroifnull(forecast).alias("forecast_count"),
     )
 
 
+def _past_share(part_of_week: Column) -> Column:
+    """The share of a channel's past transactions that fell in the same part of the week."""
+    in_part = F.sum("past").over(Window.partitionBy("source_platform", part_of_week))
+    return F.try_divide(in_part, F.sum("past").over(Window.partitionBy("source_platform")))
+
+
 def _weekly_level(history: DataFrame) -> DataFrame:
     """Each channel's expected total for week 0, by least squares over its last ``TREND_WEEKS`` weeks.
 
@@ -66,4 +67,5 @@ def _weekly_level(history: DataFrame) -> DataFrame:
     mean, middle, spread = F.col("total") / weeks, -(weeks + 1) / 2, weeks * (weeks * weeks - 1) / 12
     slope = F.try_divide(F.col("moment") - middle * F.col("total"), spread)
     trust = F.try_divide(slope * slope, slope * slope + F.try_divide(mean, spread))
-    return sums.select("source_platform", F.greatest(mean - middle * F.zeroifnull(slope * trust), F.lit(0.0)).alias("level"))
+    level = F.greatest(mean - middle * F.zeroifnull(slope * trust), F.lit(0.0))
+    return sums.select("source_platform", level.alias("level"))

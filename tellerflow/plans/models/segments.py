@@ -29,7 +29,8 @@ def customer_features(transactions: DataFrame) -> DataFrame:
 
 def segment_customers(transactions: DataFrame, segments: int, seed: int) -> DataFrame:
     """Each customer's features and ``segment``, by k-means on the features scaled to variance 1."""
-    customers = Snapshot(customer_features(transactions), "features", *(F.stddev_pop(name).alias(name) for name in FEATURES))
+    deviations = (F.stddev_pop(name).alias(name) for name in FEATURES)
+    customers = Snapshot(customer_features(transactions), "features", *deviations)
     spreads = {name: customers.totals[name] for name in FEATURES if (customers.totals[name] or 0) > _NO_SPREAD}
     if not spreads:
         return customers.rows.withColumn("segment", F.lit(0))

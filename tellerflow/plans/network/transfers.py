@@ -32,7 +32,8 @@ def transfer_links(transactions: DataFrame) -> DataFrame:
 
 def payment_circles(transactions: DataFrame) -> DataFrame:
     """Every three accounts that pay each other in turn, with the transfers along that circle."""
-    return directed_triangles(transfer_links(transactions)).toDF("account_a", "account_b", "account_c", "transfer_count")
+    circles = directed_triangles(transfer_links(transactions))
+    return circles.toDF("account_a", "account_b", "account_c", "transfer_count")
 
 
 def rank_accounts(transactions: DataFrame, iterations: int) -> DataFrame:

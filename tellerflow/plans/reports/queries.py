@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerflow.plans.reports import customers, reviews, volume
+from tellerflow.functions.times import TimeWindow
+from tellerflow.plans.reports import customers, dashboard, reviews, volume
+from tellerflow.plans.warehouse.store import Warehouse
+from tellerflow.schemas import FACTS
 from tellerflow.sources.dataset import WAREHOUSE_ZONE, Dataset
+from tellerflow.sources.scratch import run_folder
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +27,15 @@ def weekday_hour_heatmap(spark: SparkSession, data_dir: str, zone: str = WAREHOU
     return volume.weekly_rhythm(Dataset(spark, data_dir).transactions, zone)
 
 
+def warehouse_weekday_volume(
+    spark: SparkSession, data_dir: str, start: str = "2025-12-01T00:00:00Z", end: str = "2026-02-01T00:00:00Z"
+) -> DataFrame:
+    """Load all facts, then report one period's volume by weekday through the calendar dimension."""
+    warehouse = Warehouse.in_folder(run_folder(spark, "warehouse"), WAREHOUSE_ZONE)
+    warehouse.load({FACTS.name: Dataset(spark, data_dir).transactions})
+    return dashboard.volume_by_weekday(warehouse.facts, warehouse.calendar, TimeWindow.between(start, end))
+
+
 def flag_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volumes and flag rates for every combination of channel, type, authentication and border."""
     return volume.flag_rates(Dataset(spark, data_dir).transactions)

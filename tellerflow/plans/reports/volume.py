@@ -46,7 +46,8 @@ def volume_by_hour(transactions: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.col("day") * 24, F.col("day") * 24 + 23)).alias("hour"), F.lit(True).alias("listed")
     )
     own_counts = [
-        F.zeroifnull(F.sum(F.when(F.col("age") == 0, F.col(name)))).alias(name) for name in ("txn_count", "suspicious_count")
+        F.zeroifnull(F.sum(F.when(F.col("age") == 0, F.col(name)))).alias(name)
+        for name in ("txn_count", "suspicious_count")
     ]
     series = union_all([trailing, calendar]).groupBy(
         F.date_from_unix_date(floor_div(F.col("hour"), 24).cast("int")).alias("full_date"),

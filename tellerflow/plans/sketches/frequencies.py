@@ -27,7 +27,8 @@ def amount_quantiles(
 
     The rare group whose quantiles are too large for the sketch to tell apart is computed exactly.
     """
-    estimates = F.percentile_approx(F.col("amount").cast("double"), [p / 100 for p in percents], round(1 / rank_error))
+    fractions = [percent / 100 for percent in percents]
+    estimates = F.percentile_approx(F.col("amount").cast("double"), fractions, math.ceil(1 / rank_error))
     is_blurred = F.exists("estimates", lambda estimate: F.abs(estimate) >= _EXACT_AS_DOUBLE)
     groups = Snapshot(
         transactions.groupBy(*keys)

@@ -24,7 +24,8 @@ def approx_amount_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (25, 50, 75, 95, 99)
 ) -> DataFrame:
     """Amount quantiles per currency and transaction type, for setting review thresholds."""
-    return frequencies.amount_quantiles(Dataset(spark, data_dir).transactions, ["currency", "transaction_type"], percents)
+    transactions = Dataset(spark, data_dir).transactions
+    return frequencies.amount_quantiles(transactions, ["currency", "transaction_type"], percents)
 
 
 def approx_heavy_accounts(spark: SparkSession, data_dir: str, share: float = 0.005, error: float = 0.001) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerflow.functions.runs import is_late, is_stored_by, load_time, succeeded
-from tellerflow.functions.times import EPOCH, RUN_WIDTH, micros, parse_instant, window_end, window_start
+from tellerflow.functions.times import DAY, EPOCH, RUN_WIDTH, micros, parse_instant, window_end, window_start
 from tellerflow.operators.intervals import SEGMENT, covered_segments, locate
+from tellerflow.operators.keyed import union_all
 from tellerflow.plans.warehouse.star import star_of, to_facts
 from tellerflow.plans.warehouse.store import Warehouse
-from tellerflow.schemas import FACTS
 from tellerflow.sources.folders import Folder
-from tellerflow.sources.scratch import Snapshot, materialize
+from tellerflow.sources.scratch import materialize
 from tellerflow.sources.tables import Table
 
 # A row is stamped before it is committed, so the newest stamps may not be visible yet.
@@ -69,43 +69,45 @@ def apply_runs(runs: DataFrame, transactions: DataFrame, facts: Table) -> DataFr
     """
     successful = runs.where(succeeded())
     in_turn = Window.partitionBy(*SEGMENT).orderBy("started_at", "run_id")
-    turns = covered_segments(successful, transactions).select(
-        *SEGMENT, "run_id", "started_at", F.lag("started_at").over(in_turn).alias("previous_start")
+    previous_start = F.lag("started_at").over(in_turn).alias("previous_start")
+    turns = materialize(
+        covered_segments(successful, transactions).select(*SEGMENT, "run_id", "started_at", previous_start), "turns"
     )
     is_first_sight = is_stored_by("started_at") & (F.col("previous_start").isNull() | ~is_stored_by("previous_start"))
     sightings = locate(transactions, turns).where(is_first_sight)
 
-    new = Snapshot(facts.absent(to_facts(sightings, "run_id")), "new-facts")
-    facts.append(new.rows)
+    new = facts.absent(to_facts(sightings, "run_id"))
+    facts.append(new)
 
     first_seen = turns.join(sightings.groupBy(*SEGMENT, "run_id").count(), [*SEGMENT, "run_id"], "left")
-    tallies = (
-        first_seen.select("run_id", F.sum("count").over(in_turn).alias("extracted"))
-        .unionByName(new.rows.select("run_id", F.lit(True).alias("added")), allowMissingColumns=True)
-        .unionByName(successful.select("run_id"), allowMissingColumns=True)
+    extracted = first_seen.select("run_id", F.sum("count").over(in_turn).alias("extracted"))
+    added = new.select("run_id", F.lit(True).alias("added"))
+    return (
+        union_all([successful.select("run_id"), extracted, added])
         .groupBy("run_id")
         .agg(F.zeroifnull(F.sum("extracted")).alias("extracted_rows"), F.count("added").alias("added_facts"))
     )
-    report = materialize(tallies, "run-counts")
-    new.clear()
-    return report
 
 
 class LoadCursor:
-    """The load time that incremental runs have reached, kept as the names of marker folders."""
+    """The load time that incremental runs have reached, in microseconds since the epoch.
 
-    _PREFIX = "reached="
+    Each run leaves an empty marker folder, ``<day>/<time>``, so the position is saved atomically, only
+    ever moves forward, and is found with two short listings.
+    """
 
     def __init__(self, folder: Folder) -> None:
-        self._folder = folder
+        self._markers = folder / "reached"
 
     def read(self) -> int | None:
-        """Microseconds since the epoch, or None before the first run."""
-        markers = self._folder.children(self._PREFIX)
-        return max((int(marker.name.removeprefix(self._PREFIX)) for marker in markers), default=None)
+        """None before the first run."""
+        for day in sorted(self._markers.children(), key=lambda day: int(day.name), reverse=True):
+            if markers := day.children():
+                return max(int(marker.name) for marker in markers)
+        return None
 
     def advance(self, reached: int) -> None:
-        (self._folder / f"{self._PREFIX}{reached}").create()
+        (self._markers / str(reached // micros(DAY)) / str(reached)).create()
 
 
 def load_new_arrivals(
@@ -123,20 +125,15 @@ def load_new_arrivals(
     """
     end = None if until is None else micros(parse_instant(until) - EPOCH)
     arrivals = transactions.where(_loaded_between(cursor.read(), end))
-    columns = FACTS.columns if customers is None else transactions.columns
-    new = Snapshot(
-        warehouse.facts.absent(arrivals.select(*columns, is_late().alias("is_late"), load_time().alias("load_time"))),
-        "arrivals",
-        F.max(F.unix_micros("load_time")).alias("newest"),
-    )
     if customers is not None:
-        warehouse.load_dimensions(star_of(new.rows, customers))
-    warehouse.facts.append(to_facts(new.rows))
+        warehouse.load_dimensions(star_of(arrivals, customers))
+    new = warehouse.facts.absent(to_facts(arrivals.withColumn("is_late", is_late()), "is_late"))
+    warehouse.facts.append(new)
 
-    reached = new.totals["newest"] if end is None else end
+    reached = arrivals.agg(F.unix_micros(F.max(load_time()))).first()[0] if end is None else end
     if reached is not None:
         cursor.advance(min(reached, micros(datetime.now(UTC) - SETTLING_TIME - EPOCH)))
-    return to_facts(new.rows, "is_late")
+    return new
 
 
 def _loaded_between(start: int | None, end: int | None) -> Column:

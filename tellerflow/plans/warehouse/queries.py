@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tellerflow.functions.times import RUN_WIDTH, TimeWindow
 from tellerflow.operators.keyed import union_all
+from tellerflow.plans.ingest.store import Store
 from tellerflow.plans.warehouse import catchup, etl, repair
 from tellerflow.plans.warehouse.calendar import extend_calendar, seed_calendar
 from tellerflow.plans.warehouse.star import customer_dimension, dimension, to_facts, with_contact
@@ -24,7 +25,8 @@ from tellerflow.schemas import (
     TRANSACTIONS,
 )
 from tellerflow.sources.dataset import WAREHOUSE_ZONE, Dataset
-from tellerflow.sources.jdbc import JdbcTable, in_process_database
+from tellerflow.sources.folders import Folder
+from tellerflow.sources.jdbc import in_process_database
 from tellerflow.sources.scratch import materialize, run_folder
 from tellerflow.sources.tables import MONTH, MonthlyTable, ParquetTable
 
@@ -34,9 +36,9 @@ WINDOW_END = "2025-12-08T00:00:00Z"
 
 def extract_window(spark: SparkSession, data_dir: str, start: str = WINDOW_START, end: str = WINDOW_END) -> DataFrame:
     """Stage one window of transactions with their customers' contact details, and return it."""
-    data, window = Dataset(spark, data_dir), TimeWindow.between(start, end)
-    source = etl.frame_source(data.transactions, data.customers)
-    return etl.stage_extract(source(window), run_folder(spark, "staging"), window.label).read(EXTRACT)
+    data, folder, window = Dataset(spark, data_dir), run_folder(spark, "staging"), TimeWindow.between(start, end)
+    source = etl.parquet_source(data.transaction_table(folder), data.customer_table)
+    return etl.stage_extract(source(window), folder, window.label).read(EXTRACT)
 
 
 def database_window_read(
@@ -49,10 +51,10 @@ def database_window_read(
     """
     data = Dataset(spark, data_dir)
     with in_process_database(spark) as database:
-        for spec, rows in ((CUSTOMERS, data.customers), (TRANSACTIONS, data.transactions)):
-            table = JdbcTable(database, spec)
-            table.create()
-            table.copy_from(rows)
+        store = Store.in_database(database)
+        store.create()
+        store.customers.copy_from(data.customers)
+        store.transactions.copy_from(data.transactions)
         extract = etl.database_source(database)(TimeWindow.between(start, end))
         return materialize(extract.select(EXTRACT.fieldNames()), "extract")
 
@@ -115,8 +117,8 @@ def warehouse_window_etl(
 ) -> DataFrame:
     """Run one window into the existing warehouse, and return the added facts with their customers."""
     data, folder = Dataset(spark, data_dir), run_folder(spark, "warehouse")
-    warehouse = Warehouse.in_folder(folder, inherited_facts=data.read("warehouse_facts"))
-    source = etl.frame_source(data.transactions, data.customers)
+    warehouse = _existing_warehouse(data, folder)
+    source = etl.parquet_source(data.transaction_table(folder), data.customer_table)
     etl.run_window(source, warehouse, TimeWindow.between(start, end), folder / "staging")
     return with_contact(warehouse.facts.written().drop(MONTH), warehouse.tables[DIM_CUSTOMER.name].read())
 
@@ -124,20 +126,21 @@ def warehouse_window_etl(
 def warehouse_backfill(spark: SparkSession, data_dir: str, width: timedelta = RUN_WIDTH) -> DataFrame:
     """Fill an empty warehouse from the whole history, and return what each window contributed."""
     data = Dataset(spark, data_dir)
-    return catchup.backfill(data.transactions, data.customers, Warehouse.in_folder(run_folder(spark, "warehouse")), width)
+    warehouse = Warehouse.in_folder(run_folder(spark, "warehouse"))
+    return catchup.backfill(data.transactions, data.customers, warehouse, width)
 
 
 def warehouse_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the run log to the fact table, and return what each successful run extracted and added."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.in_folder(run_folder(spark, "warehouse"), inherited_facts=data.read("warehouse_facts"))
+    warehouse = _existing_warehouse(data, run_folder(spark, "warehouse"))
     return catchup.apply_runs(data.read("run_windows"), data.transactions, warehouse.facts)
 
 
 def load_late_arrivals(spark: SparkSession, data_dir: str, first_until: str = WINDOW_END) -> DataFrame:
     """Load by ingestion time up to ``first_until``, resume for the rest, and return the added facts."""
     data, folder = Dataset(spark, data_dir), run_folder(spark, "warehouse")
-    warehouse = Warehouse.in_folder(folder, inherited_facts=data.read("warehouse_facts"))
+    warehouse = _existing_warehouse(data, folder)
     cursor = catchup.LoadCursor(folder / "cursor")
     return union_all(
         catchup.load_new_arrivals(data.transactions, warehouse, cursor, until).select(
@@ -178,6 +181,11 @@ def refresh_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.refresh_customers(data.read("customer_signups"), table)
 
 
+def _existing_warehouse(data: Dataset, folder: Folder) -> Warehouse:
+    """A warehouse that starts with the data folder's facts and empty dimensions."""
+    return Warehouse.in_folder(folder, inherited_facts=data.read("warehouse_facts"), stable_times=True)
+
+
 def _copy_of_facts(spark: SparkSession, data_dir: str) -> MonthlyTable:
     """Repairs rewrite their table, and the data folder is read-only."""
     facts = MonthlyTable(run_folder(spark, "warehouse") / FACTS.name, FACTS)

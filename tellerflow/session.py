@@ -22,6 +22,12 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A cached batch lives for seconds, so compressing it costs more than it saves.
+CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 # These settings make jobs fast. No result depends on them, not even on the time zone.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -30,7 +36,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, has no statistics, so time filters could skip nothing in written tables.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Services and graph jobs build the same plans over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    **CACHE_SETTINGS,
     **STATE_SETTINGS,
 }
 
@@ -59,13 +69,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several outputs. Blocks lost with an executor are recomputed."""
-    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    with default_settings(rows.sparkSession, coalescing):
-        rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    with default_settings(rows.sparkSession, CACHE_SETTINGS):
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()
 
 
 def parallelism(spark: SparkSession) -> int:

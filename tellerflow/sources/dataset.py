@@ -8,7 +8,7 @@ from tellerflow import schemas
 from tellerflow.functions.payments import ATM, CARD, MOBILE
 from tellerflow.sources.batching import stream_folder
 from tellerflow.sources.folders import Folder
-from tellerflow.sources.tables import ParquetTable
+from tellerflow.sources.tables import MonthlyTable, ParquetTable
 from tellerflow.sources.topics import FolderTopic
 
 TABLE_SCHEMAS = {
@@ -68,6 +68,6 @@ class Dataset:
     def customer_table(self) -> ParquetTable:
         return ParquetTable(self.folder("bank_customers"), schemas.CUSTOMERS)
 
-    def transaction_table(self, folder: Folder) -> ParquetTable:
+    def transaction_table(self, folder: Folder) -> MonthlyTable:
         """A transaction table that starts as the stored history and grows under ``folder``."""
-        return ParquetTable(folder / schemas.TRANSACTIONS.name, schemas.TRANSACTIONS, inherited=self.transactions)
+        return MonthlyTable(folder / schemas.TRANSACTIONS.name, schemas.TRANSACTIONS, inherited=self.transactions)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tellerflow.functions.times import year_month
+from tellerflow.functions.times import TimeWindow, instant, year_month
 from tellerflow.operators.constraints import conform, fill_defaults
 from tellerflow.operators.keyed import absent_from
 from tellerflow.schemas import TableSpec, layout
@@ -39,7 +39,7 @@ class Table(Protocol):
         """The rows that the table holds."""
 
     def absent(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows``, one per key, whose key the table lacks."""
+        """Those of ``rows``, one per key, whose key the table lacks now. Later appends don't change them."""
 
     def append(self, rows: DataFrame) -> int:
         """Add rows that ``absent`` returned. Returns their number."""
@@ -108,14 +108,13 @@ class ParquetTable:
         return self.spark.read.schema(self._stored_schema).parquet(self.folder.path)
 
     def read(self) -> DataFrame:
-        rows = self.written().select(self.spec.columns)
-        return rows if self.inherited is None else self.inherited.select(self.spec.columns).unionByName(rows)
+        return self._with_inherited(self.written())
 
     def absent(self, rows: DataFrame) -> DataFrame:
         self._finish_rewrite()
         if self.inherited is None and self.folder.is_empty():
             return rows
-        return absent_from(rows, self.read(), self.spec.key)
+        return absent_from(rows, self._with_inherited(self._written_near(rows)), self.spec.key)
 
     def append(self, rows: DataFrame) -> int:
         self._finish_rewrite()
@@ -152,6 +151,14 @@ class ParquetTable:
     def _partition_swap(self) -> FolderSwap:
         return FolderSwap(self.folder, self._rewrites / "partitions")
 
+    def _with_inherited(self, written: DataFrame) -> DataFrame:
+        rows = written.select(self.spec.columns)
+        return rows if self.inherited is None else self.inherited.select(self.spec.columns).unionByName(rows)
+
+    def _written_near(self, rows: DataFrame) -> DataFrame:
+        """The written rows among which a key of ``rows`` could be."""
+        return self.written()
+
     def _require_own_rows(self) -> None:
         if self.inherited is not None:
             raise ValueError("inherited rows can't be rewritten; append them to the table first")
@@ -183,15 +190,25 @@ class MonthlyTable(ParquetTable):
 
     Appending doesn't shuffle: each task sorts its own rows and writes a file per month that it has,
     so no month ever passes through a single task.
+
+    ``stable_times`` states that a key always comes with the same timestamp, as when every row in the
+    folder was loaded from one table that never changes a row. A load then looks for its keys only
+    within its own span of time, and its cost no longer grows with the history.
     """
 
     zone: str = "UTC"
+    stable_times: bool = False
 
     partition_schema: ClassVar[T.StructType] = layout(**{MONTH: T.IntegerType()})
 
     def month_of(self, time: Column | str = "timestamp") -> Column:
         return year_month(time, self.zone)
 
+    def read_window(self, window: TimeWindow) -> DataFrame:
+        """The events of ``window``. Spark doesn't derive partitions from a time filter, so this does."""
+        in_months = self._written_in_months(instant(window.start), instant(window.end))
+        return self._with_inherited(in_months).where(window.holds("timestamp"))
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """``rows`` in even ranges of month and key, so that a lookup by key opens one file a month."""
         return rows.repartitionByRange(self.month_of(), *self.spec.key, "timestamp")
@@ -207,5 +224,15 @@ class MonthlyTable(ParquetTable):
                 (replacements / f"{MONTH}={month}").create()
         self._finish_rewrite()
 
+    def _written_in_months(self, first: Column, last: Column) -> DataFrame:
+        return self.written().where(F.col(MONTH).between(self.month_of(first), self.month_of(last)))
+
+    def _written_near(self, rows: DataFrame) -> DataFrame:
+        if not self.stable_times or self.folder.is_empty():
+            return self.written()
+        span = rows.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp"))).first()
+        first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in span)
+        return self._written_in_months(first, last).where(F.col("timestamp").between(first, last))
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(MONTH, self.month_of()).sortWithinPartitions(MONTH, *self.spec.key, "timestamp")

@@ -22,7 +22,9 @@ from tellerflow.sources.folders import Folder
 from tellerflow.streaming.results import ResultTable, newest_per_key
 from tellerflow.streaming.runner import start_batches
 
-VELOCITY_ALERTS = layout(customer_id=TEXT, window_start=INSTANT, window_end=INSTANT, txn_count=LONG, international_count=LONG)
+VELOCITY_ALERTS = layout(
+    customer_id=TEXT, window_start=INSTANT, window_end=INSTANT, txn_count=LONG, international_count=LONG
+)
 SESSIONS = layout(customer_id=TEXT, session_start=INSTANT, session_end=INSTANT, txn_count=LONG, suspicious_count=LONG)
 CUSTOMER_STATE = layout(
     customer_id=TEXT,
@@ -120,7 +122,8 @@ class Sessions:
         leaves the window at most one row per customer and gap, however many transactions they made.
         """
         spans = (F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"))
-        folded = parts.groupBy("customer_id", window_number("session_start", self.gap)).agg(*spans, *summed_activity_counts())
+        stretch = window_number("session_start", self.gap)
+        folded = parts.groupBy("customer_id", stretch).agg(*spans, *summed_activity_counts())
         in_order = Window.partitionBy("customer_id").orderBy("session_start")
         reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         opens = F.unix_micros("session_start") - F.unix_micros(reach) > micros(self.gap)

@@ -18,7 +18,9 @@ from tellerflow.sources.folders import Folder
 from tellerflow.streaming.results import ResultTable
 from tellerflow.streaming.runner import BatchHandler, publish_batch, start_batches
 
-WINDOW_TOTALS = layout(window_start=INSTANT, currency=TEXT, txn_count=LONG, suspicious_count=LONG, total_amount=MONEY_TOTAL)
+WINDOW_TOTALS = layout(
+    window_start=INSTANT, currency=TEXT, txn_count=LONG, suspicious_count=LONG, total_amount=MONEY_TOTAL
+)
 
 
 def start_first_copies(records: DataFrame, handle: BatchHandler, folder: Folder, batching: Batching) -> StreamingQuery:
@@ -81,8 +83,8 @@ class WindowTotals:
         ).dropna(subset=["window_start", "currency", "amount"])
 
         def add(firsts: DataFrame, batch_id: int) -> None:
-            sums = firsts.groupBy("window_start", "currency").agg(*activity_counts(), money_total("amount").alias("total_amount"))
-            self._table.write(sums, batch_id)
+            sums = (*activity_counts(), money_total("amount").alias("total_amount"))
+            self._table.write(firsts.groupBy("window_start", "currency").agg(*sums), batch_id)
 
         return start_first_copies(usable, add, self.folder, batching)
 

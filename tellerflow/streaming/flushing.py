@@ -58,6 +58,7 @@ class FlushBuffer:
         self.sink = sink
         self._records = folder / "flushes"
         self._lock = threading.Lock()
+        self._newest_batch = max((record.name for record in self._records.children("batch-")), default="none")
         self._last_batch_at = time.monotonic()
 
     def run(self, source: Topic, batching: Batching = DRAIN) -> None:
@@ -85,29 +86,30 @@ class FlushBuffer:
         )
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(batch_id)
         with self._lock:
-            waiting = batch.unionByName(self._left_by(batch_name(batch_id - 1)))
-            record = self._records / batch_name(batch_id)
-            self._records.publish_once(record.name, assign_flushes(waiting, self.max_rows, self.interval))
-            self._hand_on(record.read(FLUSHED_MESSAGES).where(F.col("flush_reason").isNotNull()), record.name)
+            self._newest_batch = name
+            waiting = batch.unionByName(self._left_by(batch_name(batch_id - 1)).select(batch.columns))
+            self._records.publish_once(name, assign_flushes(waiting, self.max_rows, self.interval))
+            self._hand_on((self._records / name).read(FLUSHED_MESSAGES).dropna(subset="flush_reason"), name)
+            (self._records / f"_handed-on-{name}").create()
             self._last_batch_at = time.monotonic()
 
     def _flush_rest(self, reason: str) -> None:
+        """Flush what the newest batch left, unless that batch was cut short and must be retried first."""
         with self._lock:
-            for newest in self._records.children("batch-")[-1:]:
-                rest, name = self._left_by(newest.name), f"rest-{newest.name}"
-                if not rest.isEmpty():
-                    self._hand_on(rest, name)
-                    self._records.publish_once(name, self._unflushed(newest.name).withColumn("flush_reason", F.lit(reason)))
+            batch, name = self._newest_batch, f"rest-{self._newest_batch}"
+            if (self._records / f"_handed-on-{batch}").exists() and not (self._records / name).exists():
+                rest = self._left_by(batch)
+                self._hand_on(rest, name)
+                self._records.publish_once(name, rest.withColumn("flush_reason", F.lit(reason)))
 
-    def _unflushed(self, batch: str) -> DataFrame:
+    def _left_by(self, batch: str) -> DataFrame:
+        """The messages of a batch that are still in the buffer."""
         if (self._records / f"rest-{batch}").exists():
             return no_rows(self.folder.spark, FLUSHED_MESSAGES)
         return (self._records / batch).read_if_present(FLUSHED_MESSAGES).where(F.col("flush_reason").isNull())
 
-    def _left_by(self, batch: str) -> DataFrame:
-        return self._unflushed(batch).select(MESSAGES.fieldNames())
-
     def _hand_on(self, messages: DataFrame, name: str) -> None:
         if self.sink is not None and not messages.isEmpty():
             self.sink(messages.select(MESSAGES.fieldNames()), name)

@@ -1,23 +1,14 @@
-"""The loading service, and the whole flow from the raw topic to the warehouse."""
+"""The loading service: from the scored topic to the transaction table."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tellerflow.functions.flags import DEFAULT_FLAG, ChanceFlag
 from tellerflow.plans.ingest.loader import Loader
-from tellerflow.plans.warehouse.catchup import LoadCursor, load_new_arrivals
-from tellerflow.plans.warehouse.store import Warehouse
-from tellerflow.schemas import TRANSACTIONS
 from tellerflow.sources.batching import DRAIN, Batching
-from tellerflow.sources.folders import Folder
-from tellerflow.sources.tables import ParquetTable, Table
-from tellerflow.sources.topics import FolderTopic, Start, Topic
+from tellerflow.sources.topics import Start, Topic
 from tellerflow.streaming.runner import batch_name, start_batches
-from tellerflow.streaming.scorer import Scorer
 
 
 def start_loader(
@@ -27,40 +18,3 @@ def start_loader(
     loader.table.create()
     stream = source if isinstance(source, DataFrame) else source.subscribe(loader.folder, batching, start)
     return start_batches(stream, lambda batch, number: loader.load(batch, batch_name(number)), loader.folder, batching)
-
-
-@dataclass(frozen=True)
-class Flow:
-    """All stages, laid out under ``folder``. Each keeps its own position, so each resumes by itself."""
-
-    raw: Topic
-    customers: Table
-    folder: Folder
-    flag: ChanceFlag = DEFAULT_FLAG
-    zone: str = "UTC"
-
-    @property
-    def scored(self) -> FolderTopic:
-        return FolderTopic(self.folder / "scored")
-
-    @property
-    def scorer(self) -> Scorer:
-        return Scorer(self.raw, self.scored, self.folder / "scorer", self.flag)
-
-    @property
-    def loader(self) -> Loader:
-        return Loader(ParquetTable(self.folder / TRANSACTIONS.name, TRANSACTIONS), self.customers, self.folder / "loader")
-
-    @property
-    def warehouse(self) -> Warehouse:
-        return Warehouse.in_folder(self.folder / "warehouse", self.zone)
-
-    def catch_up(self, max_files: int | None = None) -> None:
-        """Carry every message that has arrived through to the warehouse, then return."""
-        batching = Batching(max_files=max_files)
-        self.scored.folder.create()
-        self.warehouse.create()
-        self.scorer.start(batching).awaitTermination()
-        start_loader(self.scored, self.loader).awaitTermination()
-        cursor = LoadCursor(self.folder / "cursor")
-        load_new_arrivals(self.loader.table.read(), self.warehouse, cursor, customers=self.customers.read())

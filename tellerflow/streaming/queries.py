@@ -17,15 +17,16 @@ from tellerflow.plans.ingest.intake import DECODED_RECORDS
 from tellerflow.plans.ingest.loader import Loader
 from tellerflow.plans.models.classifier import FraudModel
 from tellerflow.plans.warehouse.star import with_contact
-from tellerflow.schemas import DIM_CUSTOMER, MESSAGE_ID
-from tellerflow.sources.dataset import LOAD_CLOCK, Dataset
+from tellerflow.schemas import DIM_CUSTOMER, MESSAGE_ID, TRANSACTIONS
+from tellerflow.sources.dataset import CHANNEL_FEEDS, LOAD_CLOCK, Dataset
 from tellerflow.sources.scratch import run_folder
 from tellerflow.sources.topics import FolderTopic, Start
 from tellerflow.streaming.alerts import AlertFeed, ModelScorer
 from tellerflow.streaming.customers import CustomerState, Sessions, VelocityAlerts
 from tellerflow.streaming.dedup import Deduplicator, WindowTotals
+from tellerflow.streaming.flow import Flow
 from tellerflow.streaming.flushing import FlushBuffer
-from tellerflow.streaming.loading import Flow, start_loader
+from tellerflow.streaming.loading import start_loader
 from tellerflow.streaming.relay import start_relay
 from tellerflow.streaming.reviews import ReviewMatcher
 from tellerflow.streaming.scorer import Scorer
@@ -46,8 +47,9 @@ def load_stream(spark: SparkSession, data_dir: str, clock: str = LOAD_CLOCK) ->
     """Load the scored topic on top of the stored history, and return the inserted transactions."""
     data, folder = Dataset(spark, data_dir), run_folder(spark, "loader")
     table = data.transaction_table(folder)
-    start_loader(data.topic("scored_messages"), Loader(table, data.customer_table, folder, clock=clock)).awaitTermination()
-    return table.written()
+    loader = Loader(table, data.customer_table, folder, clock=clock)
+    start_loader(data.topic("scored_messages"), loader).awaitTermination()
+    return table.written().select(TRANSACTIONS.columns)
 
 
 def stream_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +68,15 @@ def raw_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_contact(flow.warehouse.facts.read(), flow.warehouse.tables[DIM_CUSTOMER.name].read())
 
 
+def feeds_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the channel feeds through every stage, and count where their rows ended, and why."""
+    data, folder = Dataset(spark, data_dir), run_folder(spark, "flow")
+    flow = Flow(FolderTopic(folder / "raw"), data.customer_table, folder)
+    flow.publish({platform: data.stream(name) for platform, name in CHANNEL_FEEDS.items()})
+    flow.catch_up()
+    return flow.accounting()
+
+
 def size_or_time_flush(spark: SparkSession, data_dir: str, max_rows: int = 10, interval: timedelta = HOUR) -> DataFrame:
     """Buffer the scored topic, and return each flush with its cause: size, interval or shutdown."""
     buffer = FlushBuffer(run_folder(spark, "buffer"), max_rows, interval)

@@ -44,6 +44,5 @@ class ReviewMatcher:
     def read(self) -> DataFrame:
         """Every match so far, and each flag without one, with null review columns."""
         rows = (self.folder / "matches").read_if_present(MATCHES)
-        matches = rows.where(F.col("review_id").isNotNull())
-        unreviewed = rows.where(F.col("review_id").isNull()).join(matches.select("event_id").distinct(), "event_id", "left_anti")
-        return matches.unionByName(unreviewed)
+        flags, matches = rows.where(F.col("review_id").isNull()), rows.where(F.col("review_id").isNotNull())
+        return matches.unionByName(flags.join(matches.select("event_id").distinct(), "event_id", "left_anti"))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 from operator import call
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,24 +31,29 @@ def score_messages(messages: DataFrame, flag: ChanceFlag) -> DataFrame:
     Only a textual ``event_id`` and ``customer_id`` are needed. Every other field passes through,
     known or not, except that earlier flags are replaced. A refused message stays as it came.
     """
-    flags, body, text = flag.columns(), F.col("body"), F.col("payload").cast("string")
+    flags, body = flag.columns(), F.col("body")
     fields = {column.name: wire.typed_value(body[column.name], column.dataType) for column in _READ_FIELDS}
-    reason = F.coalesce(
-        "unreadable", *(F.when(F.col(name).isNull(), f"no_text:{name}") for name in ("event_id", "customer_id"))
-    )
-    was_flagged = F.coalesce(*(body[name] for name in flags)).isNotNull()
-    unflagged = F.coalesce(F.when(was_flagged, wire.without_fields(text, list(flags))), text)
-    scored = {"msg_key": F.col("customer_id"), "payload": wire.with_fields(unflagged, {n: F.col(n) for n in flags})}
-    is_scorable = F.col("reason").isNull()
+    unnamed = (F.when(F.col(name).isNull(), f"no_text:{name}") for name in ("event_id", "customer_id"))
+    is_refused = F.col("reason").isNotNull()
+    key = F.when(is_refused, F.col("msg_key")).otherwise(F.col("customer_id").cast("binary"))
+    payload = F.when(is_refused, F.col("payload")).otherwise(_payload_with(list(flags)))
     return (
         parse(messages, wire.named_fields([*fields, *flags]))
         .withColumns(fields)
-        .withColumns({**flags, "reason": reason})
-        .withColumns({name: F.when(is_scorable, new.cast("binary")).otherwise(F.col(name)) for name, new in scored.items()})
+        .withColumns({**flags, "reason": F.coalesce("unreadable", *unnamed)})
+        .withColumns({"msg_key": key, "payload": payload})
         .drop("body", "unreadable")
     )
 
 
+def _payload_with(names: list[str]) -> Column:
+    """The payload with the columns ``names`` as fields. Only one that has them already is re-encoded."""
+    text = F.col("payload").cast("string")
+    has_any = F.coalesce(*(F.col("body")[name] for name in names)).isNotNull()
+    without = F.coalesce(F.when(has_any, wire.without_fields(text, names)), text)
+    return wire.with_fields(without, {name: F.col(name) for name in names}).cast("binary")
+
+
 @dataclass(frozen=True)
 class Scorer:
     """Scores ``source`` into ``sink``. In ``folder`` it lists what it flagged and what it refused."""

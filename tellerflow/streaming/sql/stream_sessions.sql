@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, timestamp > lag(timestamp) OVER (PARTITION BY customer_id ORDER BY timestamp) + INTERVAL 30 MINUTE AS opens
+    SELECT *,
+           timestamp > lag(timestamp) OVER (PARTITION BY customer_id ORDER BY timestamp) + INTERVAL 30 MINUTE AS opens
     FROM stored_txns
 ),
 numbered AS (

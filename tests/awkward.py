@@ -20,6 +20,7 @@ ANCHORS = [
 OFFSETS = [-300, -0.000001, 0, 0, 0, 0.000001, 0.0015, 60, 60.000001, 300, 600, 1800, 3600, 3600.000001, 5400, 86400]
 CUSTOMERS = ["C1", "C1", "C1", "C1", "C2", "C3", "c1", "C1 ", "Ｃ", "\U0001f600", "", "STRANGER", "LATER"]
 ACCOUNTS = ["A1", "A1", "A2", "A2", "A3", "A4", "a1", "A1 ", "Ａ", "\U0001f3e6", "", None]
+LOCATIONS = ["Main St", "MAIN ST ", " main st", "Straße", "STRASSE", "\u00e9", "e\u0301", 'a"\n\\', "y" * 40_000]
 AMOUNTS = ["100", "100", "100", "90", "89.9999", "0", "-5", "0.0001", "12.3456", "5000"]
 EXTREME_AMOUNTS = ["999999999999999.9999", "-999999999999999.9999", "123456789012345.6789"]
 DOUBLES = [None, float("nan"), float("inf"), -float("inf"), 1e15, 999999999999999.9, 1.00005, -1.00005, 0.0]
@@ -33,7 +34,7 @@ CHOICES = {
     "to_account": ACCOUNTS,
     "transaction_type": [*["P2P_TRANSFER", "PURCHASE"] * 4, "REFUND", "REFUND", "refund", "", None],
     "ip_address": ["192.0.2.1", "2001:db8::1", None],
-    "location": ["Main St", "MAIN ST ", " main st", "Straße", "STRASSE", "é", "é", 'a"\n\\', "y" * 40_000, " ", "", None],
+    "location": [*LOCATIONS, " ", "", None],
     "authentication_method": ["PIN", "NONE", None],
     "is_international": [True, False, None],
     "source_platform": ["Mobile App", "Mobile App", "ATM", "Card Processor", "atm", None],
@@ -68,7 +69,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         if rng.random() < 0.1:
             fields[rng.choice(SCORED_FIELDS.fieldNames())] = None
         if rng.random() < 0.1:
-            fields[rng.choice(["event_id", "currency", "ip_address", "fraud_status"])] = "é" * rng.choice([3, 4, 46, 256])
+            limited = rng.choice(["event_id", "currency", "ip_address", "fraud_status"])
+            fields[limited] = "é" * rng.choice([3, 4, 46, 256])
         return fields
 
     def wire(names: list[str]) -> bytes | None:
@@ -109,7 +111,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         start = later(rng.choice(ANCHORS[1:]))
         end = start + timedelta(seconds=rng.choice([-60, 0, 0.000001, 60, 300, 300, 300, 1800]))
         state = rng.choice(["success", "success", "failed", "Success", None])
-        return {"run_id": run_id, "window_start": start, "window_end": end, "started_at": later(start), "run_state": state}
+        times = {"window_start": start, "window_end": end, "started_at": later(start)}
+        return {"run_id": run_id, "run_state": state, **times}
 
     def review(review_id: int) -> dict:
         source = rng.choice([stored[2], rng.choice(stored), rng.choice(stored)])
@@ -131,7 +134,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "raw_messages": topic(RAW_FIELDS.fieldNames()),
         "scored_messages": topic(SCORED_FIELDS.fieldNames()),
         "pending_txns": [
-            {"arrival_seq": seq, "received_at": later(ANCHORS[-1]), **unchecked()} for seq in rng.sample(range(999), 400)
+            {"arrival_seq": seq, "received_at": later(ANCHORS[-1]), **unchecked()}
+            for seq in rng.sample(range(999), 400)
         ],
         "warehouse_facts": [fact() for _ in range(300)],
         "run_windows": [logged_run(run_id) for run_id in range(70)],

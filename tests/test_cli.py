@@ -22,7 +22,7 @@ def test_from_feeds_to_a_repaired_warehouse(spark, tellerflow, data_root, tmp_pa
     store, warehouse = f"--store {home}/store", f"--warehouse {home}/warehouse"
 
     def events(table: str) -> list[str]:
-        return values(spark.read.parquet(f"{home}/{table}"), "event_id")
+        return values(spark.read.schema("event_id string").parquet(f"{home}/{table}"), "event_id")
 
     tellerflow(f"setup {store} {warehouse}")
     feeds = f"--feed 'Mobile App={data}/mobile_feed.parquet' --feed ATM={data}/atm_feed.parquet"

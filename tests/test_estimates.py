@@ -70,13 +70,7 @@ def test_the_sample_depends_on_the_seed_alone(spark):
 
 
 def test_distinct_estimates_are_within_five_percent(spark, scaled_dir):
-    exact = run_sql(
-        scaled_dir,
-        """SELECT unnest(['day', 'month', 'all']) AS grain,
-                  unnest([strftime(timestamp, '%Y-%m-%d'), strftime(timestamp, '%Y-%m'), 'all']) AS period_label,
-                  event_id, nullif(customer_id, ''), nullif(device_id, ''), nullif(location, '')
-           FROM stored_txns""",
-    ).to_pandas().groupby(["grain", "period_label"]).nunique()
+    exact = run_sql(scaled_dir, sql_of("distinct_rollup")).to_pandas().set_index(["grain", "period_label"])
     estimates = QUERIES["approx_distinct_rollup"](spark, scaled_dir).collect()
     assert sorted(row[:2] for row in estimates) == sorted(exact.index)
     for row in estimates:
@@ -140,7 +134,8 @@ def test_the_event_filter_takes_under_four_bytes_per_id(spark, data_root, folder
 def test_the_classifier_ranks_later_frauds_high(spark, data_root, scale):
     path = str(data_root / scale)
     scores = values(QUERIES["fraud_classifier"](spark, path), "event_id", "fraud_score")
-    assert [event for event, _ in scores] == sorted(row["event_id"] for row in stored(path) if row["timestamp"] >= CUTOFF)
+    later = sorted(row["event_id"] for row in stored(path) if row["timestamp"] >= CUTOFF)
+    assert [event for event, _ in scores] == later
     assert all(0 <= score <= 1 for _, score in scores)
     assert area_under_roc(scores, path) >= 0.85
 
@@ -168,7 +163,8 @@ def test_every_awkward_record_gets_a_score(spark, awkward_dir):
 
 
 def test_anomaly_scores_find_frauds_without_labels(spark, data_dir):
-    assert area_under_roc(values(QUERIES["anomaly_scores"](spark, data_dir), "event_id", "anomaly_score"), data_dir) >= 0.7
+    scores = values(QUERIES["anomaly_scores"](spark, data_dir), "event_id", "anomaly_score")
+    assert area_under_roc(scores, data_dir) >= 0.7
 
 
 def test_anomaly_scores_are_finite_and_ignore_ids_and_flags(spark, awkward_dir):
@@ -181,9 +177,7 @@ def test_anomaly_scores_are_finite_and_ignore_ids_and_flags(spark, awkward_dir):
 
 def test_segments_are_tight_and_settled(spark, scaled_dir):
     result = QUERIES["customer_segments"](spark, scaled_dir)
-    features = """SELECT customer_id, ln(count(*)), avg(ln(1 + abs(amount))), count(*) FILTER (is_international) / count(*),
-                         count(*) FILTER (source_platform = 'Mobile App') / count(*) FROM stored_txns GROUP BY 1"""
-    assert_same_rows(result.drop("segment"), run_sql(scaled_dir, features))
+    assert_same_rows(result.drop("segment"), run_sql(scaled_dir, sql_of("customer_features")))
     customers = result.toArrow().to_pandas()
     points = customers[list(FEATURES)] / customers[list(FEATURES)].std()
     means = points.groupby(customers.segment).mean()

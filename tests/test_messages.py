@@ -36,15 +36,13 @@ def strict_json(data: bytes):
 
 
 def test_only_exactly_one_json_object_is_readable(spark):
+    not_objects = [b"", b" ", b"[]", b"[{}]", b'""', b"1", b"true"]
+    not_alone = [b"{} x", b"{}{}", b"{},{}", b"{}]", b"{}}", b'{},{"_seal":1}]}', b"null,null", b"\xef\xbb\xbf{}"]
+    not_json = [b"{'a': 1}", b'{"a": NaN}', b'{"a": 01}', b'{"a": 1,}', b'{"a": "\t"}', b'{"a":', b'{"a": "\xff"}']
     states = {
-        None: "null_payload",
-        b" null\n": "null_payload",
-        b"{}": "ok",
-        b' \n{"_seal": 1}\t': "ok",
-        b'{"extra": {"a": 1, "a": 2}}': "ok",
-        **dict.fromkeys([b"", b" ", b"[]", b"[{}]", b'""', b"1", b"true", b'{"a": "\xff"}', b"\xef\xbb\xbf{}"], "malformed"),
-        **dict.fromkeys([b"{} x", b"{}{}", b"{},{}", b"{}]", b"{}}", b'{},{"_seal":1}]', b"null,null"], "malformed"),
-        **dict.fromkeys([b"{'a': 1}", b'{"a": NaN}', b'{"a": 01}', b'{"a": 1,}', b'{"a": "\t"}', b'{"a":'], "malformed"),
+        **dict.fromkeys([None, b" null\n"], "null_payload"),
+        **dict.fromkeys([b"{}", b' \n{"_seal": 1}\t', b'{"extra": {"a": 1, "a": 2}}'], "ok"),
+        **dict.fromkeys([*not_objects, *not_alone, *not_json], "malformed"),
     }
     assert dict(zip(states, (row["decode_state"] for row in decoded(spark, states)))) == states
 
@@ -126,7 +124,11 @@ def test_each_message_gets_its_first_reason(spark):
 
 def test_defaults_fill_omitted_fields_but_not_nulls(spark):
     uuid = "ABCDEF01-0000-4000-8000-000000000000"
-    payloads = [payload(uuid, ("is_international",), amount=0.004999), payload(uuid, is_international=None), payload("e")]
+    payloads = [
+        payload(uuid, without=("is_international",), amount=0.004999),
+        payload(uuid, is_international=None),
+        payload("e"),
+    ]
     omitted, explicit, misnamed = dicts(fit_messages(message_frame(spark, payloads), UUID_TRANSACTIONS, at()))
     assert (omitted["is_international"], omitted["event_id"], omitted["amount"]) == (False, uuid.lower(), 0)
     assert (explicit["is_international"], explicit["ingestion_timestamp"], explicit["reason"]) == (None, at(), None)
@@ -134,7 +136,10 @@ def test_defaults_fill_omitted_fields_but_not_nulls(spark):
 
 
 def test_decoding_undoes_encoding(spark):
-    rows = [transaction("a", location='"\\\n\x00\U0001f600'), transaction("b", -2e9, amount=Decimal("-0.0001"), device_id=None)]
+    rows = [
+        transaction("a", location='"\\\n\x00\U0001f600'),
+        transaction("b", -2e9, amount=Decimal("-0.0001"), device_id=None),
+    ]
     records = frame(spark, SCORED_FIELDS, rows)
     assert dicts(decode(encode(records, "customer_id"), SCORED_FIELDS).select(records.columns)) == dicts(records)
 
@@ -147,7 +152,8 @@ def test_published_messages_are_the_keyed_feed_rows(spark, request, tables):
         for row in dicts(feed.dropna(subset="customer_id")):
             row["timestamp"] = row["timestamp"] and f"{row['timestamp'].astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
             row["amount"] = row["amount"] if row["amount"] is not None and math.isfinite(row["amount"]) else None
-            expected[row["customer_id"], row["event_id"], platform, frozenset({**row, "source_platform": platform}.items())] += 1
+            row["source_platform"] = platform
+            expected[row["customer_id"], row["event_id"], platform, frozenset(row.items())] += 1
     published = publish_channels(spark, path).collect()
     assert Counter((*row[:3], frozenset(json.loads(row.payload).items())) for row in published) == expected
 
@@ -176,7 +182,8 @@ def test_scoring_sets_the_flag_and_keeps_all_else(spark, request, tables):
             drawn = int(hashlib.md5(f"42:{body['event_id']}".encode()).hexdigest()[:8], 16) / 2**32 < 0.05
             flag = ("suspicious", "Simulated: Random chance") if drawn else ("clean", None)
             body["fraud_status"], body["fraud_detection_reason"] = flag
-            expected[message["msg_partition"], message["msg_offset"]] = (body["customer_id"], body["event_id"], *flag, body)
+            position = message["msg_partition"], message["msg_offset"]
+            expected[position] = (body["customer_id"], body["event_id"], *flag, body)
     scored = score_stream(spark, path).collect()
     assert len(scored) == len(expected)
     assert {row[:2]: (*row[2:6], strict_json(row.payload.encode())) for row in scored} == expected
@@ -186,7 +193,8 @@ def test_scoring_sets_the_flag_and_keeps_all_else(spark, request, tables):
 def test_scoring_replaces_only_top_level_flags(spark):
     stale = b'{"fraud_status": null, "event_id": "e", "customer_id": "C", "risk": {"fraud_status": 1}, "note": null} '
     (row,) = dicts(score_messages(message_frame(spark, [stale]), ChanceFlag(0)))
-    assert strict_json(row["payload"]) == {**strict_json(stale), "fraud_status": "clean", "fraud_detection_reason": None}
+    flags = {"fraud_status": "clean", "fraud_detection_reason": None}
+    assert strict_json(row["payload"]) == {**strict_json(stale), **flags}
 
 
 def test_raising_the_probability_never_clears_a_flag(spark):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tellerflow.functions import times
 from tellerflow.functions.times import TimeWindow
+from tellerflow.operators import keyed
 from tellerflow.operators.bloom import BloomTable
 from tellerflow.operators.history import asof_join, greatest, slice_hot_keys, total, with_history
 from tellerflow.operators.intervals import covered_segments, locate, uncovered
@@ -41,9 +42,8 @@ SKEWED = "id long, key string, kind string, time long, value long"
 @pytest.mark.parametrize("count", [0, 20, 1500])
 def test_history_sees_exactly_the_earlier_rows_of_its_key(spark, count):
     rows, value = skewed_rows(count, seed=count), F.col("value")
-    result = with_history(
-        frame(spark, SKEWED, rows), ["key"], [F.col("time")], a=total(value), b=total(value, ["kind"]), c=greatest(value)
-    )
+    measures = {"a": total(value), "b": total(value, per=["kind"]), "c": greatest(value)}
+    result = with_history(frame(spark, SKEWED, rows), ["key"], [F.col("time")], **measures)
     expected = []
     for number, key, kind, time, _ in rows:
         past = [(k, v) for _, other, k, t, v in rows if other == key and t < time and v is not None]
@@ -104,11 +104,14 @@ def test_top_per_key(spark, size):
     assert values(top, "id", "place") == [(number, number // 2 + 1) for number in range(2 * size)]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
-def test_absent_keys_are_the_same_with_and_without_a_broadcast(spark, broadcast_bytes):
+@pytest.mark.parametrize("hashed, filtered, most_left", [(9, 9, 3), (0, 9, 5), (0, 0, 1003)])
+def test_absent_keys_are_the_same_for_batches_of_every_size(spark, monkeypatch, hashed, filtered, most_left):
+    monkeypatch.setattr(keyed, "MAX_HASHED_KEYS", hashed)
+    monkeypatch.setattr(keyed, "MAX_FILTERED_KEYS", filtered)
     rows = frame(spark, "key string", [("a",), ("a ",), ("A",), ("",)])
-    stored = frame(spark, "key string", [("a",), ("a",), ("",), ("z",)])
-    assert values(absent_from(rows, stored, ["key"], broadcast_bytes), "key") == ["A", "a "]
+    stored = frame(spark, "key string", [("a",), ("a",), ("",), *((str(number),) for number in range(1000))])
+    assert values(absent_from(rows, stored, ["key"]), "key") == ["A", "a "]
+    assert keyed.narrowed_to(stored, rows, ["key"]).count() <= most_left
 
 
 def test_events_meet_exactly_the_windows_that_hold_them(spark):

@@ -23,8 +23,9 @@ from tellerflow.sources.topics import FolderTopic, KafkaTopic, Start, from_broke
 from tellerflow.streaming.alerts import AlertFeed, ModelScorer
 from tellerflow.streaming.customers import CustomerState, Sessions, VelocityAlerts
 from tellerflow.streaming.dedup import Deduplicator, WindowTotals
+from tellerflow.streaming.flow import Flow
 from tellerflow.streaming.flushing import FlushBuffer
-from tellerflow.streaming.loading import Flow, start_loader
+from tellerflow.streaming.loading import start_loader
 from tellerflow.streaming.relay import start_publisher, start_relay
 from tellerflow.streaming.results import ResultTable, newest_per_key
 from tellerflow.streaming.reviews import ReviewMatcher
@@ -106,7 +107,7 @@ def test_the_loader(arrivals):
     arrivals.deliver_whole("stored_txns")
     loader = Loader(data.transaction_table(folder), data.customer_table, folder, clock=LOAD_CLOCK)
     arrivals.drive(lambda: start_loader(data.topic("scored_messages"), loader).awaitTermination())
-    arrivals.assert_matches(loader.table.written(), "load_stream")
+    arrivals.assert_matches(loader.table.written().drop("year_month"), "load_stream")
     held = loader.quarantine().selectExpr("msg_partition", "msg_offset", "reason", "length(payload) AS payload_bytes")
     arrivals.assert_matches(held, "quarantine_messages")
     assert sum(values(loader.counts(), "attempted")) == data.read("scored_messages").count()
@@ -141,7 +142,8 @@ def test_the_scorer(arrivals):
     at_once = score_messages(arrivals.data.read("raw_messages"), flag)
     assert_same_rows(sink.read(), accepted(at_once).select(MESSAGES.fieldNames()))
     assert_same_rows(scorer.quarantine(), rejected(at_once).select(REJECTED_MESSAGES.fieldNames()))
-    assert_same_rows(scorer.flagged(), accepted(at_once).where("fraud_status = 'suspicious'").select(FLAGGED.fieldNames()))
+    suspicious = accepted(at_once).where("fraud_status = 'suspicious'")
+    assert_same_rows(scorer.flagged(), suspicious.select(FLAGGED.fieldNames()))
 
 
 def test_alerts(arrivals):
@@ -163,14 +165,19 @@ def test_the_publisher(arrivals):
     feeds = {platform: data.stream(name) for platform, name in CHANNEL_FEEDS.items()}
     arrivals.drive(lambda: start_publisher(feeds, sink, arrivals.folder).awaitTermination())
     positions = values(sink.read(), "msg_partition", "msg_offset")
-    assert len(set(positions)) == len(positions) == sum(feed.dropna(subset="customer_id").count() for feed in data.feeds.values())
+    keyed_rows = sum(feed.dropna(subset="customer_id").count() for feed in data.feeds.values())
+    assert len(set(positions)) == len(positions) == keyed_rows
 
 
 def test_flushes_do_not_depend_on_batch_cuts(spark, folder):
     topic, delivered = FolderTopic(folder / "topic"), []
     for first_offset, size in ((0, 2), (2, 5), (60, 1), (61, 3)):
         topic.publish(message_frame(spark, [b"{}"] * size, first_offset).coalesce(1), f"from-{first_offset}")
-    buffer = FlushBuffer(folder / "buffer", 3, timedelta(minutes=1), lambda rows, _: delivered.extend(values(rows, "msg_offset")))
+
+    def sink(messages, name):
+        delivered.extend(values(messages, "msg_offset"))
+
+    buffer = FlushBuffer(folder / "buffer", 3, timedelta(minutes=1), sink)
     buffer.run(topic, Batching(max_files=1))
     expected = [(0, 3, "size"), (3, 3, "size"), (6, 1, "interval"), (60, 3, "size"), (63, 1, "shutdown")]
     assert values(buffer.flushes(), "first_offset", "message_count", "flush_reason") == expected

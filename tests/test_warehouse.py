@@ -17,7 +17,7 @@ from tellerflow.schemas import CUSTOMERS, DIM_TIME, DIMENSIONS, EXTRACT, FACTS,
 from tellerflow.sources.dataset import Dataset
 from tellerflow.sources.folders import Folder
 from tellerflow.sources.jdbc import in_process_database
-from tellerflow.sources.tables import MonthlyTable
+from tellerflow.sources.tables import MonthlyTable, ParquetTable
 from tests.compare import assert_same_rows, sorted_rows
 from tests.failures import stopped_at
 from tests.rows import at, customer_frame, frame, run, transaction, transaction_frame, values
@@ -48,6 +48,13 @@ def customers(spark):
     return customer_frame(spark, "C1", "C2", "idle")
 
 
+@pytest.fixture
+def source(folder, history, customers) -> etl.Source:
+    transactions = MonthlyTable(folder / "transactions", TRANSACTIONS)
+    transactions.append(history)
+    return etl.parquet_source(transactions, ParquetTable(folder / "customers", CUSTOMERS, inherited=customers))
+
+
 def contents(warehouse: Warehouse) -> dict[str, list]:
     return {name: sorted_rows(table.read()) for name, table in warehouse.tables.items()}
 
@@ -56,12 +63,13 @@ def files(table: MonthlyTable, month: int) -> set[str]:
     return {file.name for file in Path(table.folder.path, f"year_month={month}").glob("*.parquet")}
 
 
-def test_consecutive_runs_leave_the_same_warehouse_as_a_backfill(folder, warehouse, history, customers):
+def test_consecutive_runs_leave_the_same_warehouse_as_a_backfill(folder, warehouse, source, history, customers):
     for start in (0, 300, 300, 600):
-        etl.run_window(etl.frame_source(history, customers), warehouse, TimeWindow(at(start), at(start + 300)), folder / "staging")
+        etl.run_window(source, warehouse, TimeWindow(at(start), at(start + 300)), folder / "staging")
     assert (folder / "staging").children() == []
     assert values(warehouse.facts.read(), "event_id", "timestamp")[0] == ("a", at(0.001))
-    assert values(warehouse.tables["dim_location"].read(), "location", "device_id") == [("", "D1"), ("1 Main Street", None)]
+    locations = warehouse.tables["dim_location"].read()
+    assert values(locations, "location", "device_id") == [("", "D1"), ("1 Main Street", None)]
     assert values(warehouse.tables["dim_customer"].read(), "name") == [None, "Name C1", "Name C2"]
 
     backfilled = Warehouse.in_folder(folder / "backfilled")
@@ -70,8 +78,7 @@ def test_consecutive_runs_leave_the_same_warehouse_as_a_backfill(folder, warehou
     assert contents(backfilled) == contents(warehouse)
 
 
-def test_a_run_stopped_before_the_facts_is_completed_by_its_retry(folder, warehouse, history, customers):
-    source = etl.frame_source(history, customers)
+def test_a_run_stopped_before_the_facts_is_completed_by_its_retry(folder, warehouse, source):
     with stopped_at(MonthlyTable, "append"):
         etl.run_window(source, warehouse, EVERYTHING, folder / "staging")
     loads = etl.run_window(source, warehouse, EVERYTHING, folder / "staging")
@@ -80,17 +87,17 @@ def test_a_run_stopped_before_the_facts_is_completed_by_its_retry(folder, wareho
     assert len((folder / "staging").children()) == 1
 
 
-def test_a_relational_warehouse_ends_up_like_a_parquet_one(spark, folder, warehouse, history, customers):
+def test_a_relational_warehouse_ends_up_like_a_parquet_one(spark, folder, warehouse, source):
     with in_process_database(spark) as database:
         relational = Warehouse.in_database(database)
         for target in (warehouse, relational, relational):
-            etl.run_window(etl.frame_source(history, customers), target, EVERYTHING, folder / "staging")
+            etl.run_window(source, target, EVERYTHING, folder / "staging")
         assert contents(relational) == contents(warehouse)
 
 
-def test_staging_again_replaces_earlier_content(folder, history, customers):
+def test_staging_again_replaces_earlier_content(folder, source):
     for window, expected in ((EVERYTHING, 4), (TimeWindow(at(), at(1)), 2), (TimeWindow(at(), at()), 0)):
-        extract = etl.stage_extract(etl.frame_source(history, customers)(window), folder, "same")
+        extract = etl.stage_extract(source(window), folder, "same")
         star = etl.stage_star(extract, folder, "same")
         assert extract.read(EXTRACT).count() == (star / FACTS.name).read(FACTS.schema).count() == expected
     assert all((star / spec.name).read(spec.schema).isEmpty() for spec in DIMENSIONS)
@@ -116,14 +123,15 @@ def test_set_up_declares_all_tables_and_keeps_their_rows(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     sizes = {"customers": data.customers.count(), "transactions": 800, FACTS.name: 300, DIM_TIME.name: 8760}
     assert sorted_rows(create_tables(spark, awkward_dir)) == sorted(
-        (spec.name, spec.columns, sizes.get(spec.name, 0)) for spec in (CUSTOMERS, TRANSACTIONS, *DIMENSIONS, DIM_TIME, FACTS)
+        (spec.name, spec.columns, sizes.get(spec.name, 0))
+        for spec in (CUSTOMERS, TRANSACTIONS, *DIMENSIONS, DIM_TIME, FACTS)
     )
 
 
 def test_sql_users_see_each_load_through_the_catalog(spark, folder, history, customers):
     warehouse = Warehouse.in_folder(folder / "it's a warehouse", namespace="star")
     warehouse.create()
-    joined = "SELECT event_id FROM star.fact_txn_events JOIN star.dim_customer USING (customer_id) WHERE year_month = 202511"
+    joined = "SELECT * FROM star.fact_txn_events JOIN star.dim_customer USING (customer_id) WHERE year_month = 202511"
     assert spark.sql(joined).count() == 0
     catchup.backfill(history, customers, warehouse)
     assert spark.sql(joined).count() == 4
@@ -141,9 +149,21 @@ def test_fact_files_hold_one_local_month_in_event_order(spark, folder, data_dir,
         assert set(rows.timestamp.dt.tz_convert("Asia/Bangkok").dt.strftime("year_month=%Y%m")) == {file.parent.name}
 
 
+@pytest.mark.parametrize("stable_times, expected", [(False, ["new"]), (True, ["moved", "new"])])
+def test_only_stable_times_narrow_the_search_for_known_events(spark, folder, stable_times, expected):
+    elsewhere = {name: transaction(name, timestamp=at(days=90)) for name in ("inherited", "moved")}
+    inherited = transaction_frame(spark, [elsewhere["inherited"]])
+    table = MonthlyTable(folder / "facts", FACTS, inherited, stable_times=stable_times)
+    table.append(transaction_frame(spark, [transaction("first"), transaction("last", 9), elsewhere["moved"]]))
+    offered = [*map(transaction, ("first", "inherited", "moved", "new")), transaction("last", 9)]
+    assert values(table.absent(transaction_frame(spark, offered)), "event_id") == expected
+
+
 def test_a_run_log_adds_each_event_once_and_only_when_visible(spark, warehouse):
-    rows = transaction_frame(spark, [transaction("a"), transaction("late", ingestion_timestamp=at(900)), transaction("out", 600)])
-    log = frame(spark, RUN_LOG, [run(2, 0, 300, 301), run(1, 0, 300, 301), run(3, -600, 600, 900), run(4, 0, 999, 999, None)])
+    late = transaction("late", ingestion_timestamp=at(900))
+    rows = transaction_frame(spark, [transaction("a"), late, transaction("out", 600)])
+    runs = [run(2, 0, 300, 301), run(1, 0, 300, 301), run(3, -600, 600, 900), run(4, 0, 999, 999, None)]
+    log = frame(spark, RUN_LOG, runs)
     assert sorted_rows(catchup.apply_runs(log, rows, warehouse.facts)) == [(1, 1, 1), (2, 1, 0), (3, 2, 1)]
     assert values(catchup.apply_runs(log, rows, warehouse.facts), "added_facts") == [0, 0, 0]
     assert values(warehouse.facts.read(), "event_id") == ["a", "late"]
@@ -161,7 +181,8 @@ def test_late_rows_reach_their_own_month_and_their_dimensions(spark, folder, war
     with stopped_at(MonthlyTable, "append"):
         load()
     assert [load(), load()] == [[("late", True), ("unstamped", False)], []]
-    assert values(warehouse.facts.written(), "event_id", "year_month") == [("a", 202511), ("late", 202510), ("unstamped", 202511)]
+    months = dict(values(warehouse.facts.written(), "event_id", "year_month"))
+    assert months == {"a": 202511, "late": 202510, "unstamped": 202511}
     assert values(warehouse.tables["dim_customer"].read(), "customer_id") == ["C1", "C2"]
 
 
@@ -204,4 +225,5 @@ def test_a_dimension_refresh_stopped_mid_swap_is_finished_on_next_use(spark, war
     with stopped_at(Folder, "rename", call=3):
         repair.refresh_customers(signups, dimension)
     assert set(values(repair.refresh_customers(signups, dimension), "action")) == {"unchanged"}
-    assert values(dimension.read(), "customer_id", "name") == [("C1", None), ("C2", "Name C2"), ("C3", "New"), ("idle", "Name idle")]
+    names = dict(values(dimension.read(), "customer_id", "name"))
+    assert names == {"C1": None, "C2": "Name C2", "C3": "New", "idle": "Name idle"}
