@@ -47,7 +47,7 @@ class Folder:
 
     def hadoop(self):
         """The Hadoop ``FileSystem`` and ``Path``, for which PySpark has no wrapper of its own."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:

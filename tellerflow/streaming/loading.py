@@ -17,4 +17,8 @@ def start_loader(
     """Feed a topic, or any stream of the loader's intake, to ``loader`` in micro-batches."""
     loader.table.create()
     stream = source if isinstance(source, DataFrame) else source.subscribe(loader.folder, batching, start)
-    return start_batches(stream, lambda batch, number: loader.load(batch, batch_name(number)), loader.folder, batching)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        loader.load_checked(batch, batch_name(batch_id))
+
+    return start_batches(loader.intake.check(stream), load, loader.folder, batching)

@@ -20,6 +20,10 @@ def run_sql(data_dir: str, sql: str):
         return connection.sql(sql).to_arrow_table()
 
 
+def _as_arrow(table):
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC)
@@ -28,8 +32,7 @@ def _plain(value):
 
 def sorted_rows(table) -> list[tuple]:
     """The rows of a DataFrame or Arrow table, in an order that doesn't depend on floating-point error."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    rows = [tuple(_plain(value) for value in row.values()) for row in table.to_pylist()]
+    rows = [tuple(_plain(value) for value in row.values()) for row in _as_arrow(table).to_pylist()]
     return sorted(rows, key=lambda row: [str(value) for value in row if not isinstance(value, float)])
 
 
@@ -42,7 +45,8 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual_rows) == len(expected_rows)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    expected = run_sql(data_dir, sql)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+def assert_matches_sql(result, data_dir: str, sql: str) -> None:
+    """A DataFrame or Arrow table has the columns and rows that DuckDB computes."""
+    actual, expected = _as_arrow(result), run_sql(data_dir, sql)
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual, expected)

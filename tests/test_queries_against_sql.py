@@ -1,24 +1,38 @@
 """Every query that SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tellerflow.catalog import QUERIES, SQL_FILES, sql_of
 from tests.compare import assert_matches_sql
 
-STATED_IN_SQL = [name for name in QUERIES if name in SQL_FILES]
+ROWS_FROM_NOTHING = {"hourly_calendar": 8760, "create_tables": 8, "column_profile": 17, "volume_forecast": 504}
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected tests' query results, computed a few at a time, since one small query leaves most cores idle."""
 
+    def compute(name: str, path: str):
+        return QUERIES[name](spark, path).toArrow()
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(name))
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(compute, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, sql_of(name))
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in SQL_FILES])
+def test_matches_sql(results, request, name, tables):
+    assert_matches_sql(results[name, tables].result(), request.getfixturevalue(tables), sql_of(name))
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    fixed_sizes = {"hourly_calendar": 8760, "create_tables": 8, "column_profile": 17, "volume_forecast": 504}
-    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_sizes.get(name, 0)
+def test_runs_on_empty_tables(results, name, tables):
+    assert results[name, tables].result().num_rows == ROWS_FROM_NOTHING.get(name, 0)
