@@ -20,12 +20,14 @@ class Batching:
 
     With an ``interval`` the service runs until it is stopped. Without one it drains what has arrived
     and stops, as at shutdown. ``max_rows`` bounds the batches of a broker topic, and ``max_files``
-    those of a folder.
+    those of a folder. ``min_tasks`` splits a broker's partitions, which a busy key makes uneven, by
+    offset. A service that publishes to a broker again then no longer keeps each key's order.
     """
 
     interval: timedelta | None = None
     max_rows: int | None = None
     max_files: int | None = None
+    min_tasks: int | None = None
 
     @property
     def _is_size_or_time(self) -> bool:
@@ -40,7 +42,8 @@ class Batching:
 
     def broker_options(self) -> dict[str, str]:
         """Kafka source options that hold a batch back until it is full or the interval has passed."""
-        options = {} if self.max_rows is None else {"maxOffsetsPerTrigger": str(self.max_rows)}
+        limits = {"maxOffsetsPerTrigger": self.max_rows, "minPartitions": self.min_tasks}
+        options = {name: str(limit) for name, limit in limits.items() if limit is not None}
         if self._is_size_or_time:
             options["minOffsetsPerTrigger"] = str(self.max_rows)
             options["maxTriggerDelay"] = f"{self.interval // MILLISECOND}ms"

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerflow.plans.ingest.loader import Loader
+from tellerflow.session import parallelism
 from tellerflow.sources.batching import DRAIN, Batching
 from tellerflow.sources.topics import Start, Topic
 from tellerflow.streaming.runner import batch_name, start_batches
@@ -16,6 +19,8 @@ def start_loader(
 ) -> StreamingQuery:
     """Feed a topic, or any stream of the loader's intake, to ``loader`` in micro-batches."""
     loader.table.create()
+    # The loader orders copies by their position, so it is free to split a busy partition.
+    batching = replace(batching, min_tasks=batching.min_tasks or parallelism(loader.folder.spark))
     stream = source if isinstance(source, DataFrame) else source.subscribe(loader.folder, batching, start)
 
     def load(batch: DataFrame, batch_id: int) -> None:

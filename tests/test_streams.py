@@ -222,12 +222,13 @@ def test_a_result_table_needs_only_its_newest_generation(spark, folder):
 def test_broker_options(spark):
     topic = open_topic(spark, "kafka://one:9092,two:9092/scored")
     assert topic == KafkaTopic(spark, "one:9092,two:9092", "scored")
-    assert topic.source_options(Batching(timedelta(seconds=5), max_rows=500), Start.LATEST) == {
+    assert topic.source_options(Batching(timedelta(seconds=5), max_rows=500, min_tasks=64), Start.LATEST) == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "scored",
         "startingOffsets": "latest",
         "minOffsetsPerTrigger": "500",
         "maxOffsetsPerTrigger": "500",
+        "minPartitions": "64",
         "maxTriggerDelay": "5000ms",
     }
     assert "minOffsetsPerTrigger" not in topic.source_options(Batching(max_rows=500), Start.EARLIEST)
