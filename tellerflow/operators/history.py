@@ -105,9 +105,9 @@ def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: Colu
 
 
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], sort: Sequence[str]) -> DataFrame:
-    """Add ``_slice`` and ``_salt``, which split every hot key into groups small enough for a task.
+    """Add ``_slice`` and ``_salt``, which split each key that ``_is_hot`` into groups that suit a task.
 
-    ``_slice`` is null for ordinary keys, and rises with ``sort`` within a hot one. The rows exactly
+    ``_slice`` is zero for ordinary keys, and rises with ``sort`` within a hot one. The rows exactly
     on a cut form a slice of their own. They are tied, so none looks back at another, and they are
     salted: even a third of all rows at one instant spread evenly.
     """
@@ -117,19 +117,21 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], sort: Sequence[str]) ->
     cuts = _sample_cuts(located.select("_key_hash", "_point"))
     collected = cuts.toArrow()
     if collected.num_rows == 0:
-        return rows.withColumns({"_slice": F.lit(None).cast("int"), "_salt": F.lit(0)})
+        return rows.withColumns({"_is_hot": F.lit(False), "_slice": F.lit(0), "_salt": F.lit(0)})
 
     located = located.join(F.broadcast(spark.createDataFrame(collected, cuts.schema)), "_key_hash", "left")
     point, passed = F.col("_point"), F.col("_passed")
     located = located.withColumn("_passed", F.lit(0))
-    # A binary search for the number of cuts before each row, unrolled so that it is compiled.
+    # A binary search for the number of cuts before each row, unrolled so that it is compiled. Each step
+    # is a one-row generator: the optimizer would inline plain columns, doubling the plan at every step.
     for bit in reversed(range(max(len(points) for points in collected["_cuts"]).bit_length())):
-        further = passed + 2**bit
-        located = located.withColumn("_passed", F.when(F.get("_cuts", further - 1) < point, further).otherwise(passed))
+        step = F.when(F.get("_cuts", passed + (2**bit - 1)) < point, 2**bit).otherwise(0)
+        located = located.withColumn("_passed", F.explode(F.array(passed + step)))
     on_cut = F.get("_cuts", passed).eqNullSafe(point)
     return located.select(
         *rows.columns,
-        F.when(F.col("_cuts").isNotNull(), passed * 2 + on_cut.cast("int")).alias("_slice"),
+        F.col("_cuts").isNotNull().alias("_is_hot"),
+        (passed * 2 + on_cut.cast("int")).alias("_slice"),
         F.when(on_cut, F.pmod(F.hash(*rows.columns), F.lit(_slice_count(rows)))).otherwise(0).alias("_salt"),
     )
 
@@ -156,5 +158,5 @@ def _carried_into_slices(sliced: DataFrame, group: Sequence[str], measures: dict
     earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     within = (measure.aggregate(name).alias(name) for name, measure in measures.items())
     before = (measure.aggregate(name).over(earlier).alias(f"_carried_{name}") for name, measure in measures.items())
-    slices = sliced.where(F.col("_slice").isNotNull()).groupBy("_slice", *group).agg(*within)
+    slices = sliced.where("_is_hot").groupBy("_slice", *group).agg(*within)
     return slices.select("_slice", *group, *before)

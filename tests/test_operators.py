@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tellerflow.functions import times
 from tellerflow.functions.times import TimeWindow
-from tellerflow.operators import keyed
+from tellerflow.operators import history, keyed
 from tellerflow.operators.bloom import BloomTable
 from tellerflow.operators.history import asof_join, greatest, slice_hot_keys, total, with_history
 from tellerflow.operators.intervals import covered_segments, locate, uncovered
@@ -59,6 +59,12 @@ def test_history_without_keys_numbers_all_rows(spark):
     assert values(result, "place", "id") == [(place, row[0]) for place, row in enumerate(in_order)]
 
 
+def test_a_cluster_sized_number_of_slices(spark, monkeypatch):
+    monkeypatch.setattr(history, "SLICES_PER_TASK", history.MAX_SLICES)
+    numbered = with_history(spark.range(600_000), [], [F.col("id")], place=total(F.lit(1)))
+    assert numbered.where("place = id").count() == 600_000
+
+
 @pytest.mark.parametrize("time", ["id", "0", "pow(id, 0.1)"])
 def test_no_slice_of_a_hot_key_is_large(spark, time):
     rows = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key", f"CAST({time} AS LONG) AS time")
