@@ -255,6 +255,8 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     """The options of a command line, with the function that carries it out as ``run``."""
     parser = ArgumentParser(prog="tellerflow", description=__doc__)
+    parser.add_argument("--master", help="the Spark master; by default that of the Spark installation")
+    parser.add_argument("--conf", **_ASSIGNMENTS, metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function, options in COMMANDS.items():
         command = commands.add_parser(function.__name__, help=function.__doc__, description=function.__doc__)
@@ -266,7 +268,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = parse_arguments(argv)
-    spark = build_session(f"tellerflow {args.run.__name__}")
+    spark = build_session(f"tellerflow {args.run.__name__}", args.master, dict(args.conf))
 
     def stop_streams() -> None:
         for stream in spark.streams.active:

@@ -14,11 +14,12 @@ from tellerflow.functions.money import to_money
 from tellerflow.functions.payments import AUTHENTICATION_METHODS, PLATFORMS, TRANSACTION_TYPES
 from tellerflow.functions.times import instant, utc_hour
 from tellerflow.plans.reports.reviews import verdicts
-from tellerflow.session import cached, parallelism
+from tellerflow.session import cached
 from tellerflow.sources.folders import Folder
 
 UNKNOWN = -1
 AMOUNT_STEPS_PER_DOUBLING = 4
+TRAINING_PARTITIONS = 8
 
 _VOCABULARIES = {
     "transaction_type": TRANSACTION_TYPES,
@@ -54,7 +55,7 @@ class FraudModel:
         """Learn from the transactions that have a verdict.
 
         Equal examples are folded into one weighted row, so the forest's input stops growing with the
-        history. The rows are put in a fixed order, which makes the model independent of file layout.
+        history. The rows are put in a fixed order, so neither files nor cluster size change the model.
         """
         spark = transactions.sparkSession
         features = _features()
@@ -68,7 +69,7 @@ class FraudModel:
             labelled.union(prior)
             .groupBy("codes", "label")
             .count()
-            .repartition(parallelism(spark), "codes")
+            .repartition(TRAINING_PARTITIONS, "codes")
             .sortWithinPartitions("codes", "label")
             .select(array_to_vector(F.col("codes")).alias("features"), "label", "count")
         )

@@ -121,8 +121,6 @@ def account_flows(transactions: DataFrame) -> DataFrame:
     days = entries.where(is_filled("account")).groupBy("account", "currency", "event_date").agg(
         money_total(F.when(F.col("side") == 1, F.col("amount"))).alias("inflow"),
         money_total(F.when(F.col("side") == 0, F.col("amount"))).alias("outflow"),
-        # Subtracting two 38-digit sums would cost a decimal place, so signed amounts are summed.
-        money_total(F.when(F.col("side") == 1, F.col("amount")).otherwise(-F.col("amount"))).alias("net"),
     )
     so_far = Window.partitionBy("account", "currency").orderBy("event_date")
-    return days.withColumn("running_net", F.sum("net").over(so_far)).drop("net")
+    return days.withColumn("running_net", F.sum(F.col("inflow") - F.col("outflow")).over(so_far))

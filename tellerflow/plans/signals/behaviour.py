@@ -62,10 +62,9 @@ def unusually_large(transactions: DataFrame, min_history: int, factor: float) ->
         history_count=total(F.lit(1)),
         history_sum=total(F.col("amount")),
     )
-    # Cross-multiplied in whole ten-thousandths, since a decimal quotient or product would be rounded.
+    # Cross-multiplied, since the mean itself would be rounded.
     ratio = Fraction(str(factor))
-    amount, earlier = ((F.col(name) * 10_000).cast("decimal(38,0)") for name in ("amount", "history_sum"))
-    is_large = amount * F.col("history_count") * ratio.denominator > earlier * ratio.numerator
+    is_large = F.col("amount") * F.col("history_count") * ratio.denominator > F.col("history_sum") * ratio.numerator
     return past.where((F.col("history_count") >= min_history) & is_large).select(
         "event_id",
         "customer_id",

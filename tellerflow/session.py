@@ -76,6 +76,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
             rows.unpersist()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a wide stage of this session is meant to have."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tellerflow.session import is_local
 from tellerflow.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -16,7 +17,7 @@ def shared_root(spark: SparkSession) -> Folder:
     """The session's checkpoint folder. Only a session on one machine may go without naming one."""
     path = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="tellerflow-")
         spark.sparkContext.setCheckpointDir(path)

@@ -6,6 +6,7 @@ retry safe, even after a partly committed write, as long as each table has one w
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
@@ -105,7 +106,8 @@ class ParquetTable:
         self._finish_rewrite()
         if self.folder.is_empty():
             return no_rows(self.spark, self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).parquet(self.folder.path)
+        # Spark takes two reads of one path for the same rows, even with an append in between.
+        return self.spark.read.schema(self._stored_schema).option("listing", uuid.uuid4().hex).parquet(self.folder.path)
 
     def read(self) -> DataFrame:
         return self._with_inherited(self.written())

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tellerflow.session import STATE_SETTINGS, default_settings
+from tellerflow.session import STATE_SETTINGS, default_settings, is_local
 from tellerflow.sources.batching import Batching
 from tellerflow.sources.folders import Folder
 
@@ -29,7 +29,11 @@ def start_appending(stream: DataFrame, output: Folder, folder: Folder, batching:
 
 
 def _start(writer: DataStreamWriter, folder: Folder, batching: Batching) -> StreamingQuery:
-    with default_settings(folder.spark, STATE_SETTINGS):
+    spark, settings = folder.spark, dict(STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's default of 200 only slows one machine down.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, settings):
         return writer.option("checkpointLocation", (folder / "checkpoint").path).trigger(**batching.trigger()).start()
 
 

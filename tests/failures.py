@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen moment, as a crash would."""
+"""Failures at a chosen moment: a crash of the job, or the loss of an executor."""
 
 from contextlib import contextmanager
 from itertools import count
@@ -21,3 +21,12 @@ def stopped_at(owner: type, method: str, call: int = 1, after: bool = False):
 
     with patch.object(owner, method, stopping), pytest.raises(Exception, match="made-up crash"):
         yield
+
+
+def lose_executor_data(spark) -> None:
+    """Forget all shuffle output and cached blocks, as when the executor that holds them is lost."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(context.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)

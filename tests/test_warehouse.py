@@ -159,6 +159,14 @@ def test_only_stable_times_narrow_the_search_for_known_events(spark, folder, sta
     assert values(table.absent(transaction_frame(spark, offered)), "event_id") == expected
 
 
+def test_rows_found_absent_stay_the_same_after_later_appends(spark, warehouse):
+    found = []
+    for name in "abc":
+        warehouse.facts.append(transaction_frame(spark, [transaction(name)]))
+        found.append(warehouse.facts.absent(transaction_frame(spark, map(transaction, "abc"))))
+    assert values(found[0].union(found[1]).union(found[2]), "event_id") == ["b", "c", "c"]
+
+
 def test_a_run_log_adds_each_event_once_and_only_when_visible(spark, warehouse):
     late = transaction("late", ingestion_timestamp=at(900))
     rows = transaction_frame(spark, [transaction("a"), late, transaction("out", 600)])
