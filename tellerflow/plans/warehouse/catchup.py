@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerflow.functions.runs import is_late, is_stored_by, load_time, succeeded
-from tellerflow.functions.times import DAY, EPOCH, RUN_WIDTH, micros, parse_instant, window_end, window_start
+from tellerflow.functions.times import DAY, EPOCH, RUN_WIDTH, floor_div, micros, parse_instant, window_end, window_start
 from tellerflow.operators.intervals import SEGMENT, covered_segments, locate
 from tellerflow.operators.keyed import union_all
 from tellerflow.plans.warehouse.star import star_of, to_facts
@@ -20,6 +20,8 @@ from tellerflow.sources.tables import Table
 # A row is stamped before it is committed, so the newest stamps may not be visible yet.
 SETTLING_TIME = timedelta(minutes=15)
 
+TURNS_PER_BLOCK = 64
+
 _NEW_KEYS = {
     "new_customers": "customer_id",
     "new_types": "transaction_type",
@@ -69,12 +71,10 @@ def apply_runs(runs: DataFrame, transactions: DataFrame, facts: Table) -> DataFr
     """
     successful = runs.where(succeeded())
     in_turn = Window.partitionBy(*SEGMENT).orderBy("started_at", "run_id")
-    previous_start = F.lag("started_at").over(in_turn).alias("previous_start")
-    turns = materialize(
-        covered_segments(successful, transactions).select(*SEGMENT, "run_id", "started_at", previous_start), "turns"
-    )
-    is_first_sight = is_stored_by("started_at") & (F.col("previous_start").isNull() | ~is_stored_by("previous_start"))
-    sightings = locate(transactions, turns).where(is_first_sight)
+    ordering = {"turn": F.row_number().over(in_turn), "previous_start": F.lag("started_at").over(in_turn)}
+    covering = covered_segments(successful, transactions).select(*SEGMENT, "run_id", "started_at")
+    turns = materialize(covering.withColumns(ordering), "turns")
+    sightings = _first_sightings(transactions, turns)
 
     new = facts.absent(to_facts(sightings, "run_id"))
     facts.append(new)
@@ -89,6 +89,20 @@ def apply_runs(runs: DataFrame, transactions: DataFrame, facts: Table) -> DataFr
     )
 
 
+def _first_sightings(transactions: DataFrame, turns: DataFrame) -> DataFrame:
+    """Each transaction with the one turn on its segment that is the first to find it stored.
+
+    It picks a block of turns and then a turn, so a window retried thousands of times stays cheap.
+    """
+    is_first_sight = is_stored_by("started_at") & (F.col("previous_start").isNull() | ~is_stored_by("previous_start"))
+    turns = turns.withColumn("block", floor_div(F.col("turn"), TURNS_PER_BLOCK))
+    blocks = turns.groupBy(*SEGMENT, "block").agg(
+        F.min_by("previous_start", "turn").alias("previous_start"), F.max("started_at").alias("started_at")
+    )
+    in_block = locate(transactions, blocks).where(is_first_sight).drop("previous_start", "started_at")
+    return in_block.join(turns, [*SEGMENT, "block"]).where(is_first_sight)
+
+
 class LoadCursor:
     """The load time that incremental runs have reached, in microseconds since the epoch.
 

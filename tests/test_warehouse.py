@@ -177,6 +177,13 @@ def test_a_run_log_adds_each_event_once_and_only_when_visible(spark, warehouse):
     assert values(warehouse.facts.read(), "event_id") == ["a", "late"]
 
 
+def test_a_window_retried_hundreds_of_times(spark, warehouse):
+    rows = transaction_frame(spark, [transaction(str(n), ingestion_timestamp=at(n)) for n in range(300)])
+    log = frame(spark, RUN_LOG, [run(n, 0, 300, started=n // 2) for n in range(400)])
+    counts = values(catchup.apply_runs(log, rows, warehouse.facts), "run_id", "extracted_rows", "added_facts")
+    assert counts == [(n, n // 2 + 1, 1 - n % 2) for n in range(400)]
+
+
 def test_late_rows_reach_their_own_month_and_their_dimensions(spark, folder, warehouse, customers):
     late = transaction("late", timestamp=at(days=-40), ingestion_timestamp=at(600), customer_id="C2")
     rows = transaction_frame(spark, [transaction("a"), transaction("unstamped", 700, ingestion_timestamp=None), late])
