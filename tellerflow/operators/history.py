@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tellerflow.operators.keyed import join_with_nulls, union_all
 from tellerflow.session import parallelism
+from tellerflow.sources.scratch import materialize
 
 SLICES_PER_TASK = 4
 MAX_SLICES = 32_768
@@ -63,13 +64,13 @@ def with_history(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
     scanned = sliced
     for group in sorted(groupings, key=len):
-        window = Window.partitionBy("_slice", "_salt", *group).orderBy(*sort)
+        window = Window.partitionBy("_salt", "_slice", *group).orderBy(*sort)
         earlier = (window.rangeBetween if len(sort) == 1 else window.rowsBetween)(Window.unboundedPreceding, -1)
         scanned = scanned.withColumns({name: m.aggregate(name).over(earlier) for name, m in groupings[group].items()})
     for group, members in groupings.items():
         carried = _carried_into_slices(sliced, group, members)
-        # With one row per slice, the size is bounded by MAX_SLICES. Finer groups are left to Spark.
-        carried = F.broadcast(carried) if len(group) == len(keys) else carried
+        # With one row per slice, the size is bounded by MAX_SLICES. That of finer groups is measured.
+        carried = F.broadcast(carried) if len(group) == len(keys) else materialize(carried, "carried")
         scanned = join_with_nulls(scanned, carried, ["_slice", *group], "left")
     return scanned.select(
         *rows.columns, *(m.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, m in measures.items())
@@ -109,15 +110,17 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], sort: Sequence[str]) ->
 
     ``_slice`` is zero for ordinary keys, and rises with ``sort`` within a hot one. The rows exactly
     on a cut form a slice of their own. They are tied, so none looks back at another, and they are
-    salted: even a third of all rows at one instant spread evenly.
+    salted: even a third of all rows at one instant spread evenly. For all other rows ``_salt`` is a
+    hash of the key and slice, which sorts faster than the key itself.
     """
     spark = rows.sparkSession
     # Keys with equal hashes merely share their cuts.
-    located = rows.withColumns({"_key_hash": F.xxhash64(F.lit(0), *keys), "_point": F.struct(*sort)})
+    key_hash = F.xxhash64(F.lit(0), *keys)
+    located = rows.withColumns({"_key_hash": key_hash, "_point": F.struct(*sort)})
     cuts = _sample_cuts(located.select("_key_hash", "_point"))
     collected = cuts.toArrow()
     if collected.num_rows == 0:
-        return rows.withColumns({"_is_hot": F.lit(False), "_slice": F.lit(0), "_salt": F.lit(0)})
+        return rows.withColumns({"_is_hot": F.lit(False), "_slice": F.lit(0), "_salt": key_hash})
 
     located = located.join(F.broadcast(spark.createDataFrame(collected, cuts.schema)), "_key_hash", "left")
     point, passed = F.col("_point"), F.col("_passed")
@@ -128,11 +131,13 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], sort: Sequence[str]) ->
         step = F.when(F.get("_cuts", passed + (2**bit - 1)) < point, 2**bit).otherwise(0)
         located = located.withColumn("_passed", F.explode(F.array(passed + step)))
     on_cut = F.get("_cuts", passed).eqNullSafe(point)
+    number = passed * 2 + on_cut.cast("int")
+    spread = F.when(on_cut, F.pmod(F.hash(*rows.columns), F.lit(_slice_count(rows))))
     return located.select(
         *rows.columns,
         F.col("_cuts").isNotNull().alias("_is_hot"),
-        (passed * 2 + on_cut.cast("int")).alias("_slice"),
-        F.when(on_cut, F.pmod(F.hash(*rows.columns), F.lit(_slice_count(rows)))).otherwise(0).alias("_salt"),
+        number.alias("_slice"),
+        F.xxhash64("_key_hash", number, spread).alias("_salt"),
     )
 
 

@@ -31,6 +31,7 @@ def recent_activity(transactions: DataFrame) -> DataFrame:
 
     entries = F.array(entry(timedelta(0), 1, 1), entry(HOUR, -1, 0), entry(DAY, 0, -1))
     is_event = F.col("hourly") == 1
+    signed_amount = F.when(is_event, F.col("amount")).when(F.col("daily") == -1, -F.col("amount"))
     ledger = transactions.select("event_id", "customer_id", "currency", "amount", F.inline(entries)).withColumn(
         "event_id", F.when(is_event, F.col("event_id"))
     )
@@ -40,7 +41,7 @@ def recent_activity(transactions: DataFrame) -> DataFrame:
         [F.col("at")],
         count_1h=total(F.col("hourly")),
         count_24h=total(F.col("daily")),
-        amount_24h=total(F.col("amount") * F.col("daily").cast("decimal(1,0)"), per=["currency"]),
+        amount_24h=total(signed_amount, per=["currency"]),
         latest=greatest(F.when(is_event, F.col("at"))),
     )
     return totals.where(is_event).select(

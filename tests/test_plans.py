@@ -81,7 +81,7 @@ def one_customer_dir(tmp_path_factory) -> str:
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if ".signals." in query.__module__])
 def test_ordered_scans_cut_hot_keys_and_stay_in_the_jvm(spark, one_customer_dir, name):
     text = plan(QUERIES[name](spark, one_customer_dir))
-    assert "hashpartitioning(_slice" in text
+    assert re.search(r"hashpartitioning\(_salt\S+ _slice", text)
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Python", text)
 
 
