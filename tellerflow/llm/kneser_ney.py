@@ -54,7 +54,7 @@ class KneserNeyPair:
         probabilities = np.full((len(CLASSES), len(spelling.codes)), _UNIFORM)
         contexts = self._index.get_indexer(np.zeros(1, np.uint64))
         for order, keys in spelling.grams(self.order):
-            within = spelling.depth >= order
+            within = (spelling.depth >= order) | (order == 1)
             grams = np.full(len(keys), -1)
             grams[within] = self._index.get_indexer(keys[within])
             probabilities *= self.backoffs.take(np.where(within, contexts, -1), axis=1)
