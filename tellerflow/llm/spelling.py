@@ -65,7 +65,11 @@ class Spelling:
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """Given a value for each code, their sum over all words of each text."""
-        return sums(sums(values, self.offsets)[self.uses], self.use_offsets)
+        return self.over_uses(sums(values, self.offsets))
+
+    def over_uses(self, values: np.ndarray) -> np.ndarray:
+        """Given a value for each distinct word, their sum over all words of each text."""
+        return sums(values[self.uses], self.use_offsets)
 
     def per_code(self, weights: np.ndarray) -> np.ndarray:
         """Given a weight for each text, their sum over the texts that have each code's word, however often."""

@@ -18,6 +18,10 @@ from tellerflow.llm.words import NOT_SPACE, Words
 # Added to every text's length in characters, so that one odd word cannot condemn a very short text.
 PRIOR_LENGTH = 200
 
+# A toxic text takes this share of its words from the toxic model and the rest from the ordinary one,
+# so no run of harmless words can talk an insult away.
+MARKED_SHARE = 0.1
+
 _SCORES = "ordinary_log_likelihood double, toxic_log_likelihood double, score double"
 
 # The calibration sees differences of log-likelihood in steps of this size, and larger ones as this bound.
@@ -38,7 +42,9 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> Columns:
         spelling = Spelling.of(texts)
         length = spelling.per_text(spelling.depth > 0) + PRIOR_LENGTH
-        ordinary, toxic = (spelling.per_text(row) / length for row in self.classes.log_probabilities(spelling))
+        ordinary, marked = (sums(row, spelling.offsets) for row in self.classes.log_probabilities(spelling))
+        toxic = np.logaddexp(ordinary + np.log1p(-MARKED_SHARE), marked + np.log(MARKED_SHARE))
+        ordinary, toxic = spelling.over_uses(ordinary) / length, spelling.over_uses(toxic) / length
         return ordinary, toxic, _logistic(self.intercept + self.slope * (toxic - ordinary))
 
 
