@@ -28,10 +28,10 @@ class Hashing:
     last answer with the chance ``success``, and so any nearer row with a greater one.
     """
 
-    tables: int = 16
+    tables: int = 32
     hashes: int = 14
     probes: int = 256
-    width: float = 2.5
+    width: float = 3.0
     success: float = 0.95
     sample_rows: int = 32
     seed: int = 0
@@ -127,14 +127,15 @@ class HashTables:
         found[self._rows[ranges(starts, ends - starts)]] = True
         return found
 
-    def _distances(self, query: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
-        differences = self._vectors[rows] - query
+    def _distances(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        differences = self._vectors.take(rows, axis=0)
+        differences -= query
         return np.sqrt(np.square(differences, out=differences).sum(axis=1))
 
     def _usual_radius(self) -> float:
         sample = self._vectors[:: -(-len(self._vectors) // self._hashing.sample_rows)]
-        last = min(self._k, len(self._vectors) - 1)
-        radii = np.array([np.partition(self._distances(row, slice(None)), last)[last] for row in sample])
+        rows, last = np.arange(len(self._vectors)), min(self._k, len(self._vectors) - 1)
+        radii = np.array([np.partition(self._distances(vector, rows), last)[last] for vector in sample])
         radii = radii[(radii > 0) & np.isfinite(radii)]
         return float(np.median(radii)) if len(radii) else 1.0
 
