@@ -19,6 +19,10 @@ ANY_FIELDS = T.MapType(T.StringType(), T.VariantType())
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 _SEAL = "_seal"
+# A whole string, a bracket, a comma, or a run of anything else.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},]|[^"\[\]{},]++'
+# A member's name and colon.
+_NAME = r'\A(\s*+"(?:[^"\\]++|\\.)*+"\s*+:\s*+)'
 _NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 _INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\z"
 
@@ -36,6 +40,11 @@ def parse_sealed(payload: Column, shape: T.DataType) -> Column:
     return F.from_json(sealed, layout(pair=T.ArrayType(shape), damaged=T.StringType()), _STRICT)
 
 
+def parse_plain(payload: Column, shape: T.DataType) -> Column:
+    """Parse bytes that are known to be exactly one JSON object."""
+    return F.from_json(payload.cast("string"), shape)
+
+
 def is_intact(parsed: Column, payload: Column) -> Column:
     """Whether the payload was exactly one JSON object or null.
 
@@ -46,6 +55,11 @@ def is_intact(parsed: Column, payload: Column) -> Column:
     return parsed["damaged"].isNull() & seal.eqNullSafe(F.xxhash64(payload))
 
 
+def is_well_formed(payload: Column) -> Column:
+    """As ``is_intact``, but by syntax alone, without converting any value."""
+    return F.exists(F.array(parse_sealed(payload, named_fields([]))), lambda parsed: is_intact(parsed, payload))
+
+
 def unsealed(parsed: Column) -> Column:
     """The object of an intact payload, or null if it was the JSON value null."""
     return F.get(parsed["pair"], 0)
@@ -90,9 +104,53 @@ def json_object(fields: dict[str, Column]) -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
-def without_fields(text: Column, names: Sequence[str]) -> Column:
-    """The JSON object ``text`` without the named top-level fields."""
-    return F.to_json(F.map_filter(F.from_json(text, ANY_FIELDS), lambda name, _: ~name.isin(*names)))
+def members(payload: Column) -> Column:
+    """The text of each top-level ``"name": value`` of a well-formed JSON object, just as it was sent."""
+
+    def scanned(depth: Column, length: Column, cuts: Column) -> Column:
+        return F.struct(depth.alias("depth"), length.alias("length"), cuts.alias("cuts"))
+
+    def advance(state: Column, token: Column) -> Column:
+        depth = state["depth"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        length = state["length"] + F.octet_length(token)
+        is_cut = (token.isin("{", ",") & (depth == 1)) | ((token == "}") & (depth == 0))
+        return scanned(depth, length, F.when(is_cut, F.concat(state["cuts"], F.array(length))).otherwise(state["cuts"]))
+
+    def between_cuts(state: Column) -> Column:
+        cuts = state["cuts"]
+        return F.transform(cuts, lambda cut, i: F.substr(payload, cut + 1, F.get(cuts, i + 1) - cut - 1).cast("string"))
+
+    tokens = F.regexp_extract_all(payload.cast("string"), F.lit(_TOKEN), 0)
+    parts = F.aggregate(tokens, scanned(F.lit(0), F.lit(0), F.array().cast("array<int>")), advance, between_cuts)
+    return F.filter(parts, lambda part: part.contains(":"))
+
+
+def simplified(payload: Column, exact_numbers: Sequence[str]) -> Column:
+    """A well-formed object in a form that variants read without loss.
+
+    Variants refuse a nested object that repeats a name, so nested values are emptied; only their kind matters.
+    Variants also round a number with an exponent or very many digits, so the fields ``exact_numbers`` are quoted.
+    """
+
+    def simplify(member: Column) -> Column:
+        quoted = F.when(_name_of(member).isin(*exact_numbers), F.regexp_replace(member, _NAME + r"(-?\d\S*)", '$1"$2"'))
+        without_object = F.regexp_replace(quoted.otherwise(member), _NAME + r"\{(?s:.*)", "$1{}")
+        return F.regexp_replace(without_object, _NAME + r"\[(?s:.*)", "$1[]")
+
+    return _object_of(F.transform(members(payload), simplify)).cast("binary")
+
+
+def without_fields(payload: Column, names: Sequence[str]) -> Column:
+    """The text of a well-formed object without the named top-level fields. No other value is re-encoded."""
+    return _object_of(F.filter(members(payload), lambda member: ~_name_of(member).isin(*names)))
+
+
+def _name_of(member: Column) -> Column:
+    return F.get(F.json_object_keys(F.concat(F.lit("{"), member, F.lit("}"))), 0)
+
+
+def _object_of(parts: Column) -> Column:
+    return F.concat(F.lit("{"), F.array_join(parts, ","), F.lit("}"))
 
 
 def with_fields(text: Column, fields: dict[str, Column]) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -28,21 +29,22 @@ def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return packed.select(*rows.columns, F.inline(F.array("_packed")))
 
 
-def parse(messages: DataFrame, shape: T.DataType) -> DataFrame:
-    """Add ``body``, the payload's object, or else say in ``unreadable`` why there is none."""
+def parse(messages: DataFrame, shape: T.DataType, exact_numbers: Sequence[str] = ()) -> DataFrame:
+    """Add ``body``, the payload's object, or else say in ``unreadable`` why there is none.
+
+    An ordinary payload is parsed once. If that fails, or rounds one of the fields ``exact_numbers``, the
+    payload's syntax is judged on its own, and a well-formed one is read again in a simplified form.
+    """
     payload, parsed = F.col("payload"), F.col("_parsed")
-    is_intact = wire.is_intact(parsed, payload)
-    unreadable = (
-        F.when(payload.isNull(), NULL_PAYLOAD)
-        .when(~is_intact, MALFORMED)
-        .when(wire.unsealed(parsed).isNull(), NULL_PAYLOAD)
-    )
-    return (
-        with_columns_once(messages, {"_parsed": wire.parse_sealed(payload, shape)})
-        .withColumn("unreadable", unreadable)
-        .withColumn("body", F.when(F.col("unreadable").isNull(), wire.unsealed(parsed)))
-        .drop("_parsed")
+    is_intact, first_body = wire.is_intact(parsed, payload), wire.unsealed(parsed)
+    is_unusual = reduce(or_, (wire.variant_kind(first_body[name]) == "DOUBLE" for name in exact_numbers), ~is_intact)
+    second_body = F.when(wire.is_well_formed(payload), wire.parse_plain(wire.simplified(payload, exact_numbers), shape))
+    read = with_columns_once(
+        with_columns_once(messages, {"_parsed": wire.parse_sealed(payload, shape)}),
+        {"body": F.when(is_unusual, second_body).otherwise(first_body)},
     )
+    unreadable = F.when(payload.isNull() | is_intact, NULL_PAYLOAD).otherwise(MALFORMED)
+    return read.withColumn("unreadable", F.when(F.col("body").isNull(), unreadable)).drop("_parsed")
 
 
 def decode(messages: DataFrame, schema: T.StructType) -> DataFrame:
@@ -50,12 +52,13 @@ def decode(messages: DataFrame, schema: T.StructType) -> DataFrame:
 
     ``decode_state`` is the first of 'null_payload', 'malformed', 'bad_type' and 'ok' that applies.
     A field that is absent, null or mistyped is null; the struct ``absent`` marks the absent ones.
-    No payload can fail the job, and each is parsed once.
+    No payload can fail the job.
     """
     names = schema.fieldNames()
     fields = {name: F.col("body")[name] for name in names}
+    decimals = [column.name for column in schema if isinstance(column.dataType, T.DecimalType)]
     typed = with_columns_once(
-        parse(messages, wire.named_fields(names)),
+        parse(messages, wire.named_fields(names), decimals),
         {column.name: wire.typed_value(fields[column.name], column.dataType) for column in schema},
     )
     is_mistyped = reduce(or_, (F.col(name).isNull() & wire.is_set(fields[name]) for name in names))

@@ -38,7 +38,7 @@ def score_messages(messages: DataFrame, flag: ChanceFlag) -> DataFrame:
     key = F.when(is_refused, F.col("msg_key")).otherwise(F.col("customer_id").cast("binary"))
     payload = F.when(is_refused, F.col("payload")).otherwise(_payload_with(list(flags)))
     return (
-        parse(messages, wire.named_fields([*fields, *flags]))
+        parse(messages, wire.named_fields([*fields, *flags]), exact_numbers=["amount"])
         .withColumns(fields)
         .withColumns({**flags, "reason": F.coalesce("unreadable", *unnamed)})
         .withColumns({"msg_key": key, "payload": payload})
@@ -47,10 +47,10 @@ def score_messages(messages: DataFrame, flag: ChanceFlag) -> DataFrame:
 
 
 def _payload_with(names: list[str]) -> Column:
-    """The payload with the columns ``names`` as fields. Only one that has them already is re-encoded."""
-    text = F.col("payload").cast("string")
+    """The payload with the columns ``names`` as fields, in the place of any that it had."""
+    payload = F.col("payload")
     has_any = F.coalesce(*(F.col("body")[name] for name in names)).isNotNull()
-    without = F.coalesce(F.when(has_any, wire.without_fields(text, names)), text)
+    without = F.when(has_any, wire.without_fields(payload, names)).otherwise(payload.cast("string"))
     return wire.with_fields(without, {name: F.col(name) for name in names}).cast("binary")
 
 

@@ -10,6 +10,7 @@ from decimal import Decimal
 
 import pytest
 
+from tellerflow.catalog import QUERIES
 from tellerflow.functions.flags import ChanceFlag
 from tellerflow.operators.constraints import reject_orphans
 from tellerflow.operators.messages import decode, encode
@@ -21,7 +22,20 @@ from tellerflow.sources.dataset import Dataset
 from tellerflow.sources.topics import FolderTopic
 from tellerflow.streaming.queries import score_stream
 from tellerflow.streaming.scorer import score_messages
-from tests.rows import at, customer_frame, dicts, frame, message_frame, payload, record, transaction, values
+from tests.awkward import write_data_folder
+from tests.rows import (
+    at,
+    customer,
+    customer_frame,
+    dicts,
+    frame,
+    message_frame,
+    messages,
+    payload,
+    record,
+    transaction,
+    values,
+)
 
 
 def decoded(spark, payloads) -> list[dict]:
@@ -206,3 +220,44 @@ def test_raising_the_probability_never_clears_a_flag(spark):
     assert set() == none < some < more < every and len(every) == 2000 and 150 < len(some) < 250
     with pytest.raises(ValueError):
         ChanceFlag(1.5)
+
+
+@pytest.fixture(scope="module")
+def unusual_dir(tmp_path_factory) -> str:
+    """Suspicious messages whose amounts a double can't hold, or that repeat a name inside a nested value."""
+    amounts = ["1.234567890123456789e14", "1.004999999999999999e0", "9.999999999999999999e14", '{"a":1,"a":2}']
+    amounts += ["1.004" + "9" * 40, '1, "extra": [{"a": "},\\"", "a": 2}], "huge": 1e400, "long": ' + "1234567" * 7]
+    events = (f"{number:08}-aaaa-4bbb-8ccc-dddddddddddd" for number in range(len(amounts)))
+    flags = {"fraud_status": "suspicious", "fraud_detection_reason": "OLD"}
+    topic = messages(payload(e, **flags).replace(b"120.5", text.encode()) for e, text in zip(events, amounts))
+    tables = {"raw_messages": topic, "scored_messages": topic, "bank_customers": [customer("C1")]}
+    return write_data_folder(tmp_path_factory.mktemp("unusual"), tables)
+
+
+@pytest.mark.parametrize("name", ["decode_messages", "stream_alerts", "load_stream", "raw_to_warehouse"])
+def test_amounts_keep_every_digit(spark, unusual_dir, name):
+    found = values(QUERIES[name](spark, unusual_dir).dropna(subset="event_id"), "amount")
+    mistyped = [None] if name in ("decode_messages", "stream_alerts") else []
+    assert found == [*mistyped, *map(Decimal, ["1", "1.005", "1.005", "123456789012345.6789", "999999999999999.9999"])]
+
+
+def test_amounts_are_rounded_to_cents_only_once(spark, unusual_dir):
+    assert values(QUERIES["conform_with_defaults"](spark, unusual_dir), "amount") == [1, 1, 1]
+
+
+def test_a_name_repeated_in_a_nested_value_spoils_only_that_field(spark, unusual_dir):
+    assert values(QUERIES["quarantine_messages"](spark, unusual_dir), "msg_offset", "reason") == [(3, "bad_type")]
+    census = QUERIES["message_schema_drift"](spark, unusual_dir).where("topic = 'raw'")
+    assert set(values(census, "field_name", "json_type", "message_count")) >= {
+        ("amount", "number", 5),
+        ("amount", "object", 1),
+        ("extra", "array", 1),
+    }
+
+
+def test_replacing_an_old_flag_changes_no_other_value(spark, unusual_dir):
+    flags = {"fraud_status": "clean", "fraud_detection_reason": None}
+    sent = values(Dataset(spark, unusual_dir).read("raw_messages"), "payload")
+    scored = values(score_stream(spark, unusual_dir, probability=0), "payload")
+    assert [strict_json(text.encode()) for text in scored] == [strict_json(data) | flags for data in sent]
+    assert all(text.count('"fraud_status"') == 1 and "OLD" not in text for text in scored)

@@ -38,10 +38,12 @@ def test_a_window_prunes_months_and_reaches_the_scan(spark, folder, data_dir):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp.*LessThan\(timestamp", text)
 
 
-def test_a_payload_is_parsed_once_however_it_is_filtered(spark, data_dir):
+def test_an_ordinary_payload_is_parsed_once_however_it_is_filtered(spark, data_dir):
     data = Dataset(spark, data_dir)
     refused = rejected(reject_orphans(check_messages(data.read("scored_messages")), data.customers))
-    assert plan(refused).count("from_json(") == 1
+    always, if_unusual = (line for line in plan(refused).splitlines() if "from_json(" in line)
+    assert always.count("from_json(") == 1
+    assert if_unusual.count("from_json(") == 2 and if_unusual.index("= DOUBLE)) THEN") < if_unusual.index("from_json(")
 
 
 def test_a_small_batch_filters_the_history_before_any_shuffle(spark, data_dir):
