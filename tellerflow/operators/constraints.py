@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tellerflow.functions.times import load_clock, utc_wall_clock
+from tellerflow.operators.keyed import look_up
 from tellerflow.schemas import TableSpec
 
 UNKNOWN_CUSTOMER = "unknown_customer"
@@ -41,10 +42,9 @@ def first_violation(spec: TableSpec) -> Column:
 
 
 def _with_orphan_mark(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """Customer ids are unique, so this is a plain join, which Spark splits if a customer is hot."""
     known = customers.select("customer_id", F.lit(True).alias("_known"))
     is_orphan = F.col("customer_id").isNotNull() & F.col("_known").isNull()
-    return rows.join(known, "customer_id", "left").select(*rows.columns, is_orphan.alias("_orphan"))
+    return look_up(rows, known, "customer_id").select(*rows.columns, is_orphan.alias("_orphan"))
 
 
 def reject_orphans(checked: DataFrame, customers: DataFrame) -> DataFrame:

@@ -5,32 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerflow.operators.graph.contraction import between_leaders, both_directions, final_leaders
+from tellerflow.operators.graph.contraction import both_directions, final_leaders
+from tellerflow.session import SKEW_SETTINGS, apply_defaults
 from tellerflow.sources.scratch import Snapshot
 
 
-def modularity_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
+def modularity_communities(edges: DataFrame) -> DataFrame:
     """Each ``node`` with a ``leader`` that names its community. Every edge has a ``weight``.
 
     Nodes start alone. At each level, every community picks the neighbour that it is tied to most
     beyond what their volumes would give by chance. Discounting by volume keeps a very busy node from
-    swallowing the graph. The first level that adds less than ``min_gain`` to the modularity is the last.
+    swallowing the graph. Merging goes on until no merge would add anything to the modularity.
     """
+    apply_defaults(edges.sparkSession, SKEW_SETTINGS)
     graph = Snapshot(_folded(both_directions(edges)), "communities", F.sum("weight").alias("volume"))
     total_volume = graph.totals["volume"] or 1
     levels: list[DataFrame] = []
     while True:
         volumes = Snapshot(graph.rows.groupBy("src").agg(F.sum("weight").cast("double").alias("volume")), "volumes")
-        wishes = Snapshot(_wishes(graph.rows, volumes.rows, total_volume), "wishes", F.sum("gain").alias("gain"))
+        wishes = Snapshot(_wishes(graph.rows, volumes.rows, total_volume), "wishes", F.count("partner").alias("merges"))
         volumes.clear()
         levels.append(_granted(wishes.rows))
-        if (wishes.totals["gain"] or 0) <= min_gain:
+        if not wishes.totals["merges"]:
             graph.clear()
-            return final_leaders(levels)
-        larger, graph = graph, Snapshot(_folded(between_leaders(graph.rows, levels[-1])), "communities")
+            return final_leaders([level.drop("is_settled") for level in levels])
+        larger, graph = graph, Snapshot(_folded(_between_unsettled(graph.rows, levels[-1])), "communities")
         larger.clear()
 
 
+def _between_unsettled(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges of the next level. A community that gains from no neighbour gains from no union of them either.
+
+    So it leaves the graph, and the edges that lead to it become loops, which keep the volume of their other end.
+    """
+    for end, how in (("src", "inner"), ("dst", "left")):
+        unsettled = leaders.where(~F.col("is_settled")).select(F.col("node").alias(end), "leader")
+        edges = edges.join(unsettled, end, how).withColumn(end, F.coalesce("leader", "src")).drop("leader")
+    return edges
+
+
 def _folded(edges: DataFrame) -> DataFrame:
     """Loops stay: they carry the weight inside a community, which is part of its volume."""
     return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
@@ -50,12 +63,12 @@ def _wishes(edges: DataFrame, volumes: DataFrame, total_volume: float) -> DataFr
     best = sized.groupBy(F.col("src").alias("node")).agg(
         F.max(F.when((F.col("src") != F.col("dst")) & (gain > 0), offer)).alias("best")
     )
-    wish = F.when(F.col("best.is_larger"), F.col("best"))
-    return best.select("node", wish["dst"].alias("partner"), wish["gain"].alias("gain"))
+    partner = F.when(F.col("best.is_larger"), F.col("best.dst"))
+    return best.select("node", partner.alias("partner"), F.col("best").isNull().alias("is_settled"))
 
 
 def _granted(wishes: DataFrame) -> DataFrame:
     """A community joins its partner only if that one stays put, so merges form stars and never chains."""
     staying = wishes.where(F.col("partner").isNull()).select(F.col("node").alias("host"))
     hosted = wishes.join(staying, F.col("partner") == F.col("host"), "left")
-    return hosted.select("node", F.coalesce("host", "node").alias("leader"))
+    return hosted.select("node", F.coalesce("host", "node").alias("leader"), "is_settled")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerflow.operators.keyed import look_up
 from tellerflow.sources.scratch import materialize
 
 
@@ -19,7 +20,7 @@ def both_directions(edges: DataFrame) -> DataFrame:
 def follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the node in ``column`` by its leader, if it has one."""
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
-    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_next", column)).select(rows.columns)
+    return look_up(rows, lookup, column).withColumn(column, F.coalesce("_next", column)).select(rows.columns)
 
 
 def between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerflow.operators.bloom import BloomTable
-from tellerflow.session import parallelism, run_together
+from tellerflow.session import SKEW_SETTINGS, apply_defaults, parallelism
 
 # The most keys that are broadcast as 64-bit hashes, and as a Bloom filter: about 64 MB and 200 MB.
 MAX_HASHED_KEYS = 2_000_000
@@ -55,6 +55,15 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return leading(rows, *keys)
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Add the columns of the one row of ``table`` with each row's ``key``, or nulls.
+
+    Spark broadcasts a table that it measures to be small, and otherwise splits hot keys, in any session.
+    """
+    apply_defaults(rows.sparkSession, SKEW_SETTINGS)
+    return rows.join(table, key, "left")
+
+
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null is a key like any other."""
     aliases = {key: f"_right_{key}" for key in keys}
@@ -66,11 +75,11 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     """``stored`` with all rows whose key is in ``batch``, and as few others as is cheap to arrange.
 
     A batch is usually tiny next to the history, and a plain join would shuffle the whole history for
-    it. So both are counted, and a summary of the batch's keys filters the history as that is scanned.
-    A batch that is too large for any summary, or not much smaller than the history, is worth the shuffle.
+    it. So the batch is counted, and a summary of its keys filters the history as that is scanned.
+    A batch that is too large for any summary, or large and not much smaller than the history, is worth the shuffle.
     """
-    size, stored_size = run_together(batch.sparkSession, lambda rows: rows.count(), [batch, stored])
-    if size > min(MAX_FILTERED_KEYS, stored_size / 4):
+    size = batch.count()
+    if size > MAX_FILTERED_KEYS or (size > MAX_HASHED_KEYS and size > stored.count() / 4):
         return stored
     key_hash = F.xxhash64(*keys)
     wanted, hashed = batch.select(key_hash.alias("_hash")), stored.withColumn("_hash", key_hash)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,18 +29,23 @@ CACHE_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
-# These settings make jobs fast. No result depends on them, not even on the time zone.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# Without the last of these, Spark leaves a hot key of a join whole if splitting it would cost a shuffle.
+SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# These settings make jobs fast. No result depends on them, not even on the time zone.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     # The default, INT96, has no statistics, so time filters could skip nothing in written tables.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Services and graph jobs build the same plans over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    **SKEW_SETTINGS,
     **CACHE_SETTINGS,
     **STATE_SETTINGS,
 }
@@ -53,12 +59,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of ``settings`` that the session leaves unset, for the length of the block."""
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of ``settings`` that the session leaves unset, for plans that run later. Returns their names."""
     applied = [key for key in settings if spark.conf.get(key, None) is None]
     for key in applied:
         spark.conf.set(key, settings[key])
+    return applied
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of ``settings`` that the session leaves unset, for the length of the block."""
+    applied = apply_defaults(spark, settings)
     try:
         yield
     finally:
@@ -89,5 +101,5 @@ def parallelism(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one Spark action per item at once, so that small outputs don't leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]

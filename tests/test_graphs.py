@@ -1,8 +1,9 @@
 """Graph jobs against brute force, on shapes that defeat simple algorithms: long chains and hubs."""
 
+import math
 import random
 from collections import Counter
-from itertools import permutations
+from itertools import combinations, permutations
 
 import pytest
 
@@ -90,6 +91,13 @@ def test_planted_communities_are_found_despite_a_hub(spark):
     assert modularity(pairs, dict(values(found, "node", "leader"))) >= 0.98 * modularity(pairs, planted)
 
 
+def test_a_very_busy_pair_does_not_break_up_other_communities(spark):
+    cliques = [(a, b, 1) for first in range(0, 200, 20) for a, b in combinations(range(first, first + 20), 2)]
+    edges = frame(spark, "src long, dst long, weight long", [*cliques, (1000, 1001, 1_000_000)])
+    groups = named_groups(modularity_communities(edges))
+    assert values(groups, "node", "group") == [(node, node // 20 * 20) for node in (*range(200), 1000, 1001)]
+
+
 def test_account_communities_hold_most_transfers(spark, data_dir):
     pairs, rows = transfer_pairs(data_dir), account_communities(spark, data_dir).collect()
     community = {row.account: row.community_id for row in rows}
@@ -97,3 +105,7 @@ def test_account_communities_hold_most_transfers(spark, data_dir):
     assert Counter(community.values()) == {row.community_id: row.community_size for row in rows}
     assert all(name <= account and community[name] == name for account, name in community.items())
     assert modularity(pairs, community) > 0.5
+    volumes = Counter(community[account] for pair in pairs for account in pair)
+    ties = Counter(frozenset(community[account] for account in pair) for pair in pairs)
+    by_chance = {ends: math.prod(map(volumes.get, ends)) / 2 / len(pairs) for ends in ties if len(ends) == 2}
+    assert all(ties[ends] <= expected for ends, expected in by_chance.items())
