@@ -27,6 +27,7 @@ SAMPLES_PER_SLICE = 32
 class Measure:
     """An aggregate of ``value`` over earlier rows that also agree in the columns ``per``.
 
+    ``aggregate`` gives the same over the aggregates of parts as over all their values.
     ``combine`` merges the aggregates of two stretches of rows, either of which may be null.
     """
 
@@ -46,17 +47,20 @@ def greatest(value: Column) -> Measure:
     return Measure(value, F.max, F.greatest)
 
 
-def with_history(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], **measures: Measure) -> DataFrame:
+def with_history(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], like: DataFrame | None = None, **measures: Measure
+) -> DataFrame:
     """Add each measure, taken over the rows of the same key that come strictly earlier by ``order``.
 
     ``order`` is never null. It is either one integer, in which case tied rows don't see each other,
     or several columns that together are unique within a key. Null keys form a group, and without
     ``keys`` all rows do. The rows are shuffled once but scanned up to four times, mostly for a few
-    columns, so materialize an input that is costly to compute.
+    columns, so materialize an input that is costly to compute. Two of the scans only place the cuts,
+    and can read a cheaper table that is spread ``like`` the rows over keys and order.
     """
     sort = [f"_order_{position}" for position in range(len(order))]
     inputs = rows.withColumns({**dict(zip(sort, order)), **{name: m.value for name, m in measures.items()}})
-    sliced = slice_hot_keys(inputs, keys, sort)
+    sliced = slice_hot_keys(inputs, keys, sort, like and like.withColumns(dict(zip(sort, order))))
 
     groupings: dict[tuple[str, ...], dict[str, Measure]] = {}
     for name, measure in measures.items():
@@ -67,10 +71,14 @@ def with_history(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
         window = Window.partitionBy("_salt", "_slice", *group).orderBy(*sort)
         earlier = (window.rangeBetween if len(sort) == 1 else window.rowsBetween)(Window.unboundedPreceding, -1)
         scanned = scanned.withColumns({name: m.aggregate(name).over(earlier) for name, m in groupings[group].items()})
+    finest = list(dict.fromkeys(name for group in groupings for name in group))
+    within = (measure.aggregate(name).alias(name) for name, measure in measures.items())
+    slices = sliced.where("_is_hot").groupBy("_slice", *finest).agg(*within)
+    # With one row per slice, the size is bounded by MAX_SLICES. That of finer groups is measured.
+    slices = slices if len(finest) == len(keys) else materialize(slices, "slices")
     for group, members in groupings.items():
-        carried = _carried_into_slices(sliced, group, members)
-        # With one row per slice, the size is bounded by MAX_SLICES. That of finer groups is measured.
-        carried = F.broadcast(carried) if len(group) == len(keys) else materialize(carried, "carried")
+        carried = _carried_into_slices(slices, group, members)
+        carried = F.broadcast(carried) if len(group) == len(keys) else carried
         scanned = join_with_nulls(scanned, carried, ["_slice", *group], "left")
     return scanned.select(
         *rows.columns, *(m.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, m in measures.items())
@@ -105,7 +113,9 @@ def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: Colu
     return scanned.where(F.col("_candidate").isNull()).select(*left.columns, "match")
 
 
-def slice_hot_keys(rows: DataFrame, keys: Sequence[str], sort: Sequence[str]) -> DataFrame:
+def slice_hot_keys(
+    rows: DataFrame, keys: Sequence[str], sort: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
     """Add ``_slice`` and ``_salt``, which split each key that ``_is_hot`` into groups that suit a task.
 
     ``_slice`` is zero for ordinary keys, and rises with ``sort`` within a hot one. The rows exactly
@@ -116,8 +126,9 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], sort: Sequence[str]) ->
     spark = rows.sparkSession
     # Keys with equal hashes merely share their cuts.
     key_hash = F.xxhash64(F.lit(0), *keys)
-    located = rows.withColumns({"_key_hash": key_hash, "_point": F.struct(*sort)})
-    cuts = _sample_cuts(located.select("_key_hash", "_point"))
+    location = {"_key_hash": key_hash, "_point": F.struct(*sort)}
+    located = rows.withColumns(location)
+    cuts = _sample_cuts((like or rows).withColumns(location).select(*location))
     collected = cuts.toArrow()
     if collected.num_rows == 0:
         return rows.withColumns({"_is_hot": F.lit(False), "_slice": F.lit(0), "_salt": key_hash})
@@ -158,10 +169,9 @@ def _sample_cuts(points: DataFrame) -> DataFrame:
     )
 
 
-def _carried_into_slices(sliced: DataFrame, group: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+def _carried_into_slices(slices: DataFrame, group: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
     """For each slice of a hot key, the measures over all slices before it."""
     earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     within = (measure.aggregate(name).alias(name) for name, measure in measures.items())
     before = (measure.aggregate(name).over(earlier).alias(f"_carried_{name}") for name, measure in measures.items())
-    slices = sliced.where("_is_hot").groupBy("_slice", *group).agg(*within)
-    return slices.select("_slice", *group, *before)
+    return slices.groupBy("_slice", *group).agg(*within).select("_slice", *group, *before)

@@ -19,9 +19,11 @@ from tellerflow.sources.scratch import Snapshot
 BARS_PER_DOUBLING = 64
 BARS_PER_BRACKET = 2**20
 
+_WANTED = ("percent", "group_size", "position")
+
 
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
-    """One row per group and ``percent``, with the ``value`` at position ceil(n * percent / 100).
+    """One row per group and ``percent``, with the ``value`` at position ceil(``group_size`` * percent / 100).
 
     ``value`` is an integer or decimal column without nulls. Null keys form groups of their own.
     """
@@ -39,9 +41,9 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
         inside = join_with_nulls(rows, brackets.rows, keys).where(F.col(value).between(F.col("low"), F.col("high")))
         offset, width = ((F.col(end) - F.col("low")).cast("double") for end in (value, "high"))
         bar = F.floor(F.try_divide(offset, width) * BARS_PER_BRACKET)
-        wider, brackets = brackets, _brackets(_histogram(inside, [*keys, "percent", "position"], bar, value), keys)
+        wider, brackets = brackets, _brackets(_histogram(inside, [*keys, *_WANTED], bar, value), keys)
         wider.clear()
-    return brackets.rows.select(*keys, "percent", F.col("low").alias(value))
+    return brackets.rows.select(*keys, "percent", "group_size", F.col("low").alias(value))
 
 
 def _histogram(rows: DataFrame, group: Sequence[str], bar: Column, value: str) -> DataFrame:
@@ -55,7 +57,7 @@ def _brackets(bars: DataFrame, keys: Sequence[str]) -> Snapshot:
     below = F.sum("size").over(Window.partitionBy(*keys, "percent").orderBy("low")) - F.col("size")
     chosen = bars.withColumn("position", F.col("position") - below).where(F.col("position").between(1, F.col("size")))
     return Snapshot(
-        chosen.select(*keys, "percent", "position", "low", "high"),
+        chosen.select(*keys, *_WANTED, "low", "high"),
         "brackets",
         F.count(F.when(F.col("low") < F.col("high"), True)).alias("unsettled"),
     )

@@ -39,6 +39,7 @@ def recent_activity(transactions: DataFrame) -> DataFrame:
         ledger,
         ["customer_id"],
         [F.col("at")],
+        like=transactions.select("customer_id", F.unix_micros("timestamp").alias("at")),
         count_1h=total(F.col("hourly")),
         count_24h=total(F.col("daily")),
         amount_24h=total(signed_amount, per=["currency"]),

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tellerflow.functions.text import filled
 from tellerflow.functions.times import utc_date
 from tellerflow.schemas import LONG, layout
+from tellerflow.session import parallelism
 
 # 2**14 registers: at most 16 KB a sketch, for a standard error of 0.8%.
 LOG_REGISTERS = 14
@@ -18,11 +19,18 @@ DAILY_SKETCHES = layout(event_date=T.DateType(), txn_count=LONG, **dict.fromkeys
 
 
 def daily_sketches(transactions: DataFrame) -> DataFrame:
-    """One row of ``DAILY_SKETCHES`` per day. Late transactions may add further rows for a day."""
-    return transactions.groupBy(utc_date("timestamp").alias("event_date")).agg(
+    """One row of ``DAILY_SKETCHES`` per day. Late transactions may add further rows for a day.
+
+    Sketches are merged in two steps, so that no task receives one from every input split.
+    """
+    merger = F.spark_partition_id() % parallelism(transactions.sparkSession)
+    partial = transactions.groupBy(utc_date("timestamp").alias("event_date"), merger).agg(
         F.count("*").alias("txn_count"),
         *(F.hll_sketch_agg(filled(column), LOG_REGISTERS).alias(name) for name, column in COUNTED.items()),
     )
+    return partial.groupBy("event_date").agg(
+        F.sum("txn_count").alias("txn_count"), *(F.hll_union_agg(name).alias(name) for name in COUNTED)
+    )
 
 
 def roll_up(sketches: DataFrame) -> DataFrame:

@@ -7,43 +7,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tellerflow.functions.text import is_filled
-from tellerflow.operators.keyed import join_with_nulls
 from tellerflow.operators.percentiles import exact_percentiles
-from tellerflow.schemas import MONEY
 from tellerflow.session import parallelism
-from tellerflow.sources.scratch import Snapshot
 
-# Below this, an amount has at most 15 digits, all of which survive the sketch's doubles.
-_EXACT_AS_DOUBLE = 10**11
 
+def amount_quantiles(transactions: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """Per group, its own amount at each percentile, with every digit.
 
-def amount_quantiles(
-    transactions: DataFrame, keys: Sequence[str], percents: Sequence[int], rank_error: float = 0.0002
-) -> DataFrame:
-    """Per group, one of its own amounts near each percentile, off by at most ``rank_error`` of its size.
-
-    The rare group whose quantiles are too large for the sketch to tell apart is computed exactly.
+    Histograms find them without any error in rank. Unlike a sketch, a histogram is merged bar by bar, so
+    no task receives a summary from every input split.
     """
-    fractions = [percent / 100 for percent in percents]
-    estimates = F.percentile_approx(F.col("amount").cast("double"), fractions, math.ceil(1 / rank_error))
-    is_blurred = F.exists("estimates", lambda estimate: F.abs(estimate) >= _EXACT_AS_DOUBLE)
-    groups = Snapshot(
-        transactions.groupBy(*keys)
-        .agg(F.count("*").alias("txn_count"), estimates.alias("estimates"))
-        .withColumn("is_blurred", is_blurred),
-        "quantiles",
-        F.max("is_blurred").alias("any_blurred"),
-    )
-    amounts = F.col("estimates").cast(ArrayType(MONEY))
-    pairs = F.arrays_zip(F.lit(list(percents)).alias("percent"), amounts.alias("amount"))
-    quantiles = groups.rows.where(~F.col("is_blurred")).select(*keys, "txn_count", F.inline(pairs))
-    if groups.totals["any_blurred"]:
-        blurred = join_with_nulls(transactions, groups.rows.where("is_blurred"), keys)
-        quantiles = quantiles.unionByName(exact_percentiles(blurred, [*keys, "txn_count"], "amount", percents))
-    return quantiles.select(*keys, F.col("percent").alias("percentile"), "txn_count", "amount")
+    found = exact_percentiles(transactions, keys, "amount", percents)
+    return found.select(*keys, F.col("percent").alias("percentile"), F.col("group_size").alias("txn_count"), "amount")
 
 
 def heavy_hitters(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
