@@ -1,7 +1,8 @@
 """Payment transactions from channel feeds to a star schema, on Spark.
 
 A TOPIC is a folder or kafka://<servers>/<name>. A STORE holds the operational tables, customers and
-transactions. Like a WAREHOUSE, it is a folder or, where noted, a JDBC URL.
+transactions. Like a WAREHOUSE, it is a folder or, where noted, a JDBC URL. Users, passwords and broker
+options go in the file given to --connections, as lines like store.user = loader.
 """
 
 from __future__ import annotations
@@ -22,18 +23,18 @@ from tellerflow.plans.ingest.customers import register_customers
 from tellerflow.plans.ingest.loader import Loader
 from tellerflow.plans.ingest.store import Store
 from tellerflow.plans.warehouse import catchup, repair
+from tellerflow.plans.warehouse.arrivals import LoadCursor, load_new_arrivals
 from tellerflow.plans.warehouse.etl import database_source, parquet_source, run_window
 from tellerflow.plans.warehouse.store import Warehouse
-from tellerflow.schemas import CHANNEL_FEED, SIGNUPS
+from tellerflow.schemas import CHANNEL_FEED, SIGNUPS, TRANSACTION_DEFINITIONS
 from tellerflow.session import build_session
 from tellerflow.sources.batching import Batching, stream_folder
+from tellerflow.sources.connections import Connections
 from tellerflow.sources.folders import Folder
-from tellerflow.sources.jdbc import Database
-from tellerflow.sources.scratch import shared_root
-from tellerflow.sources.tables import ParquetTable
-from tellerflow.sources.topics import FolderTopic, Start, open_topic
-from tellerflow.streaming.flow import Flow
-from tellerflow.streaming.flushing import FlushBuffer
+from tellerflow.sources.scratch import shared_root, temporary_snapshots
+from tellerflow.sources.tables import MonthlyTable, ParquetTable
+from tellerflow.sources.topics import FolderTopic, Start, Topic
+from tellerflow.streaming.flow import BATCH_FILES, Flow
 from tellerflow.streaming.loading import start_loader
 from tellerflow.streaming.relay import start_publisher, start_relay
 from tellerflow.streaming.scorer import Scorer
@@ -55,12 +56,13 @@ OPTIONS = {
     "--source": {"required": True, "metavar": "TOPIC"},
     "--sink": {"required": True, "metavar": "TOPIC"},
     "--store": {"required": True},
+    "--definition": {"choices": TRANSACTION_DEFINITIONS, "default": "standard", "help": "of the transaction table"},
     "--warehouse": {"required": True},
     "--state": {"required": True, "metavar": "FOLDER", "help": "the job's own folder: checkpoint, quarantine, counts"},
     "--feed": {**_ASSIGNMENTS, "required": True, "metavar": "CHANNEL=FOLDER", "help": "once per channel"},
     "--signups": {"required": True, "metavar": "FOLDER"},
     "--zone": {"default": "UTC", "help": "the zone whose months partition the facts"},
-    "--namespace": {"help": "also declare Parquet tables in this namespace of Spark's catalog"},
+    "--namespace": {"help": "of a JDBC warehouse, or of Spark's catalog, which then declares Parquet tables"},
     "--stable-times": {
         "action": "store_true",
         "help": "all facts came from this store, so look for known events only within the times being loaded",
@@ -68,8 +70,8 @@ OPTIONS = {
     "--probability": {"type": float, "default": DEFAULT_FLAG.probability, "help": "the share of events to flag"},
     "--seed": {"type": int, "default": DEFAULT_FLAG.seed},
     "--interval": {"type": _seconds, "metavar": "SECONDS", "help": "keep running; without it, drain and stop"},
-    "--max-rows": {"type": int, "help": "flush at this many messages"},
-    "--max-files": {"type": int, "help": "files per batch from a folder"},
+    "--max-rows": {"type": int, "help": "messages per batch from a broker; with --interval, whichever is first"},
+    "--max-files": {"type": int, "help": "files per batch from a folder, rounded up to whole deliveries"},
     "--position": {"type": Start, "choices": list(Start), "default": Start.EARLIEST, "help": "on the first start"},
     "--start": {"type": parse_instant, "metavar": "ISO_TIME", "help": "included; by default one width before the end"},
     "--end": {"type": parse_instant, "metavar": "ISO_TIME", "help": "excluded"},
@@ -80,6 +82,7 @@ OPTIONS = {
     "--set": {**_ASSIGNMENTS, "metavar": "PARAMETER=VALUE", "help": "spans in seconds, lists with commas"},
 }
 _STREAM = ("--state", "--interval", "--max-rows", "--max-files")
+_STORE = ("--store", "--definition")
 _WAREHOUSE = ("--warehouse", "--zone", "--namespace", "--stable-times")
 COMMANDS: dict[Command, Sequence[str]] = {}
 
@@ -92,7 +95,7 @@ def _command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("--store", *_WAREHOUSE)
+@_command(*_STORE, *_WAREHOUSE)
 def setup(spark: SparkSession, args: Namespace) -> None:
     """Create the absent tables, in folders or over JDBC, and seed an empty calendar."""
     _warehouse(spark, args).create()
@@ -110,90 +113,88 @@ def register(spark: SparkSession, args: Namespace) -> None:
 @_command("--feed", "--sink", *_STREAM)
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Merge channel feeds into the raw topic."""
-    batching = _batching(args)
+    batching = _batching(args, reads_files=True)
     feeds = {channel: stream_folder(Folder(spark, path), CHANNEL_FEED, batching) for channel, path in args.feed}
-    start_publisher(feeds, open_topic(spark, args.sink), Folder(spark, args.state), batching).awaitTermination()
+    start_publisher(feeds, _topic(spark, args, "sink"), Folder(spark, args.state), batching).awaitTermination()
 
 
 @_command("--source", "--sink", "--probability", "--seed", "--position", *_STREAM)
 def score(spark: SparkSession, args: Namespace) -> None:
     """Flag a reproducible random share of the raw topic, and publish the scored topic."""
-    source, sink = open_topic(spark, args.source), open_topic(spark, args.sink)
+    source, sink = _topic(spark, args, "source"), _topic(spark, args, "sink")
     scorer = Scorer(source, sink, Folder(spark, args.state), ChanceFlag(args.probability, args.seed))
-    scorer.start(_batching(args), args.position).awaitTermination()
+    scorer.start(_batching(args, isinstance(source, FolderTopic)), args.position).awaitTermination()
 
 
 @_command("--source", "--sink", "--position", *_STREAM)
 def relay(spark: SparkSession, args: Namespace) -> None:
     """Copy one topic to another, keyed by customer."""
-    source, sink = open_topic(spark, args.source), open_topic(spark, args.sink)
-    start_relay(source, sink, Folder(spark, args.state), _batching(args), args.position).awaitTermination()
+    source, sink = _topic(spark, args, "source"), _topic(spark, args, "sink")
+    batching = _batching(args, isinstance(source, FolderTopic))
+    start_relay(source, sink, Folder(spark, args.state), batching, args.position).awaitTermination()
 
 
-@_command("--source", "--store", "--namespace", *_STREAM)
+@_command("--source", *_STORE, "--namespace", *_STREAM)
 def load(spark: SparkSession, args: Namespace) -> None:
     """Store each valid event of the scored topic once, in a folder or JDBC store."""
-    source, loader = open_topic(spark, args.source), _loader(spark, args)
-    if isinstance(source, FolderTopic) and args.max_rows and args.interval:
-        FlushBuffer(loader.folder, args.max_rows, args.interval, loader.load).run(source, _batching(args))
-    else:
-        start_loader(source, loader, _batching(args)).awaitTermination()
+    source, loader = _topic(spark, args, "source"), _loader(spark, args)
+    start_loader(source, loader, _batching(args, isinstance(source, FolderTopic))).awaitTermination()
 
 
-@_command("--store", "--namespace", "--state")
+@_command(*_STORE, "--namespace", "--state")
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Retry the messages that the stopped loader holds back for unknown customers."""
     _loader(spark, args).replay_orphans().groupBy("outcome").count().show()
 
 
-@_command("--store", *_WAREHOUSE, "--start", "--end", "--width")
+@_command(*_STORE, *_WAREHOUSE, "--start", "--end", "--width")
 def etl(spark: SparkSession, args: Namespace) -> None:
     """Load one window of event time, by default the last closed one. Either side may be JDBC."""
     end = args.end or TimeWindow.last_closed(datetime.now(UTC), args.width).end
     window = TimeWindow.between(args.start or end - args.width, end)
     if _is_jdbc(args.store):
-        source = database_source(Database(spark, args.store))
+        source = database_source(args.connections.database(spark, "store", args.store))
     else:
         source = parquet_source(*_existing_store(spark, args))
     for name, done in run_window(source, _warehouse(spark, args), window, shared_root(spark)).items():
         print(f"{name}: staged {done.staged_rows}, added {done.added_rows}")
 
 
-@_command("--store", *_WAREHOUSE, "--state", "--end")
+@_command(*_STORE, *_WAREHOUSE, "--state", "--end")
 def arrivals(spark: SparkSession, args: Namespace) -> None:
     """Load everything stored since the last such run, late events included."""
-    transactions, customers = (table.read() for table in _existing_store(spark, args))
-    cursor = catchup.LoadCursor(Folder(spark, args.state))
-    added = catchup.load_new_arrivals(transactions, _warehouse(spark, args), cursor, args.end, customers)
+    store, cursor = _existing_store(spark, args), LoadCursor(Folder(spark, args.state))
+    added = load_new_arrivals(store.transactions, _warehouse(spark, args), cursor, args.end, store.customers.read())
     added.groupBy("is_late").count().show()
 
 
-@_command("--store", *_WAREHOUSE, "--width")
+@_command(*_STORE, *_WAREHOUSE, "--width")
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Load the whole history at once, and show how the first windows filled the warehouse."""
     transactions, customers = (table.read() for table in _existing_store(spark, args))
     catchup.backfill(transactions, customers, _warehouse(spark, args), args.width).orderBy("window_start").show()
 
 
-@_command(*_WAREHOUSE)
+@_command("--warehouse", "--zone", "--namespace")
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Remove repeated rows from the fact table."""
-    repair.compact_facts(_warehouse(spark, args).facts).groupBy("copies", "conflicting").count().show()
+    repair.compact_facts(_parquet_facts(spark, args)).groupBy("copies", "conflicting").count().show()
 
 
-@_command("--store", *_WAREHOUSE)
+@_command(*_STORE, "--warehouse", "--zone", "--namespace")
 def resync(spark: SparkSession, args: Namespace) -> None:
     """Insert, correct and delete facts until they match the transactions."""
-    changes = repair.resync_facts(_existing_store(spark, args).transactions.read(), _warehouse(spark, args).facts)
+    changes = repair.resync_facts(_existing_store(spark, args).transactions.read(), _parquet_facts(spark, args))
     changes.groupBy("action").count().show()
 
 
-@_command("--source", "--store", "--state", "--probability", "--seed", "--zone", "--max-files")
+@_command("--source", "--store", "--state", "--probability", "--seed", "--zone", "--max-rows", "--max-files")
 def flow(spark: SparkSession, args: Namespace) -> None:
     """Carry the raw topic through every stage, for the store's customers, all under the state folder."""
-    source, flag = open_topic(spark, args.source), ChanceFlag(args.probability, args.seed)
-    customers = _existing_store(spark, args).customers
-    Flow(source, customers, Folder(spark, args.state), flag, args.zone).catch_up(args.max_files)
+    source, flag = _topic(spark, args, "source"), ChanceFlag(args.probability, args.seed)
+    _refuse(args, "max_rows", isinstance(source, FolderTopic), "a folder is read in whole files; use --max-files")
+    stages = Flow(source, _existing_store(spark, args).customers, Folder(spark, args.state), flag, args.zone)
+    stages.catch_up(args.max_files or BATCH_FILES, args.max_rows)
 
 
 @_command("name", "--data", "--output", "--set")
@@ -222,14 +223,27 @@ def _is_jdbc(address: str) -> bool:
     return address.startswith("jdbc:")
 
 
-def _batching(args: Namespace) -> Batching:
+def _refuse(args: Namespace, option: str, is_pointless: bool, why: str) -> None:
+    """An option that can have no effect is an error, not something to ignore."""
+    if is_pointless and getattr(args, option):
+        raise SystemExit(f"--{option.replace('_', '-')} does not apply: {why}")
+
+
+def _batching(args: Namespace, reads_files: bool) -> Batching:
+    _refuse(args, "max_rows", reads_files, "a folder is read in whole files; use --max-files")
+    _refuse(args, "max_files", not reads_files, "a broker topic has no files; use --max-rows")
     return Batching(args.interval, args.max_rows, args.max_files)
 
 
+def _topic(spark: SparkSession, args: Namespace, role: str) -> Topic:
+    return args.connections.topic(spark, role, getattr(args, role))
+
+
 def _store(spark: SparkSession, args: Namespace) -> Store:
+    spec = TRANSACTION_DEFINITIONS[args.definition]
     if _is_jdbc(args.store):
-        return Store.in_database(Database(spark, args.store))
-    return Store.in_folder(Folder(spark, args.store), getattr(args, "namespace", None))
+        return Store.in_database(args.connections.database(spark, "store", args.store), spec)
+    return Store.in_folder(Folder(spark, args.store), args.namespace, spec)
 
 
 def _existing_store(spark: SparkSession, args: Namespace) -> Store:
@@ -242,21 +256,31 @@ def _existing_store(spark: SparkSession, args: Namespace) -> Store:
 
 
 def _loader(spark: SparkSession, args: Namespace) -> Loader:
+    _refuse(args, "namespace", _is_jdbc(args.store), "the URL of a JDBC store names its schema")
     return Loader(*_existing_store(spark, args), Folder(spark, args.state))
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     if _is_jdbc(args.warehouse):
-        return Warehouse.in_database(Database(spark, args.warehouse))
+        _refuse(args, "stable_times", True, "a database looks known events up by their key")
+        database = args.connections.database(spark, "warehouse", args.warehouse, args.namespace)
+        return Warehouse.in_database(database, args.zone)
     folder = Folder(spark, args.warehouse)
     return Warehouse.in_folder(folder, args.zone, namespace=args.namespace, stable_times=args.stable_times)
 
 
+def _parquet_facts(spark: SparkSession, args: Namespace) -> MonthlyTable:
+    _refuse(args, "warehouse", _is_jdbc(args.warehouse), "only a warehouse in a folder can be rewritten")
+    return _warehouse(spark, args).facts
+
+
 def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     """The options of a command line, with the function that carries it out as ``run``."""
     parser = ArgumentParser(prog="tellerflow", description=__doc__)
     parser.add_argument("--master", help="the Spark master; by default that of the Spark installation")
     parser.add_argument("--conf", **_ASSIGNMENTS, metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--connections", type=Connections.read, default=Connections(), metavar="FILE")
+    parser.set_defaults(definition="standard", namespace=None, stable_times=False)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function, options in COMMANDS.items():
         command = commands.add_parser(function.__name__, help=function.__doc__, description=function.__doc__)
@@ -278,6 +302,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         # The main thread is blocked inside a call to the JVM, so the handler needs a thread of its own.
         signal.signal(signal.SIGTERM, lambda *_: threading.Thread(target=stop_streams).start())
     try:
-        args.run(spark, args)
+        with temporary_snapshots():
+            args.run(spark, args)
     finally:
         spark.stop()

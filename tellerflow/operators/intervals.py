@@ -1,8 +1,9 @@
 """Half-open time windows that may have any width, overlap, nest or repeat.
 
 Spark plans a join on ``start <= time < end`` as a nested loop over all pairs. Here the time line is
-cut into fixed *cells*, and each cell into *segments* at the window bounds inside it. A segment lies
-wholly inside or outside any window, and an event finds its one segment by an equi-join on the cell.
+cut into fixed *cells*, and each cell is halved again and again into *segments*. A whole cell is one
+segment, and any part of it is at most two of each size. An event finds the one segment of each size
+that holds it by an equi-join, so the work is near-linear however the windows overlap.
 """
 
 from __future__ import annotations
@@ -15,7 +16,10 @@ from tellerflow.operators.history import greatest, with_history
 from tellerflow.sources.scratch import materialize
 
 CELL = RUN_WIDTH
-SEGMENT = ("cell", "from_us", "to_us")
+
+# A segment is the 2**level microseconds that start at slot * 2**level within its cell.
+SEGMENT = ("cell", "level", "slot")
+_TOP_LEVEL = micros(CELL).bit_length()
 
 
 def _cut(pieces: DataFrame, width: int) -> DataFrame:
@@ -30,7 +34,7 @@ def _cut(pieces: DataFrame, width: int) -> DataFrame:
 
 
 def cut_into_cells(windows: DataFrame, events: DataFrame) -> DataFrame:
-    """The pieces of each window, with the ``SEGMENT`` columns added.
+    """The pieces of each window, each in one ``cell``, from ``from_us`` to before ``to_us``.
 
     Only days that hold an event are kept, so a window that spans centuries stays cheap.
     """
@@ -40,27 +44,67 @@ def cut_into_cells(windows: DataFrame, events: DataFrame) -> DataFrame:
     return _cut(days.join(event_days, "cell", "left_semi"), micros(CELL))
 
 
+def into_segments(pieces: DataFrame) -> DataFrame:
+    """Each piece of a cell as the fewest segments that make it up."""
+    origin = F.col("cell") * micros(CELL)
+    start, end = F.col("from_us") - origin, F.col("to_us") - origin
+    bounded = pieces.withColumns({"from_us": start, "to_us": F.when(end < micros(CELL), end).otherwise(2**_TOP_LEVEL)})
+
+    def outermost(level: Column) -> Column:
+        """The first and last slot of this size that lie inside the piece, unless their other halves do too."""
+        first, last = -_shifted(-F.col("from_us"), level), _shifted(F.col("to_us"), level) - 1
+        slots = F.array(F.when(first % 2 == 1, first), F.when(last % 2 == 0, last))
+        inside = F.filter(slots, lambda slot: slot.isNotNull() & (first <= last))
+        return F.transform(inside, lambda slot: F.struct(level.alias("level"), slot.alias("slot")))
+
+    is_whole = F.col("to_us") - F.col("from_us") == 2**_TOP_LEVEL
+    levels = F.sequence(F.when(is_whole, _TOP_LEVEL).otherwise(0), F.lit(_TOP_LEVEL))
+    return bounded.select("*", F.inline(F.flatten(F.transform(levels, outermost)))).drop("from_us", "to_us")
+
+
 def covered_segments(windows: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per window and segment that it covers. Distinct segments never overlap."""
-    pieces = cut_into_cells(windows, events)
-    bounds = pieces.select("cell", F.explode(F.array("from_us", "to_us")).alias("_from")).distinct()
-    segments = bounds.withColumn("_to", F.lead("_from").over(Window.partitionBy("cell").orderBy("_from")))
-    covered = pieces.join(segments, "cell").where(_within(F.col("_from")))
-    return covered.select(*windows.columns, "cell", F.col("_from").alias("from_us"), F.col("_to").alias("to_us"))
+    """Each window as the segments that make it up, on the days that hold one of ``events``."""
+    return into_segments(cut_into_cells(windows, events))
 
 
-def locate(events: DataFrame, segments: DataFrame, how: str = "inner") -> DataFrame:
+def locate(events: DataFrame, segments: DataFrame) -> DataFrame:
     """Join each event to the rows of ``segments`` that hold its ``timestamp``.
 
-    Materialize the segments first: knowing their size, Spark can broadcast them and leave the events
-    where they are.
+    An event tries only the sizes that occur in its cell, which as a rule is one. Materialize the segments
+    first: knowing their size, Spark can broadcast them and leave the events where they are.
+    """
+    return _probes(events, segments, "inner").join(segments, list(SEGMENT))
+
+
+def with_covering(events: DataFrame, windows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Add to each event the ``aggregates`` of the windows that hold it, or nulls if none does.
+
+    They are computed once for each stretch between two window bounds, so an event meets one row however many
+    windows hold it, and the events are never grouped.
     """
-    same_cell = window_number("timestamp", CELL) == F.col("cell")
-    return events.join(segments, same_cell & _within(F.unix_micros("timestamp")), how)
+    pieces = materialize(cut_into_cells(windows, events), "pieces")
+    cell_start = F.col("cell") * micros(CELL)
+    cell_end = cell_start + micros(CELL)
+    bounds = pieces.select("cell", F.explode(F.array(cell_start, "from_us", "to_us")).alias("from_us")).distinct()
+    next_bound = F.coalesce(F.lead("from_us").over(Window.partitionBy("cell").orderBy("from_us")), cell_end)
+    stretches = bounds.where(F.col("from_us") < cell_end).withColumn("to_us", next_bound)
+
+    starts = stretches.select("from_us", F.timestamp_micros("from_us").alias("timestamp"))
+    totals = locate(starts, into_segments(pieces)).groupBy("from_us").agg(*aggregates)
+    tiling = materialize(into_segments(stretches.join(totals, "from_us", "left")), "tiling")
+    matched = _probes(events, tiling, "left").join(tiling.withColumn("_holds", F.lit(True)), list(SEGMENT), "left")
+    return matched.where(F.col("_holds") | F.col("level").isNull()).drop(*SEGMENT, "_holds")
+
+
+def _probes(events: DataFrame, segments: DataFrame, how: str) -> DataFrame:
+    """Each event with the segment that holds it, for each size that ``segments`` has in its cell."""
+    levels = segments.select("cell", "level").distinct()
+    sized = events.withColumn("cell", window_number("timestamp", CELL)).join(levels, "cell", how)
+    return sized.withColumn("slot", _shifted(F.pmod(F.unix_micros("timestamp"), F.lit(micros(CELL))), F.col("level")))
 
 
-def _within(time: Column) -> Column:
-    return (F.col("from_us") <= time) & (time < F.col("to_us"))
+def _shifted(value: Column, bits: Column) -> Column:
+    return F.call_function("shiftright", value, bits)
 
 
 def uncovered(windows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tellerflow.functions.flags import activity_counts
 from tellerflow.functions.money import money_total
 from tellerflow.functions.runs import is_stored_by, succeeded
 from tellerflow.functions.times import utc_date
-from tellerflow.operators.intervals import SEGMENT, covered_segments, cut_into_cells, locate, uncovered
+from tellerflow.operators.intervals import covered_segments, locate, uncovered, with_covering
 from tellerflow.operators.keyed import union_all
 from tellerflow.sources.scratch import materialize
 
@@ -42,16 +42,13 @@ def never_loaded(transactions: DataFrame, runs: DataFrame, facts: DataFrame) ->
     """The transactions that are not in ``facts`` and that no run of the log could have loaded.
 
     ``cause`` is 'late' if a successful run covered one before it was stored, 'run_failed' if only
-    other runs covered it, and otherwise 'no_run'. Runs are summarised per segment of time first, so
-    each transaction meets one row however many runs cover it.
+    other runs covered it, and otherwise 'no_run'.
     """
-    coverage = covered_segments(runs, transactions).groupBy(*SEGMENT).agg(
-        F.count("*").alias("runs"), F.max(F.when(succeeded(), F.col("started_at"))).alias("last_success")
-    )
+    last_success = F.max(F.when(succeeded(), F.col("started_at"))).alias("last_success")
     has_success = F.col("last_success").isNotNull()
     cause = F.when(has_success, "late").when(F.col("runs") > 0, "run_failed").otherwise("no_run")
     return (
-        locate(transactions, materialize(coverage, "coverage"), "left")
+        with_covering(transactions, runs, F.count("*").alias("runs"), last_success)
         .where(~(has_success & is_stored_by("last_success")))
         .join(facts.select("event_id").distinct(), "event_id", "left_anti")
         .withColumns({"covering_runs": F.zeroifnull("runs"), "cause": cause})
@@ -62,7 +59,7 @@ def never_loaded(transactions: DataFrame, runs: DataFrame, facts: DataFrame) ->
 def coverage_gaps(runs: DataFrame, transactions: DataFrame) -> DataFrame:
     """The stretches between successful runs, with the transactions in each: a backfill's work list."""
     gaps = materialize(uncovered(runs.where(succeeded())), "gaps")
-    pieces = materialize(cut_into_cells(gaps, transactions), "gap-pieces")
+    pieces = materialize(covered_segments(gaps, transactions), "gap-pieces")
     inside = locate(transactions, pieces).groupBy("window_start").agg(*activity_counts())
     return (
         gaps.join(inside, "window_start", "left")

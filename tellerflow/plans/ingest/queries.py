@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerflow.functions.flags import ChanceFlag
-from tellerflow.functions.times import MILLISECOND, TimeWindow
 from tellerflow.operators.constraints import accepted, all_violations, reject_orphans, rejected
 from tellerflow.operators.keyed import narrowed_to
 from tellerflow.operators.messages import decode
@@ -71,7 +68,7 @@ def conform_with_defaults(spark: SparkSession, data_dir: str, clock: str = LOAD_
     fitted = fit_messages(Dataset(spark, data_dir).read("scored_messages"), UUID_TRANSACTIONS, clock)
     checked = materialize(without_accepted_payloads(fitted), "conformed")
     run_folder(spark, "quarantine").publish_once("scored", rejected(checked).select(REJECTED_MESSAGES.fieldNames()))
-    return accepted(checked).select(*MESSAGE_ID, *UUID_TRANSACTIONS.columns)
+    return accepted(checked).select(*MESSAGE_ID, *TRANSACTIONS.columns)
 
 
 def reflag_transactions(spark: SparkSession, data_dir: str, probability: float = 0.05, seed: int = 42) -> DataFrame:
@@ -122,9 +119,6 @@ def database_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
         table = JdbcTable(database, TRANSACTIONS)
         table.create()
         table.copy_from(data.transactions)
-        started = datetime.now(UTC) - MILLISECOND
-        Loader(table, data.customer_table, folder, DECODED_RECORDS).load(data.read("pending_txns"), "buffer")
-        stamped = table.read_window(TimeWindow(started, datetime.now(UTC)), TRANSACTIONS.clock_column)
-        inserted = materialize(stamped.select(SCORED_FIELDS.fieldNames()), "inserted")
-    post_dated = data.transactions.where(F.col(TRANSACTIONS.clock_column) >= started)
-    return inserted.join(post_dated, "event_id", "left_anti")
+        loader = Loader(table, data.customer_table, folder, DECODED_RECORDS, keeps_receipts=True)
+        loader.load(data.read("pending_txns"), "buffer")
+        return table.look_up(loader.receipts().where(F.col("outcome") == "inserted"), SCORED_FIELDS.fieldNames())

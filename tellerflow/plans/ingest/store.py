@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from tellerflow.schemas import CUSTOMERS, TRANSACTIONS
+from tellerflow.schemas import CUSTOMERS, TRANSACTIONS, TableSpec
 from tellerflow.sources.folders import Folder
 from tellerflow.sources.jdbc import Database, JdbcTable
 from tellerflow.sources.tables import MonthlyTable, ParquetTable, Table
@@ -15,18 +15,19 @@ class Store(NamedTuple):
     customers: Table
 
     @classmethod
-    def in_folder(cls, folder: Folder, namespace: str | None = None) -> Store:
-        """Parquet tables under ``folder``, with transactions partitioned by UTC month."""
+    def in_folder(cls, folder: Folder, namespace: str | None = None, spec: TableSpec = TRANSACTIONS) -> Store:
+        """Parquet tables under ``folder``, with transactions as ``spec`` defines them, partitioned by UTC month."""
         return cls(
-            MonthlyTable(folder / TRANSACTIONS.name, TRANSACTIONS, namespace=namespace),
+            MonthlyTable(folder / spec.name, spec, namespace=namespace),
             ParquetTable(folder / CUSTOMERS.name, CUSTOMERS, namespace=namespace),
         )
 
     @classmethod
-    def in_database(cls, database: Database) -> Store:
-        return cls(JdbcTable(database, TRANSACTIONS), JdbcTable(database, CUSTOMERS))
+    def in_database(cls, database: Database, spec: TableSpec = TRANSACTIONS) -> Store:
+        """Relational tables, in which a transaction must name a known customer."""
+        return cls(JdbcTable(database, spec, parent=CUSTOMERS), JdbcTable(database, CUSTOMERS))
 
     def create(self) -> None:
         """Create the absent tables. Existing rows are left alone."""
-        for table in self:
-            table.create()
+        self.customers.create()
+        self.transactions.create()

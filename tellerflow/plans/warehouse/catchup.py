@@ -1,32 +1,32 @@
-"""Loads that stand for many runs: the whole history, a log of runs, or all that arrived since last time."""
+"""Loads that stand for many runs: the whole history, or a log of runs."""
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerflow.functions.runs import is_late, is_stored_by, load_time, succeeded
-from tellerflow.functions.times import DAY, EPOCH, RUN_WIDTH, floor_div, micros, parse_instant, window_end, window_start
+from tellerflow.functions.runs import is_stored_by, succeeded
+from tellerflow.functions.times import RUN_WIDTH, floor_div, window_end, window_start
 from tellerflow.operators.intervals import SEGMENT, covered_segments, locate
-from tellerflow.operators.keyed import union_all
-from tellerflow.plans.warehouse.star import star_of, to_facts
+from tellerflow.operators.keyed import first_per_key, union_all
+from tellerflow.plans.warehouse.star import Star, star_of, to_facts
 from tellerflow.plans.warehouse.store import Warehouse
-from tellerflow.sources.folders import Folder
+from tellerflow.schemas import DIM_CUSTOMER, DIM_FRAUD_STATUS, DIM_LOCATION, DIM_TRANSACTION_TYPE, DIMENSIONS, FACTS
+from tellerflow.session import run_together
 from tellerflow.sources.scratch import materialize
 from tellerflow.sources.tables import Table
 
-# A row is stamped before it is committed, so the newest stamps may not be visible yet.
-SETTLING_TIME = timedelta(minutes=15)
-
 TURNS_PER_BLOCK = 64
 
-_NEW_KEYS = {
-    "new_customers": "customer_id",
-    "new_types": "transaction_type",
-    "new_locations": "location",
-    "new_statuses": "fraud_status",
+_RUN_ORDER = ("started_at", "run_id")
+_GROWTH = {
+    "fact_rows": FACTS.name,
+    "new_customers": DIM_CUSTOMER.name,
+    "new_types": DIM_TRANSACTION_TYPE.name,
+    "new_locations": DIM_LOCATION.name,
+    "new_statuses": DIM_FRAUD_STATUS.name,
 }
 
 
@@ -38,45 +38,36 @@ def backfill(
     A dimension row comes from its key's earliest event, which lies in the earliest window with that
     key. So one load leaves the same warehouse as thousands of consecutive runs.
     """
+    star, dimensions = star_of(transactions, customers), [spec.name for spec in DIMENSIONS]
+    star.update(zip(dimensions, run_together(warehouse.spark, lambda name: materialize(star[name], name), dimensions)))
     warehouse.create()
-    warehouse.load(star_of(transactions, customers))
-    return growth_by_window(transactions, width)
-
-
-def growth_by_window(transactions: DataFrame, width: timedelta) -> DataFrame:
-    """Each window's number of transactions, and of dimension keys that no earlier window has."""
-    windowed = transactions.withColumn("window_start", window_start("timestamp", width))
-    debuts = (
-        windowed.unpivot("window_start", list(_NEW_KEYS.values()), "kind", "key")
-        .where(F.col("key").isNotNull())
-        .groupBy("kind", "key")
-        .agg(F.min("window_start").alias("window_start"))
-        .drop("key")
-    )
-    facts = windowed.select("window_start", F.lit("event_id").alias("kind"))
-    counted = {"fact_rows": "event_id", **_NEW_KEYS}
-    return (
-        facts.unionByName(debuts)
-        .groupBy("window_start", window_end("window_start", width).alias("window_end"))
-        .agg(*(F.count_if(F.col("kind") == kind).alias(name) for name, kind in counted.items()))
-    )
+    warehouse.load(star)
+    return growth_by_window(star, width)
+
+
+def growth_by_window(star: Star, width: timedelta) -> DataFrame:
+    """Each window's number of facts, and of dimension rows whose first event it holds."""
+    rows = union_all(part.select("timestamp", F.lit(name).alias("table")) for name, part in star.items())
+    window = window_start("timestamp", width).alias("window_start"), window_end("timestamp", width).alias("window_end")
+    counts = (F.count_if(F.col("table") == table).alias(name) for name, table in _GROWTH.items())
+    return rows.groupBy(*window).agg(*counts)
 
 
 def apply_runs(runs: DataFrame, transactions: DataFrame, facts: Table) -> DataFrame:
     """Apply the successful runs of a log in one pass. Returns what each extracted and added.
 
-    The runs that cover a segment of time take turns on it, and each sees all that the one before it
-    saw. So a transaction is matched only to the first run that sees it, which is the one to add it,
-    and later runs' counts are running totals.
+    The runs that share a segment of time take turns on it, and each sees all that the one before it
+    saw. So in each of the few segments that hold it, a transaction is matched only to the first run
+    that sees it. The first of those adds it, and later runs' counts are running totals.
     """
     successful = runs.where(succeeded())
-    in_turn = Window.partitionBy(*SEGMENT).orderBy("started_at", "run_id")
+    in_turn = Window.partitionBy(*SEGMENT).orderBy(*_RUN_ORDER)
     ordering = {"turn": F.row_number().over(in_turn), "previous_start": F.lag("started_at").over(in_turn)}
-    covering = covered_segments(successful, transactions).select(*SEGMENT, "run_id", "started_at")
+    covering = covered_segments(successful, transactions).select(*SEGMENT, *_RUN_ORDER)
     turns = materialize(covering.withColumns(ordering), "turns")
-    sightings = _first_sightings(transactions, turns)
+    sightings = materialize(to_facts(_first_sightings(transactions, turns), *SEGMENT, *_RUN_ORDER), "sightings")
 
-    new = facts.absent(to_facts(sightings, "run_id"))
+    new = materialize(first_per_key(facts.absent(sightings.drop(*SEGMENT)), FACTS.key, _RUN_ORDER), "new-facts")
     facts.append(new)
 
     first_seen = turns.join(sightings.groupBy(*SEGMENT, "run_id").count(), [*SEGMENT, "run_id"], "left")
@@ -101,61 +92,3 @@ def _first_sightings(transactions: DataFrame, turns: DataFrame) -> DataFrame:
     )
     in_block = locate(transactions, blocks).where(is_first_sight).drop("previous_start", "started_at")
     return in_block.join(turns, [*SEGMENT, "block"]).where(is_first_sight)
-
-
-class LoadCursor:
-    """The load time that incremental runs have reached, in microseconds since the epoch.
-
-    Each run leaves an empty marker folder, ``<day>/<time>``, so the position is saved atomically, only
-    ever moves forward, and is found with two short listings.
-    """
-
-    def __init__(self, folder: Folder) -> None:
-        self._markers = folder / "reached"
-
-    def read(self) -> int | None:
-        """None before the first run."""
-        for day in sorted(self._markers.children(), key=lambda day: int(day.name), reverse=True):
-            if markers := day.children():
-                return max(int(marker.name) for marker in markers)
-        return None
-
-    def advance(self, reached: int) -> None:
-        (self._markers / str(reached // micros(DAY)) / str(reached)).create()
-
-
-def load_new_arrivals(
-    transactions: DataFrame,
-    warehouse: Warehouse,
-    cursor: LoadCursor,
-    until: str | datetime | None = None,
-    customers: DataFrame | None = None,
-) -> DataFrame:
-    """Load what was stored since the last run and before ``until``, however old the events are.
-
-    Given ``customers``, the dimensions are kept up too. Returns the added facts with ``is_late``,
-    which marks those that a run on event time would have missed. The cursor moves last, so a stopped
-    run is simply repeated.
-    """
-    end = None if until is None else micros(parse_instant(until) - EPOCH)
-    arrivals = transactions.where(_loaded_between(cursor.read(), end))
-    if customers is not None:
-        warehouse.load_dimensions(star_of(arrivals, customers))
-    new = warehouse.facts.absent(to_facts(arrivals.withColumn("is_late", is_late()), "is_late"))
-    warehouse.facts.append(new)
-
-    reached = arrivals.agg(F.unix_micros(F.max(load_time()))).first()[0] if end is None else end
-    if reached is not None:
-        cursor.advance(min(reached, micros(datetime.now(UTC) - SETTLING_TIME - EPOCH)))
-    return new
-
-
-def _loaded_between(start: int | None, end: int | None) -> Column:
-    """A range of load times, spelled out on the bare columns so that the scan can skip by it."""
-
-    def within(column: Column) -> Column:
-        after_start = column.isNotNull() if start is None else column >= F.timestamp_micros(F.lit(start))
-        return after_start if end is None else after_start & (column < F.timestamp_micros(F.lit(end)))
-
-    ingested = F.col("ingestion_timestamp")
-    return within(ingested) | (ingested.isNull() & within(F.col("timestamp")))

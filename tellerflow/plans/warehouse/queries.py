@@ -7,12 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerflow.functions.times import RUN_WIDTH, TimeWindow
+from tellerflow.functions.times import RUN_WIDTH, TimeWindow, instant
 from tellerflow.operators.keyed import union_all
-from tellerflow.plans.ingest.store import Store
-from tellerflow.plans.warehouse import catchup, etl, repair
+from tellerflow.plans.warehouse import arrivals, catchup, etl, repair
 from tellerflow.plans.warehouse.calendar import extend_calendar, seed_calendar
-from tellerflow.plans.warehouse.star import customer_dimension, dimension, to_facts, with_contact
+from tellerflow.plans.warehouse.star import customer_dimension, dimension, star_of, to_facts, with_contact
 from tellerflow.plans.warehouse.store import Warehouse
 from tellerflow.schemas import (
     CUSTOMERS,
@@ -22,13 +21,14 @@ from tellerflow.schemas import (
     DIM_TRANSACTION_TYPE,
     EXTRACT,
     FACTS,
+    MONTH,
     TRANSACTIONS,
 )
 from tellerflow.sources.dataset import WAREHOUSE_ZONE, Dataset
 from tellerflow.sources.folders import Folder
-from tellerflow.sources.jdbc import in_process_database
+from tellerflow.sources.jdbc import JdbcTable, in_process_database
 from tellerflow.sources.scratch import materialize, run_folder
-from tellerflow.sources.tables import MONTH, MonthlyTable, ParquetTable
+from tellerflow.sources.tables import MonthlyTable, ParquetTable
 
 WINDOW_START = "2025-11-10T00:00:00Z"
 WINDOW_END = "2025-12-08T00:00:00Z"
@@ -51,14 +51,31 @@ def database_window_read(
     """
     data = Dataset(spark, data_dir)
     with in_process_database(spark) as database:
-        store = Store.in_database(database)
-        store.create()
-        store.customers.copy_from(data.customers)
-        store.transactions.copy_from(data.transactions)
+        for spec, rows in ((CUSTOMERS, data.customers), (TRANSACTIONS, data.transactions)):
+            table = JdbcTable(database, spec)
+            table.create()
+            table.copy_from(rows)
         extract = etl.database_source(database)(TimeWindow.between(start, end))
         return materialize(extract.select(EXTRACT.fieldNames()), "extract")
 
 
+def database_warehouse_load(
+    spark: SparkSession, data_dir: str, first_until: str = WINDOW_END, zone: str = WAREHOUSE_ZONE
+) -> DataFrame:
+    """Load a relational warehouse up to ``first_until`` and then in full, and read its facts back, described.
+
+    The database lives in Spark's own process, so this needs a local session. On a cluster, give
+    ``Warehouse.in_database`` a database that the executors can reach.
+    """
+    data = Dataset(spark, data_dir)
+    with in_process_database(spark, namespace="warehouse") as database:
+        warehouse = Warehouse.in_database(database, zone)
+        for offered in (data.transactions.where(F.col("timestamp") < instant(first_until)), data.transactions):
+            warehouse.create()
+            warehouse.load(star_of(offered, data.customers))
+        return materialize(warehouse.described_facts(), "facts")
+
+
 def split_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the whole history, split it into five staged tables, and return the facts."""
     data, staging = Dataset(spark, data_dir), run_folder(spark, "staging")
@@ -140,10 +157,10 @@ def warehouse_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_late_arrivals(spark: SparkSession, data_dir: str, first_until: str = WINDOW_END) -> DataFrame:
     """Load by ingestion time up to ``first_until``, resume for the rest, and return the added facts."""
     data, folder = Dataset(spark, data_dir), run_folder(spark, "warehouse")
-    warehouse = _existing_warehouse(data, folder)
-    cursor = catchup.LoadCursor(folder / "cursor")
+    transactions, warehouse = data.transaction_table(folder), _existing_warehouse(data, folder)
+    cursor = arrivals.LoadCursor(folder / "cursor")
     return union_all(
-        catchup.load_new_arrivals(data.transactions, warehouse, cursor, until).select(
+        arrivals.load_new_arrivals(transactions, warehouse, cursor, until).select(
             *FACTS.columns, F.lit(run_number).alias("run_number"), "is_late"
         )
         for run_number, until in enumerate((first_until, None), start=1)
@@ -183,7 +200,7 @@ def refresh_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _existing_warehouse(data: Dataset, folder: Folder) -> Warehouse:
     """A warehouse that starts with the data folder's facts and empty dimensions."""
-    return Warehouse.in_folder(folder, inherited_facts=data.read("warehouse_facts"), stable_times=True)
+    return Warehouse.in_folder(folder, inherited_facts=data.read("warehouse_facts"))
 
 
 def _copy_of_facts(spark: SparkSession, data_dir: str) -> MonthlyTable:

@@ -22,6 +22,7 @@ def compact_facts(facts: MonthlyTable) -> DataFrame:
 
     Different versions of one event all stay, since only the source can tell which is right.
     """
+    facts.finish_rewrite()
     distinct = Snapshot(
         facts.read().groupBy(FACTS.columns).agg(F.count("*").alias("copies")),
         "distinct-facts",
@@ -41,6 +42,7 @@ def resync_facts(transactions: DataFrame, facts: MonthlyTable) -> DataFrame:
     ``action`` is 'insert', 'delete', 'update' or 'deduplicate', and ``rows_before`` counts the event's
     old rows. Months without any change are not rewritten.
     """
+    facts.finish_rewrite()
     wanted = to_facts(transactions)
     source = wanted.select("event_id", "amount", "timestamp", _content().alias("content"))
     held = facts.read().groupBy("event_id").agg(
@@ -84,6 +86,7 @@ def refresh_customers(signups: DataFrame, dimension: ParquetTable) -> DataFrame:
 
     Returns the dimension with each row's ``action``: 'inserted', 'updated' or 'unchanged'.
     """
+    dimension.finish_rewrite()
     contact = F.struct("name", "email")
     latest = last_per_key(accepted(check_signups(signups)), ["customer_id"], ["signup_seq"])
     old, new = F.col("old"), F.col("new")

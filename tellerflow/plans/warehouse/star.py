@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerflow.functions.times import MILLISECOND, window_start
-from tellerflow.operators.keyed import first_per_key
+from tellerflow.operators.keyed import first_per_key, look_up
 from tellerflow.schemas import DIM_CUSTOMER, DIMENSIONS, EVENT_ORDER, FACTS, TableSpec
 
 Star = dict[str, DataFrame]
@@ -15,20 +15,29 @@ Star = dict[str, DataFrame]
 def with_contact(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Add each customer's current ``name`` and ``email``, null if unknown. No row is added or lost."""
     contacts = customers.select(DIM_CUSTOMER.columns)
-    return rows.join(contacts, "customer_id", "left").select(*rows.columns, "name", "email")
+    return look_up(rows, contacts, "customer_id").select(*rows.columns, "name", "email")
 
 
-def dimension(events: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per non-null key, with the attributes of its earliest event, the same on every run."""
+def first_events(events: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per non-null key, with the attributes and ``timestamp`` of its earliest event, the same on every run."""
     (key,) = spec.key
     keyed = events.where(F.col(key).isNotNull()).select(*spec.columns, *EVENT_ORDER)
-    return first_per_key(keyed, spec.key, EVENT_ORDER).select(spec.columns)
+    return first_per_key(keyed, spec.key, EVENT_ORDER).select(*spec.columns, "timestamp")
+
+
+def dimension(events: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows of a dimension whose attributes come from each key's earliest event."""
+    return first_events(events, spec).drop("timestamp")
+
+
+def customer_debuts(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every customer who has transacted, with the first ``timestamp``. Joining after grouping leaves no hot key."""
+    named = transactions.where(F.col("customer_id").isNotNull())
+    return with_contact(named.groupBy("customer_id").agg(F.min("timestamp").alias("timestamp")), customers)
 
 
 def customer_dimension(transactions: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every customer who has transacted. Ids are made distinct first, so the join has no hot key."""
-    ids = transactions.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    return with_contact(ids, customers)
+    return customer_debuts(transactions, customers).drop("timestamp")
 
 
 def split_extract(extract: DataFrame) -> Star:
@@ -37,10 +46,13 @@ def split_extract(extract: DataFrame) -> Star:
 
 
 def star_of(transactions: DataFrame, customers: DataFrame) -> Star:
-    """As ``split_extract``, without joining every transaction to its customer first."""
+    """As ``split_extract``, without joining every transaction to its customer first.
+
+    Dimension rows also have the ``timestamp`` of their first event, which their tables ignore.
+    """
     return {
-        DIM_CUSTOMER.name: customer_dimension(transactions, customers),
-        **{spec.name: dimension(transactions, spec) for spec in DIMENSIONS if spec is not DIM_CUSTOMER},
+        DIM_CUSTOMER.name: customer_debuts(transactions, customers),
+        **{spec.name: first_events(transactions, spec) for spec in DIMENSIONS if spec is not DIM_CUSTOMER},
         FACTS.name: transactions.select(FACTS.columns),
     }
 

@@ -32,7 +32,7 @@ class TableSpec:
 
     ``max_lengths`` are in code points. ``uuid_columns`` accept either case and are stored in lower case.
     ``defaults`` fill columns that a record omits, never explicit nulls. ``clock_column`` defaults to
-    the time of the load.
+    the time of the load. A message must name every field, unless the table ``allows_omitted_fields``.
     """
 
     name: str
@@ -43,6 +43,7 @@ class TableSpec:
     uuid_columns: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
     clock_column: str | None = None
+    allows_omitted_fields: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -81,6 +82,9 @@ MESSAGE_ID = ("msg_partition", "msg_offset")
 MESSAGE_ORDER = ("received_at", *MESSAGE_ID)
 EVENT_ORDER = ("timestamp", "event_id")
 
+# The column that partitions a table of events, such as 202512.
+MONTH = "year_month"
+
 # Operational tables.
 
 CUSTOMERS = TableSpec(
@@ -116,22 +120,32 @@ TRANSACTIONS = TableSpec(
 # The transaction table as some deployments define it: UUID ids, amounts in cents, looser text.
 UUID_TRANSACTIONS = TableSpec(
     "transactions",
-    layout(TRANSACTIONS.schema, amount=T.DecimalType(12, 2)),
+    layout(
+        CHANNEL_FEED,
+        amount=T.DecimalType(12, 2),
+        fraud_status=TEXT,
+        fraud_detection_reason=TEXT,
+        source_platform=TEXT,
+        ingestion_timestamp=INSTANT,
+    ),
     key=("event_id",),
     required=("event_id", "timestamp", "amount", "currency"),
     max_lengths={"currency": 3, "source_platform": 50, "fraud_status": 20},
     uuid_columns=("event_id",),
     defaults={"is_international": False},
     clock_column="ingestion_timestamp",
+    allows_omitted_fields=True,
 )
 
+TRANSACTION_DEFINITIONS = {"standard": TRANSACTIONS, "uuid": UUID_TRANSACTIONS}
+
 # The star schema.
 
 EXTRACT = layout(TRANSACTIONS.schema, name=TEXT, email=TEXT)
 
 
-def _star_table(name: str, key: str, *attributes: str) -> TableSpec:
-    return TableSpec(name, pick(EXTRACT, key, *attributes), key=(key,), required=(key,))
+def _star_table(name: str, key: str, *attributes: str, **max_lengths: int) -> TableSpec:
+    return TableSpec(name, pick(EXTRACT, key, *attributes), key=(key,), required=(key,), max_lengths=max_lengths)
 
 
 DIM_CUSTOMER = _star_table("dim_customer", "customer_id", "name", "email")
@@ -152,6 +166,7 @@ FACTS = _star_table(
     "location",
     "fraud_status",
     "timestamp",
+    event_id=TRANSACTIONS.max_lengths["event_id"],
 )
 
 DIM_TIME = TableSpec(

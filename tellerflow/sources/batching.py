@@ -20,8 +20,9 @@ class Batching:
 
     With an ``interval`` the service runs until it is stopped. Without one it drains what has arrived
     and stops, as at shutdown. ``max_rows`` bounds the batches of a broker topic, and ``max_files``
-    those of a folder. ``min_tasks`` splits a broker's partitions, which a busy key makes uneven, by
-    offset. A service that publishes to a broker again then no longer keeps each key's order.
+    those of a folder. Given both an interval and ``max_rows``, a broker's batch starts when it is full or the
+    interval has passed since the last. ``min_tasks`` splits a broker's partitions, which a busy key makes uneven,
+    by offset. A service that publishes to a broker again then no longer keeps each key's order.
     """
 
     interval: timedelta | None = None
@@ -42,6 +43,8 @@ class Batching:
 
     def broker_options(self) -> dict[str, str]:
         """Kafka source options that hold a batch back until it is full or the interval has passed."""
+        if self.max_files is not None:
+            raise ValueError("a broker topic has no files, so bound its batches by max_rows and not max_files")
         limits = {"maxOffsetsPerTrigger": self.max_rows, "minPartitions": self.min_tasks}
         options = {name: str(limit) for name, limit in limits.items() if limit is not None}
         if self._is_size_or_time:
@@ -55,6 +58,8 @@ DRAIN = Batching()
 
 def stream_folder(folder: Folder, schema: StructType, batching: Batching = DRAIN) -> DataFrame:
     """The Parquet files in and below ``folder`` as a stream, oldest file first."""
+    if batching.max_rows is not None:
+        raise ValueError("a folder is read in whole files, so bound its batches by max_files and not max_rows")
     reader = folder.spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if batching.max_files is not None:
         reader = reader.option("maxFilesPerTrigger", batching.max_files)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,16 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema)).limit(0)
 
 
+def read_files(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of any number of Parquet files, matched to ``schema`` by name."""
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers skip a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path that every executor can reach. It need not exist yet."""
@@ -54,6 +64,10 @@ class Folder:
         file_system, path = self.hadoop()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        file_system, path = self.hadoop()
+        return file_system.isFile(path)
+
     def is_empty(self) -> bool:
         """Whether the folder is absent or has no entries."""
         file_system, path = self.hadoop()
@@ -70,6 +84,26 @@ class Folder:
         names = sorted(entry.getPath().getName() for entry in entries)
         return [self / name for name in names if name.startswith(prefix)]
 
+    def data_files(self) -> dict[str, int]:
+        """The paths of the visible files right in this folder, with the millisecond at which each was written."""
+        file_system, path = self.hadoop()
+        entries = ((entry.getPath().getName(), entry) for entry in file_system.listStatus(path) if entry.isFile())
+        return {(self / name).path: entry.getModificationTime() for name, entry in entries if not is_hidden(name)}
+
+    def read_bytes(self) -> bytes:
+        """The content of the small file at this path."""
+        file_system, path = self.hadoop()
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path, which must not exist, a small file. It appears whole or not at all."""
+        attempt = self.parent.unique_child("_attempt")
+        file_system, path = attempt.hadoop()
+        with closing(file_system.create(path)) as stream:
+            stream.write(content)
+        attempt.rename(self)
+
     def rename(self, target: Folder) -> None:
         """Move this folder to ``target``, which must not exist."""
         file_system, path = self.hadoop()
@@ -86,16 +120,18 @@ class Folder:
         """As ``read``, for an output that nothing may have been written to yet."""
         return self.read(schema) if self.exists() else no_rows(self.spark, schema)
 
-    def publish_once(self, name: str, rows: DataFrame) -> bool:
+    def publish_once(self, name: str, rows: DataFrame, once_written: Callable[[], None] = lambda: None) -> bool:
         """Write ``rows`` as the subfolder ``name``, unless it is there. Returns whether it wrote.
 
         Spark's readers skip names that start with an underscore, so the rows appear all at once, and
-        a stream that follows this folder never sees the files of a failed attempt.
+        a stream that follows this folder never sees the files of a failed attempt. ``once_written`` runs
+        just before they appear.
         """
         if (self / name).exists():
             return False
         attempt = self.unique_child("_attempt")
         rows.write.parquet(attempt.path)
+        once_written()
         attempt.rename(self / name)
         return True
 
@@ -118,10 +154,17 @@ class FolderSwap:
         yield run / "writing"
         (run / "writing").rename(run / "ready")
 
+    def pending(self) -> dict[Folder, list[Folder]]:
+        """Every run that got as far as being ready, with those of its replacements that are not yet swapped in."""
+        runs = [run for run in self.journal.children() if (run / "ready").exists()]
+        return {run: [part for part in (run / "ready").children() if not is_hidden(part.name)] for run in runs}
+
     def finish(self) -> bool:
-        """Swap in all that is ready, also what a stopped run left. Returns whether there was any."""
-        ready = [(run, part) for run in self.journal.children() for part in (run / "ready").children()]
-        parts = [(run, part) for run, part in ready if not part.name.startswith(("_", "."))]
+        """Swap in all that is ready, also what a stopped run left. Returns whether there was any.
+
+        Only the one writer may call this. Readers read ``pending`` replacements where they lie.
+        """
+        parts = [(run, part) for run, waiting in self.pending().items() for part in waiting]
         for run, part in parts:
             target = self.live / part.name
             if target.exists():

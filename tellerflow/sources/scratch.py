@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +17,8 @@ from tellerflow.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scoped_snapshots: ContextVar[list[Snapshot]] = ContextVar("scoped_snapshots")
+
 
 def shared_root(spark: SparkSession) -> Folder:
     """The session's checkpoint folder. Only a session on one machine may go without naming one."""
@@ -19,11 +26,18 @@ def shared_root(spark: SparkSession) -> Folder:
     if not path:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="tellerflow-")
+        path = _temporary_folder()
         spark.sparkContext.setCheckpointDir(path)
     return Folder(spark, path) / "tellerflow"
 
 
+def _temporary_folder() -> str:
+    """A new folder on this machine that lasts as long as the process."""
+    made = tempfile.mkdtemp(prefix="tellerflow-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made
+
+
 def run_folder(spark: SparkSession, label: str) -> Folder:
     """A fresh folder for the outputs of one run."""
     return shared_root(spark).unique_child(label)
@@ -55,6 +69,7 @@ class Snapshot(Scratch):
 
     def __init__(self, rows: DataFrame, label: str, *totals: Column) -> None:
         super().__init__(shared_root(rows.sparkSession), label)
+        _scoped_snapshots.get([]).append(self)
         observed, observation = counted(rows, *totals)
         observed.write.parquet(self.folder.path)
         self.totals = observation.get
@@ -65,3 +80,16 @@ class Snapshot(Scratch):
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, for a plan that reads them several times."""
     return Snapshot(rows, label).rows
+
+
+@contextmanager
+def temporary_snapshots() -> Iterator[None]:
+    """Clear the snapshots that the block takes when it ends, so that a service's batches leave none behind."""
+    taken: list[Snapshot] = []
+    outer = _scoped_snapshots.set(taken)
+    try:
+        yield
+    finally:
+        _scoped_snapshots.reset(outer)
+        for snapshot in taken:
+            snapshot.clear()

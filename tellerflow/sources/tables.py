@@ -2,6 +2,7 @@
 
 Parquet has no primary keys, so writers add only the keys that a table lacks. That also makes any
 retry safe, even after a partly committed write, as long as each table has one writer at a time.
+Any number of readers may run beside the writer; they never change a file or folder.
 """
 
 from __future__ import annotations
@@ -10,19 +11,36 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tellerflow.functions.times import TimeWindow, instant, year_month
 from tellerflow.operators.constraints import conform, fill_defaults
-from tellerflow.operators.keyed import absent_from
-from tellerflow.schemas import TableSpec, layout
-from tellerflow.sources.folders import Folder, FolderSwap, no_rows
+from tellerflow.operators.keyed import absent_from, narrowed_to
+from tellerflow.schemas import MONTH, TEXT, TableSpec, layout
+from tellerflow.sources.folders import Folder, FolderSwap, is_hidden, no_rows, read_files
 from tellerflow.sources.scratch import counted
 
-MONTH = "year_month"
+# The most keys that a load looks up one by one. A larger batch is worth a scan of the key column.
+MAX_LISTED_KEYS = 10_000
+
+# Each row group carries a Bloom filter of its keys, as large as they need, up to 8 MB. It must be wrong
+# far less than once in MAX_LISTED_KEYS, since any one key of a batch makes the row group worth reading.
+_KEY_FILTER_OPTIONS = {
+    "parquet.bloom.filter.enabled#{key}": "true",
+    "parquet.bloom.filter.fpp#{key}": "1e-8",
+    "parquet.bloom.filter.candidates.number#{key}": "12",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.max.bytes": str(8 << 20),
+    "parquet.enable.dictionary#{key}": "false",
+}
+
+_INHERITED_PART = "inherited"
 
 
 class Table(Protocol):
@@ -39,6 +57,12 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """The rows that the table holds."""
 
+    def parts(self) -> list[str]:
+        """Names for the committed rows. A row that is committed later belongs to a name not listed before."""
+
+    def read_parts(self, parts: Sequence[str]) -> DataFrame:
+        """The rows of some of the ``parts``."""
+
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows``, one per key, whose key the table lacks now. Later appends don't change them."""
 
@@ -74,7 +98,7 @@ class ParquetTable:
         return f"{self.namespace}.{self.spec.name}"
 
     def create(self) -> None:
-        self._finish_rewrite()
+        self.finish_rewrite()
         if not self.folder.exists():
             self.folder.create()
         if self.namespace is None:
@@ -102,24 +126,43 @@ class ParquetTable:
         )
 
     def written(self) -> DataFrame:
-        """The rows in the table's own folder, with any partition column."""
-        self._finish_rewrite()
-        if self.folder.is_empty():
-            return no_rows(self.spark, self._stored_schema)
-        # Spark takes two reads of one path for the same rows, even with an append in between.
-        return self.spark.read.schema(self._stored_schema).option("listing", uuid.uuid4().hex).parquet(self.folder.path)
+        """The rows in the table's own folder, with any partition column.
+
+        The files are listed again if a rewrite moved any meanwhile. One that moves them later, before the rows
+        have been read, makes that read fail; it never makes it incomplete.
+        """
+        while True:
+            state = self._rewrite_state()
+            try:
+                rows = self._read_in_place(*state)
+            except (AnalysisException, Py4JJavaError):
+                if self._rewrite_state() == state:
+                    raise
+                continue
+            if self._rewrite_state() == state:
+                return rows
 
     def read(self) -> DataFrame:
         return self._with_inherited(self.written())
 
+    def parts(self) -> list[str]:
+        """The committed files, and one name for all inherited rows."""
+        return [_INHERITED_PART] * (self.inherited is not None) + sorted(map(unquote, self.written().inputFiles()))
+
+    def read_parts(self, parts: Sequence[str]) -> DataFrame:
+        rows = read_files(self.spark, [part for part in parts if part != _INHERITED_PART], self.spec.schema)
+        return self._with_inherited(rows) if _INHERITED_PART in parts else rows
+
     def absent(self, rows: DataFrame) -> DataFrame:
-        self._finish_rewrite()
-        if self.inherited is None and self.folder.is_empty():
-            return rows
-        return absent_from(rows, self._with_inherited(self._written_near(rows)), self.spec.key)
+        self.finish_rewrite()
+        keys = list(self.spec.key)
+        new = rows if self.inherited is None else absent_from(rows, self.inherited, keys)
+        if self.folder.is_empty():
+            return new
+        return new.join(self._written_matching(rows).select(keys).distinct(), keys, "left_anti").select(rows.columns)
 
     def append(self, rows: DataFrame) -> int:
-        self._finish_rewrite()
+        self.finish_rewrite()
         added = self._write(rows, self.folder)
         self._refresh_catalog()
         return added
@@ -130,12 +173,18 @@ class ParquetTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from this table, its whole content.
 
-        If the job stops during the swap, the next use of the table finishes it.
+        If the job stops during the swap, readers see the new content, and the next writer finishes it.
         """
         self._require_own_rows()
         with self._table_swap.preparing() as replacements:
             self._write(rows, replacements / self.folder.name)
-        self._finish_rewrite()
+            self.finish_rewrite()
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Swap in the replacements that are ready. Only the table's one writer may call this."""
+        if self._rewrites.exists() and any([self._table_swap.finish(), self._partition_swap.finish()]):
+            self._refresh_catalog()
 
     @property
     def _stored_schema(self) -> T.StructType:
@@ -165,16 +214,52 @@ class ParquetTable:
         if self.inherited is not None:
             raise ValueError("inherited rows can't be rewritten; append them to the table first")
 
-    def _finish_rewrite(self) -> None:
-        if self._rewrites.exists() and any([self._table_swap.finish(), self._partition_swap.finish()]):
-            self._refresh_catalog()
+    def _rewrite_state(self) -> list[dict[Folder, list[Folder]]]:
+        return [self._table_swap.pending(), self._partition_swap.pending()] if self._rewrites.exists() else [{}, {}]
+
+    def _read_in_place(self, *state: dict[Folder, list[Folder]]) -> DataFrame:
+        """The table as it will be once the replacements that are ready have been swapped in."""
+        tables, partitions = ([part for parts in pending.values() for part in parts] for pending in state)
+        root = tables[0] if tables else self.folder
+        if not partitions:
+            return self._scan(root, [] if root.is_empty() else [root])
+        replaced = {part.name for part in partitions}
+        kept = [part for part in root.children() if part.name not in replaced and not is_hidden(part.name)]
+        return self._scan(root, kept).unionByName(self._scan(partitions[0].parent, partitions))
+
+    def _scan(self, root: Folder, folders: Sequence[Folder]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self._stored_schema)
+        # Spark takes two reads of one path for the same rows, even with an append in between.
+        reader = self.spark.read.schema(self._stored_schema).options(basePath=root.path, listing=uuid.uuid4().hex)
+        return reader.parquet(*(folder.path for folder in folders))
+
+    @property
+    def _text_key(self) -> str | None:
+        key, *more = self.spec.key
+        return key if self.spec.schema[key].dataType == TEXT and not more else None
+
+    def _written_matching(self, rows: DataFrame) -> DataFrame:
+        """The written rows with a key of ``rows``, and few others.
+
+        The keys of a small batch go to the scan as a list, which skips all row groups whose filters have none.
+        """
+        written, key = self._written_near(rows), self._text_key
+        if key is not None:
+            keys = rows.where(F.col(key).isNotNull()).select(F.hex(key)).limit(MAX_LISTED_KEYS + 1)
+            if len(listed := keys.toArrow()[0]) <= MAX_LISTED_KEYS:
+                values = ", ".join(f"string(X'{value}')" for value in listed.to_pylist())
+                return written.where(f"`{key}` IN ({values})" if values else F.lit(False))
+        return narrowed_to(written, rows, self.spec.key)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self.spec.key)
 
     def _write(self, rows: DataFrame, folder: Folder) -> int:
         observed, observation = counted(self._arranged(conform(fill_defaults(rows, self.spec), self.spec.schema)))
-        observed.write.mode("append").partitionBy(self.partition_schema.fieldNames()).parquet(folder.path)
+        filters = {name.format(key=self._text_key): value for name, value in _KEY_FILTER_OPTIONS.items()}
+        writer = observed.write.mode("append").options(**(filters if self._text_key else {}))
+        writer.partitionBy(self.partition_schema.fieldNames()).parquet(folder.path)
         return observation.get["rows"]
 
     def _refresh_catalog(self) -> None:
@@ -193,9 +278,9 @@ class MonthlyTable(ParquetTable):
     Appending doesn't shuffle: each task sorts its own rows and writes a file per month that it has,
     so no month ever passes through a single task.
 
-    ``stable_times`` states that a key always comes with the same timestamp, as when every row in the
-    folder was loaded from one table that never changes a row. A load then looks for its keys only
-    within its own span of time, and its cost no longer grows with the history.
+    With ``stable_times``, which no job sets by itself, you promise that a key always comes with the same
+    timestamp, as when every row in the folder was loaded from one table that never changes a row. Even
+    a large load then looks for its keys only within its own span of time.
     """
 
     zone: str = "UTC"
@@ -224,7 +309,8 @@ class MonthlyTable(ParquetTable):
             self._write(rows.where(self.month_of().isin(list(months))), replacements)
             for month in months:
                 (replacements / f"{MONTH}={month}").create()
-        self._finish_rewrite()
+            self.finish_rewrite()
+        self.finish_rewrite()
 
     def _written_in_months(self, first: Column, last: Column) -> DataFrame:
         return self.written().where(F.col(MONTH).between(self.month_of(first), self.month_of(last)))

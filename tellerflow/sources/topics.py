@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerflow.schemas import LONG, MESSAGES, layout
-from tellerflow.sources.batching import Batching, stream_folder
+from tellerflow.sources.batching import Batching
+from tellerflow.sources.feeds import Feed, follow_folder
 from tellerflow.sources.folders import Folder
+from tellerflow.sources.journal import Journal
+from tellerflow.sources.scratch import counted
 
 
 class Start(StrEnum):
@@ -26,7 +29,7 @@ class Start(StrEnum):
 
 
 class Topic(Protocol):
-    def subscribe(self, consumer: Folder, batching: Batching, start: Start = Start.EARLIEST) -> DataFrame:
+    def subscribe(self, consumer: Folder, batching: Batching, start: Start = Start.EARLIEST) -> Feed:
         """The messages as a stream, for the service that keeps its state in ``consumer``."""
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
@@ -43,24 +46,38 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return self.folder.read_if_present(MESSAGES)
 
-    def subscribe(self, consumer: Folder, batching: Batching, start: Start = Start.EARLIEST) -> DataFrame:
-        messages = stream_folder(self.folder, MESSAGES, batching)
+    def subscribe(self, consumer: Folder, batching: Batching, start: Start = Start.EARLIEST) -> Feed:
+        feed = follow_folder(self.folder, MESSAGES, consumer, batching)
         if Start(start) is Start.EARLIEST:
-            return messages
+            return feed
         consumer.publish_once("start", self.read().groupBy("msg_partition").agg(F.max("msg_offset").alias("skip")))
         skipped = (consumer / "start").read(layout(msg_partition=LONG, skip=LONG))
         is_new = F.col("skip").isNull() | (F.col("msg_offset") > F.col("skip"))
-        return messages.join(skipped, "msg_partition", "left").where(is_new).drop("skip")
+        return feed.transformed(lambda batch: batch.join(skipped, "msg_partition", "left").where(is_new).drop("skip"))
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
-        """Messages from another topic keep their position, so their order of arrival carries over."""
+        """Messages from another topic keep their position, so their order of arrival carries over.
+
+        The next free offset is saved before a delivery appears, so a stop in between only leaves a gap.
+        """
+        offsets = Journal(self.folder / "_offsets")
+        entry = offsets.newest()
+        next_offset = offsets.get(entry) if entry >= 0 else self._first_free_offset()
         if "msg_offset" not in messages.columns:
-            messages = self._with_positions(messages)
-        self.folder.publish_once(delivery, messages.select(MESSAGES.fieldNames()))
+            messages = self._with_positions(messages, next_offset)
+        observed, observation = counted(messages.select(MESSAGES.fieldNames()), F.max("msg_offset").alias("last"))
+
+        def save_offset() -> None:
+            offsets.put(entry + 1, max(next_offset, (observation.get["last"] or 0) + 1))
+
+        self.folder.publish_once(delivery, observed, once_written=save_offset)
+
+    def _first_free_offset(self) -> int:
+        """Only the first publisher to a folder that something else has filled needs to read it."""
+        return 0 if self.folder.is_empty() else self.read().agg(F.zeroifnull(F.max("msg_offset") + 1)).first()[0]
 
-    def _with_positions(self, messages: DataFrame) -> DataFrame:
+    def _with_positions(self, messages: DataFrame, next_offset: int) -> DataFrame:
         """One partition per key, and offsets beyond all earlier ones, with gaps. Needs no shuffle."""
-        next_offset = self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
         return messages.withColumns(
             {
                 "msg_partition": F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)),
@@ -104,9 +121,9 @@ class KafkaTopic:
     def sink_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **ACKNOWLEDGED_DELIVERY, **self.options}
 
-    def subscribe(self, consumer: Folder, batching: Batching, start: Start = Start.EARLIEST) -> DataFrame:
+    def subscribe(self, consumer: Folder, batching: Batching, start: Start = Start.EARLIEST) -> Feed:
         options = self.source_options(batching, start)
-        return from_broker_records(self.spark.readStream.format("kafka").options(**options).load())
+        return Feed(from_broker_records(self.spark.readStream.format("kafka").options(**options).load()))
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         to_broker_records(messages).write.format("kafka").options(**self.sink_options()).save()
@@ -128,11 +145,11 @@ def to_broker_records(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://<servers>/<name>``, or else in the folder ``address``."""
+def open_topic(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> Topic:
+    """The topic at ``kafka://<servers>/<name>``, reached with ``options``, or else in the folder ``address``."""
     if not address.startswith("kafka://"):
         return FolderTopic(Folder(spark, address))
     servers, _, name = address.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://<servers>/<name>, not {address}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, servers, name, options or {})

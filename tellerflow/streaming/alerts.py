@@ -34,12 +34,12 @@ class AlertFeed:
         self, source: Topic, customers: Table, batching: Batching = DRAIN, start: Start = Start.EARLIEST
     ) -> StreamingQuery:
         fields = pick(SCORED_FIELDS, "event_id", "amount", "customer_id", "fraud_status")
-        suspicious = decode(source.subscribe(self.folder, batching, start), fields).where(is_suspicious())
 
         def publish(batch: DataFrame, batch_id: int) -> None:
-            (self.folder / "alerts").publish_once(batch_name(batch_id), with_contact(batch, customers.read()))
+            suspicious = decode(batch, fields).where(is_suspicious()).select(FLAGGED.fieldNames())
+            (self.folder / "alerts").publish_once(batch_name(batch_id), with_contact(suspicious, customers.read()))
 
-        return start_batches(suspicious.select(FLAGGED.fieldNames()), publish, self.folder, batching)
+        return start_batches(source.subscribe(self.folder, batching, start), publish, self.folder, batching)
 
     def read(self) -> DataFrame:
         return (self.folder / "alerts").read_if_present(ALERTS)

@@ -11,17 +11,21 @@ from pyspark.sql import functions as F
 from tellerflow.functions.flags import DEFAULT_FLAG, ChanceFlag
 from tellerflow.operators.keyed import union_all
 from tellerflow.plans.ingest.loader import Loader
-from tellerflow.plans.warehouse.catchup import LoadCursor, load_new_arrivals
+from tellerflow.plans.warehouse.arrivals import LoadCursor, load_new_arrivals
 from tellerflow.plans.warehouse.store import Warehouse
 from tellerflow.schemas import TEXT, TRANSACTIONS, layout
 from tellerflow.sources.batching import Batching
 from tellerflow.sources.folders import Folder
+from tellerflow.sources.scratch import temporary_snapshots
 from tellerflow.sources.tables import MonthlyTable, Table
 from tellerflow.sources.topics import FolderTopic, Topic
 from tellerflow.streaming.loading import start_loader
 from tellerflow.streaming.relay import start_publisher
 from tellerflow.streaming.scorer import Scorer
 
+# How many files a stage takes at a time, rounded up to whole deliveries. A failure costs only that much work.
+BATCH_FILES = 1000
+
 
 @dataclass(frozen=True)
 class Flow:
@@ -48,21 +52,26 @@ class Flow:
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse.in_folder(self.folder / "warehouse", self.zone, stable_times=True)
+        return Warehouse.in_folder(self.folder / "warehouse", self.zone)
 
     def publish(self, feeds: Mapping[str, DataFrame]) -> None:
         """Put what has arrived on the channels' streaming ``feeds`` on the raw topic, then return."""
         start_publisher(feeds, self.raw, self.folder / "publisher").awaitTermination()
 
-    def catch_up(self, max_files: int | None = None) -> None:
-        """Carry every message on the raw topic through to the warehouse, then return."""
-        scoring = self.scorer.start(Batching(max_files=max_files))
+    def catch_up(self, max_files: int = BATCH_FILES, max_rows: int | None = None) -> None:
+        """Carry every message on the raw topic through to the warehouse, then return.
+
+        ``max_files`` bounds the batches that are read from folders, and ``max_rows`` those of a raw broker topic.
+        """
+        raw_files = max_files if isinstance(self.raw, FolderTopic) else None
+        scoring = self.scorer.start(Batching(max_rows=max_rows, max_files=raw_files))
         self.warehouse.create()
         self.scored.folder.create()
         scoring.awaitTermination()
-        start_loader(self.scored, self.loader).awaitTermination()
-        cursor = LoadCursor(self.folder / "cursor")
-        load_new_arrivals(self.loader.table.read(), self.warehouse, cursor, customers=self.customers.read())
+        start_loader(self.scored, self.loader, Batching(max_files=max_files)).awaitTermination()
+        with temporary_snapshots():
+            cursor = LoadCursor(self.folder / "cursor")
+            load_new_arrivals(self.loader.table, self.warehouse, cursor, customers=self.customers.read())
 
     def accounting(self) -> DataFrame:
         """Where the input rows ended, by ``stage`` and ``outcome``. Once caught up, each is counted once."""

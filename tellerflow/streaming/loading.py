@@ -10,20 +10,24 @@ from pyspark.sql.streaming import StreamingQuery
 from tellerflow.plans.ingest.loader import Loader
 from tellerflow.session import parallelism
 from tellerflow.sources.batching import DRAIN, Batching
+from tellerflow.sources.feeds import Feed
 from tellerflow.sources.topics import Start, Topic
 from tellerflow.streaming.runner import batch_name, start_batches
 
 
 def start_loader(
-    source: Topic | DataFrame, loader: Loader, batching: Batching = DRAIN, start: Start = Start.EARLIEST
+    source: Topic | Feed | DataFrame, loader: Loader, batching: Batching = DRAIN, start: Start = Start.EARLIEST
 ) -> StreamingQuery:
-    """Feed a topic, or any stream of the loader's intake, to ``loader`` in micro-batches."""
+    """Feed a topic, or any stream of the loader's intake, to ``loader`` in micro-batches.
+
+    Batches must come in the order of arrival. Those of a topic and of ``follow_folder`` do, at any size.
+    """
     loader.table.create()
     # The loader orders copies by their position, so it is free to split a busy partition.
     batching = replace(batching, min_tasks=batching.min_tasks or parallelism(loader.folder.spark))
-    stream = source if isinstance(source, DataFrame) else source.subscribe(loader.folder, batching, start)
+    feed = source if isinstance(source, Feed | DataFrame) else source.subscribe(loader.folder, batching, start)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        loader.load_checked(batch, batch_name(batch_id))
+        loader.load(batch, batch_name(batch_id))
 
-    return start_batches(loader.intake.check(stream), load, loader.folder, batching)
+    return start_batches(feed, load, loader.folder, batching)

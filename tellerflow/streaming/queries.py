@@ -6,26 +6,23 @@ what the service wrote.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerflow.functions.flags import ChanceFlag
-from tellerflow.functions.times import HOUR
 from tellerflow.plans.ingest.intake import DECODED_RECORDS
 from tellerflow.plans.ingest.loader import Loader
 from tellerflow.plans.models.classifier import FraudModel
 from tellerflow.plans.warehouse.star import with_contact
-from tellerflow.schemas import DIM_CUSTOMER, MESSAGE_ID, TRANSACTIONS
+from tellerflow.schemas import DIM_CUSTOMER, MESSAGE_ID, TRANSACTIONS, UUID_TRANSACTIONS
 from tellerflow.sources.dataset import CHANNEL_FEEDS, LOAD_CLOCK, Dataset
 from tellerflow.sources.scratch import run_folder
+from tellerflow.sources.tables import MonthlyTable
 from tellerflow.sources.topics import FolderTopic, Start
 from tellerflow.streaming.alerts import AlertFeed, ModelScorer
 from tellerflow.streaming.customers import CustomerState, Sessions, VelocityAlerts
 from tellerflow.streaming.dedup import Deduplicator, WindowTotals
 from tellerflow.streaming.flow import Flow
-from tellerflow.streaming.flushing import FlushBuffer
 from tellerflow.streaming.loading import start_loader
 from tellerflow.streaming.relay import start_relay
 from tellerflow.streaming.reviews import ReviewMatcher
@@ -52,6 +49,15 @@ def load_stream(spark: SparkSession, data_dir: str, clock: str = LOAD_CLOCK) ->
     return table.written().select(TRANSACTIONS.columns)
 
 
+def load_with_defaults(spark: SparkSession, data_dir: str, clock: str = LOAD_CLOCK) -> DataFrame:
+    """Load the scored topic into an empty UUID-and-cents transaction table, by that table's rules, and return it."""
+    data, folder = Dataset(spark, data_dir), run_folder(spark, "loader")
+    table = MonthlyTable(folder / UUID_TRANSACTIONS.name, UUID_TRANSACTIONS)
+    loader = Loader(table, data.customer_table, folder, clock=clock)
+    start_loader(data.topic("scored_messages"), loader).awaitTermination()
+    return table.read()
+
+
 def stream_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the buffered records as a stream, and return the loader's counts for each five minutes."""
     data, folder = Dataset(spark, data_dir), run_folder(spark, "loader")
@@ -77,13 +83,6 @@ def feeds_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.accounting()
 
 
-def size_or_time_flush(spark: SparkSession, data_dir: str, max_rows: int = 10, interval: timedelta = HOUR) -> DataFrame:
-    """Buffer the scored topic, and return each flush with its cause: size, interval or shutdown."""
-    buffer = FlushBuffer(run_folder(spark, "buffer"), max_rows, interval)
-    buffer.run(Dataset(spark, data_dir).topic("scored_messages"))
-    return buffer.flushes()
-
-
 def broker_topic_relay(spark: SparkSession, data_dir: str, start: Start = Start.EARLIEST) -> DataFrame:
     """Relay the raw topic to another, keyed by customer, and return what was delivered.
 

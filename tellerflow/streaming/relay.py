@@ -35,10 +35,10 @@ def start_relay(
 
     Payloads are unchanged. Each is keyed by the customer it names, or else keeps the key it had.
     """
-    decoded = decode(source.subscribe(folder, batching, start), pick(RAW_FIELDS, "customer_id"))
-    keyed = decoded.withColumn("msg_key", F.coalesce(F.col("customer_id").cast("binary"), "msg_key"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sink.publish(batch, delivery_name(batch, batch_id))
+        decoded = decode(batch, pick(RAW_FIELDS, "customer_id"))
+        keyed = decoded.withColumn("msg_key", F.coalesce(F.col("customer_id").cast("binary"), "msg_key"))
+        sink.publish(keyed.select(MESSAGES.fieldNames()), delivery_name(batch, batch_id))
 
-    return start_batches(keyed.select(MESSAGES.fieldNames()), publish, folder, batching)
+    return start_batches(source.subscribe(folder, batching, start), publish, folder, batching)

@@ -9,18 +9,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tellerflow.session import STATE_SETTINGS, default_settings, is_local
 from tellerflow.sources.batching import Batching
+from tellerflow.sources.feeds import Feed
 from tellerflow.sources.folders import Folder
+from tellerflow.sources.scratch import temporary_snapshots
 
 BatchHandler = Callable[[DataFrame, int], object]
 
 
-def start_batches(stream: DataFrame, handle: BatchHandler, folder: Folder, batching: Batching) -> StreamingQuery:
+def start_batches(source: Feed | DataFrame, handle: BatchHandler, folder: Folder, batching: Batching) -> StreamingQuery:
     """Pass each micro-batch's new or changed rows to ``handle``, which must be safe to repeat."""
+    feed = source if isinstance(source, Feed) else Feed(source)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, batch_id)
+        with temporary_snapshots():
+            handle(feed.rows(batch, batch_id), batch_id)
 
-    return _start(stream.writeStream.outputMode("update").foreachBatch(on_batch), folder, batching)
+    return _start(feed.stream.writeStream.outputMode("update").foreachBatch(on_batch), folder, batching)
 
 
 def start_appending(stream: DataFrame, output: Folder, folder: Folder, batching: Batching) -> StreamingQuery:

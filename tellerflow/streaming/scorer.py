@@ -64,7 +64,8 @@ class Scorer:
     flag: ChanceFlag = DEFAULT_FLAG
 
     def start(self, batching: Batching = DRAIN, start: Start = Start.EARLIEST) -> StreamingQuery:
-        scored = score_messages(self.source.subscribe(self.folder, batching, start), self.flag)
+        messages = self.source.subscribe(self.folder, batching, start)
+        scored = messages.transformed(partial(score_messages, flag=self.flag))
         return start_batches(scored, self._deliver, self.folder, batching)
 
     def flagged(self) -> DataFrame:

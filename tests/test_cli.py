@@ -5,6 +5,8 @@ import shlex
 import pytest
 
 from tellerflow.cli import parse_arguments
+from tellerflow.sources.connections import Connections
+from tellerflow.sources.jdbc import in_process_database
 from tests.rows import values
 
 
@@ -55,3 +57,34 @@ def test_a_query_takes_its_parameters(spark, tellerflow, data_dir, tmp_path):
     assert set(values(spark.read.parquet(f"{tmp_path}/out"), "percentile")) == {10, 90}
     with pytest.raises(SystemExit, match="takes within, not size"):
         tellerflow(f"query double_charges --data {data_dir} --set size=3")
+
+
+@pytest.mark.parametrize(
+    "line, option",
+    [
+        ("score --source raw --sink scored --state state --max-rows 5", "--max-rows"),
+        ("publish --feed ATM=feed --sink raw --state state --max-rows 5", "--max-rows"),
+        ("flow --source raw --store store --state state --max-rows 5", "--max-rows"),
+        ("relay --source kafka://one:9092/raw --sink archive --state state --max-files 5", "--max-files"),
+        ("setup --store store --warehouse jdbc:postgresql://example.invalid/star --stable-times", "--stable-times"),
+        ("compact --warehouse jdbc:postgresql://example.invalid/star", "--warehouse"),
+    ],
+)
+def test_an_option_without_effect_is_refused(tellerflow, line, option):
+    with pytest.raises(SystemExit, match=f"{option} does not apply"):
+        tellerflow(line)
+
+
+def test_credentials_and_broker_options_come_from_a_file(spark, tellerflow, tmp_path):
+    # The password is made up for the test.
+    lines = ["# roles", "store.user = teller", "store.password = made=up", "store.connections = 3", "sink.kafka.acks=1"]
+    file = tmp_path / "connections.properties"
+    file.write_text("\n".join(lines))
+    connections = Connections.read(str(file))
+    assert connections.topic(spark, "sink", "kafka://one:9092/raw").sink_options()["kafka.acks"] == "1"
+    with in_process_database(spark) as database:
+        tellerflow(f"--connections {file} setup --store {database.url} --definition uuid --warehouse {tmp_path}/star")
+        opened = connections.database(spark, "store", database.url)
+        assert (opened.properties, opened.connections) == ({"user": "teller", "password": "made=up"}, 3)
+        # Derby puts a user's tables in a schema of that name.
+        assert opened.has_table("transactions") and not database.has_table("transactions")

@@ -14,7 +14,7 @@ from tellerflow.functions.times import TimeWindow
 from tellerflow.operators import history, keyed
 from tellerflow.operators.bloom import BloomTable
 from tellerflow.operators.history import asof_join, greatest, slice_hot_keys, total, with_history
-from tellerflow.operators.intervals import covered_segments, locate, uncovered
+from tellerflow.operators.intervals import covered_segments, locate, uncovered, with_covering
 from tellerflow.operators.keyed import absent_from, first_per_key, last_per_key, top_per_key
 from tellerflow.operators.percentiles import exact_percentiles
 from tellerflow.schemas import RUN_LOG
@@ -133,6 +133,11 @@ def test_events_meet_exactly_the_windows_that_hold_them(spark):
         for window, (start, end) in enumerate(spans)
         if start <= moment < end
     ]
+    bounded = with_covering(events, windows.where("run_id < 150"), F.count("*").alias("holders"))
+    assert values(bounded, "event_id", "holders") == [
+        (f"{event:03}", sum(start <= moment < end for start, end in spans[:150]) or None)
+        for event, moment in enumerate(moments)
+    ]
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)

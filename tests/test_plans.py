@@ -1,6 +1,7 @@
 """Properties of query plans that matter at scale and that small results can't show."""
 
 import re
+import uuid
 from contextlib import redirect_stdout
 from io import StringIO
 
@@ -12,9 +13,10 @@ from tellerflow.functions.times import TimeWindow
 from tellerflow.operators.constraints import reject_orphans, rejected
 from tellerflow.operators.keyed import absent_from
 from tellerflow.plans.ingest.intake import check_messages
+from tellerflow.plans.sketches.distinct import daily_sketches
 from tellerflow.plans.warehouse.star import with_contact
 from tellerflow.schemas import TRANSACTIONS
-from tellerflow.session import default_settings
+from tellerflow.session import SKEW_SETTINGS, default_settings
 from tellerflow.sources import scratch
 from tellerflow.sources.dataset import Dataset
 from tellerflow.sources.tables import MonthlyTable
@@ -55,8 +57,46 @@ def test_a_small_batch_filters_the_history_before_any_shuffle(spark, data_dir):
     assert set(re.findall(r"ReadSchema: (\S+)", below_the_filter)) == {"struct<event_id:string>"}
 
 
+def rows_scanned(spark, action) -> int:
+    """How many rows the tasks of ``action`` read from files, by the metrics that Spark's listeners receive."""
+    context = spark.sparkContext
+    group = uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def test_a_fixed_batch_reads_no_more_of_a_ten_times_larger_history(spark, folder):
+    def events(start: int, end: int, files: int):
+        columns = F.md5(F.col("id").cast("string")).alias("event_id"), F.timestamp_seconds(F.lit(0)).alias("timestamp")
+        return spark.range(start, end, numPartitions=files).select(*columns)
+
+    table, scanned = MonthlyTable(folder / "transactions", TRANSACTIONS), []
+    batch = spark.createDataFrame(events(-950, 50, 1).toArrow())
+    for start, end in ((0, 30_000), (30_000, 300_000)):
+        table.append(events(start, end, (end - start) // 10_000))
+        scanned.append(rows_scanned(spark, lambda: table.absent(batch).collect()))
+    assert scanned[0] == scanned[1] <= 10_000 and table.absent(batch).count() == 950
+
+
+@pytest.fixture
+def plain_session(spark):
+    """A session without the library's settings for skewed joins."""
+    session = spark.newSession()
+    for name in SKEW_SETTINGS:
+        session.conf.unset(name)
+    return session
+
+
 @pytest.mark.parametrize("join", [with_contact, reject_orphans])
-def test_a_hot_customer_is_split_when_customers_are_too_many_to_broadcast(spark, join):
+def test_a_hot_customer_is_split_when_customers_are_too_many_to_broadcast(plain_session, join):
+    spark = plain_session
     rows = spark.range(90_000, numPartitions=8).select(
         F.expr("CAST(if(id % 3 = 0, 0, id) AS STRING)").alias("customer_id"), F.uuid().alias("reason")
     )
@@ -67,8 +107,9 @@ def test_a_hot_customer_is_split_when_customers_are_too_many_to_broadcast(spark,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB",
     }
     with default_settings(spark, NO_AUTOMATIC_BROADCAST | scaled_down):
-        joined = join(rows, customers)
-        assert joined.toArrow().num_rows == 90_000
+        # Grouping by the key is the case in which Spark by default leaves the join as it is.
+        joined = join(rows, customers).groupBy("customer_id").agg(F.count("*").alias("rows"), F.max(F.struct("*")))
+        assert sum(joined.toArrow()["rows"].to_pylist()) == 90_000
     assert "skew=true" in plan(joined, "simple")
 
 
@@ -97,6 +138,11 @@ def test_limits_per_group_apply_before_the_shuffle(spark, data_dir, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan(QUERIES[name](spark, data_dir), "simple"))
 
 
+def test_daily_sketches_are_merged_in_two_steps(spark, data_dir):
+    text = plan(daily_sketches(Dataset(spark, data_dir).transactions), "simple")
+    assert [keys.count("#") for keys in re.findall(r"Exchange hashpartitioning\((.*?)\)", text)] == [1, 2]
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.tellerflow.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -1,9 +1,10 @@
 """Streams give the result of their batch SQL however they are cut, stopped and resumed."""
 
 import os
-import threading
+import time
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,16 +16,25 @@ from tellerflow.plans.ingest.intake import DECODED_RECORDS
 from tellerflow.plans.ingest.loader import Loader
 from tellerflow.plans.models.classifier import FraudModel
 from tellerflow.plans.warehouse.star import with_contact
-from tellerflow.schemas import LONG, MESSAGE_ORDER, MESSAGES, REJECTED_MESSAGES, layout
+from tellerflow.schemas import (
+    CUSTOMERS,
+    LONG,
+    MESSAGE_ORDER,
+    MESSAGES,
+    REJECTED_MESSAGES,
+    TRANSACTIONS,
+    UUID_TRANSACTIONS,
+    layout,
+)
 from tellerflow.sources.batching import Batching
 from tellerflow.sources.dataset import CHANNEL_FEEDS, LOAD_CLOCK, TABLE_SCHEMAS, Dataset
 from tellerflow.sources.folders import Folder
+from tellerflow.sources.tables import ParquetTable
 from tellerflow.sources.topics import FolderTopic, KafkaTopic, Start, from_broker_records, open_topic, to_broker_records
 from tellerflow.streaming.alerts import AlertFeed, ModelScorer
 from tellerflow.streaming.customers import CustomerState, Sessions, VelocityAlerts
 from tellerflow.streaming.dedup import Deduplicator, WindowTotals
 from tellerflow.streaming.flow import Flow
-from tellerflow.streaming.flushing import FlushBuffer
 from tellerflow.streaming.loading import start_loader
 from tellerflow.streaming.relay import start_publisher, start_relay
 from tellerflow.streaming.results import ResultTable, newest_per_key
@@ -32,7 +42,19 @@ from tellerflow.streaming.reviews import ReviewMatcher
 from tellerflow.streaming.scorer import FLAGGED, Scorer, score_messages
 from tests.awkward import awkward_tables, write_data_folder
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import arrow_table, at, dicts, frame, message_frame, raw_payload, values
+from tests.failures import stopped_at
+from tests.rows import (
+    arrow_table,
+    at,
+    customer_frame,
+    dicts,
+    frame,
+    message_frame,
+    messages,
+    payload,
+    raw_payload,
+    values,
+)
 
 ARRIVAL_ORDER = {"raw_messages": MESSAGE_ORDER, "scored_messages": MESSAGE_ORDER, "pending_txns": ("arrival_seq",)}
 PARTS = 3
@@ -118,6 +140,13 @@ def test_the_loader(arrivals):
     assert sum(values(from_scratch.counts(), "inserted")) == 0
 
 
+def test_the_loader_follows_the_rules_of_its_table(arrivals):
+    data, folder = arrivals.data, arrivals.folder
+    loader = Loader(ParquetTable(folder / "table", UUID_TRANSACTIONS), data.customer_table, folder, clock=LOAD_CLOCK)
+    arrivals.drive(lambda: start_loader(data.topic("scored_messages"), loader).awaitTermination())
+    arrivals.assert_matches(loader.table.read(), "load_with_defaults")
+
+
 def test_the_loaders_counts(arrivals):
     data, folder = arrivals.data, arrivals.folder
     arrivals.deliver_whole("stored_txns")
@@ -169,37 +198,57 @@ def test_the_publisher(arrivals):
     assert len(set(positions)) == len(positions) == keyed_rows
 
 
-def test_flushes_do_not_depend_on_batch_cuts(spark, folder):
-    topic, delivered = FolderTopic(folder / "topic"), []
-    for first_offset, size in ((0, 2), (2, 5), (60, 1), (61, 3)):
-        topic.publish(message_frame(spark, [b"{}"] * size, first_offset).coalesce(1), f"from-{first_offset}")
-
-    def sink(messages, name):
-        delivered.extend(values(messages, "msg_offset"))
-
-    buffer = FlushBuffer(folder / "buffer", 3, timedelta(minutes=1), sink)
-    buffer.run(topic, Batching(max_files=1))
-    expected = [(0, 3, "size"), (3, 3, "size"), (6, 1, "interval"), (60, 3, "size"), (63, 1, "shutdown")]
-    assert values(buffer.flushes(), "first_offset", "message_count", "flush_reason") == expected
-
-    topic.publish(message_frame(spark, [b"{}"], 64), "after-restart")
-    buffer.run(topic)
-    assert delivered == values(buffer.messages(), "msg_offset") == [*range(7), *range(60, 65)]
-
-
-def test_an_idle_buffer_is_flushed_after_its_interval(spark, folder):
-    topic, flushed = FolderTopic(folder / "topic"), threading.Event()
-    topic.publish(message_frame(spark, [b"{}"]), "only")
-    buffer = FlushBuffer(folder / "buffer", 100, timedelta(seconds=1), lambda *_: flushed.set())
-    service = threading.Thread(target=buffer.run, args=(topic, Batching(interval=timedelta(seconds=1))))
-    service.start()
-    try:
-        assert flushed.wait(timeout=120)
-    finally:
-        for stream in spark.streams.active:
-            stream.stop()
-        service.join()
-    assert values(buffer.flushes(), "flush_reason") == ["interval"]
+def deliver(topic: FolderTopic, name: str, files: list[list[dict]]) -> None:
+    """A delivery whose files have rising times of writing, whatever their messages are."""
+    directory = Path(topic.folder.path, name)
+    directory.mkdir(parents=True, exist_ok=True)
+    for rows in files:
+        pq.write_table(arrow_table(MESSAGES, rows), directory / f"{rows[0]['msg_offset']}.parquet")
+        time.sleep(0.02)
+
+
+@pytest.mark.parametrize("max_files, deliveries", [(1, ("first", "second")), (2, ("", "")), (99, ("a b", "c%20"))])
+def test_the_first_copy_wins_at_every_batch_size(spark, folder, max_files, deliveries):
+    sent = messages(raw_payload(event, amount=amount) for event, amount in zip("aabbac", range(1, 7)))
+    raw, customers = FolderTopic(folder / "raw"), customer_frame(spark, "C1")
+    deliver(raw, deliveries[0], [[sent[3]], [sent[1]], [sent[2], sent[0]]])
+    deliver(raw, deliveries[1], [[sent[5]], [sent[4]]])
+    flow = Flow(raw, ParquetTable(folder / "customers", CUSTOMERS, inherited=customers), folder / "flow")
+    flow.catch_up(max_files)
+    assert values(flow.warehouse.facts.read(), "event_id", "amount") == [("a", 1), ("b", 3), ("c", 6)]
+    assert values(flow.scored.read(), "msg_offset") == list(range(6))
+    assert sum(values(flow.loader.counts(), "attempted")) == 6
+
+
+def test_a_killed_loader_stores_every_message_once_at_another_batch_size(spark, folder):
+    topic = FolderTopic(folder / "scored")
+    deliver(topic, "only", [[message] for message in messages(map(payload, "abc"))])
+    customers = ParquetTable(folder / "customers", CUSTOMERS, inherited=customer_frame(spark, "C1"))
+    loader = Loader(ParquetTable(folder / "transactions", TRANSACTIONS), customers, folder / "loader")
+    with stopped_at(ParquetTable, "append"):
+        start_loader(topic, loader, Batching(timedelta(seconds=1), max_files=1)).awaitTermination()
+    start_loader(topic, loader).awaitTermination()
+    assert values(loader.table.read(), "event_id") == ["a", "b", "c"]
+    assert sum(values(loader.counts(), "attempted")) == 3
+
+
+def test_a_bound_that_a_source_cannot_keep_is_refused(spark, folder):
+    with pytest.raises(ValueError, match="max_files and not max_rows"):
+        FolderTopic(folder).subscribe(folder / "state", Batching(max_rows=10))
+    with pytest.raises(ValueError, match="max_rows and not max_files"):
+        KafkaTopic(spark, "one:9092", "raw").subscribe(folder / "state", Batching(max_files=10))
+
+
+def test_publishing_reads_the_topic_only_if_something_else_filled_it(spark, folder):
+    topic, unplaced = FolderTopic(folder / "raw"), message_frame(spark, [b"{}"] * 2).select("msg_key", "payload")
+    deliver(topic, "foreign", [messages([b"{}"], first_offset=70)])
+    topic.publish(unplaced, "first")
+    with patch.object(FolderTopic, "read", side_effect=AssertionError):
+        topic.publish(message_frame(spark, [b"{}"], first_offset=5), "relayed")
+        topic.publish(unplaced.limit(0), "empty")
+        topic.publish(unplaced, "second")
+    offsets = values(topic.read(), "msg_offset")
+    assert offsets[:3] == [5, 70, 71] and len(set(offsets)) == 6
 
 
 def test_starting_at_the_latest_position_skips_only_earlier_messages(spark, folder):

@@ -3,20 +3,24 @@
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from tellerflow.functions.times import TimeWindow
+from tellerflow.operators.intervals import covered_segments
 from tellerflow.plans.warehouse import catchup, etl, repair
+from tellerflow.plans.warehouse.arrivals import LoadCursor, load_new_arrivals
 from tellerflow.plans.warehouse.calendar import extend_calendar, seed_calendar
 from tellerflow.plans.warehouse.queries import create_tables
-from tellerflow.plans.warehouse.star import to_facts
+from tellerflow.plans.warehouse.star import star_of, to_facts
 from tellerflow.plans.warehouse.store import Warehouse
 from tellerflow.schemas import CUSTOMERS, DIM_TIME, DIMENSIONS, EXTRACT, FACTS, RUN_LOG, SIGNUPS, TRANSACTIONS
 from tellerflow.sources.dataset import Dataset
 from tellerflow.sources.folders import Folder
-from tellerflow.sources.jdbc import in_process_database
+from tellerflow.sources.jdbc import JdbcTable, in_process_database
+from tellerflow.sources.journal import ENTRIES_PER_PAGE
 from tellerflow.sources.tables import MonthlyTable, ParquetTable
 from tests.compare import assert_same_rows, sorted_rows
 from tests.failures import stopped_at
@@ -88,8 +92,10 @@ def test_a_run_stopped_before_the_facts_is_completed_by_its_retry(folder, wareho
 
 
 def test_a_relational_warehouse_ends_up_like_a_parquet_one(spark, folder, warehouse, source):
-    with in_process_database(spark) as database:
+    with in_process_database(spark, namespace='a "star"') as database:
         relational = Warehouse.in_database(database)
+        with stopped_at(JdbcTable, "insert_absent", call=3):
+            etl.run_window(source, relational, EVERYTHING, folder / "staging")
         for target in (warehouse, relational, relational):
             etl.run_window(source, target, EVERYTHING, folder / "staging")
         assert contents(relational) == contents(warehouse)
@@ -110,6 +116,25 @@ def test_loading_skips_missing_folders_and_fills_absent_columns(spark, folder, w
     assert sorted_rows(warehouse.tables["dim_location"].read()) == [("here", None, None)]
 
 
+def test_staged_folders_loaded_twice_add_their_rows_once(folder, warehouse, source):
+    star = etl.stage_star(etl.stage_extract(source(EVERYTHING), folder, "all"), folder, "all")
+    first, second = (etl.load_staged(star, warehouse) for _ in range(2))
+    assert first[FACTS.name] == (4, 4) and second == {name: (load.added_rows, 0) for name, load in first.items()}
+
+
+def test_no_known_event_is_added_to_a_folder_of_drifted_facts(spark, warehouse, data_dir):
+    data = Dataset(spark, data_dir)
+    drifted = data.read("warehouse_facts")
+    warehouse.facts.append(drifted)
+    assert warehouse.facts.insert_absent(to_facts(data.transactions.join(drifted, "event_id", "left_semi"))) == 0
+
+
+def test_an_event_of_an_absurd_year_adds_one_day_to_the_calendar(spark, warehouse, customers):
+    events = transaction_frame(spark, [transaction("a"), transaction("b", timestamp=datetime(9999, 1, 1, tzinfo=UTC))])
+    warehouse.create()
+    assert [warehouse.load(star_of(events, customers))[DIM_TIME.name] for _ in range(2)] == [24, 0]
+
+
 def test_the_calendar_is_seeded_once_and_grows_both_ways(spark, warehouse):
     calendar = warehouse.calendar
     assert [seed_calendar(calendar), seed_calendar(calendar, (date(2020, 1, 1), date(2030, 1, 1)))] == [8760, 0]
@@ -184,12 +209,33 @@ def test_a_window_retried_hundreds_of_times(spark, warehouse):
     assert counts == [(n, n // 2 + 1, 1 - n % 2) for n in range(400)]
 
 
-def test_late_rows_reach_their_own_month_and_their_dimensions(spark, folder, warehouse, customers):
+def test_thousands_of_staggered_windows(spark, warehouse):
+    rows = transaction_frame(spark, [transaction(str(n), n, ingestion_timestamp=at(n * 3)) for n in range(300)])
+    log = frame(spark, RUN_LOG, [run(n, n / 20, 150 + n / 20, started=n % 1000) for n in range(2000)])
+    assert covered_segments(log, rows).count() < 2000 * 30
+    expected, loaded = {}, set()
+    for n in sorted(range(2000), key=lambda n: (n % 1000, n)):
+        seen = {event for event in range(300) if n <= 20 * event < 3000 + n and event * 3 <= n % 1000}
+        expected[n], loaded = (n, len(seen), len(seen - loaded)), loaded | seen
+    assert sorted(catchup.apply_runs(log, rows, warehouse.facts).collect()) == sorted(expected.values())
+
+
+@pytest.fixture(params=["folder", "database"])
+def growing_table(spark, folder, request):
+    with in_process_database(spark) as database:
+        in_folder = MonthlyTable(folder / "growing table", TRANSACTIONS)
+        table = in_folder if request.param == "folder" else JdbcTable(database, TRANSACTIONS)
+        table.create()
+        yield table
+
+
+def test_late_rows_reach_their_own_month_and_their_dimensions(spark, folder, warehouse, customers, growing_table):
     late = transaction("late", timestamp=at(days=-40), ingestion_timestamp=at(600), customer_id="C2")
-    rows = transaction_frame(spark, [transaction("a"), transaction("unstamped", 700, ingestion_timestamp=None), late])
+    rows = [transaction("a"), transaction("unstamped", 700, ingestion_timestamp=None), late]
+    growing_table.append(transaction_frame(spark, rows))
 
     def load(until=None) -> list:
-        added = catchup.load_new_arrivals(rows, warehouse, catchup.LoadCursor(folder / "cursor"), until, customers)
+        added = load_new_arrivals(growing_table, warehouse, LoadCursor(folder / "cursor"), until, customers)
         return values(added, "event_id", "is_late")
 
     assert load(at(600)) == [("a", False)]
@@ -201,6 +247,57 @@ def test_late_rows_reach_their_own_month_and_their_dimensions(spark, folder, war
     assert values(warehouse.tables["dim_customer"].read(), "customer_id") == ["C1", "C2"]
 
 
+def test_rows_committed_long_after_their_stamp_are_loaded_once(spark, folder, warehouse, growing_table):
+    def load(*rows: dict) -> tuple[list, list]:
+        """The events that the next run adds, and those that it reads."""
+        growing_table.append(transaction_frame(spark, rows))
+        with patch.object(growing_table, "read_parts", wraps=growing_table.read_parts) as reads:
+            added = load_new_arrivals(growing_table, warehouse, LoadCursor(folder / "cursor"))
+        parts = [part for call in reads.call_args_list for part in call.args[0]]
+        return values(added, "event_id"), values(growing_table.read_parts(parts), "event_id")
+
+    assert load(transaction("first", ingestion_timestamp=at(hours=9))) == (["first"], ["first"])
+    slow, unstamped = transaction("slow"), transaction("unstamped", timestamp=at(days=-99), ingestion_timestamp=None)
+    assert load(slow, unstamped) == (["slow", "unstamped"], ["slow", "unstamped"])
+    assert load({**slow, "event_id": "same stamp"})[0] == ["same stamp"]
+    assert load() == ([], [])
+
+
+def test_a_cursor_reads_only_its_newest_page(folder):
+    cursor = LoadCursor(folder)
+    for number in range(ENTRIES_PER_PAGE + 2):
+        cursor.advance({f"part-{earlier}": earlier for earlier in range(number)}, {f"part-{number}": number})
+    with patch.object(Folder, "read_bytes", autospec=True, side_effect=Folder.read_bytes) as reads:
+        assert cursor.read() == {f"part-{number}": number for number in range(ENTRIES_PER_PAGE + 2)}
+    assert reads.call_count == 2
+
+
+@pytest.mark.parametrize("step", [1, 2, 3, 4])
+@pytest.mark.parametrize("overtaken", [False, True])
+def test_a_reader_at_any_step_of_a_swap_sees_a_whole_table_and_moves_nothing(spark, warehouse, step, overtaken):
+    """The swap replaces one month and adds another. The writer may finish it just as the reader has listed it."""
+    facts, months = warehouse.facts, [202511, 202512]
+    facts.append(transaction_frame(spark, [transaction("old"), transaction("kept", timestamp=at(days=60))]))
+    replacement = transaction_frame(spark, [transaction("new"), transaction("added", timestamp=at(days=30))])
+    with stopped_at(Folder, "rename", call=step):
+        facts.replace_months(months, replacement)
+
+    reader = MonthlyTable(facts.folder, FACTS)
+    read_in_place, rename = reader._read_in_place, Folder.rename
+
+    def after_the_writer(*state):
+        with patch.object(Folder, "rename", rename):
+            facts.finish_rewrite()
+        return read_in_place(*state)
+
+    reader._read_in_place = after_the_writer if overtaken else read_in_place
+    expected = ["kept", "old"] if step == 1 else ["added", "kept", "new"]
+    with patch.object(Folder, "rename", side_effect=AssertionError):
+        assert values(reader.read_window(EVERYTHING), "event_id") == expected
+    facts.finish_rewrite()
+    assert values(spark.read.parquet(facts.folder.path), "event_id") == expected
+
+
 @pytest.mark.parametrize("rename", [1, 2, 3, 4, 5])
 def test_compaction_stopped_at_any_step_loses_no_fact(spark, warehouse, rename):
     distinct = [transaction(str(days), timestamp=at(days=days)) for days in (0, 30, 60)]
