@@ -153,13 +153,28 @@ class ParquetTable:
         rows = read_files(self.spark, [part for part in parts if part != _INHERITED_PART], self.spec.schema)
         return self._with_inherited(rows) if _INHERITED_PART in parts else rows
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The written rows with a key of ``rows``, and few others.
+
+        The keys of a small batch go to the scan as a list, which skips all row groups whose filters have none.
+        """
+        written, key = self._written_near(rows), self._text_key
+        if self.folder.is_empty():
+            return written
+        if key is not None:
+            keys = rows.where(F.col(key).isNotNull()).select(F.hex(key)).limit(MAX_LISTED_KEYS + 1)
+            if len(listed := keys.toArrow()[0]) <= MAX_LISTED_KEYS:
+                values = ", ".join(f"string(X'{value}')" for value in listed.to_pylist())
+                return written.where(f"`{key}` IN ({values})" if values else F.lit(False))
+        return narrowed_to(written, rows, self.spec.key)
+
     def absent(self, rows: DataFrame) -> DataFrame:
         self.finish_rewrite()
         keys = list(self.spec.key)
         new = rows if self.inherited is None else absent_from(rows, self.inherited, keys)
         if self.folder.is_empty():
             return new
-        return new.join(self._written_matching(rows).select(keys).distinct(), keys, "left_anti").select(rows.columns)
+        return new.join(self.matching(rows).select(keys).distinct(), keys, "left_anti").select(rows.columns)
 
     def append(self, rows: DataFrame) -> int:
         self.finish_rewrite()
@@ -239,19 +254,6 @@ class ParquetTable:
         key, *more = self.spec.key
         return key if self.spec.schema[key].dataType == TEXT and not more else None
 
-    def _written_matching(self, rows: DataFrame) -> DataFrame:
-        """The written rows with a key of ``rows``, and few others.
-
-        The keys of a small batch go to the scan as a list, which skips all row groups whose filters have none.
-        """
-        written, key = self._written_near(rows), self._text_key
-        if key is not None:
-            keys = rows.where(F.col(key).isNotNull()).select(F.hex(key)).limit(MAX_LISTED_KEYS + 1)
-            if len(listed := keys.toArrow()[0]) <= MAX_LISTED_KEYS:
-                values = ", ".join(f"string(X'{value}')" for value in listed.to_pylist())
-                return written.where(f"`{key}` IN ({values})" if values else F.lit(False))
-        return narrowed_to(written, rows, self.spec.key)
-
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self.spec.key)
 

@@ -29,6 +29,9 @@ def start_first_copies(records: DataFrame, handle: BatchHandler, folder: Folder,
     ``dropDuplicates`` would keep an arbitrary copy within a batch, and would shuffle all copies of a
     hot event to one task. Here the state is an aggregate: just when each id was first seen, and in
     which record. It issues a ticket for each new id, and only the record with a ticket passes.
+
+    No batch may hold a record that arrived before one of an earlier batch. A folder stream without
+    ``max_files`` takes all that is there at once, and so keeps to that however the rows lie in its files.
     """
     keyed = records.where(F.col("event_id").isNotNull())
     # In a stream, the current timestamp is that of the batch, and a retry gets the same one.

@@ -11,38 +11,54 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tellerflow.functions.flags import is_suspicious
 from tellerflow.functions.times import WEEK, micros
-from tellerflow.schemas import FRAUD_REVIEWS, INSTANT, TEXT, layout
+from tellerflow.operators.keyed import look_up, union_all
+from tellerflow.schemas import FRAUD_REVIEWS, INSTANT, TEXT, TableSpec, layout
+from tellerflow.session import cached
 from tellerflow.sources.batching import DRAIN, Batching
 from tellerflow.sources.folders import Folder
-from tellerflow.streaming.runner import start_appending
+from tellerflow.sources.tables import ParquetTable
+from tellerflow.streaming.runner import batch_name, start_batches
 
-MATCHES = layout(layout(event_id=TEXT, customer_id=TEXT, timestamp=INSTANT), FRAUD_REVIEWS)
+FLAGS = TableSpec("flags", layout(event_id=TEXT, customer_id=TEXT, timestamp=INSTANT), key=("event_id",))
+# Looked up by event, of which there may be many reviews.
+EARLY_REVIEWS = TableSpec("early_reviews", FRAUD_REVIEWS, key=("event_id",))
+MATCHES = layout(FLAGS.schema, FRAUD_REVIEWS)
 
 
 @dataclass(frozen=True)
 class ReviewMatcher:
     """Pairs each flagged transaction with its reviews made within ``deadline``, in any order of arrival.
 
-    A streaming outer join shows an unmatched row only once a watermark has passed it. Here every flag
-    is written at once beside the inner join's matches, and counts as unreviewed while it has none.
-    Reviews are salted over ``lanes``, so a much-reviewed event doesn't fill one state partition.
+    Late rows count, so no watermark could ever expire the state of a stream-stream join, and a much-reviewed
+    event would fill one of its partitions. Here the state is two tables: one copy of each flag, and the reviews
+    that found no flag when they came. Each batch looks its events up in them, and Spark splits a hot one.
     """
 
     folder: Folder
     deadline: timedelta = WEEK
-    lanes: int = 8
 
     def start(self, transactions: DataFrame, reviews: DataFrame, batching: Batching = DRAIN) -> StreamingQuery:
-        flags = transactions.where(is_suspicious()).select("event_id", "customer_id", "timestamp")
-        in_every_lane = flags.withColumn("lane", F.explode(F.lit(list(range(self.lanes)))))
-        in_one_lane = reviews.withColumn("lane", F.pmod(F.hash("review_id"), F.lit(self.lanes)))
-        delay = F.unix_micros("reviewed_at") - F.unix_micros("timestamp")
-        matches = in_every_lane.join(in_one_lane, ["event_id", "lane"]).where(delay.between(0, micros(self.deadline)))
-        both = matches.drop("lane").unionByName(flags, allowMissingColumns=True)
-        return start_appending(both, self.folder / "matches", self.folder, batching)
+        flags = transactions.where(is_suspicious()).select(FLAGS.columns)
+        return start_batches(union_all([flags, reviews]), self._match, self.folder, batching)
 
     def read(self) -> DataFrame:
         """Every match so far, and each flag without one, with null review columns."""
-        rows = (self.folder / "matches").read_if_present(MATCHES)
-        flags, matches = rows.where(F.col("review_id").isNull()), rows.where(F.col("review_id").isNotNull())
-        return matches.unionByName(flags.join(matches.select("event_id").distinct(), "event_id", "left_anti"))
+        flags, matches = self._table(FLAGS).read(), (self.folder / "matches").read_if_present(MATCHES)
+        return union_all([matches, flags.join(matches.select("event_id").distinct(), "event_id", "left_anti")])
+
+    def _match(self, batch: DataFrame, batch_id: int) -> None:
+        """The matches are published before the tables change. A retry may store a review again, but no flag."""
+        stored_flags, early_reviews = self._table(FLAGS), self._table(EARLY_REVIEWS)
+        with cached(batch):
+            flags = batch.where(F.col("review_id").isNull()).select(FLAGS.columns)
+            reviews = batch.where(F.col("review_id").isNotNull()).select(EARLY_REVIEWS.columns)
+            placed = look_up(reviews, stored_flags.matching(reviews).unionByName(flags), "event_id")
+            awaited = look_up(early_reviews.matching(flags).distinct(), flags, "event_id")
+            delay = F.unix_micros("reviewed_at") - F.unix_micros("timestamp")
+            matches = placed.unionByName(awaited).where(delay.between(0, micros(self.deadline)))
+            (self.folder / "matches").publish_once(batch_name(batch_id), matches)
+            early_reviews.append(placed.where(F.col("timestamp").isNull()))
+            stored_flags.insert_absent(flags)
+
+    def _table(self, spec: TableSpec) -> ParquetTable:
+        return ParquetTable(self.folder / spec.name, spec)
