@@ -1,6 +1,8 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with DuckDB's, and looking at their plans."""
 
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -50,3 +52,9 @@ def assert_matches_sql(result, data_dir: str, sql: str) -> None:
     actual, expected = _as_arrow(result), run_sql(data_dir, sql)
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
+
+
+def plan(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()

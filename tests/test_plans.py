@@ -2,8 +2,6 @@
 
 import re
 import uuid
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,17 +19,12 @@ from tellerflow.sources import scratch
 from tellerflow.sources.dataset import Dataset
 from tellerflow.sources.tables import MonthlyTable
 from tests.awkward import write_data_folder
+from tests.compare import plan
 from tests.rows import transaction
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def plan(rows, mode: str = "formatted") -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
-
-
 def test_a_window_prunes_months_and_reaches_the_scan(spark, folder, data_dir):
     table = MonthlyTable(folder / "transactions", TRANSACTIONS, zone="Asia/Bangkok")
     table.append(Dataset(spark, data_dir).transactions)
