@@ -25,6 +25,7 @@ from tellerflow.llm.words import ALPHANUMERIC, Words
 MIN_SCREEN_BITS = 1 << 23
 MAX_SCREEN_BITS = 1 << 28
 
+_LONGEST_STRETCH = 256
 _WINNOWED = "n_words long, picks array<struct<fingerprint: long, length: int, first: long, words: array<string>>>"
 
 
@@ -106,7 +107,8 @@ def winnow(words: Words, length: int) -> dict[str, np.ndarray]:
         np.minimum(least, grams[shift : shift + len(least)], out=least)
     starts, counts = words.windows(length)
     text, picked = owners(counts), least[starts].view(np.int64)
-    first, windows = runs(text, picked)
+    # A text that repeats itself picks one fingerprint throughout, so stretches are also cut at fixed places.
+    first, windows = runs(text, picked, starts // _LONGEST_STRETCH)
     return {
         "text": text[first],
         "fingerprint": picked[first],

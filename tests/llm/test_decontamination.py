@@ -50,7 +50,8 @@ def test_planted_passages_of_every_length(spark):
     for words in passages * 12:
         start = rng.choice([0, rng.randrange(len(words))])
         around = [made_up_words(rng, rng.randrange(9)) for _ in range(2)]
-        texts.append(rng.choice([" ", ",\n", "-"]).join(around[0] + words[start : start + rng.randint(8, 12)] + around[1]))
+        planted = words[start : start + rng.randint(8, 12)]
+        texts.append(rng.choice([" ", ",\n", "-"]).join(around[0] + planted + around[1]))
     assert_like_plain_search(spark, texts, items, 10)
 
 
@@ -58,7 +59,7 @@ def test_planted_passages_of_every_length(spark):
 def test_repetitive_text_with_a_saturated_screen(spark, monkeypatch, nothing_is_small, window):
     monkeypatch.setattr(decontamination, "MAX_SCREEN_BITS", 64)
     rng = random.Random(window)
-    texts = [" ".join(rng.choices("ab", k=rng.randrange(80))) for _ in range(200)] + ["a " * 3000]
+    texts = [" ".join(rng.choices("ab", k=rng.randrange(80))) for _ in range(200)] + ["a " * 50_000]
     items = [(number, " ".join(rng.choices("ab", k=rng.randint(6, 20)))) for number in range(12)] + [(12, "a " * 30)]
     assert_like_plain_search(spark, texts, items, window)
 
