@@ -61,16 +61,16 @@ DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """``docs`` with the ``secrets`` of each whole ``text``: a ``kind``, from code point ``start`` to before ``end``.
 
-    Secrets of different kinds may overlap. They are ordered by start, and ties by the order of ``rules``. A null
-    or empty text has none. Rows are independent, so repeated rows and empty tables need no rule. A column named
-    ``secrets`` is replaced.
+    That span is the whole match; the secret proper begins at ``value_start``, after the lead. Spans of different
+    kinds may overlap. They are ordered by start, and ties by the order of ``rules``. A null or empty text has none.
+    Rows are independent, so repeated rows and empty tables need no rule. A column named ``secrets`` is replaced.
     """
-    ddl = "secrets array<struct<kind: string, start: long, end: long>>"
+    ddl = "secrets array<struct<kind: string, start: long, end: long, value_start: long>>"
     return with_computed(docs, [F.col("text").cast("string")], compile_rules(tuple(rules)).find, ddl)
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, mask: str = "[REDACTED]") -> DataFrame:
-    """``docs`` with ``mask`` in the place of each secret in ``text``. Overlapping secrets share one mask.
+    """``docs`` with ``mask`` in the place of each secret in ``text``. Leads stay, and overlaps share one mask.
 
     Every row stays, and a text without secrets, a null one too, stays as it is.
     """
@@ -87,7 +87,7 @@ class Scanner:
 
     def find(self, texts: pa.Array) -> Columns:
         data, offsets = _joined(texts)
-        starts, rules, ends = self._scan(data)
+        starts, rules, ends, values = self._scan(data)
         continuations = np.flatnonzero(np.frombuffer(data, np.uint8) >> 6 == 2)
         origins = offsets[np.searchsorted(offsets, starts, "right") - 1]
 
@@ -95,16 +95,17 @@ class Scanner:
             return places - origins - np.searchsorted(continuations, places) + np.searchsorted(continuations, origins)
 
         kinds = pa.array([rule.kind for rule in self.rules], pa.string()).take(rules)
-        spans = pa.record_batch({"kind": kinds, "start": code_points(starts), "end": code_points(ends)})
+        places = {"start": code_points(starts), "end": code_points(ends), "value_start": code_points(values)}
+        spans = pa.record_batch({"kind": kinds, **places})
         return [list_array(np.searchsorted(starts, offsets), spans.to_struct_array())]
 
     def redact(self, mask: bytes, texts: pa.Array) -> Columns:
         data, offsets = _joined(texts)
-        starts, _, ends = self._scan(data)
+        starts, _, ends, values = self._scan(data)
         results, bounds = texts.cast(pa.binary()).to_pylist(), np.searchsorted(starts, offsets)
         for text in np.flatnonzero(np.diff(bounds)):
             own, parts, done = slice(bounds[text], bounds[text + 1]), [], offsets[text]
-            for start, end in zip(starts[own], ends[own]):
+            for start, end in sorted(zip(values[own], ends[own])):
                 if start >= done:
                     parts += [data[done:start], mask]
                 done = max(done, end)
@@ -112,7 +113,7 @@ class Scanner:
         return [pa.array(results, pa.binary()).view(pa.string())]
 
     def _scan(self, data: bytes) -> np.ndarray:
-        """The start, rule and end of every secret, in bytes and in that order."""
+        """The start, rule and end of every match, and where its secret starts, in bytes and in that order."""
         backward = self.combined.states(data[::-1])
         hits = np.flatnonzero((self.combined.accepts != 0).take(backward))[::-1]
         starts, matched = len(data) - 1 - hits, self.combined.accepts[backward[hits]]
@@ -121,9 +122,9 @@ class Scanner:
             for number in range(len(self.rules))
             for span in self._follow(number, data, starts[matched >> number & 1 == 1].tolist())
         ]
-        return np.array(sorted(spans), np.int64).reshape(-1, 3).T
+        return np.array(sorted(spans), np.int64).reshape(-1, 4).T
 
-    def _follow(self, number: int, data: bytes, starts: list[int]) -> Iterator[tuple[int, int, int]]:
+    def _follow(self, number: int, data: bytes, starts: list[int]) -> Iterator[tuple[int, int, int, int]]:
         done = 0
         for start in starts:
             if start < done:
@@ -134,7 +135,7 @@ class Scanner:
                 for end in self.secrets[number].match_ends(data, middle)[-1:]
             )
             if done - secret_start >= max(self.rules[number].min_length, 1):
-                yield secret_start, number, done
+                yield start, number, done, secret_start
 
 
 @lru_cache(maxsize=8)

@@ -33,12 +33,12 @@ PATTERNS = st.recursive(
 
 def plain_spans(text: str | None) -> list[tuple]:
     found = [
-        (match.start(1), number, kind, match.end(1))
+        (match.start(), number, kind, match.end(), match.start(1))
         for number, (kind, pattern, least) in enumerate(BASE_PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
     ]
-    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+    return [(kind, start, end, value) for start, _, kind, end, value in sorted(found)]
 
 
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
@@ -47,7 +47,8 @@ def test_an_automaton_accepts_what_its_pattern_matches(pattern):
     forward, backward = Automaton.compile([pattern]), Automaton.compile([pattern], backward=True)
     for text in (bytes(letters) for length in range(5) for letters in product(b"abc", repeat=length)):
         matches = re.fullmatch(pattern.encode(), text) is not None
-        assert (len(text) in forward.match_ends(text, 0)) == (len(text) in backward.match_ends(text[::-1], 0)) == matches
+        assert (len(text) in forward.match_ends(text, 0)) == matches
+        assert (len(text) in backward.match_ends(text[::-1], 0)) == matches
 
 
 def test_automata_are_minimal():
@@ -63,8 +64,8 @@ def test_unsupported_syntax_is_refused(pattern):
 
 def test_base_spans_in_dense_and_very_long_texts(spark):
     rng = random.Random(1)
-    snippets = ["token", "PassWord", "passwd", "apikey", "API_KEY", "ſecret", *"==::\"' \né\U0001f600", "AKIA", "ABCD1234"]
-    snippets += ["0123456789ab", "0123456789ab", "abcde", "x.y"]
+    snippets = ["token", "PassWord", "passwd", "apikey", "API_KEY", "ſecret", *"==::\"' \né\U0001f600"]
+    snippets += ["AKIA", "ABCD1234", "0123456789ab", "0123456789ab", "abcde", "x.y"]
     texts = ["".join(rng.choices(snippets, k=rng.randrange(300))) for _ in range(500)] + ODD_TEXTS
     texts += ["token=token:abcdefgh", "secret" + " " * 5000 + "=abcdef", "é" * 2_000_000 + "token=" + "f" * 100_000]
     found = by_id(find_secrets(with_clashing_columns(documents(spark, texts)), BASE_RULES), "secrets")
@@ -91,7 +92,7 @@ def test_each_format_is_found_and_masked(spark):
     }
     assert list(samples) == [rule.kind for rule in FORMAT_RULES]
     docs = documents(spark, [f"é {lead}{secret} end" for lead, secret in samples.values()])
-    spans = [[(kind, 2 + len(lead), 2 + len(lead + secret))] for kind, (lead, secret) in samples.items()]
+    spans = [[(kind, 2, 2 + len(lead + secret), 2 + len(lead))] for kind, (lead, secret) in samples.items()]
     assert by_id(find_secrets(docs), "secrets") == dict(enumerate(spans))
     masked = [f"é {lead}* end" for lead, _ in samples.values()]
     assert by_id(redact_secrets(docs, mask="*"), "text") == dict(enumerate(masked))
@@ -109,7 +110,7 @@ def test_digests_of_the_sample_corpus(spark, data_dir):
     expected = []
     for row in pq.read_table(f"{data_dir}/documents.parquet").sort_by("doc_id").to_pylist():
         spans = plain_spans(row["text"])
-        listed = ",".join(":".join(map(str, span)) for span in spans)
+        listed = ",".join(":".join(map(str, span[:3])) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind, _, _ in BASE_PATTERNS)
         expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert sorted(secret_spans(spark, data_dir).collect()) == expected
