@@ -65,8 +65,8 @@ def fit_language_filters(examples: DataFrame, documents_per_language: int = 5000
     """Filters learned from the whole ``text`` and the ``lang`` of ``examples``.
 
     A language with more than ``documents_per_language`` examples is learned from a sample of about that many,
-    drawn by a hash of ``doc_id``. A word counts once in a document. Rows without a text or a language teach
-    nothing, and without any other the filters know no language.
+    drawn by a hash of ``doc_id`` and text. A word counts once in a document. Rows without a text or a language
+    teach nothing, and without any other the filters know no language.
     """
     labelled = examples.select("doc_id", "text", F.col("lang").cast("string")).dropna(subset=["text", "lang"])
     sizes = sorted(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
@@ -76,7 +76,7 @@ def fit_language_filters(examples: DataFrame, documents_per_language: int = 5000
 
     number = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang")).cast("int") - 1
     size = F.get(F.lit([count for _, count in sizes]).cast("array<long>"), number)
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), size) < documents_per_language)
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), size) < documents_per_language)
     partial_counts = map_blocks(
         sample.select("text", number.alias("language")),
         _count_grams,
