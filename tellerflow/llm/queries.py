@@ -118,3 +118,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _held_out() -> Column:
     """A fixed third of the documents, which models don't learn from, so that they can be measured on them."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        near_duplicate_groups,
+        benchmark_contamination,
+        token_file_checksums,
+        repeated_passages,
+        sentence_pieces,
+        toxicity_scores,
+        document_licenses,
+        secret_spans,
+        nearest_embeddings,
+        document_languages,
+    )
+}

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 import tellerflow
 from tellerflow.llm.arrays import slices_by_size
-from tellerflow.session import default_settings
+from tellerflow.session import SKEW_SETTINGS, apply_defaults, default_settings
 from tellerflow.sources.scratch import Snapshot, shared_root
 
 # How much text a kernel sees at once. Texts are never cut, so a longer one makes a longer block.
@@ -27,12 +27,11 @@ BLOCK_BYTES = 1 << 20
 # The most that is broadcast, in measured bytes of rows. Anything larger is joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
 
-_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ARROW_BATCH_BYTES = 4 << 20
+_ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _ARCHIVE_PREFIX = "tellerflow-code"
 
 _STEP_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SKEW_SETTINGS,
     # Nothing reads a step's shuffle files once its result is written, so disk holds one step's at a time.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
@@ -42,8 +41,7 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 
 def prepare_workers(spark: SparkSession) -> None:
     """Ship this library to the executors, once, and keep Arrow batches small unless the session sizes them."""
-    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+    apply_defaults(spark, _ARROW_SETTINGS)
     if any(_ARCHIVE_PREFIX in name for name in spark.sparkContext.listFiles):
         return
     package, content = Path(tellerflow.__file__).parent, io.BytesIO()
@@ -51,10 +49,7 @@ def prepare_workers(spark: SparkSession) -> None:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     target = shared_root(spark) / f"{_ARCHIVE_PREFIX}-{uuid.uuid4().hex}.zip"
-    file_system, path = target.hadoop()
-    stream = file_system.create(path)
-    stream.write(content.getvalue())
-    stream.close()
+    target.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(target.uri)
 
 

@@ -19,7 +19,8 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashing_columns
 from tests.rows import frame, values
 
 # More languages than fit in one byte of a slot. All but the last two share an alphabet.
-ALPHABETS = {**{f"l{number}": "abcdefghiklmnoprstu" for number in range(9)}, "greek": "αβγδεζηθ", "han": "山川日月木火土水"}
+ALPHABETS = {f"l{number}": "abcdefghiklmnoprstu" for number in range(9)}
+ALPHABETS |= {"greek": "αβγδεζηθ", "han": "山川日月木火土水"}
 EXAMPLES = "doc_id long, text string, lang string"
 
 

@@ -6,9 +6,9 @@ import textwrap
 from tellerflow.llm.known_licenses import RIGHTS_RESERVED, TEXTS
 from tellerflow.llm.licenses import find_licenses
 from tellerflow.llm.queries import document_licenses, read_table
+from tests.compare import plan
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashing_columns
 from tests.rows import frame, values
-from tests.test_plans import plan
 
 
 def test_only_the_wording_counts(spark):
@@ -37,7 +37,8 @@ def test_a_catalog_of_ones_own_with_odd_rows(spark):
     docs = documents(spark, [(1, "Use it!"), (1, "Use it!"), (1, "no name"), (None, None)])
     found = find_licenses(docs, frame(spark, "license string, text string", wordings))
     empty, nameless, known = (hashlib.sha256(text).hexdigest() for text in (b"", b"noname", b"useit"))
-    assert values(found, "doc_id", "licenses", "digest") == [(None, [], empty), (1, [], nameless), (1, ["A", "B"], known)]
+    expected = [(None, [], empty), (1, [], nameless), (1, ["A", "B"], known)]
+    assert values(found, "doc_id", "licenses", "digest") == expected
 
 
 def test_every_notice_in_the_sample_corpus_is_found_without_python(spark, data_dir):

@@ -1,6 +1,5 @@
 """The corpus queries against DuckDB and on empty tables, and the pipeline from end to end."""
 
-import inspect
 import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -21,12 +20,6 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, made_up_words, with_cl
 from tests.rows import values
 
 TABLES = ("documents", "benchmark", "labels", "embeddings")
-QUERIES = [
-    member
-    for member in vars(queries).values()
-    if inspect.isfunction(member) and list(inspect.signature(member).parameters)[1:2] == ["data_dir"]
-    if member is not queries.read_table
-]
 
 
 def write_corpus(path: Path, like: str, **tables: list[dict]) -> str:
@@ -48,9 +41,9 @@ def test_matches_sql(spark, data_dir, name):
 
 
 def test_everything_runs_on_empty_tables(spark, data_dir, tmp_path):
-    path = write_corpus(tmp_path, data_dir)
+    path, everything = write_corpus(tmp_path, data_dir), [corpus_pipeline.run, *queries.QUERIES.values()]
     with ThreadPoolExecutor(4) as pool:
-        assert list(pool.map(lambda query: query(spark, path).collect(), [corpus_pipeline.run, *QUERIES])) == [[]] * 11
+        assert list(pool.map(lambda query: query(spark, path).collect(), everything)) == [[]] * 11
 
 
 def test_each_stage_decides_though_executor_data_is_lost_after_every_step(spark, data_dir, tmp_path, monkeypatch):

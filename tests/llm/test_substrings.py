@@ -21,7 +21,8 @@ def plain_removal(rows: list[tuple], window: int) -> dict:
         windows = [tuple(words[at : at + window]) for at in range(len(words) - window + 1)]
         gone = {at + step for at, run in enumerate(windows) if run in earlier for step in range(window)}
         earlier.update(windows)
-        starts, ends = sorted(at for at in gone if at - 1 not in gone), sorted(at + 1 for at in gone if at + 1 not in gone)
+        starts = sorted(at for at in gone if at - 1 not in gone)
+        ends = sorted(at + 1 for at in gone if at + 1 not in gone)
         left = " ".join(word for at, word in enumerate(words) if at not in gone)
         results[doc_id] = len(words), len(gone), list(zip(starts, ends)), left
     return results

@@ -71,7 +71,8 @@ def test_the_trie_finds_every_key_at_every_position(keys, text):
     numbered, data = {key.encode(): number for number, key in enumerate(keys)}, text.encode() + b"\xff"
     matches = DoubleArray.build(numbered).matches(np.frombuffer(data, np.uint8))
     found = {(start, length, value) for length, starts, numbers in matches for start, value in zip(starts, numbers)}
-    assert found == {(at, len(key), n) for key, n in numbered.items() for at in range(len(data)) if data.startswith(key, at)}
+    places = range(len(data))
+    assert found == {(at, len(key), n) for key, n in numbered.items() for at in places if data.startswith(key, at)}
 
 
 def test_odd_rows_keep_their_columns_and_the_library_decodes_them(spark, model, library):
