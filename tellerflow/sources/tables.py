@@ -237,16 +237,17 @@ class ParquetTable:
         tables, partitions = ([part for parts in pending.values() for part in parts] for pending in state)
         root = tables[0] if tables else self.folder
         if not partitions:
-            return self._scan(root, [] if root.is_empty() else [root])
+            return self._scan([] if root.is_empty() else [root])
         replaced = {part.name for part in partitions}
         kept = [part for part in root.children() if part.name not in replaced and not is_hidden(part.name)]
-        return self._scan(root, kept).unionByName(self._scan(partitions[0].parent, partitions))
+        waiting = self._scan(partitions, basePath=partitions[0].parent.path)
+        return self._scan(kept, basePath=root.path).unionByName(waiting)
 
-    def _scan(self, root: Folder, folders: Sequence[Folder]) -> DataFrame:
+    def _scan(self, folders: Sequence[Folder], **options: str) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self._stored_schema)
         # Spark takes two reads of one path for the same rows, even with an append in between.
-        reader = self.spark.read.schema(self._stored_schema).options(basePath=root.path, listing=uuid.uuid4().hex)
+        reader = self.spark.read.schema(self._stored_schema).options(listing=uuid.uuid4().hex, **options)
         return reader.parquet(*(folder.path for folder in folders))
 
     @property
