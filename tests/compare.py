@@ -9,16 +9,13 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from tellerflow.sources.dataset import TABLE_SCHEMAS
-
 
 def run_sql(data_dir: str, sql: str):
     """The Arrow result of ``sql`` over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
