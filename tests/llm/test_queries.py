@@ -4,7 +4,6 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +13,7 @@ from tellerflow.catalog import sql_of
 from tellerflow.llm import queries, runtime
 from tellerflow.llm.tokenizing import vocabulary_file
 from tellerflow.llm.unigram import PieceModel, decode_pieces
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql
 from tests.failures import lose_executor_data
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, made_up_words, with_clashing_columns
 from tests.rows import values
@@ -31,13 +30,7 @@ def write_corpus(path: Path, like: str, **tables: list[dict]) -> str:
 
 @pytest.mark.parametrize("name", ["near_duplicate_groups", "benchmark_contamination", "repeated_passages"])
 def test_matches_sql(spark, data_dir, name):
-    with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        expected = connection.sql(sql_of(name)).to_arrow_table()
-    result = getattr(queries, name)(spark, data_dir)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+    assert_matches_sql(queries.QUERIES[name](spark, data_dir), data_dir, sql_of(name))
 
 
 def test_everything_runs_on_empty_tables(spark, data_dir, tmp_path):
