@@ -133,4 +133,5 @@ class Buckets:
 
 
 def _opened(group: pa.RecordBatch) -> Entries:
-    return Entries.concat(map(Entries.unpack, text_bytes(group["packet"])))
+    """Packets arrive in any order. Sorted, they make a repeated task send just what its first attempt sent."""
+    return Entries.concat(map(Entries.unpack, sorted(text_bytes(group["packet"]))))

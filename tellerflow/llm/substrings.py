@@ -81,7 +81,9 @@ class _Search:
             found, _ = match(bucket)
             return self.buckets.send(found._replace(bucket=self.buckets.of(mix(found.doc)), key=found.key & 0))
 
-        asked = map_blocks(docs, lambda block: self.buckets.send(entries(block), match), PACKETS, BUCKET_BYTES)
+        # Where an entry goes depends on its block, so a task that is repeated must cut the same blocks.
+        ordered = docs.sortWithinPartitions("doc_id")
+        asked = map_blocks(ordered, lambda block: self.buckets.send(entries(block), match), PACKETS, BUCKET_BYTES)
         replies = self.buckets.receive(asked, reply, PACKETS, match)
         stretches = self.buckets.receive(replies, lambda found: _stretches(found, reach), _STRETCHES)
         return Step(stretches, "stretches", 40 + 8 * F.size("firsts"))
