@@ -29,7 +29,7 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
 }
 
-_LINE_START = r"(?m)^[^\p{L}\p{N}\n(©]*+"
+_LINE_START = r"(?md)^[^\p{L}\p{N}\n(©]*+"
 _COPYRIGHT = r"(?:copyright\h*+(?:\(c\)|[©\d<\[{:])|©|\(c\)\h*+\d).*+(?:\R[^\p{L}\p{N}\n]*+all rights reserved)?"
 _LIST_MARKER = r"\(?(?:\d{1,2}|[a-h])[.)](?=\h)"
 _BLANK_LINE = r"\n\h*+\r?\n"

@@ -26,6 +26,7 @@ def test_only_the_wording_counts(spark):
         mit.replace("free of charge", "for a fee"): ([], False),
         mit + "\nThe Software shall be used for good.": ([], False),
         "Not released under the MIT License.": ([], False),
+        "\r" * 500_000: ([], False),
         **dict.fromkeys(ODD_TEXTS, ([], False)),
     }
     found = by_id(find_licenses(with_clashing_columns(documents(spark, list(cases)))), "licenses", "is_license")
