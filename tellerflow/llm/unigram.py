@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tellerflow.llm.arrays import list_array, offsets_of, slices_by_size
+from tellerflow.llm.arrays import list_array, offsets_of
 from tellerflow.llm.double_array import DoubleArray
 from tellerflow.llm.runtime import Columns, with_computed
 from tellerflow.llm.tokenizing import encode_by_parts
@@ -32,7 +32,8 @@ SCORE_UNIT = 2.0**-20
 # Never occurs in UTF-8, so no piece holds it.
 _SEPARATOR = b"\xff"
 _LENGTH_BITS = 10
-_LATTICE_BYTES = 1 << 17
+_LENGTH_MASK = 2**_LENGTH_BITS - 1
+_LATTICE_BYTES = 1 << 16
 _BLOCK_BYTES = 2 << 20
 
 
@@ -76,6 +77,7 @@ class PieceModel:
     opens_word: np.ndarray
     byte_ids: np.ndarray
     unknown_id: int
+    longest_piece: int
     spans_words: bool
 
     @classmethod
@@ -115,12 +117,13 @@ class PieceModel:
             opens_word=opens_word,
             byte_ids=byte_ids,
             unknown_id=source.unk_id(),
+            longest_piece=max(map(len, pieces)),
             spans_words=any(re.search(rb"[^ ] ", piece) for piece in pieces),
         )
 
     def encode(self, texts: pa.Array) -> Columns:
         marked = [b" " + text if text else text for text in text_bytes(texts)]
-        ids = encode_by_parts(marked, self._word_starts, self._segment_all)
+        ids = encode_by_parts(marked, self._word_starts, self._segment)
         return [pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())]
 
     def decode(self, lists: pa.ListArray) -> Columns:
@@ -136,17 +139,18 @@ class PieceModel:
         space = np.frombuffer(b" " + data, np.uint8) == ord(" ")
         return space[1:] & ~space[:-1] & (not self.spans_words)
 
-    def _segment_all(self, words: list[bytes]) -> pa.ListArray:
-        parts = slices_by_size(np.fromiter(map(len, words), np.int64, len(words)), _LATTICE_BYTES)
-        return pa.chunked_array([self._segment(words[part]) for part in parts], pa.list_(pa.int32())).combine_chunks()
-
     def _segment(self, words: list[bytes]) -> pa.ListArray:
-        data = np.frombuffer(_SEPARATOR.join([*words, b""]), np.uint8)
-        starts, lengths, ids = self._lattice(data)
-        path = _best_path(starts, lengths, self.scores[ids], len(data))
-        separators = np.cumsum([len(word) + 1 for word in words]) - 1
-        ends = np.searchsorted(starts[path], separators)
-        return list_array(np.append(0, ends - np.arange(len(words))), ids[np.delete(path, ends)])
+        """The lattice is built a stretch at a time, so even one endless word needs little memory."""
+        data = _SEPARATOR.join([*words, b""])
+        paths = _BestPaths(len(data))
+        for first in range(0, len(data), _LATTICE_BYTES):
+            last, origin = min(first + _LATTICE_BYTES, len(data)), max(first - self.longest_piece, 0)
+            context = np.frombuffer(data[origin : last + self.longest_piece] + _SEPARATOR, np.uint8)
+            starts, lengths, ids = self._lattice(context)
+            paths.advance(first, last, starts + origin, lengths, ids, self.scores[ids])
+        ends = paths.piece_ends()
+        ends = ends[np.frombuffer(data, np.uint8)[ends - 1] != _SEPARATOR[0]]
+        return list_array(np.searchsorted(ends, offsets_of([len(word) + 1 for word in words])), paths.last_piece[ends])
 
     def _lattice(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, length and id of every piece in ``data``, and of a byte piece for each byte that is none."""
@@ -157,32 +161,43 @@ class PieceModel:
         return np.concatenate(starts), np.repeat(lengths, [len(part) for part in ids]), np.concatenate(ids)
 
 
-def _best_path(starts: np.ndarray, lengths: np.ndarray, scores: np.ndarray, size: int) -> np.ndarray:
-    """The edges of the best path through ``size`` bytes, in order.
+class _BestPaths:
+    """Viterbi's table: for the place after each byte, the score and the last piece of the best path to it.
 
-    The lattice falls into lanes at the places that no edge crosses, and all lanes advance together, byte by byte.
+    The lattice falls into lanes at the places that no piece crosses, and all lanes advance together, byte by byte.
+    A score's low bits hold the length of that last piece, so the greatest also settles a tie.
     """
-    lasts, reach = starts + lengths - 1, np.zeros(size, np.int64)
-    np.maximum.at(reach, starts, lasts)
-    lane_ends = np.flatnonzero(np.maximum.accumulate(reach) == np.arange(size))
-    lane_sizes = np.diff(lane_ends, prepend=-1)
-    depth = np.arange(size) - np.repeat(lane_ends + 1 - lane_sizes, lane_sizes)
-
-    steps = depth[lasts]
-    order = steps.astype(np.min_scalar_type(steps.max())).argsort(kind="stable")
-    # The extra slot holds the score of the empty path, with which every lane starts.
-    before = np.where(depth[starts] > 0, starts - 1, size)
-    sources, targets, gains = before[order], lasts[order], (scores << _LENGTH_BITS | lengths)[order]
-    best = np.append(np.full(size, np.iinfo(np.int64).min), 0)
-    for first, end in pairwise(offsets_of(np.bincount(steps)).tolist()):
-        np.maximum.at(best, targets[first:end], (best[sources[first:end]] & -(1 << _LENGTH_BITS)) + gains[first:end])
-    won = (best[sources] & -(1 << _LENGTH_BITS)) + gains == best[targets]
-    arrival = np.empty(size, np.int64)
-    arrival[targets[won]] = order[won]
-
-    taken, at = np.zeros(size, bool), lane_ends
-    while len(at):
-        taken[at] = True
-        at = before[arrival[at]]
-        at = at[at < size]
-    return arrival[taken]
+
+    def __init__(self, size: int) -> None:
+        self.last_piece = np.zeros(size + 1, np.int32)
+        self._best = np.full(size + 1, np.iinfo(np.int64).min)
+        self._is_uncrossed = np.zeros(size + 1, bool)
+        self._best[0], self._is_uncrossed[0] = 0, True
+
+    def advance(self, first: int, last: int, starts, lengths, ids, scores) -> None:
+        """Settle the places after ``first`` up to ``last``, given all pieces that end at them or cross them."""
+        ends, places = starts + lengths, np.arange(first + 1, last + 1)
+        reach = np.zeros(len(places) + 1, np.int64)
+        np.maximum.at(reach, (starts - first).clip(0, len(places)), ends)
+        self._is_uncrossed[places] = np.maximum.accumulate(reach[:-1]) == places
+        lane_start = np.maximum.accumulate(np.where(self._is_uncrossed[first:last], places - 1, first))
+
+        edges = np.flatnonzero((ends > first) & (ends <= last))
+        steps = (places - lane_start)[ends[edges] - first - 1]
+        edges = edges[steps.astype(np.min_scalar_type(steps.max())).argsort(kind="stable")]
+        # Every lane starts from the empty path, which place 0 holds.
+        sources, targets = np.where(self._is_uncrossed[starts[edges]], 0, starts[edges]), ends[edges]
+        best, gains = self._best, scores[edges] << _LENGTH_BITS | lengths[edges]
+        for step in starmap(slice, pairwise(np.bincount(steps).cumsum().tolist())):
+            np.maximum.at(best, targets[step], (best[sources[step]] & ~_LENGTH_MASK) + gains[step])
+        won = (best[sources] & ~_LENGTH_MASK) + gains == best[targets]
+        self.last_piece[targets[won]] = ids[edges[won]]
+
+    def piece_ends(self) -> np.ndarray:
+        """The places at which a piece of the best path ends, traced back from the end of every lane."""
+        taken, at = np.zeros(len(self._best), bool), np.flatnonzero(self._is_uncrossed)[1:]
+        while len(at):
+            taken[at] = True
+            at = at - (self._best[at] & _LENGTH_MASK)
+            at = at[~self._is_uncrossed[at]]
+        return np.flatnonzero(taken)

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from tellerflow.llm import unigram
 from tellerflow.llm.double_array import DoubleArray
 from tellerflow.llm.queries import PIECE_MODEL, sentence_pieces
 from tellerflow.llm.tokenizing import vocabulary_file
@@ -47,7 +48,8 @@ def unigram_file(scores: dict[str, float]) -> bytes:
 
 
 @pytest.mark.parametrize("extra", [{}, {f"of{MARKER}the": -1.5, f"e{MARKER}": -2.25}])
-def test_ids_equal_those_of_the_library_for_a_unigram_model(model, library, data_dir, tmp_path, extra):
+def test_ids_equal_those_of_the_library_for_a_unigram_model(model, library, data_dir, tmp_path, monkeypatch, extra):
+    monkeypatch.setattr(unigram, "_LATTICE_BYTES", 997)
     # Quarters add up exactly in the library's single precision, and make many ties.
     numbers = range(259, library.get_piece_size())
     scores = {library.id_to_piece(number): round(model.scores[number] * SCORE_UNIT * 4) / 4 for number in numbers}
