@@ -51,7 +51,7 @@ FORMAT_RULES = (
     Rule("stripe", r"[rs]k_live_[A-Za-z0-9_]+", 28),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
     Rule("bearer", r"[A-Za-z0-9+/_.=-]+", 20, r"(?i:authorization: *bearer) +"),
-    Rule("url_password", r"[^\s/:@]+@", 4, r"://[^\s/:@]+:"),
+    Rule("url_password", r"[^\s/:@]+@", 4, r"[a-z]+://[^\s/:@]+:"),
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----)?"),
 )
 
