@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tellerflow.schemas import LONG, MESSAGES, layout
 from tellerflow.sources.batching import Batching
 from tellerflow.sources.feeds import Feed, follow_folder
-from tellerflow.sources.folders import Folder
+from tellerflow.sources.folders import Folder, is_hidden
 from tellerflow.sources.journal import Journal
 from tellerflow.sources.scratch import counted
 
@@ -60,28 +60,33 @@ class FolderTopic:
 
         The next free offset is saved before a delivery appears, so a stop in between only leaves a gap.
         """
-        offsets = Journal(self.folder / "_offsets")
-        entry = offsets.newest()
-        next_offset = offsets.get(entry) if entry >= 0 else self._first_free_offset()
         if "msg_offset" not in messages.columns:
-            messages = self._with_positions(messages, next_offset)
+            messages = self._with_positions(messages)
         observed, observation = counted(messages.select(MESSAGES.fieldNames()), F.max("msg_offset").alias("last"))
 
         def save_offset() -> None:
-            offsets.put(entry + 1, max(next_offset, (observation.get["last"] or 0) + 1))
+            self._offsets.put(self._offsets.newest() + 1, max(self._free_offset(), (observation.get["last"] or 0) + 1))
 
         self.folder.publish_once(delivery, observed, once_written=save_offset)
 
-    def _first_free_offset(self) -> int:
-        """Only the first publisher to a folder that something else has filled needs to read it."""
-        return 0 if self.folder.is_empty() else self.read().agg(F.zeroifnull(F.max("msg_offset") + 1)).first()[0]
+    @property
+    def _offsets(self) -> Journal:
+        return Journal(self.folder / "_offsets")
 
-    def _with_positions(self, messages: DataFrame, next_offset: int) -> DataFrame:
+    def _free_offset(self) -> int:
+        """Only the first publisher to a folder that something else has filled needs to read its messages."""
+        if (entry := self._offsets.newest()) >= 0:
+            return self._offsets.get(entry)
+        if all(is_hidden(child.name) for child in self.folder.children()):
+            return 0
+        return self.read().agg(F.zeroifnull(F.max("msg_offset") + 1)).first()[0]
+
+    def _with_positions(self, messages: DataFrame) -> DataFrame:
         """One partition per key, and offsets beyond all earlier ones, with gaps. Needs no shuffle."""
         return messages.withColumns(
             {
                 "msg_partition": F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)),
-                "msg_offset": F.monotonically_increasing_id() + next_offset,
+                "msg_offset": F.monotonically_increasing_id() + self._free_offset(),
                 "received_at": F.current_timestamp(),
             }
         )
