@@ -19,6 +19,9 @@ from tellerflow.sources.batching import DRAIN, Batching, stream_folder
 from tellerflow.sources.folders import Folder, read_files
 from tellerflow.sources.journal import Journal
 
+# The plan of a batch without a bound, which holds whole deliveries anyway.
+_AS_OFFERED = {"files": None, "reached": 0, "ahead": {}}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -39,15 +42,17 @@ def follow_folder(folder: Folder, schema: StructType, consumer: Folder, batching
     journal = Journal(consumer / "deliveries")
     origin = {"_file": F.col("_metadata.file_path"), "_written": F.unix_millis("_metadata.file_modification_time")}
 
+    def planned(batch: DataFrame, previous: dict) -> dict:
+        if batching.max_files is None and not previous["ahead"]:
+            return _AS_OFFERED
+        offered = {unquote(file): written for file, written in batch.select(*origin).distinct().collect()}
+        return _whole_deliveries(folder, offered, previous["ahead"], previous["reached"])
+
     def rows(batch: DataFrame, batch_id: int) -> DataFrame:
-        plan, previous = journal.get(batch_id), journal.get(batch_id - 1) or {"ahead": {}, "reached": 0}
-        if plan is None and batching.max_files is None and not previous["ahead"]:
-            return batch.drop(*origin)
-        if plan is None:
-            offered = {unquote(file): written for file, written in batch.select(*origin).distinct().collect()}
-            plan = _whole_deliveries(folder, offered, previous["ahead"], previous["reached"])
+        if (plan := journal.get(batch_id)) is None:
+            plan = planned(batch, journal.get(batch_id - 1) or _AS_OFFERED)
             journal.put(batch_id, plan)
-        return read_files(batch.sparkSession, plan["files"], schema)
+        return batch.drop(*origin) if plan == _AS_OFFERED else read_files(batch.sparkSession, plan["files"], schema)
 
     return Feed(stream_folder(folder, schema, batching).withColumns(origin), rows)
 

@@ -57,6 +57,9 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """The rows that the table holds."""
 
+    def written(self) -> DataFrame:
+        """The rows that were added to the table itself, with their month if it has months."""
+
     def parts(self) -> list[str]:
         """Names for the committed rows. A row that is committed later belongs to a name not listed before."""
 
