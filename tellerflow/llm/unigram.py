@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tellerflow.llm.arrays import list_array, offsets_of
 from tellerflow.llm.double_array import DoubleArray
-from tellerflow.llm.runtime import Columns, with_computed
+from tellerflow.llm.runtime import Columns, ids_and_texts, with_computed
 from tellerflow.llm.tokenizing import encode_by_parts
 from tellerflow.llm.words import text_bytes
 
@@ -60,11 +60,12 @@ def decode_pieces(rows: DataFrame, model: PieceModel, ids: str = "piece_ids", ou
 
 
 def checked_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Each row's ``doc_id``, ``piece_ids`` and ``n_tokens``, and in ``round_trip`` whether they decode to its text."""
-    decoded = decode_pieces(encode_pieces(docs.select("doc_id", "text"), model), model, output="decoded")
-    n_tokens = F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long")
-    round_trip = F.col("decoded").eqNullSafe(F.col("text"))
-    return decoded.select("doc_id", "piece_ids", n_tokens.alias("n_tokens"), round_trip.alias("round_trip"))
+    """Each row's ``doc_id``, ``piece_ids`` and ``n_tokens``, and in ``round_trip`` whether they decode to its text.
+
+    This is ``encode_pieces`` and then ``decode_pieces``, in one Python worker per task instead of two.
+    """
+    ddl = "piece_ids array<int>, n_tokens long, round_trip boolean"
+    return with_computed(ids_and_texts(docs), ["text"], model.encode_and_check, ddl, _BLOCK_BYTES).drop("text")
 
 
 @dataclass(frozen=True)
@@ -135,6 +136,11 @@ class PieceModel:
         marked = pa.array(marked, mask=lists.is_null().to_numpy(zero_copy_only=False))
         return [pc.if_else(marked, pc.binary_replace_slice(spelled, 0, 1, b""), spelled)]
 
+    def encode_and_check(self, texts: pa.Array) -> Columns:
+        (ids,) = self.encode(texts)
+        (decoded,) = self.decode(ids)
+        return ids, ids.value_lengths().fill_null(0), pc.equal(decoded, texts.cast(pa.binary())).fill_null(True)
+
     def _word_starts(self, data: bytes) -> np.ndarray:
         space = np.frombuffer(b" " + data, np.uint8) == ord(" ")
         return space[1:] & ~space[:-1] & (not self.spans_words)
