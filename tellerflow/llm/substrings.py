@@ -6,7 +6,7 @@ the document that it repeats.
 1. Probe. The blocks are the index, and every rolling run of that length probes it. Short hashes are enough, since
    a false hit only costs a little work in the next step.
 2. Extend. On both sides of a hit, the anchor grows into each of the windows that contain it. Where a window of the
-   probe equals one of the reference, the repeat reaches that far. Windows are grouped and never paired, so an
+   probe equals one around the block, the repeat reaches that far. Windows are grouped and never paired, so an
    anchor that a million documents have costs a million entries.
 3. Cut. Overlapping windows join into maximal exact repeats, which are taken out of the text.
 """
