@@ -167,7 +167,7 @@ class ParquetTable:
         if key is not None:
             keys = rows.where(F.col(key).isNotNull()).select(F.hex(key)).limit(MAX_LISTED_KEYS + 1)
             if len(listed := keys.toArrow()[0]) <= MAX_LISTED_KEYS:
-                values = ", ".join(f"string(X'{value}')" for value in listed.to_pylist())
+                values = ", ".join(f"CAST(X'{value}' AS STRING)" for value in listed.to_pylist())
                 return written.where(f"`{key}` IN ({values})" if values else F.lit(False))
         return narrowed_to(written, rows, self.spec.key)
 
