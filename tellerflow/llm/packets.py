@@ -8,8 +8,7 @@ to stay large, it groups them in several rounds, like the passes of a radix sort
 from __future__ import annotations
 
 import math
-import struct
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,17 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerflow.llm.arrays import mix, runs
+from tellerflow.llm.arrays import binary_array, mix, offsets_of, ranges, runs
 from tellerflow.llm.runtime import Columns, map_groups
 from tellerflow.llm.words import text_bytes
 
 PACKETS = "address long, packet binary"
 
-# The most packets that one block of entries is split into.
-MAX_FAN_OUT = 1024
+# The most packets that one block of entries is split into. Two rounds then reach 67 million buckets.
+MAX_FAN_OUT = 8192
 
-_COUNT = struct.Struct("<I")
-_COLUMN = struct.Struct("<qB")
+_HEADER = np.dtype([("count", "<i4"), ("least", "<i8", 4), ("width", "u1", 4)])
+_PLANE_UNITS = 256 ** np.arange(8, dtype=np.uint64)
 
 
 class Entries(NamedTuple):
@@ -52,30 +51,52 @@ class Entries(NamedTuple):
         order = identity.argsort()
         return self.take(order), *runs(identity[order])
 
-    def pack(self) -> bytes:
-        """Each column as its least value, and as many byte planes of the differences as they need."""
-        parts = [_COUNT.pack(len(self.key))]
-        for column in self:
-            least = column.min()
-            width = ((int(column.max()) - int(least)).bit_length() + 7) // 8
-            planes = (column - least).astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T[:width]
-            parts += [_COLUMN.pack(least, width), planes.tobytes()]
-        return b"".join(parts)
+    def pack(self, sizes: np.ndarray) -> pa.Array:
+        """A packet for each stretch of ``sizes`` entries.
+
+        It has each column as its least value, and as many byte planes of the differences as they need.
+        """
+        starts, headers, differences = offsets_of(sizes)[:-1], np.zeros(len(sizes), _HEADER), []
+        headers["count"] = sizes
+        for number, column in enumerate(self):
+            headers["least"][:, number] = least = np.minimum.reduceat(column, starts)
+            differences.append((column - np.repeat(least, sizes)).astype("<u8"))
+            greatest = np.maximum.reduceat(differences[-1], starts)
+            headers["width"][:, number] = np.searchsorted(_PLANE_UNITS, greatest, "right")
+        offsets = offsets_of(_HEADER.itemsize + sizes * headers["width"].sum(axis=1, dtype=np.int64))
+        data = np.empty(offsets[-1], np.uint8)
+        data[_header_places(offsets)] = headers.view(np.uint8)
+        for number, plane, present, places in _planes(headers, offsets):
+            data[places] = differences[number].view(np.uint8)[plane::8][present]
+        return binary_array(offsets, data)
 
     @classmethod
-    def unpack(cls, packet: bytes) -> Entries:
-        (count,), at, columns = _COUNT.unpack_from(packet), _COUNT.size, []
-        for _ in cls._fields:
-            least, width = _COLUMN.unpack_from(packet, at)
-            at += _COLUMN.size
-            column = np.zeros(count, "<i8")
-            for plane in range(width):
-                column.view(np.uint8)[plane::8] = np.frombuffer(packet, np.uint8, count, at)
-                at += count
-            columns.append(column + least)
+    def unpack(cls, packets: Sequence[bytes]) -> Entries:
+        """The entries of all ``packets``, end to end."""
+        data, offsets = np.frombuffer(b"".join(packets), np.uint8), offsets_of(list(map(len, packets)))
+        headers = data[_header_places(offsets)].view(_HEADER)
+        columns = np.zeros((len(cls._fields), headers["count"].sum()), "<i8")
+        for number, plane, present, places in _planes(headers, offsets):
+            columns[number].view(np.uint8)[plane::8][present] = data.take(places)
+        columns += np.repeat(headers["least"].T, headers["count"], axis=1)
         return cls(*columns)
 
 
+def _header_places(offsets: np.ndarray) -> np.ndarray:
+    return (offsets[:-1, None] + np.arange(_HEADER.itemsize)).ravel()
+
+
+def _planes(headers: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, np.ndarray | slice, np.ndarray]]:
+    """Each column's number and byte plane, the entries whose packets have that plane, and its places in those."""
+    counts, starts = headers["count"].astype(np.int64), offsets[:-1] + _HEADER.itemsize
+    for number, widths in enumerate(headers["width"].T):
+        for plane in range(widths.max(initial=0)):
+            has_plane = widths > plane
+            present = slice(None) if has_plane.all() else np.repeat(has_plane, counts)
+            yield number, plane, present, ranges(starts, counts * has_plane)
+            starts = starts + counts * has_plane
+
+
 # A combiner returns the entries that are settled already, and those that must still meet the rest of their group.
 Combiner = Callable[[Entries], tuple[Entries, Entries]]
 
@@ -129,9 +150,9 @@ class Buckets:
         order = (address % self.fan_out).astype(np.uint16).argsort(kind="stable")
         entries, address = entries.take(order), address[order]
         starts, sizes = runs(address)
-        return address[starts], [entries.take(slice(start, end)).pack() for start, end in zip(starts, starts + sizes)]
+        return address[starts], entries.pack(sizes)
 
 
 def _opened(group: pa.RecordBatch) -> Entries:
     """Packets arrive in any order. Sorted, they make a repeated task send just what its first attempt sent."""
-    return Entries.concat(map(Entries.unpack, sorted(text_bytes(group["packet"]))))
+    return Entries.unpack(sorted(text_bytes(group["packet"])))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tellerflow.llm import runtime
-from tellerflow.llm.packets import Buckets, Entries
+from tellerflow.llm.packets import MAX_FAN_OUT, Buckets, Entries
 from tellerflow.llm.runtime import Step, with_computed
 from tellerflow.llm.words import ALPHANUMERIC, NOT_SPACE, Words
 from tellerflow.session import default_settings
@@ -39,16 +39,18 @@ def test_every_byte_of_a_word_counts_in_its_hash():
 
 
 @EXAMPLES
-@given(st.lists(st.tuples(*[st.integers(-(2**63), 2**63 - 1)] * 4), min_size=1, max_size=9))
-def test_a_packet_holds_any_integers(rows):
-    entries = Entries(*np.array(rows, np.int64).T)
-    assert np.array_equal(Entries.unpack(entries.pack()), entries)
+@given(st.lists(st.lists(st.tuples(*[st.integers(-(2**63), 2**63 - 1)] * 4), min_size=1, max_size=9), max_size=4))
+def test_packets_hold_any_integers_together_and_alone(stretches):
+    entries = Entries(*np.array(sum(stretches, []), np.int64).reshape(-1, 4).T)
+    packets = entries.pack(np.array([len(rows) for rows in stretches], np.int64)).to_pylist()
+    assert np.array_equal(Entries.unpack(packets), entries)
+    assert [list(zip(*Entries.unpack([packet]))) for packet in packets] == stretches
 
 
 def test_any_number_of_buckets_is_reached_with_a_bounded_fan_out():
-    for count in (1, 2, 1024, 1025, 25_000_000):
+    for count, rounds in ((1, 1), (2, 1), (1025, 1), (8192, 1), (8193, 2), (25_000_000, 2), (10**9, 3)):
         buckets = Buckets.at_least(count)
-        assert count <= buckets.count < 1.1 * count and buckets.fan_out <= 1024
+        assert count <= buckets.count < 1.1 * count and buckets.fan_out <= MAX_FAN_OUT and buckets.rounds == rounds
 
 
 def test_only_measured_small_results_are_broadcast(spark, monkeypatch):

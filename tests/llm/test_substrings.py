@@ -62,14 +62,14 @@ def test_a_text_of_one_repeated_word_fills_all_buckets_evenly():
     search = substrings._Search(13, Buckets.at_least(50))
     docs = pa.record_batch({"doc_id": range(100), "text": ["was " * 500] * 100})
     _, sent = search.buckets.send(search.probes(docs), substrings._match_blocks)
-    sizes = [len(Entries.unpack(packet).key) for packet in sent]
+    sizes = [len(Entries.unpack([packet]).key) for packet in sent.to_pylist()]
     assert len(sizes) == 50 and max(sizes) < 1.2 * np.mean(sizes)
 
 
 def test_a_repeated_task_forwards_the_same_packets_in_whatever_order_they_came():
     search = substrings._Search(13, Buckets(1, 1))
     blocks = [pa.record_batch({"doc_id": [number], "text": [" ".join("abcdefghijklmnop")]}) for number in range(5)]
-    sent = [search.buckets.send(search.probes(block))[1][0] for block in blocks]
+    sent = [search.buckets.send(search.probes(block))[1][0].as_py() for block in blocks]
     first, second = (
         Buckets(3, 1).send(packets._opened(pa.record_batch({"packet": arrived})), substrings._match_blocks)[1]
         for arrived in (sent, sent[::-1])
