@@ -3,13 +3,15 @@
 A window's fingerprint is the least hash of its k-grams, where k is half its length. Neighbouring windows mostly
 pick the same k-gram, so a text has few fingerprints, and yet texts that share a window always share one.
 Fingerprints of documents and items are joined; each hit is then extended to the windows that picked it, and those
-are compared word by word. Both steps are equi-joins, so a phrase that many items and documents use pairs none up.
+are compared word by word. Both steps join on a unique key, so a phrase that many items and documents use pairs
+none up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,32 +43,70 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     repeated or its id is null. Items that share an id are listed once, and one without an id hits words but is
     not listed. An empty benchmark hits nothing. Other columns are ignored.
     """
-    items = Step(_winnowed(benchmark.select("item_id", "text"), partial(_winnow_items, window)), "items")
-    picks = items.rows.select("item_id", F.inline("picks"))
-    phrases = _extended(picks, "item_id").select("phrase", "item_id").distinct()
-    known = Step(phrases, "windows", F.octet_length("phrase"))
-    fingerprints = Step(picks.select("fingerprint", "length").distinct(), "fingerprints")
-    lengths = sorted(row.length for row in fingerprints.rows.select("length").distinct().collect())
-
-    keyed = ids_and_texts(docs).select(row_key().alias("row"), "text")
-    scanned = Step(_winnowed(keyed, partial(_winnow_documents, lengths, _screen(fingerprints))), "winnowed")
-    probes = scanned.rows.select("row", F.inline("picks"))
-    hits = probes.join(fingerprints.lookup, ["fingerprint", "length"], "left_semi")
-    occurrences = _extended(hits, "row").join(known.lookup, "phrase")
-    found = Step(_per_document(occurrences), "contamination", 64 + 32 * (F.size("spans") + F.size("item_ids")))
-    clear(items, known, fingerprints)
+    index = _Index.of(benchmark, window)
+    scanned = index.scan(docs)
+    payload = 128 + 32 * F.size("spans") + 56 * F.size("rosters")
+    found = Step(_per_document(index.occurrences(scanned)), "contamination", payload)
+    lists = Step(index.item_lists(found.rows), "item-lists", 64 + 32 * F.size("item_ids"))
+    clear(*index)
 
     spans, item_ids = F.coalesce("spans", F.array()), F.coalesce("item_ids", F.array())
     n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return scanned.rows.join(found.lookup, "row", "left").select(
+    joined = scanned.rows.join(found.lookup, "row", "left").join(lists.lookup, "item_list", "left")
+    return joined.select(
         "row.doc_id", "n_words", n_hit.alias("n_hit"), item_ids.alias("item_ids"), spans.alias("spans"), "row.text_hash"
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``docs`` in which ``find_contamination`` hits no word, with all their columns."""
-    hit = find_contamination(docs, benchmark, window).where(F.col("n_hit") > 0)
-    return lacking(docs, row_key(), Step(hit.select(F.struct("doc_id", "text_hash").alias("row")), "contaminated", 24))
+    index = _Index.of(benchmark, window)
+    scanned = index.scan(docs)
+    contaminated = Step(index.occurrences(scanned).select("row").distinct(), "contaminated", 24)
+    clear(*index, scanned)
+    return lacking(docs, row_key(), contaminated)
+
+
+class _Index(NamedTuple):
+    """A benchmark's ``fingerprints``, its distinct ``windows``, and the ``holders`` of each window.
+
+    A window's roster names the set of items that hold it, by 128 bits. All windows of a preamble that thousands of
+    items share have one roster, so documents meet rosters, and only each distinct set of those meets the items.
+    """
+
+    fingerprints: Step
+    windows: Step
+    holders: Step
+
+    @classmethod
+    def of(cls, benchmark: DataFrame, window: int) -> _Index:
+        items = Step(_winnowed(benchmark.select("item_id", "text"), partial(_winnow_items, window)), "items")
+        picks = items.rows.select("item_id", F.inline("picks"))
+        fingerprints = Step(picks.select("fingerprint", "length").distinct(), "fingerprints")
+        holders = Step(_extended(picks, "item_id").select("phrase", "item_id").distinct(), "holders")
+        roster = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(half), "item_id")) for half in range(2)))
+        windows = holders.rows.groupBy("phrase").agg(roster.alias("roster"))
+        items.clear()
+        return cls(fingerprints, Step(windows, "windows", F.octet_length("phrase") + F.length("roster")), holders)
+
+    def scan(self, docs: DataFrame) -> Step:
+        """Each ``row`` with its ``n_words``, and the ``picks`` whose fingerprint the benchmark may have."""
+        lengths = sorted(row.length for row in self.fingerprints.rows.select("length").distinct().collect())
+        keyed = ids_and_texts(docs).select(row_key().alias("row"), "text")
+        return Step(_winnowed(keyed, partial(_winnow_documents, lengths, _screen(self.fingerprints))), "winnowed")
+
+    def occurrences(self, scanned: Step) -> DataFrame:
+        """One row for each place where a document has a window, however many items hold it."""
+        probes = scanned.rows.select("row", F.inline("picks"))
+        hits = probes.join(self.fingerprints.lookup, ["fingerprint", "length"], "left_semi")
+        return _extended(hits, "row").join(self.windows.lookup, "phrase")
+
+    def item_lists(self, found: DataFrame) -> DataFrame:
+        """The ``item_ids`` of each distinct ``item_list``. Any one window of a roster tells its items."""
+        examples = self.windows.rows.groupBy("roster").agg(F.min("phrase").alias("phrase"))
+        wanted = found.select("item_list", F.explode("rosters").alias("roster")).distinct()
+        members = wanted.join(examples.join(self.holders.rows, "phrase"), "roster")
+        return members.groupBy("item_list").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
 def _winnowed(rows: DataFrame, kernel) -> DataFrame:
@@ -90,12 +130,13 @@ def _extended(picks: DataFrame, owner: str) -> DataFrame:
 def _per_document(occurrences: DataFrame) -> DataFrame:
     """With starts and ends sorted apart, a span ends wherever the next start lies beyond the last end."""
     gathered = occurrences.groupBy("row").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.collect_set(F.struct("start", "end")).alias("hits")
+        F.sort_array(F.collect_set("roster")).alias("rosters"), F.collect_set(F.struct("start", "end")).alias("hits")
     )
     bounds = gathered.withColumns({"starts": F.sort_array("hits.start"), "ends": F.sort_array("hits.end")})
     starts = F.filter("starts", lambda start, i: F.coalesce(start > F.get("ends", i - 1), F.lit(True)))
     ends = F.filter("ends", lambda end, i: F.coalesce(F.get("starts", i + 1) > end, F.lit(True)))
-    return bounds.select("row", "item_ids", F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("spans"))
+    spans, item_list = F.arrays_zip(starts.alias("start"), ends.alias("end")), F.sha2(F.array_join("rosters", ","), 256)
+    return bounds.select("row", "rosters", item_list.alias("item_list"), spans.alias("spans"))
 
 
 def winnow(words: Words, length: int) -> dict[str, np.ndarray]:

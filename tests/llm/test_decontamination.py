@@ -79,3 +79,16 @@ def test_each_row_is_judged_on_its_own_text(spark):
 
 def test_an_empty_benchmark_hits_nothing(spark):
     assert_like_plain_search(spark, ODD_TEXTS, [], 10)
+
+
+def test_a_preamble_of_many_items_and_documents_pairs_none_up(spark):
+    rng = random.Random(3)
+    preamble, questions = " ".join(made_up_words(rng, 29)), [" ".join(made_up_words(rng, 12)) for _ in range(400)]
+    texts = [f"{preamble} {number} {question}" for number, question in enumerate(questions)]
+    items = frame(spark, ITEMS, list(enumerate(texts)))
+    docs = documents(spark, [f"{number} {preamble}" for number in range(300)] + [texts[7], questions[7], "clean"])
+    index = decontamination._Index.of(items, 10)
+    assert index.occurrences(index.scan(docs)).count() == 300 * 20 + 33 + 3
+    everyone = list(range(400))
+    expected = {**dict.fromkeys(range(300), (29, everyone)), 300: (42, everyone), 301: (12, [7]), 302: (0, [])}
+    assert by_id(find_contamination(docs, items), "n_hit", "item_ids") == expected
