@@ -7,6 +7,7 @@ from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The standard wording of the short licences, without their titles and copyright lines.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -142,6 +143,12 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(list(zip(*_wordings())), names=["license", "text"]))
 
 
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalog of the files in ``folder``, such as the SPDX texts. A file's name, less ``.txt``, is its licence."""
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return spark.read.text(folder, wholetext=True).select(name.alias("license"), F.col("value").alias("text"))
+
+
 def _wordings() -> Iterator[tuple[str, str]]:
     yield RIGHTS_RESERVED, "All rights reserved."
     for identifier, text in TEXTS.items():

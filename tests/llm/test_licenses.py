@@ -3,7 +3,7 @@
 import hashlib
 import textwrap
 
-from tellerflow.llm.known_licenses import RIGHTS_RESERVED, TEXTS
+from tellerflow.llm.known_licenses import RIGHTS_RESERVED, TEXTS, known_licenses, read_licenses
 from tellerflow.llm.licenses import find_licenses
 from tellerflow.llm.queries import document_licenses, read_table
 from tests.compare import plan
@@ -42,6 +42,17 @@ def test_a_catalog_of_ones_own_with_odd_rows(spark):
     assert values(found, "doc_id", "licenses", "digest") == expected
 
 
+def test_a_folder_of_licence_files_extends_the_catalog(spark, tmp_path):
+    # This licence is made up for the test.
+    terms = "Sample Licence\n\nCopyright (c) 2001 Someone\n\n1. Share it freely.\n\n2. Keep this text with it.\n"
+    (tmp_path / "Sample-1.0.txt").write_text(terms)
+    (tmp_path / "Empty.txt").write_text("")
+    reflowed = "SAMPLE LICENSE\nCopyright 2024 Another\n * Share it\nfreely. * Keep this text with it."
+    catalog = known_licenses(spark).union(read_licenses(spark, str(tmp_path)))
+    found = find_licenses(documents(spark, [reflowed, TEXTS["MIT"], "Share it freely.", ""]), catalog)
+    assert by_id(found, "licenses") == {0: ["Sample-1.0"], 1: ["MIT"], 2: [], 3: []}
+
+
 def test_every_notice_in_the_sample_corpus_is_found_without_python(spark, data_dir):
     found = document_licenses(spark, data_dir)
     noticed = read_table(spark, data_dir, "documents").where("text RLIKE '(?i)licen[sc]e|rights reserved'")
