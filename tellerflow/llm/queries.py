@@ -73,7 +73,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7)
     """Every document's toxicity, learned from the labels of those that are not held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", "toxic")
-    model = fit_toxicity(docs.join(Step(labels.distinct(), "labels").lookup, "doc_id"))
+    known = Step(labels.distinct(), "labels")
+    possibly_labelled, _ = known.screen(docs, F.col("doc_id"))
+    model = fit_toxicity(possibly_labelled.join(known.lookup, "doc_id"))
+    known.clear()
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return score_toxicity(docs, model).select("doc_id", _held_out().alias("held_out"), "score", predicted)
 

@@ -6,6 +6,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 
 import tellerflow
 from tellerflow.llm.arrays import slices_by_size
+from tellerflow.operators.bloom import KEYS_PER_BLOCK, BloomTable
 from tellerflow.session import SKEW_SETTINGS, apply_defaults, default_settings
 from tellerflow.sources.scratch import Snapshot, shared_root
 
@@ -27,6 +29,10 @@ BLOCK_BYTES = 1 << 20
 # The most that is broadcast, in measured bytes of rows. Anything larger is joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
 
+# A Bloom filter with this many times the keys that it was sized for still stops six in seven of the others.
+_MAX_OVERFILL = 4
+_FILTER_ROW_BYTES = 88
+
 _ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _ARCHIVE_PREFIX = "tellerflow-code"
 
@@ -139,6 +145,21 @@ class Step(Snapshot):
         """The rows as the right side of a join: broadcast if they are small, else shuffled with hot keys split."""
         return F.broadcast(self.rows) if self.bytes <= BROADCAST_BYTES else self.rows
 
+    def screen(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+        """Those of ``rows`` whose ``key`` may be in this step's first column, and those whose key is not.
+
+        A Bloom filter fits a broadcast long after the keys themselves have outgrown it, and spares the second part
+        the shuffle of a join. Where there is no shuffle, or no useful filter fits, all rows are in the first part.
+        """
+        capacity = (BROADCAST_BYTES // _FILTER_ROW_BYTES - 1) * KEYS_PER_BLOCK
+        if self.bytes <= BROADCAST_BYTES or self.count > _MAX_OVERFILL * capacity:
+            return rows, rows.where(F.lit(False))
+        keys = self.rows.select(self.rows[0].alias("key"))
+        bloom = BloomTable.build(keys, "key", min(self.count, capacity))
+        keyed = rows.select(F.struct("*").alias("row"), key.try_cast(keys.schema[0].dataType).alias("key"))
+        probed = replace(bloom, blocks=F.broadcast(bloom.blocks)).probe(keyed, "key", "possible")
+        return probed.where("possible").select("row.*"), probed.where(~F.col("possible")).select("row.*")
+
 
 def clear(*steps: Step) -> None:
     for step in steps:
@@ -147,14 +168,14 @@ def clear(*steps: Step) -> None:
 
 def having(rows: DataFrame, key: Column, keys: Step) -> DataFrame:
     """The ``rows`` whose ``key`` is in the only column of ``keys``."""
-    name = spare_name()
-    return rows.join(keys.lookup.toDF(name), key == F.col(name), "left_semi")
+    name, (possible, _) = spare_name(), keys.screen(rows, key)
+    return possible.join(keys.lookup.toDF(name), key == F.col(name), "left_semi")
 
 
 def lacking(rows: DataFrame, key: Column, keys: Step) -> DataFrame:
     """The ``rows`` whose ``key`` is null or not in the only column of ``keys``."""
-    name = spare_name()
-    return rows.join(keys.lookup.toDF(name), key == F.col(name), "left_anti")
+    name, (possible, absent) = spare_name(), keys.screen(rows, key)
+    return possible.join(keys.lookup.toDF(name), key == F.col(name), "left_anti").union(absent)
 
 
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:

@@ -6,17 +6,19 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tellerflow.llm import runtime
 from tellerflow.llm.packets import MAX_FAN_OUT, Buckets, Entries
-from tellerflow.llm.runtime import Step, with_computed
+from tellerflow.llm.runtime import Step, having, lacking, with_computed
 from tellerflow.llm.words import ALPHANUMERIC, NOT_SPACE, Words
 from tellerflow.session import default_settings
 from tests.compare import plan
-from tests.llm.corpus import documents, made_up_words
+from tests.llm.corpus import documents, made_up_words, with_clashing_columns
+from tests.rows import values
 
 EXAMPLES = settings(max_examples=200, deadline=None, database=None, derandomize=True)
 
@@ -61,6 +63,22 @@ def test_only_measured_small_results_are_broadcast(spark, monkeypatch):
         assert "Broadcast" not in plan(spark.range(5).join(step.lookup, "id"))
 
 
+@pytest.mark.parametrize("broadcast_bytes, most_shuffled", [(10_000, 1050), (1100, 2600), (500, 10_003)])
+def test_keys_too_many_to_broadcast_screen_the_rows_first(
+    spark, monkeypatch, nothing_is_small, broadcast_bytes, most_shuffled
+):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", broadcast_bytes)
+    ids, keys = [None, 0, 0, 1, *range(1, 10_000)], Step(spark.range(0, 10_000, 10), "test")
+    narrow_ids = documents(spark, [(number, "a") for number in ids]).selectExpr("CAST(doc_id AS INT)", "text AS key")
+    docs, key = with_clashing_columns(narrow_ids), F.col("doc_id")
+    possible, absent = (part.count() for part in keys.screen(docs, key))
+    assert possible <= most_shuffled and possible + absent == len(ids)
+    assert values(having(docs, key, keys), "doc_id") == [number for number in ids[1:] if number % 10 == 0]
+    others = lacking(docs, key, keys)
+    assert others.columns == docs.columns
+    assert values(others, "doc_id") == [None, *(number for number in ids[1:] if number % 10)]
+
+
 def test_a_kernel_runs_once_however_its_columns_are_used(spark):
     rows = with_computed(documents(spark, ["a"]), ["text"], lambda texts: [texts, texts], "one string, two string")
     assert plan(rows.where("one = two").select("two"), "simple").count("compute(") == 1
