@@ -1,4 +1,4 @@
-"""Multiprobe p-stable hashing (Datar and others, 2004; Lv and others, 2007) over one shard of vectors.
+"""The bucket keys of multiprobe p-stable hashing (Datar and others, 2004; Lv and others, 2007).
 
 A hash projects a vector on a Gaussian direction and cuts that line into slots. A neighbour at distance ``r`` lands
 off the query by a normal deviate with that spread, so the chance that it lies in any given bucket is known. A query
@@ -9,30 +9,35 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from tellerflow.llm.arrays import ranges
+from tellerflow.llm.arrays import list_array, offsets_of, owners, runs
+from tellerflow.llm.runtime import Columns
 
 _DEVIATES = np.linspace(0, 8, 1601)
 _NORMAL_TAIL = np.array([math.erfc(deviate / math.sqrt(2)) / 2 for deviate in _DEVIATES])
+_TINY = 1e-30
 
 
 @dataclass(frozen=True)
 class Hashing:
-    """``tables`` tables, each keyed by ``hashes`` slots, of which a query may visit ``probes`` buckets apiece.
+    """Up to ``passes`` sets of ``tables`` tables, each keyed by ``hashes`` slots, with ``probes`` buckets to visit.
 
-    A slot is ``width`` times as wide as the usual distance to the last wanted neighbour. Each shard measures that on
-    a sample of ``sample_rows`` of its rows. A search stops when it would have found a row at the distance of its
-    last answer with the chance ``success``, and so any nearer row with a greater one.
+    A slot is ``width`` times as wide as the usual distance to the last wanted neighbour, which is measured on a
+    sample of ``sample_rows`` rows. A search stops when it would have found a row at the distance of its last answer
+    with the chance ``success``, and so any nearer row with a greater one.
     """
 
-    tables: int = 32
-    hashes: int = 14
+    tables: int = 3
+    passes: int = 4
+    hashes: int = 12
     probes: int = 256
     width: float = 3.0
-    success: float = 0.95
+    success: float = 0.98
     sample_rows: int = 32
     seed: int = 0
 
@@ -41,104 +46,108 @@ class Hashing:
             raise ValueError(f"need 1 to 20 hashes and a chance of success below 1, not {self}")
 
 
-@cache
-def _perturbations(hashes: int, probes: int) -> np.ndarray:
-    """The likeliest sets of hashes to move to their nearer slot, as columns over hashes ranked by that nearness."""
-    subsets = np.arange(2**hashes) >> np.arange(hashes)[:, None] & 1
-    ranks = np.arange(1, hashes + 1)
-    # In proportion to the mean square of the distance to the edge that has this rank.
-    costs = (ranks * (ranks + 1)) @ subsets
-    return subsets[:, costs.argsort(kind="stable")[:probes]]
+@dataclass(frozen=True)
+class HashTables:
+    """The tables of pass ``number``, made for neighbours at ``radius``.
 
+    A bucket belongs to the tile ``key % tiles``, and a vector's keys come as one list for each tile that has any.
+    """
 
-class HashTables:
-    """All ``vectors``, indexed for finding the ``k`` nearest. Of equally near ones, the earlier row comes first."""
-
-    def __init__(self, vectors: np.ndarray, k: int, hashing: Hashing) -> None:
-        self._vectors, self._k, self._hashing = vectors, k, hashing
-        self._radius = self._usual_radius()
-        self._slot_width = hashing.width * self._radius
-        random, shape = np.random.default_rng(hashing.seed), (hashing.tables, hashing.hashes)
-        self._directions = random.standard_normal((*shape, vectors.shape[1])) / self._slot_width
-        self._shifts = random.random(shape)
-        # A key is a random linear form of the slots, so moving by one slot adds or subtracts its factor.
-        self._factors = random.integers(-(2**63), 2**63, shape)
-        self._salts = random.integers(-(2**63), 2**63, hashing.tables)
-        keys = np.concatenate(
-            [
-                _slots(np.einsum("nd,hd->nh", vectors, directions) + shifts) @ factors + salt
-                for directions, shifts, factors, salt in zip(self._directions, self._shifts, self._factors, self._salts)
-            ]
-        )
-        order = keys.argsort()
-        self._keys, self._rows = keys[order], order % len(vectors)
-        self.compared = 0
-
-    def search(self, query: np.ndarray, barred: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest rows found that are not ``barred``, with their exact distances.
-
-        If the answers lie further off than planned for, the search plans again for their distance. A query that
-        lies too far from everything for its probes to succeed is compared with all rows.
-        """
-        seen, rows, distances, radius = barred.copy(), np.empty(0, np.int64), np.empty(0), self._radius
-        while True:
-            fresh = np.flatnonzero(self._candidates(query, radius) & ~seen)
-            seen[fresh] = True
-            self.compared += len(fresh)
-            rows, distances = np.append(rows, fresh), np.append(distances, self._distances(query, fresh))
-            if len(rows) > self._k:
-                near = distances <= np.partition(distances, self._k - 1)[self._k - 1]
-                rows, distances = rows[near], distances[near]
-            best = np.lexsort((rows, distances))[: self._k]
-            rows, distances = rows[best], distances[best]
-            if seen.all() or len(rows) == self._k and distances[-1] <= radius:
-                return rows, distances
-            radius = distances[-1] if len(rows) == self._k else 2 * radius
+    hashing: Hashing
+    number: int
+    radius: float
+    tiles: int
+
+    def home_keys(self, vectors: pa.ListArray) -> Columns:
+        """Each vector's own bucket in every table."""
+        lengths, keys = vectors.value_lengths().to_numpy(), np.empty((len(vectors), self.hashing.tables), np.int64)
+        for length in np.unique(lengths):
+            keys[lengths == length], _ = self._place(matrix(vectors.filter(lengths == length)))
+        return [self._by_tile(keys.ravel(), np.full(len(vectors), self.hashing.tables))]
+
+    def probe_keys(self, queries: pa.ListArray, radii: pa.Array, missed: pa.Array) -> Columns:
+        """The buckets that bring each query's chance of having ``missed`` a row at its radius down to the target."""
+        chosen = []
+        for query, radius, chance in zip(queries, radii.fill_null(self.radius).to_numpy(), missed.to_numpy()):
+            keys, misses = self.probe_order(query.values.to_numpy(), radius)
+            chosen.append(keys[: np.count_nonzero(chance * misses > 1 - self.hashing.success) + 1])
+        return [self._by_tile(np.concatenate(chosen), np.array([len(keys) for keys in chosen]))]
+
+    def miss_chances(self, queries: pa.ListArray, radii: pa.Array, visited: pa.Array) -> Columns:
+        """The chance that a row at each query's radius is in none of its first ``visited`` buckets."""
+        asked = zip(queries, radii.fill_null(math.inf).to_numpy(), visited.to_numpy())
+        return [[self.probe_order(query.values.to_numpy(), radius)[1][count - 1] for query, radius, count in asked]]
 
     def probe_order(self, query: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """Bucket keys, the likeliest first, with the chance that a row at ``radius`` is in one up to there."""
-        position = np.einsum("thd,d->th", self._directions, query) + self._shifts
-        home = (_slots(position) * self._factors).sum(axis=1) + self._salts
-        within = position % 1
-        edge, moves = np.minimum(within, 1 - within), np.where(within < 0.5, -self._factors, self._factors)
-        ranked = edge.argsort(axis=1)
-        edge, moves = np.take_along_axis(edge, ranked, 1), np.take_along_axis(moves, ranked, 1)
+        """Bucket keys, the likeliest first, with the chance that a row at ``radius`` is in none up to there.
 
-        def beyond(slots: np.ndarray) -> np.ndarray:
-            return np.interp(slots * self._slot_width / radius, _DEVIATES, _NORMAL_TAIL)
-
-        stays = np.log(np.maximum(1 - beyond(edge) - beyond(1 - edge), 1e-30))
-        crosses = np.log(np.maximum(beyond(edge) - beyond(1 + edge), 1e-30))
-        perturbations = _perturbations(self._hashing.hashes, self._hashing.probes)
-        chances = np.exp(stays.sum(axis=1)[:, None] + (crosses - stays) @ perturbations)
-        ranked = np.argsort(-chances, axis=1)
-        chances = np.take_along_axis(chances, ranked, 1)
-        keys = np.take_along_axis(home[:, None] + moves @ perturbations, ranked, 1)
+        The order is that for the tables' own radius, so a visit can be judged again once the true one is known.
+        """
+        (home,), (within,) = self._place(query[None].astype(float))
+        factors = _family(self.hashing, self.number, len(query)).factors
+        edges, moves = np.minimum(within, 1 - within), np.where(within < 0.5, -factors, factors)
+        ranked = edges.argsort(axis=1)
+        edges, moves = np.take_along_axis(edges, ranked, 1), np.take_along_axis(moves, ranked, 1)
+        keys = home[:, None] + moves @ _perturbations(self.hashing)
+        order = np.argsort(-self._chances(edges, self.radius), axis=None, kind="stable")
         # Buckets of one table exclude each other, and tables miss independently.
-        log_misses = np.diff(np.log(np.maximum(1 - chances.cumsum(axis=1), 1e-30)), axis=1, prepend=0)
-        order = np.argsort(-chances, axis=None, kind="stable")
-        return keys.ravel()[order], -np.expm1(log_misses.ravel()[order].cumsum())
-
-    def _candidates(self, query: np.ndarray, radius: float) -> np.ndarray:
-        keys, success = self.probe_order(query, radius)
-        needed = np.searchsorted(success, self._hashing.success) + 1
-        found = np.full(len(self._vectors), needed > len(keys))
-        starts, ends = (np.searchsorted(self._keys, keys[:needed], side) for side in ("left", "right"))
-        found[self._rows[ranges(starts, ends - starts)]] = True
-        return found
-
-    def _distances(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        differences = self._vectors.take(rows, axis=0)
-        differences -= query
-        return np.sqrt(np.square(differences, out=differences).sum(axis=1))
-
-    def _usual_radius(self) -> float:
-        sample = self._vectors[:: -(-len(self._vectors) // self._hashing.sample_rows)]
-        rows, last = np.arange(len(self._vectors)), min(self._k, len(self._vectors) - 1)
-        radii = np.array([np.partition(self._distances(vector, rows), last)[last] for vector in sample])
-        radii = radii[(radii > 0) & np.isfinite(radii)]
-        return float(np.median(radii)) if len(radii) else 1.0
-
-
-def _slots(positions: np.ndarray) -> np.ndarray:
-    return np.floor(positions).clip(-(2**62), 2**62).astype(np.int64)
+        of_table = order // keys.shape[1] == np.arange(len(keys))[:, None]
+        found = (self._chances(edges, radius).ravel()[order] * of_table).cumsum(axis=1)
+        return keys.ravel()[order], np.maximum(1 - found, 0).prod(axis=0)
+
+    def _chances(self, edges: np.ndarray, radius: float) -> np.ndarray:
+        """For each table and perturbation, the chance that its bucket holds a given row at ``radius``."""
+        spread = max(radius / self.radius / self.hashing.width, _TINY)
+
+        def beyond(slots: np.ndarray) -> np.ndarray:
+            return np.interp(slots / spread, _DEVIATES, _NORMAL_TAIL)
+
+        stays = np.log(np.maximum(1 - beyond(edges) - beyond(1 - edges), _TINY))
+        crosses = np.log(np.maximum(beyond(edges) - beyond(1 + edges), _TINY))
+        return np.exp(stays.sum(axis=1)[:, None] + (crosses - stays) @ _perturbations(self.hashing))
+
+    def _place(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's key in each table, and how far into each of its slots it lies."""
+        family = _family(self.hashing, self.number, vectors.shape[1])
+        # Unlike a matrix product, this rounds a row alike in any block, so a repeated task finds the same keys.
+        projected = np.einsum("nd,thd->nth", vectors, family.directions)
+        positions = np.nan_to_num(projected / (self.hashing.width * self.radius) + family.shifts)
+        slots = np.floor(positions).clip(-(2**62), 2**62).astype(np.int64)
+        return (slots * family.factors).sum(axis=2) + family.salts, positions % 1
+
+    def _by_tile(self, keys: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+        owner = owners(sizes)
+        keys = keys[np.lexsort((keys % self.tiles, owner))]
+        starts, counts = runs(owner, keys % self.tiles)
+        return list_array(offsets_of(np.bincount(owner[starts])), list_array(offsets_of(counts), keys))
+
+
+def matrix(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors of one length, as rows of doubles."""
+    return vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
+
+
+class _Family(NamedTuple):
+    """A key is a random linear form of the slots, so moving by one slot adds or subtracts its factor."""
+
+    directions: np.ndarray
+    shifts: np.ndarray
+    factors: np.ndarray
+    salts: np.ndarray
+
+
+@lru_cache(maxsize=16)
+def _family(hashing: Hashing, number: int, length: int) -> _Family:
+    random, shape = np.random.default_rng([hashing.seed, number]), (hashing.tables, hashing.hashes)
+    factors, salts = (random.integers(-(2**63), 2**63, size) for size in (shape, hashing.tables))
+    return _Family(random.standard_normal((*shape, length)), random.random(shape), factors, salts)
+
+
+@cache
+def _perturbations(hashing: Hashing) -> np.ndarray:
+    """The likeliest sets of hashes to move to their nearer slot, as columns over hashes ranked by that nearness."""
+    subsets = np.arange(2**hashing.hashes) >> np.arange(hashing.hashes)[:, None] & 1
+    ranks = np.arange(1, hashing.hashes + 1)
+    # In proportion to the mean square of the distance to the edge that has this rank.
+    costs = (ranks * (ranks + 1)) @ subsets
+    return subsets[:, costs.argsort(kind="stable")[: hashing.probes]]

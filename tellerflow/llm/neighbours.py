@@ -1,12 +1,16 @@
 """Approximate nearest neighbours by multiprobe hashing, reranked by exact Euclidean distance.
 
-Rows are dealt to shards by their ids, so no vector, however common, makes a shard large. Each task indexes one
-shard and answers one block of queries. Only its ``k`` best rows per query leave it, to be merged.
+Buckets are dealt to tiles of a bounded size. A row goes to the tiles of its own buckets, and a query only to those
+of the buckets that it probes. Its ``k`` best rows leave each tile, to be merged.
+
+The tables are built a few at a time, so the disk holds only a few copies of the vectors. After each such pass, a
+query knows better how far off its answers lie, and goes on only if it may have missed a row that near.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,37 +18,57 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerflow.llm.multiprobe import Hashing, HashTables
-from tellerflow.llm.runtime import Columns, map_groups, one_row_per_id
-from tellerflow.operators.keyed import top_per_key
+from tellerflow.llm.arrays import offsets_of, owners, ranges
+from tellerflow.llm.multiprobe import Hashing, HashTables, matrix
+from tellerflow.llm.runtime import Columns, Step, clear, map_groups, one_row_per_id, with_computed
+from tellerflow.operators.keyed import top_per_key, union_all
 
-# The vector components in one shard or block of queries: 32 MB as doubles. Short vectors count as longer ones,
-# to leave room for their keys and answers.
+# The vector components in one part of a tile's rows, or in one block of its queries: 32 MB as doubles. Short
+# vectors count as longer ones, to leave room for their answers.
 PART_COMPONENTS = 1 << 22
 MIN_ROW_COMPONENTS = 64
-MIN_SHARDS = 8
+MIN_TILES = 16
+
+_KEYS = "keys array<array<long>>"
+_QUERY_BLOCK_COMPONENTS = 1 << 14
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, hashing: Hashing = Hashing()) -> DataFrame:
     """For each query, the ``k`` nearest rows found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``distance``.
 
     Both tables have an integer ``vec_id`` and an ``embedding``. Every row is indexed, and a query's candidates are
-    the rows of its length with another id; if there are ``k`` or fewer, it gets all. Distances are exact, in double
-    precision, and ties go to the smaller id.
+    the rows of its length with another id; if there are ``k`` or fewer, it gets all. A query that lies too far from
+    everything for its probes to succeed is compared with all rows. Distances are exact, in double precision, and
+    ties go to the smaller id.
 
     Rows take no part if their id is null, or their vector is null, empty, zero, or has a null or non-finite
     component. Rows that share an id count as one, with the greatest of their vectors. Other columns are ignored,
     and an empty table on either side gives no rows.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
-    shards, blocks = max(_parts(vectors), MIN_SHARDS), _parts(queries)
-    indexed = vectors.withColumns({"asks": F.lit(False), "shard": _one_of(shards)}).withColumn("block", _all_of(blocks))
-    asking = queries.withColumns({"asks": F.lit(True), "block": _one_of(blocks)}).withColumn("shard", _all_of(shards))
-    tiles = indexed.unionByName(asking).withColumn("length", F.size("embedding"))
-    ddl = "query_id long, vec_id long, distance double"
-    found = map_groups(tiles, ["shard", "block", "length"], partial(_search_tile, k, hashing), ddl)
-    best = top_per_key(found, ["query_id"], ["distance", "vec_id"], k)
-    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "distance")
+    vectors, unasked = _usable(vectors), {"radius": F.lit(None).cast("double"), "missed": F.lit(1.0)}
+    load = vectors.agg(F.sum(_load())).first()[0] or 0
+    # Tiles are half full on average, so that few have to be split.
+    tiles = max(2 * hashing.tables * load // PART_COMPONENTS, MIN_TILES)
+    radius = _usual_radius(vectors, _sample(vectors, hashing).withColumns(unasked), k)
+
+    waiting, best = Step(_usable(queries).withColumns(unasked), "queries"), []
+    for number in range(hashing.passes):
+        tables = HashTables(hashing, number, radius, tiles)
+        indexed = with_computed(vectors, ["embedding"], tables.home_keys, _KEYS)
+        state = ["embedding", "radius", "missed"]
+        asking = Step(with_computed(waiting.rows, state, tables.probe_keys, _KEYS, _QUERY_BLOCK_COMPONENTS), "probes")
+        answers = _search(indexed, asking.rows, tiles, k, *best)
+        unsure = _still_unsure(asking.rows, answers.rows, tables, k)
+        clear(waiting, asking, *best)
+        waiting, best = unsure, [answers]
+        if not waiting.count:
+            break
+        radius = _median(_sample(waiting.rows, hashing), F.coalesce("radius", F.lit(hashing.width * radius)))
+    else:
+        answers = _scan(vectors, waiting.rows, k, *best)
+        clear(*best)
+    waiting.clear()
+    return answers.rows.select("query_id", F.col("place").alias("rank"), "vec_id", "distance")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -54,29 +78,93 @@ def _usable(rows: DataFrame) -> DataFrame:
     return one_row_per_id(rows.select(F.col("vec_id").cast("long"), "embedding").where(usable), "vec_id", "embedding")
 
 
-def _parts(rows: DataFrame) -> int:
-    components = rows.agg(F.sum(F.greatest(F.size("embedding"), F.lit(MIN_ROW_COMPONENTS)))).first()[0] or 0
-    return components // PART_COMPONENTS + 1
+def _load() -> Column:
+    return F.greatest(F.size("embedding"), F.lit(MIN_ROW_COMPONENTS))
+
+
+def _sample(rows: DataFrame, hashing: Hashing) -> DataFrame:
+    return rows.orderBy(F.xxhash64("vec_id")).limit(hashing.sample_rows)
+
 
+def _median(sample: DataFrame, radius: Column) -> float:
+    return sample.where((radius > 0) & (radius < float("inf"))).agg(F.median(radius)).first()[0] or 1.0
 
-def _one_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
 
+def _usual_radius(vectors: DataFrame, sample: DataFrame, k: int) -> float:
+    """How far off the ``k``-th neighbour of a row usually lies."""
+    nearest = _scan(vectors, sample, k)
+    radius = _median(nearest.rows.where(F.col("place") == k), F.col("distance"))
+    nearest.clear()
+    return radius
 
-def _all_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
+def _still_unsure(asking: DataFrame, answers: DataFrame, tables: HashTables, k: int) -> Step:
+    """The queries that have too likely ``missed`` a row within the ``radius`` of their ``k``-th answer."""
+    radii = answers.where(F.col("place") == k).select("query_id", "distance").toDF("vec_id", "radius")
+    known, visited = asking.drop("radius").join(radii, "vec_id", "left"), F.size(F.flatten("keys"))
+    judged = with_computed(known, ["embedding", "radius", visited], tables.miss_chances, "chance double")
+    updated = judged.select("vec_id", "embedding", "radius", (F.col("missed") * F.col("chance")).alias("missed"))
+    return Step(updated.where(F.col("missed") > 1 - tables.hashing.success), "queries")
 
-def _ids_and_vectors(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("vec_id")
-    return rows["vec_id"].to_numpy(), rows["embedding"].flatten().to_numpy().astype(float).reshape(len(rows), -1)
+
+def _scan(vectors: DataFrame, queries: DataFrame, k: int, *earlier: Step) -> Step:
+    """Exact answers, from one bucket that holds all rows."""
+    one_bucket = F.array(F.array(F.lit(0).cast("long")))
+    return _search(vectors.withColumn("keys", one_bucket), queries.withColumn("keys", one_bucket), 1, k, *earlier)
+
+
+def _search(indexed: DataFrame, asking: DataFrame, tiles: int, k: int, *earlier: Step) -> Step:
+    """Each query's ``k`` best of the rows that share one of its ``keys``, and of its ``earlier`` answers.
+
+    An overfull tile is cut into parts of its rows and blocks of its queries, and each part meets each block.
+    """
+    asks = F.col("asks")
+    both = union_all([indexed.withColumn("asks", F.lit(False)), asking.withColumn("asks", F.lit(True))])
+    sent = both.select("vec_id", "embedding", "radius", "asks", F.explode("keys").alias("keys"))
+    placed = sent.withColumn("tile", F.pmod(F.col("keys")[0], F.lit(tiles)))
+
+    def pieces(side: Column) -> Column:
+        return F.ceil(F.sum(F.when(side, _load() + F.size("keys"))) / PART_COMPONENTS)
+
+    def one_or_all(count: str, takes_all: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("vec_id"), count))
+        return F.explode(F.when(takes_all, F.sequence(F.lit(0), F.col(count) - 1)).otherwise(own))
+
+    sizes = placed.groupBy("tile").agg(pieces(~asks).alias("parts"), pieces(asks).alias("blocks"))
+    layout = Step(sizes.dropna(), "tiles")
+    parted = placed.join(layout.lookup, "tile").withColumn("part", one_or_all("parts", asks))
+    cut = parted.withColumn("block", one_or_all("blocks", ~asks)).withColumn("length", F.size("embedding"))
+    ddl = "query_id long, vec_id long, distance double"
+    found = map_groups(cut.drop("parts", "blocks"), ["tile", "part", "block", "length"], partial(_rerank, k), ddl)
+    merged = union_all([found, *(step.rows for step in earlier)]).groupBy("query_id", "vec_id")
+    distinct = merged.agg(F.min("distance").alias("distance"))
+    answers = Step(top_per_key(distinct, ["query_id"], ["distance", "vec_id"], k), "neighbours")
+    layout.clear()
+    return answers
 
 
-def _search_tile(k: int, hashing: Hashing, tile: pa.RecordBatch) -> Columns:
-    asking, indexed = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"]))
+def _rerank(k: int, tile: pa.RecordBatch) -> Columns:
+    """For each query of a tile, the ``k`` nearest rows of its buckets that are within its radius."""
+    asking, indexed = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"])).sort_by("vec_id")
     if not len(asking) or not len(indexed):
         return [], [], []
-    (query_ids, queries), (ids, vectors) = _ids_and_vectors(asking), _ids_and_vectors(indexed)
-    tables = HashTables(vectors, k, hashing)
-    rows, distances = zip(*(tables.search(query, ids == query_id) for query_id, query in zip(query_ids, queries)))
-    return np.repeat(query_ids, [len(part) for part in rows]), ids[np.concatenate(rows)], np.concatenate(distances)
+    ids, vectors = indexed["vec_id"].to_numpy(), matrix(indexed["embedding"])
+    keys, probes = (side["keys"].flatten().to_numpy() for side in (indexed, asking))
+    order = keys.argsort()
+    members = owners(indexed["keys"].value_lengths().to_numpy())[order]
+    starts, ends = (np.searchsorted(keys[order], probes, side) for side in ("left", "right"))
+
+    def nearest(query_id: int, query: np.ndarray, radius: float, own: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        first, last = starts[slice(*own)], ends[slice(*own)]
+        rows = np.unique(members[ranges(first, last - first)])
+        differences = vectors.take(rows, axis=0)
+        differences -= query
+        distances = np.sqrt(np.square(differences, out=differences).sum(axis=1))
+        near = np.flatnonzero((distances <= radius) & (ids[rows] != query_id))
+        best = near[distances[near].argsort(kind="stable")[:k]]
+        return ids[rows[best]], distances[best]
+
+    query_ids, radii = asking["vec_id"].to_numpy(), asking["radius"].fill_null(np.inf).to_numpy()
+    bounds = pairwise(offsets_of(asking["keys"].value_lengths().to_numpy()).tolist())
+    found, distances = zip(*map(nearest, query_ids, matrix(asking["embedding"]), radii, bounds))
+    return np.repeat(query_ids, [len(part) for part in found]), np.concatenate(found), np.concatenate(distances)

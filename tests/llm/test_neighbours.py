@@ -1,8 +1,12 @@
 """Nearest neighbours against comparing each query with every row."""
 
 import math
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -47,13 +51,42 @@ def test_recall_with_a_hot_vector_mixed_scales_and_many_tiles(spark, monkeypatch
     assert recall(found, vectors, range(0, 3000, 10)) >= 0.95
 
 
-def test_clustered_vectors_are_found_by_comparing_few_of_them():
+def test_clustered_vectors_are_found_by_comparing_few_of_them(spark, monkeypatch):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((200, 32)).repeat(100, axis=0) + 0.3 * rng.standard_normal((20_000, 32))
-    tables, queries = HashTables(vectors, 10, Hashing()), range(0, 20_000, 200)
-    answers = {query: tables.search(vectors[query], np.arange(20_000) == query)[0] for query in queries}
-    assert np.mean([np.isin(true_nearest(vectors, query), rows) for query, rows in answers.items()]) >= 0.95
-    assert tables.compared < 0.02 * len(queries) * len(vectors)
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(20_000), "embedding": list(vectors)}))
+    rerank, compared = neighbours._rerank, spark.sparkContext.accumulator(0)
+
+    def counting(k: int, tile: pa.RecordBatch):
+        held, probed = (tile.filter(pc.field("asks") == side)["keys"].flatten().to_pylist() for side in (False, True))
+        sizes = Counter(held)
+        compared.add(sum(sizes[key] for key in probed))
+        return rerank(k, tile)
+
+    monkeypatch.setattr(neighbours, "_rerank", counting)
+    queries, for_fitting = range(0, 20_000, 200), Hashing().sample_rows * len(vectors)
+    assert recall(nearest_neighbours(rows, rows.where("vec_id % 200 = 0")), vectors, queries) >= 0.95
+    assert 0 < compared.value - for_fitting < 0.02 * len(queries) * len(vectors)
+
+
+@pytest.mark.parametrize("radius", [0.5, 1.0, 1.5])
+def test_the_estimated_chance_of_a_miss_is_the_observed_one(radius):
+    rng, tables = np.random.default_rng(3), HashTables(Hashing(), 0, 1.0, 1)
+    estimated, observed = [], []
+    for number in range(40):
+        tables, query, steps = replace(tables, number=number), rng.standard_normal(64), rng.standard_normal((200, 64))
+        others = query + radius * steps / np.linalg.norm(steps, axis=1, keepdims=True)
+        (homes,), (keys, misses) = tables.home_keys(pa.array(list(others))), tables.probe_order(query, radius)
+        found = np.isin(homes.flatten().flatten(), keys[:100]).reshape(len(others), -1).any(axis=1)
+        estimated.append(misses[99])
+        observed.append(1 - found.mean())
+    assert np.mean(observed) == pytest.approx(np.mean(estimated), abs=0.03)
+
+
+def test_a_query_reaches_few_tiles_however_many_there_are():
+    hashing, query = Hashing(), pa.array([[0.3] * 64])
+    (sent,) = HashTables(hashing, 0, 1.0, 10**6).probe_keys(query, pa.array([100.0]), pa.array([1.0]))
+    assert len(sent[0]) <= hashing.tables * hashing.probes
 
 
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
@@ -62,3 +95,8 @@ def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     table = frame(spark, VECTORS, [*rows, (None, [1.0, 0.0]), *enumerate(unusable, 10)])
     found = nearest_neighbours(table, table.where("vec_id IS NULL OR vec_id NOT IN (2, 3)"))
     assert values(found, *found.columns) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0)]
+
+
+def test_no_queries_and_no_rows_give_no_rows(spark):
+    empty = frame(spark, VECTORS, [])
+    assert nearest_neighbours(empty, empty).collect() == []
