@@ -78,10 +78,11 @@ class Scorer:
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
         name = delivery_name(batch, batch_id)
         with cached(batch):
+            # One write fills the cache. Writes that start together would each score the batch on their own executors.
+            self.sink.publish(accepted(batch), name)
             refused = rejected(batch).select(REJECTED_MESSAGES.fieldNames())
             flagged = accepted(batch).where(is_suspicious()).select(FLAGGED.fieldNames())
             outputs = [
-                partial(self.sink.publish, accepted(batch), name),
                 partial((self.folder / "quarantine").publish_once, name, refused),
                 partial((self.folder / "flagged").publish_once, name, flagged),
             ]

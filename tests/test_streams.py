@@ -289,3 +289,39 @@ def test_broker_records_map_to_messages_and_back(spark):
     received = from_broker_records(frame(spark, columns, [(b"C1", b"{}", "raw", 2, 7, at())]))
     assert received.schema == MESSAGES
     assert dicts(to_broker_records(received)) == [{"key": b"C1", "value": b"{}"}]
+
+
+@pytest.fixture
+def writes(monkeypatch) -> list[str]:
+    """'start' and 'end' for each published folder, in the order in which they happen."""
+    publish, seen = Folder.publish_once, []
+
+    def recording(*args, **kwargs) -> bool:
+        seen.append("start")
+        wrote = publish(*args, **kwargs)
+        seen.append("end")
+        return wrote
+
+    monkeypatch.setattr(Folder, "publish_once", recording)
+    return seen
+
+
+def test_one_write_computes_the_scorers_batch_before_the_others_read_it(folder, writes):
+    raw, scored = FolderTopic(folder / "raw"), FolderTopic(folder / "scored")
+    # Made-up messages: a repeated event, one without an id, one without a payload and a broken one.
+    deliver(raw, "only", [messages([raw_payload("a"), raw_payload("a"), raw_payload(None), None, b"{"])])
+    scorer = Scorer(raw, scored, folder / "scorer", ChanceFlag(1))
+    scorer.start().awaitTermination()
+    assert values(scored.read(), "msg_offset") == values(scorer.flagged(), "msg_offset") == [0, 1]
+    assert values(scorer.quarantine(), "reason") == ["malformed", "no_text:event_id", "null_payload"]
+    assert writes[:2] == ["start", "end"]
+
+
+def test_one_write_computes_the_loaders_batch_before_the_others_read_it(spark, folder, writes):
+    customers = ParquetTable(folder / "customers", CUSTOMERS, inherited=customer_frame(spark, "C1"))
+    loader = Loader(ParquetTable(folder / "transactions", TRANSACTIONS), customers, folder / "loader")
+    # Made-up messages: a repeated event, one without an id and one without a payload.
+    assert loader.load(message_frame(spark, [payload("a"), payload("a"), payload(None), None]), "only") == 1
+    assert values(loader.counts(), "attempted", "inserted", "duplicates", "rejected") == [(4, 1, 1, 2)]
+    assert values(loader.quarantine(), "reason") == ["null:event_id", "null_payload"]
+    assert writes[:2] == ["start", "end"]
