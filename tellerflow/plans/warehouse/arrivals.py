@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerflow.functions.runs import is_late
-from tellerflow.functions.times import EPOCH, micros, parse_instant
-from tellerflow.plans.warehouse.star import star_of, to_facts
+from tellerflow.functions.times import DAY, EPOCH, micros, parse_instant, window_number
+from tellerflow.plans.warehouse.star import category_debuts, star_of, to_facts
 from tellerflow.plans.warehouse.store import Warehouse
 from tellerflow.schemas import FACTS
 from tellerflow.sources.folders import Folder
 from tellerflow.sources.journal import ENTRIES_PER_PAGE, Journal
-from tellerflow.sources.scratch import materialize
+from tellerflow.sources.scratch import materialize, materialize_summary
 from tellerflow.sources.tables import Table
 
 # The load time reached in a part that has been read to its end.
@@ -72,7 +72,9 @@ def load_new_arrivals(
     arrivals = materialize(rows.select(*needed, is_late().alias("is_late")), "arrivals")
 
     if customers is not None:
-        warehouse.load_dimensions(star_of(arrivals, customers))
+        daily = category_debuts(arrivals.withColumn("day", window_number("timestamp", DAY)), "day")
+        debuts = materialize_summary(daily, "debuts")
+        warehouse.load_dimensions(star_of(arrivals, customers, debuts), dated=debuts)
     added = warehouse.facts.absent(to_facts(arrivals, "is_late"))
     warehouse.facts.append(added)
     cursor.advance(reached, dict.fromkeys([*new, *begun], end))

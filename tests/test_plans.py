@@ -12,7 +12,9 @@ from tellerflow.operators.constraints import reject_orphans, rejected
 from tellerflow.operators.keyed import absent_from
 from tellerflow.plans.ingest.intake import check_messages
 from tellerflow.plans.sketches.distinct import daily_sketches
+from tellerflow.plans.warehouse.arrivals import LoadCursor, load_new_arrivals
 from tellerflow.plans.warehouse.star import with_contact
+from tellerflow.plans.warehouse.store import Warehouse
 from tellerflow.schemas import TRANSACTIONS
 from tellerflow.session import SKEW_SETTINGS, default_settings
 from tellerflow.sources import scratch
@@ -20,7 +22,7 @@ from tellerflow.sources.dataset import Dataset
 from tellerflow.sources.tables import MonthlyTable
 from tests.awkward import write_data_folder
 from tests.compare import plan
-from tests.rows import transaction
+from tests.rows import customer_frame, transaction, transaction_frame
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -78,6 +80,14 @@ def test_a_fixed_batch_reads_no_more_of_a_ten_times_larger_history(spark, folder
     assert scanned[0] == scanned[1] <= 10_000 and table.absent(batch).count() == 950
 
 
+def test_types_statuses_and_dates_share_one_pass_over_the_arrivals(spark, folder):
+    table, warehouse = MonthlyTable(folder / "transactions", TRANSACTIONS), Warehouse.in_folder(folder / "warehouse")
+    size = table.append(transaction_frame(spark, [transaction(str(n), n) for n in range(1000)]))
+    cursor, customers = LoadCursor(folder / "cursor"), customer_frame(spark, "C1")
+    # The other passes are for the snapshot, the customers, the locations and the facts.
+    assert rows_scanned(spark, lambda: load_new_arrivals(table, warehouse, cursor, customers=customers)) // size == 5
+
+
 @pytest.fixture
 def plain_session(spark):
     """A session without the library's settings for skewed joins."""

@@ -47,6 +47,24 @@ def history(spark):
     )
 
 
+@pytest.fixture
+def odd_events(spark):
+    """Types, statuses and a date that occur only beside nulls, near-equal texts, a tie and a repeated row."""
+    return transaction_frame(
+        spark,
+        [
+            transaction("b", source_platform="tied", fraud_detection_reason="tied"),
+            *[transaction("a", authentication_method=None, fraud_status="Clean")] * 2,
+            transaction("c", -1, transaction_type=None, fraud_status="held", fraud_detection_reason="first"),
+            transaction("d", 1, transaction_type="", fraud_status="held", fraud_detection_reason="second"),
+            transaction(None, 1, transaction_type="", fraud_status=None, is_international=None),
+            transaction("e", transaction_type="PURCHASE ", fraud_status=None, timestamp=None, customer_id=None),
+            transaction("f", transaction_type=None, fraud_status=None, timestamp=at(days=90), location=None),
+            transaction("g", timestamp=at(days=91)),
+        ],
+    )
+
+
 @pytest.fixture
 def customers(spark):
     return customer_frame(spark, "C1", "C2", "idle")
@@ -247,6 +265,16 @@ def test_late_rows_reach_their_own_month_and_their_dimensions(spark, folder, war
     assert values(warehouse.tables["dim_customer"].read(), "customer_id") == ["C1", "C2"]
 
 
+def test_odd_arrivals_give_the_dimensions_that_all_events_give(folder, warehouse, odd_events, customers):
+    table, expected = MonthlyTable(folder / "transactions", TRANSACTIONS), Warehouse.in_folder(folder / "expected")
+    for events in (odd_events.limit(0), odd_events):
+        table.append(events)
+        load_new_arrivals(table, warehouse, LoadCursor(folder / "cursor"), customers=customers)
+        expected.load(star_of(events, customers))
+        assert contents(warehouse) == contents(expected)
+    assert warehouse.calendar.read().count() == 3 * 24
+
+
 def test_rows_committed_long_after_their_stamp_are_loaded_once(spark, folder, warehouse, growing_table):
     def load(*rows: dict) -> tuple[list, list]:
         """The events that the next run adds, and those that it reads."""
