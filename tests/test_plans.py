@@ -13,6 +13,7 @@ from tellerflow.operators.keyed import absent_from
 from tellerflow.plans.ingest.intake import check_messages
 from tellerflow.plans.sketches.distinct import daily_sketches
 from tellerflow.plans.warehouse.arrivals import LoadCursor, load_new_arrivals
+from tellerflow.plans.warehouse.etl import stage_extract, stage_star
 from tellerflow.plans.warehouse.star import with_contact
 from tellerflow.plans.warehouse.store import Warehouse
 from tellerflow.schemas import TRANSACTIONS
@@ -88,6 +89,13 @@ def test_types_statuses_and_dates_share_one_pass_over_the_arrivals(spark, folder
     assert rows_scanned(spark, lambda: load_new_arrivals(table, warehouse, cursor, customers=customers)) // size == 5
 
 
+def test_types_and_statuses_share_one_pass_over_an_extract(spark, folder):
+    rows = [transaction(str(n), n) for n in range(1000)]
+    extract = stage_extract(transaction_frame(spark, rows), folder, "all")
+    # The other passes are for the customers, the locations and the facts.
+    assert rows_scanned(spark, lambda: stage_star(extract, folder, "all")) // len(rows) == 4
+
+
 @pytest.fixture
 def plain_session(spark):
     """A session without the library's settings for skewed joins."""

@@ -14,13 +14,14 @@ from tellerflow.plans.warehouse import catchup, etl, repair
 from tellerflow.plans.warehouse.arrivals import LoadCursor, load_new_arrivals
 from tellerflow.plans.warehouse.calendar import extend_calendar, seed_calendar
 from tellerflow.plans.warehouse.queries import create_tables
-from tellerflow.plans.warehouse.star import star_of, to_facts
+from tellerflow.plans.warehouse.star import dimension, star_of, to_facts, with_contact
 from tellerflow.plans.warehouse.store import Warehouse
 from tellerflow.schemas import CUSTOMERS, DIM_TIME, DIMENSIONS, EXTRACT, FACTS, RUN_LOG, SIGNUPS, TRANSACTIONS
 from tellerflow.sources.dataset import Dataset
 from tellerflow.sources.folders import Folder
 from tellerflow.sources.jdbc import JdbcTable, in_process_database
 from tellerflow.sources.journal import ENTRIES_PER_PAGE
+from tellerflow.sources.scratch import shared_root
 from tellerflow.sources.tables import MonthlyTable, ParquetTable
 from tests.compare import assert_same_rows, sorted_rows
 from tests.failures import stopped_at
@@ -127,6 +128,17 @@ def test_staging_again_replaces_earlier_content(folder, source):
     assert all((star / spec.name).read(spec.schema).isEmpty() for spec in DIMENSIONS)
 
 
+def test_an_odd_extract_gives_the_dimensions_that_all_events_give(spark, folder, odd_events, customers):
+    extract = etl.stage_extract(with_contact(odd_events, customers), folder, "odd")
+    events, scratch_before = extract.read(EXTRACT), shared_root(spark).children()
+    staged = {part.name: spark.read.parquet(part.path) for part in etl.stage_star(extract, folder, "odd").children()}
+    assert sorted_rows(staged["dim_fraud_status"]) == [("Clean", None), ("clean", "tied"), ("held", "first")]
+    assert_same_rows(staged.pop(FACTS.name), odd_events.select(FACTS.columns))
+    for spec in DIMENSIONS:
+        assert_same_rows(staged.pop(spec.name), dimension(events, spec))
+    assert not staged and shared_root(spark).children() == scratch_before
+
+
 def test_loading_skips_missing_folders_and_fills_absent_columns(spark, folder, warehouse):
     frame(spark, "extra int, location string", [(1, "here")]).write.parquet((folder / "star" / "dim_location").path)
     loads = etl.load_staged(folder / "star", warehouse)
