Measure only rows that can be answers, for nearest_embeddings

Symptom: Vector search spent most of its CPU in Python, reranking the rows of the probed buckets.
Evidence: On 51,282 vectors Python took 689 of 1,108 CPU seconds a GB; each query de-duplicated, copied, measured and sorted about 1,800 candidates per tile to keep ten.
Fix: Rows that cannot be answers go first, by dot products with a margin for rounding and as surplus copies of one vector; the rest are measured as before, so answers, distances and ties don't change.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 228 -> 187 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 2977 -> 1012 s, shuffle 2.09 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.69 GB, longest task 170 -> 30 s, peak JVM execution memory of a task 159 -> 159 MB; with hot keys, at 0.6 GB of input CPU 197 -> 213 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -122,9 +122,9 @@ class HashTables:
         return list_array(offsets_of(np.bincount(owner[starts])), list_array(offsets_of(counts), keys))
 
 
-def matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors of one length, as rows of doubles."""
-    return vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
+def matrix(vectors: pa.ListArray, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """Vectors of one length, or the ``chosen`` ones, as rows of doubles."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)[chosen].astype(float, copy=False)
 
 
 class _Family(NamedTuple):

@@ -9,6 +9,7 @@ query knows better how far off its answers lie, and goes on only if it may have
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerflow.llm.arrays import offsets_of, owners, ranges
+from tellerflow.llm.arrays import offsets_of, owners, ranges, runs
 from tellerflow.llm.multiprobe import Hashing, HashTables, matrix
 from tellerflow.llm.runtime import Columns, Step, clear, map_groups, one_row_per_id, with_computed
 from tellerflow.operators.keyed import top_per_key, union_all
@@ -32,6 +33,14 @@ MIN_TILES = 16
 _KEYS = "keys array<array<long>>"
 _QUERY_BLOCK_COMPONENTS = 1 << 14
 
+# Ruling out rows pays only if most of them can go.
+_MIN_ROWS_PER_PLACE = 8
+# A pair costs about a tenth as much in a matrix product as when its row has to be copied out first.
+_MIN_SHARE_FOR_MATRIX = 0.1
+_DOUBLE = np.finfo(float)
+
+_Products = Callable[[np.ndarray], np.ndarray]
+
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, hashing: Hashing = Hashing()) -> DataFrame:
     """For each query, the ``k`` nearest rows found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``distance``.
@@ -144,27 +153,87 @@ def _search(indexed: DataFrame, asking: DataFrame, tiles: int, k: int, *earlier:
 
 
 def _rerank(k: int, tile: pa.RecordBatch) -> Columns:
-    """For each query of a tile, the ``k`` nearest rows of its buckets that are within its radius."""
-    asking, indexed = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"])).sort_by("vec_id")
+    """For each query of a tile, the ``k`` nearest rows of its buckets that are within its radius.
+
+    Dot products rule out the rows that are surely too far off, and only the others are measured exactly.
+    """
+    entries = tile.drop_columns("embedding").append_column("row", pa.array(np.arange(len(tile))))
+    asking, indexed = entries.filter(tile["asks"]), entries.filter(pc.invert(tile["asks"])).sort_by("vec_id")
     if not len(asking) or not len(indexed):
         return [], [], []
-    ids, vectors = indexed["vec_id"].to_numpy(), matrix(indexed["embedding"])
+    vectors, queries = (matrix(tile["embedding"], side["row"].to_numpy()) for side in (indexed, asking))
     keys, probes = (side["keys"].flatten().to_numpy() for side in (indexed, asking))
-    order = keys.argsort()
-    members = owners(indexed["keys"].value_lengths().to_numpy())[order]
-    starts, ends = (np.searchsorted(keys[order], probes, side) for side in ("left", "right"))
-
-    def nearest(query_id: int, query: np.ndarray, radius: float, own: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    ids, homes = indexed["vec_id"].to_numpy(), indexed["keys"].value_lengths().to_numpy()
+    # Copies tie, so only the k smallest of their ids, besides a query's own, can be answers.
+    keys, members = _bucket_members(keys, owners(homes), vectors, copies=k + 1)
+    starts, ends = (np.searchsorted(keys, probes, side) for side in ("left", "right"))
+    squares = np.einsum("nd,nd->n", vectors, vectors)
+    # A query may meet its own row, and any row once for each bucket that the row has here.
+    places = (k + 1) * int(homes.max())
+
+    def nearest(
+        query_id: int, query: np.ndarray, radius: float, own: tuple[int, int], products: _Products
+    ) -> tuple[np.ndarray, np.ndarray]:
         first, last = starts[slice(*own)], ends[slice(*own)]
-        rows = np.unique(members[ranges(first, last - first)])
-        differences = vectors.take(rows, axis=0)
-        differences -= query
-        distances = np.sqrt(np.square(differences, out=differences).sum(axis=1))
+        rows = members[ranges(first, last - first)]
+        if len(rows) > _MIN_ROWS_PER_PLACE * places:
+            rows = rows[_may_be_nearest(squares[rows] + query @ query, products(rows), len(query), radius, places)]
+        rows = np.unique(rows)
+        distances = _distances(vectors, rows, query)
         near = np.flatnonzero((distances <= radius) & (ids[rows] != query_id))
         best = near[distances[near].argsort(kind="stable")[:k]]
         return ids[rows[best]], distances[best]
 
     query_ids, radii = asking["vec_id"].to_numpy(), asking["radius"].fill_null(np.inf).to_numpy()
     bounds = pairwise(offsets_of(asking["keys"].value_lengths().to_numpy()).tolist())
-    found, distances = zip(*map(nearest, query_ids, matrix(asking["embedding"]), radii, bounds))
+    products = _dot_products(queries, vectors, pairs=(ends - starts).sum())
+    found, distances = zip(*map(nearest, query_ids, queries, radii, bounds, products))
     return np.repeat(query_ids, [len(part) for part in found]), np.concatenate(found), np.concatenate(distances)
+
+
+def _bucket_members(
+    keys: np.ndarray, rows: np.ndarray, vectors: np.ndarray, copies: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """``keys`` in order with their ``rows``, less those that follow so many ``copies`` of their vector in a bucket."""
+    # Sorting by any fixed projection brings copies together.
+    projections = np.einsum("nd,d->n", vectors, np.cos(np.arange(vectors.shape[1])))[rows]
+    order = np.lexsort((projections, keys))
+    keys, rows, kept = keys[order], rows[order], np.ones(len(rows), bool)
+    starts, sizes = runs(keys, projections[order])
+    for start, size in zip(starts[sizes > copies], sizes[sizes > copies]):
+        is_copy = (vectors[rows[start : start + size]] == vectors[rows[start]]).all(axis=1)
+        kept[start + np.flatnonzero(is_copy)[copies:]] = False
+    return keys[kept], rows[kept]
+
+
+def _dot_products(queries: np.ndarray, vectors: np.ndarray, pairs: int) -> Iterator[_Products]:
+    """For each query in turn, a function from row numbers to its dot products with those ``vectors``.
+
+    If the wanted ``pairs`` are many, blocks of queries are multiplied by all rows, in a quarter of the rows' memory.
+    """
+    if pairs < _MIN_SHARE_FOR_MATRIX * len(queries) * len(vectors):
+        for query in queries:
+            yield lambda rows, query=query: vectors.take(rows, axis=0) @ query
+    else:
+        size = max(vectors.shape[1] // 4, 1)
+        for start in range(0, len(queries), size):
+            for products in queries[start : start + size] @ vectors.T:
+                yield products.take
+
+
+def _may_be_nearest(squares: np.ndarray, products: np.ndarray, length: int, radius: float, places: int) -> np.ndarray:
+    """Which rows may lie within ``radius`` and in the first ``places``, given their |x|² + |q|² and their x·q.
+
+    The squared distance is ``squares - 2 * products``. The margin is twice what rounding can put between that and
+    the exact measure, for vectors of this ``length``, so no answer or tie is lost. A row that overflows is kept.
+    """
+    margin = 4 * (length + 5) * _DOUBLE.eps * squares + _DOUBLE.tiny
+    least, most = squares - margin - 2 * products, squares + margin - 2 * products
+    limit = np.fmin(np.partition(most, places - 1)[places - 1], radius**2)
+    return (least <= limit) | ~np.isfinite(least)
+
+
+def _distances(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    differences = vectors.take(rows, axis=0)
+    differences -= query
+    return np.sqrt(np.square(differences, out=differences).sum(axis=1))

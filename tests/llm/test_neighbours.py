@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +70,55 @@ def test_clustered_vectors_are_found_by_comparing_few_of_them(spark, monkeypatch
     assert 0 < compared.value - for_fitting < 0.02 * len(queries) * len(vectors)
 
 
+def tile_of(vectors: np.ndarray, keys: list[list[int]], radii: dict[int, float | None]) -> pa.RecordBatch:
+    """Row ``i`` has the id ``i``. Those with ``radii`` are also queries, which probe their own buckets."""
+    ids = [*radii, *reversed(range(len(vectors)))]
+    return pa.record_batch(
+        {
+            "vec_id": ids,
+            "embedding": list(vectors[ids]),
+            "radius": pa.array([*radii.values(), *[None] * len(vectors)], pa.float64()),
+            "asks": np.arange(len(ids)) < len(radii),
+            "keys": [keys[i] for i in ids],
+        }
+    )
+
+
+SHAPES = {
+    "plain": lambda vectors: vectors.astype("f4"),
+    "copies": lambda vectors: vectors[np.arange(len(vectors)) % 5],
+    "near copies": lambda vectors: vectors[0] + 1e-8 * vectors,
+    "ties": np.sign,
+    "far from the origin": lambda vectors: vectors + 1e7,
+    "mixed scales": lambda vectors: vectors * 10 ** (5 * vectors[:, :1]),
+    "underflowing": lambda vectors: vectors * 1e-162,
+    "overflowing": lambda vectors: vectors * 3e153,
+}
+
+
+@pytest.mark.parametrize("buckets", [1, 15])
+@pytest.mark.parametrize("shape", SHAPES)
+@np.errstate(over="ignore", invalid="ignore")
+def test_a_tile_gives_the_answers_of_measuring_every_candidate(shape, buckets):
+    vectors, k = SHAPES[shape](np.random.default_rng(4).standard_normal((1500, 8))), 3
+    keys, radii, expected = [[i % buckets, buckets + i % buckets] for i in range(len(vectors))], {}, []
+    for query in range(0, 100, 7):
+        distances = np.sqrt(np.square(vectors.astype(float) - vectors[query]).sum(axis=1))
+        ranked = sorted((distances[i], i) for i in range(len(vectors)) if i != query and keys[i] == keys[query])
+        radius = radii[query] = ranked[1][0] if query % 2 else None
+        expected += [(query, i, distance) for distance, i in ranked[:k] if radius is None or distance <= radius]
+    assert list(zip(*neighbours._rerank(k, tile_of(vectors, keys, radii)))) == expected
+
+
+@pytest.mark.parametrize("shape", ["plain", "copies"])
+def test_few_rows_of_a_crowded_bucket_are_measured_exactly(shape):
+    vectors, queries = SHAPES[shape](np.random.default_rng(5).standard_normal((5000, 16))), range(20)
+    with patch.object(np, "sqrt", wraps=np.sqrt) as roots:
+        _, found, _ = neighbours._rerank(10, tile_of(vectors, [[0]] * len(vectors), dict.fromkeys(queries)))
+    assert len(found) == 10 * len(queries)
+    assert len(found) <= sum(len(call.args[0]) for call in roots.call_args_list) < 0.02 * len(queries) * len(vectors)
+
+
 @pytest.mark.parametrize("radius", [0.5, 1.0, 1.5])
 def test_the_estimated_chance_of_a_miss_is_the_observed_one(radius):
     rng, tables = np.random.default_rng(3), HashTables(Hashing(), 0, 1.0, 1)
